@@ -4,11 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hrefinery import filesystem
 from hrefinery.operators.enrichment import SiteLookups
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.schemas import TABLES
 from hrefinery.sources import lookups
-from hrefinery.sources.tables import read_table, spread
+from hrefinery.sources.tables import read_table, spread, stream_table, table_path
 
 
 class Crawl:
@@ -25,12 +26,21 @@ class Crawl:
         self._folder = folder
         self._given = tables
 
-    def table(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
+    @property
+    def folder(self) -> str:
         if self._folder is None:
-            raise ValueError(f"the table {name} is needed, but neither it nor a folder was given")
-        return read_table(self.spark, self._folder, name)
+            raise ValueError("a table is needed that was not given, and there is no folder to read it from")
+        return self._folder
+
+    def table(self, name: str) -> DataFrame:
+        return self._given[name] if name in self._given else read_table(self.spark, self.folder, name)
+
+    def table_if_present(self, name: str) -> DataFrame | None:
+        in_folder = self._folder is not None and filesystem.exists(self.spark, table_path(self._folder, name))
+        return self.table(name) if in_folder or name in self._given else None
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return stream_table(self.spark, self.folder, name, files_per_batch)
 
     @cached_property
     def manifest(self) -> DataFrame:

@@ -29,7 +29,7 @@ _DECLARATION = r"[!?][^>]*+"
 _MARKUP = "(?is)<(?:" + "|".join([_ANCHOR, _COMMENT, *_RAW_TEXT, _OTHER_TAG, _DECLARATION]) + ")"
 _UNQUOTED = r"""=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
-_ENTITY = re.compile(r"&(#[0-9]{1,32};?|#[xX][0-9a-fA-F]{1,32};?|[A-Za-z][A-Za-z0-9]*[;=]?)")
+_ENTITY = re.compile(r"&(#0*(?P<digits>[0-9]{1,8})[0-9]*;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
 
 
 def href_attributes(page: Column | str) -> Column:
@@ -44,8 +44,9 @@ def attribute_value(attribute: Column | str) -> Column:
 
 def _decode_entity(match: re.Match) -> str:
     """Inside an attribute only whole names are entities, so ``?a=1&copy=2&region=3`` stays as it is."""
-    name = match[1]
-    return html.unescape(match[0]) if name.startswith("#") or name in html5 else match[0]
+    # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+    name = f"#{match['digits']};" if match["digits"] else match[1]
+    return html.unescape(f"&{name}") if name.startswith("#") or name in html5 else match[0]
 
 
 def _decode_entities(values: pa.Array) -> pa.Array:

@@ -11,9 +11,9 @@ from hrefinery.operators.features import union_formats, with_url_features
 from hrefinery.schemas import ENRICHED_WAT_LINKS, SUMMARY_INPUT, WARC_LINK_KEY, WARC_LINKS, WAT_LINK_KEY
 from hrefinery.sinks.database import Database, new_load_id
 from hrefinery.sinks.datasets import SOURCE_BUCKETS, TARGET_BUCKETS, BucketedLinks, read_dataset
-from hrefinery.sinks.summary_files import load_summary, save_summary, write_report
+from hrefinery.sinks.summary_files import save_summary, write_report
 from hrefinery.sources import manifest, warc
-from hrefinery.workspace import materialize
+from hrefinery.workspace import checkpoint, materialize
 
 DEFAULT_WARC_BYTES = 100 * 1024 * 1024
 
@@ -26,8 +26,8 @@ def run_full_crawl(crawl: Crawl, output: str, database: Database, file_count: in
     files = manifest.segment_files(crawl.spark, manifest.first_segments(crawl.manifest, "wat", file_count))
     _enriched_links(crawl, files, output).write.parquet(f"{output}/links", mode="overwrite")
     links = read_dataset(crawl.spark, f"{output}/links", ENRICHED_WAT_LINKS)
-    save_summary(summary.full_summary(links), output)
-    metrics = load_summary(crawl.spark, output)
+    metrics = checkpoint(summary.full_summary(links))
+    save_summary(metrics, output)
     write_report(metrics, output)
     load_id = new_load_id()
     database.load(load_id, links, WAT_LINK_KEY, summary.to_json(metrics))

@@ -8,7 +8,7 @@ from hrefinery.operators import wat_links
 from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.sources import warc, wat
-from hrefinery.sources.tables import read_table
+from hrefinery.sources.tables import read_table, table_path
 from hrefinery.workspace import materialize
 
 
@@ -18,7 +18,7 @@ def import_wat_folder(spark: SparkSession, folder: str, output: str, lenient: bo
     An unreadable file fails the import unless it is ``lenient``. The files that gave no line are listed
     in ``<output>/skipped_files``.
     """
-    wat.read_wat_folder(spark, folder, lenient).write.parquet(f"{output}/wat_lines.parquet", mode="append")
+    wat.read_wat_folder(spark, folder, lenient).write.parquet(table_path(output, "wat_lines"), mode="append")
     lines = read_table(spark, output, "wat_lines")
     skipped = wat.list_wat_folder(spark, folder).join(lines.select("file_name").distinct(), "file_name", "left_anti")
     set_aside(skipped, f"{output}/skipped_files", "skipped files")

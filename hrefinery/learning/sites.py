@@ -72,7 +72,7 @@ def predict_categories(links: DataFrame, suffixes: SuffixList, directory: DataFr
         .groupBy("site")
         .agg(F.expr("min(struct(-probability, label)).label AS predicted_category"), F.max("probability").alias("confidence"))
     )
-    return known.join(likeliest, "site", "left")
+    return known.join(likeliest, "site", "left").fillna({"confidence": 0.0})
 
 
 def score_ad_sites(links: DataFrame, suffixes: SuffixList, ad_sites: DataFrame) -> DataFrame:

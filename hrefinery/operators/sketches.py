@@ -60,6 +60,8 @@ def heavy_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.count("*").alias("total"))
+        # Without a grouping key Spark would also combine the empty partitions, which fails.
+        .groupBy(F.expr(f"merge_group div {_MERGE_GROUPS}"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported})) AS (value, estimate)")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))

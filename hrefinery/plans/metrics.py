@@ -8,13 +8,14 @@ from hrefinery.jobs.runs import recompute_summary
 from hrefinery.operators import domains, sketches, summary, trends
 from hrefinery.sinks.database import trial_database
 from hrefinery.sinks.summary_files import load_summary, read_report, save_summary, write_report
+from hrefinery.sources.tables import table_path
 from hrefinery.workspace import checkpoint, new_folder
 
 
 def recompute_stored_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The full summary of the stored links, read back from the JSON snapshot in the database."""
     database = trial_database(spark)
-    load_id = recompute_summary(f"{tables}/stored_links.parquet", database)
+    load_id = recompute_summary(table_path(tables, "stored_links"), database)
     snapshot = database.summaries().where(F.col("load_id") == load_id)
     return summary.figures(summary.from_json(snapshot, summary.FULL_SCHEMA))
 

@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 from hrefinery.schemas import TABLES
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int]]:
     zipped = content.startswith(_GZIP_MAGIC)
     for data, member_end in _gzip_members(content) if zipped else [(content, None)]:
         start = 0
-        while start < len(data):
+        while start == 0 or start < len(data):
             head_end = data.find(_EMPTY_LINE, start)
             if head_end < 0 or not data.startswith(b"WARC/", start):
                 return

@@ -1,16 +1,58 @@
-"""Comparing DataFrames with expected rows."""
+"""Comparing DataFrames with expected rows, and putting jobs into unusual conditions."""
 
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from hrefinery.schemas import TABLES
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def interrupted(owner, name: str, after_calls: int = 0):
+    """Expects the enclosed job to stop where it calls ``owner.name``, once that has worked ``after_calls`` times."""
+    original, calls = getattr(owner, name), count()
+
+    def stop(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Interrupted("interrupted by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="interrupted by the test"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
