@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrefinery.crawl import Crawl
 from hrefinery.jobs import maintenance, registers, runs, schedule, validation
-from hrefinery.plans import graph, manifests, metrics, sites, storage, streams, warc, wat
+from hrefinery.plans import audits, graph, manifests, metrics, sites, storage, streams, warc, wat
 from hrefinery.plans import runs as run_queries
 from hrefinery.sinks import stores
 from hrefinery.sinks.database import Database, open_database
@@ -21,6 +21,14 @@ from hrefinery.sources.warc import read_warc_folder
 from hrefinery.sources.wat import read_wat_folder
 from hrefinery.streaming import maintained
 from hrefinery.streaming.ingest import ingest_wat_lines
+from hrefinery.workspace import temporary_stages
+
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def _segment_list(text: str) -> str:
@@ -39,7 +47,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of :mod:`hrefinery.plans` by name."""
     return {
         name: function
-        for module in (manifests, wat, warc, sites, metrics, storage, run_queries, streams, graph)
+        for module in (manifests, wat, warc, sites, metrics, storage, run_queries, streams, graph, audits)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -215,12 +223,13 @@ _COMMANDS = (
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName("hrefinery").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("hrefinery").config(map=_SESSION_SETTINGS).getOrCreate()
     command = options.pop("command")
     crawl = _crawl(spark, *(options.pop(name.replace("-", "_")) for name in _INPUT_OPTIONS))
     if options.get("database"):
         options["database"] = open_database(spark, options["database"])
-    command(crawl, **options)
+    with temporary_stages(spark):
+        command(crawl, **options)
 
 
 def _parser() -> argparse.ArgumentParser:

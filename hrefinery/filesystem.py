@@ -2,29 +2,31 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -34,7 +36,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, replacing its earlier content."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -46,6 +48,6 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with all of its content or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     write_text(spark, draft, text)
-    system, location = _resolve(spark, path)
-    if not system.rename(_resolve(spark, draft)[1], location):
+    system, location = resolve(spark, path)
+    if not system.rename(resolve(spark, draft)[1], location):
         raise OSError(f"could not publish {path}")

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 _ARCHIVE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 
@@ -18,6 +19,10 @@ def archive_date(text: Column) -> Column:
     return F.when(text.rlike(_ARCHIVE_TIME), F.substring(text, 1, 10).try_cast("date"))
 
 
+def utc_date(instant: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

@@ -18,20 +18,21 @@ _HOST = rf"\A(?:(?:{_SCHEME}:)?//)?+(?:[^/?#@]*+@)*+(\[[^\]/?#]*+\]|[^:/?#]*+)"
 _PATH = rf"\A{_SCHEME}://[^/?#]*+([^?#]*/[^;/?#]*+)"
 _AUTHORITY = r"//([^/?#]*+)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
+IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
 # The paths that count as a homepage. The loose rule compares them without their outer slashes.
 _STRICT_HOMEPAGES = ("", "/", "/index.html", "/index.htm")
 _LOOSE_HOMEPAGES = ("", "index.html", "index.htm", "index.php")
 
 
-def host(url: Column | str) -> Column:
-    """The host without user, port, outer white space and trailing dots, in the URL's own case."""
-    return F.rtrim(strip_white_space(F.regexp_extract(url, _HOST, 1)), F.lit("."))
+def written_host(url: Column | str) -> Column:
+    """The text between user and port. It has the same :func:`host` as the URL, so it can stand in for it."""
+    return F.regexp_extract(url, _HOST, 1)
 
 
-def is_ipv4(host_name: Column) -> Column:
-    return host_name.rlike(_IPV4)
+def host(url: Column | str) -> Column:
+    """The host without user, port, outer white space and trailing dots, in the URL's own case."""
+    return F.rtrim(strip_white_space(written_host(url)), F.lit("."))
 
 
 def is_absolute(href: Column) -> Column:

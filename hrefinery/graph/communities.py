@@ -2,6 +2,9 @@
 
 Plain label propagation lets one much-linked domain swallow the whole graph. Maximising modularity
 does not, because it credits a community only with the edges that it has beyond chance.
+
+A node's *strength* is the weight of its edges, its *loop* the part of that which stays within it, and a
+community's *volume* the strength of its members.
 """
 
 from itertools import count
@@ -9,34 +12,36 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrefinery.graph.domain_graph import DomainGraph, routes
+from hrefinery.graph.domain_graph import DomainGraph, Send, routes
 from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
 from hrefinery.workspace import materialize, measured
 
 
-def communities(graph: DomainGraph, least_gain: float = 0.005) -> DataFrame:
+def communities(graph: DomainGraph, least_gain: float = 0.015) -> DataFrame:
     """``(domain, community, community_size, cohesion)``, ignoring direction. Reruns give the same result.
 
     A community is named by its best connected domain. ``cohesion`` is the share of its members' edges
-    that stay inside it. Nodes move between communities while modularity rises by ``least_gain`` per
-    sweep; then communities become nodes and do the same.
+    that stay inside it. Nodes move between communities while a sweep raises modularity by the share
+    ``least_gain``; then communities become nodes and do the same.
     """
-    total = 2 * graph.edge_count
+    total_weight = 2 * graph.edge_count
     edges, edge_count = _added_up(graph.edges.union(graph.reversed_edges).selectExpr("*", "1L AS weight"))
-    members = graph.nodes.selectExpr("domain", "in_degree + out_degree AS degree", "node AS sender")
+    members = graph.nodes.selectExpr("domain", "in_degree + out_degree AS degree", "node")
     reached = 0.0
     while edge_count:
-        moves, modularity = _move_nodes(edges, edge_count, total, least_gain)
-        members = _relabelled(members, "sender", moves)
+        moves, modularity = _move_nodes(edges, edge_count, total_weight, least_gain)
+        members = _relabelled(members, "node", moves)
         edges, edge_count = _added_up(_relabelled(_relabelled(edges, "sender", moves), "receiver", moves))
-        if modularity < reached + least_gain:
+        if modularity <= reached * (1 + least_gain):
             break
         reached = modularity
-    cohesion = edges.groupBy("sender").agg(F.expr("sum(if(sender = receiver, weight, 0)) / sum(weight) AS cohesion"))
-    names = members.groupBy("sender").agg(
-        F.expr("min(struct(-degree, domain)).domain AS community"), F.count("*").alias("community_size")
+    inside_share = F.expr("sum(if(sender = receiver, weight, 0)) / sum(weight) AS cohesion")
+    descriptions = (
+        members.groupBy("node")
+        .agg(F.expr("min(struct(-degree, domain)).domain AS community"), F.count("*").alias("community_size"))
+        .join(edges.groupBy(F.col("sender").alias("node")).agg(inside_share), "node")
     )
-    return join_lookup(members, names.join(cohesion, "sender"), ["sender"]).drop("sender", "degree")
+    return join_lookup(members, descriptions, ["node"]).drop("node", "degree")
 
 
 def _added_up(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -46,58 +51,61 @@ def _added_up(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _relabelled(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
-    moved = join_lookup(rows.withColumnRenamed(column, "node"), moves, ["node"], "inner")
-    return moved.drop("node").withColumnRenamed("community", column)
-
+    moved = join_lookup(rows, moves.renamed(node=column), [column], "inner")
+    return moved.drop(column).withColumnRenamed("community", column)
 
-def _move_nodes(edges: DataFrame, edge_count: int, total: int, least_gain: float) -> tuple[Lookup, float]:
-    """The best ``(node, community)`` found by sweeps of simultaneous moves, and its modularity.
 
-    Two nodes that move at once could swap places for ever. So a lone node only joins a community that is
-    larger than itself, and of the others a pseudo-random quarter sits out each sweep.
-    """
+def _move_nodes(edges: DataFrame, edge_count: int, total_weight: int, least_gain: float) -> tuple[Lookup, float]:
+    """The best ``(node, community)`` that sweeps find, starting with every node alone, and its modularity."""
     nodes = materialize(
         edges.groupBy(F.col("sender").alias("node")).agg(
             F.expr("sum(weight) AS strength"), F.expr("sum(if(sender = receiver, weight, 0)) AS loop")
         )
     )
-    outward = join_lookup(edges.where("sender != receiver"), nodes.selectExpr("node AS receiver", "strength"), ["receiver"])
-    options = [F.expr(text) for text in ("nvl(sum(weight), 0) AS weight", "max(strength) AS strength", "max(loop) AS loop")]
-    gain = f"weight - strength / {total} * (volume - nvl2(loop, strength, 0))"
-    # Only the row of a node's own community has a ``loop``.
-    choices = (
+    strengths = nodes.selectExpr("node AS receiver", "strength")
+    modularity = F.expr(f"(sum(inside) - double(sum(by_chance)) / {total_weight}) / {total_weight}")
+    state = best_state = nodes.selectExpr("*", "node AS community")
+    best = -1.0
+    with routes(join_lookup(edges.where("sender != receiver"), strengths, ["receiver"]), edge_count) as send:
+        for sweep in count():
+            swept = _sweep(state, send, total_weight, sweep)
+            swept, figures = measured(materialize, swept, modularity=modularity, restless=F.bool_or("restless"))
+            gain = figures["modularity"] - best
+            if gain > 0:
+                best_state, best = state, figures["modularity"]
+            if gain <= least_gain * abs(best) or not figures["restless"]:
+                return prepare_lookup(best_state.select("node", "community")), best
+            state = swept.select(*state.columns)
+
+
+def _sweep(state: DataFrame, send: Send, total_weight: int, sweep: int) -> DataFrame:
+    """Move all nodes at once to their best neighbouring community, noting their share of modularity before.
+
+    Two nodes that move at once could swap places for ever. So a lone node only joins a community that is
+    larger than itself, and of the others a pseudo-random quarter sits out each sweep.
+    """
+    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+    placed = join_lookup(state, volumes, ["community"])
+    # One row per node and community within reach. Only that of the node's own community has a loop.
+    options = (
+        send(placed.select("node", "community", "volume"))
+        .unionByName(placed, allowMissingColumns=True)
+        .groupBy("node", "strength", "community", "volume")
+        .agg(F.expr("nvl(sum(weight), 0) AS weight"), F.expr("max(loop) AS loop"))
+    )
+    gain = f"weight - strength / {total_weight} * (volume - nvl2(loop, strength, 0))"
+    choices = options.groupBy("node", "strength").agg(
         F.expr(f"max(struct({gain}, loop IS NOT NULL, volume, community)) AS best"),
-        F.expr("max(nvl2(loop, struct(volume, community, strength, loop, weight), NULL)) AS own"),
+        F.expr("max(nvl2(loop, struct(volume, community, loop, weight), NULL)) AS own"),
+    )
+    joins_larger = "(best.volume, best.community) > (own.volume, own.community)"
+    may_move = f"if(own.volume = strength, {joins_larger}, hash(node, {sweep}) & 3 != 0)"
+    return choices.selectExpr(
+        "node",
+        "strength",
+        "own.loop",
+        f"if({may_move}, best.community, own.community) AS community",
+        "best.community != own.community AS restless",
+        "own.weight + own.loop AS inside",
+        "CAST(strength AS decimal(17)) * own.volume AS by_chance",
     )
-    quality = F.expr(f"sum(inside) / {total} - double(sum(expected)) / {total} / {total}")
-    state, best, best_modularity = nodes.selectExpr("*", "node AS community"), None, -1.0
-    with routes(outward, edge_count) as send:
-        for sweep in count():
-            placed = state.join(state.groupBy("community").agg(F.sum("strength").alias("volume")), "community")
-            offers = send(placed.select("node", "community", "volume")).unionByName(placed, allowMissingColumns=True)
-            may_move = (
-                "if(own.volume = own.strength, (best.volume, best.community) > (own.volume, own.community), "
-                f"hash(node, {sweep}) & 3 != 0)"
-            )
-            moved = (
-                offers.groupBy("node", "community", "volume")
-                .agg(*options)
-                .groupBy("node")
-                .agg(*choices)
-                .selectExpr(
-                    "node",
-                    "own.strength",
-                    "own.loop",
-                    f"if({may_move}, best.community, own.community) AS community",
-                    "best.community != own.community AS restless",
-                    "own.weight + own.loop AS inside",
-                    "CAST(own.strength AS decimal(17)) * own.volume AS expected",
-                )
-            )
-            moved, figures = measured(materialize, moved, modularity=quality, restless=F.count_if("restless"))
-            improvement = figures["modularity"] - best_modularity
-            if improvement > 0:
-                best, best_modularity = state, figures["modularity"]
-            if improvement < least_gain or not figures["restless"]:
-                return prepare_lookup(best.select("node", "community")), best_modularity
-            state = moved.select(*state.columns)

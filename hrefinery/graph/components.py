@@ -24,22 +24,16 @@ def strong_components(graph: DomainGraph) -> DataFrame:
     descendant. Where the two are the same, the node is in that one's component. An edge whose ends
     differ in either cannot lie within a component and is dropped, so the rest falls apart quickly.
     """
-    settled = []
+    settled = [graph.nodes.selectExpr("node", "node AS label").limit(0)]
     edges, edge_count = _without_dead_ends(graph.edges)
     while edge_count:
-        # Odd ids carry a reversed copy of the graph, so one search serves both directions.
-        doubled = edges.selectExpr("stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)")
-        labels = prepare_lookup(
-            _lowest_ancestors(doubled, 2 * edge_count, symmetric=False)
-            .groupBy(F.expr("node & -2 AS node"))
-            .agg(F.expr("min(if(node & 1 = 0, label, NULL)) AS label"), F.expr("min(if(node & 1 = 1, label - 1, NULL)) AS reached"))
-        )
-        settled.append(labels.rows.where("label = reached").select("node", "label"))
-        open_edges = join_lookup(edges.toDF("node", "receiver"), labels, ["node"], "inner").where("label != reached")
-        by_receiver = open_edges.withColumnRenamed("node", "sender").withColumnRenamed("receiver", "node")
-        inside = join_lookup(by_receiver, labels, ["node", "label", "reached"], "left_semi")
-        edges, edge_count = _without_dead_ends(materialize(inside.selectExpr("sender", "node AS receiver")))
-    return _named(graph, reduce(DataFrame.union, settled, graph.nodes.selectExpr("node", "node AS label").limit(0)))
+        lowest = prepare_lookup(_lowest_relatives(edges, edge_count))
+        settled.append(lowest.rows.where("ancestor = descendant").select("node", "ancestor"))
+        from_unsettled = join_lookup(edges, lowest.renamed(node="sender"), ["sender"]).where("ancestor != descendant")
+        alike = ["receiver", "ancestor", "descendant"]
+        inside = join_lookup(from_unsettled, lowest.renamed(node="receiver"), alike, "left_semi")
+        edges, edge_count = _without_dead_ends(materialize(inside.select("sender", "receiver")))
+    return _named(graph, reduce(DataFrame.union, settled))
 
 
 def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -51,12 +45,25 @@ def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
         .where("passable")
         .select("node")
     )
-    from_passable = join_lookup(edges.toDF("node", "receiver"), passable, ["node"], "left_semi")
-    between = join_lookup(from_passable.toDF("sender", "node"), passable, ["node"], "left_semi")
-    remaining, figures = measured(materialize, between.selectExpr("sender", "node AS receiver"), count=F.count("*"))
+    for end in ("sender", "receiver"):
+        edges = join_lookup(edges, passable.renamed(node=end), [end], "left_semi")
+    remaining, figures = measured(materialize, edges, count=F.count("*"))
     return remaining, figures["count"]
 
 
+def _lowest_relatives(edges: DataFrame, edge_count: int) -> DataFrame:
+    """``(node, ancestor, descendant)``. Odd ids carry a reversed copy of the graph, so one search finds both."""
+    doubled = edges.selectExpr("stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)")
+    return (
+        _lowest_ancestors(doubled, 2 * edge_count, symmetric=False)
+        .groupBy(F.expr("node & -2 AS node"))
+        .agg(
+            F.expr("min(label) FILTER (WHERE node & 1 = 0) AS ancestor"),
+            F.expr("min(label) FILTER (WHERE node & 1 = 1) - 1 AS descendant"),
+        )
+    )
+
+
 def _lowest_ancestors(edges: DataFrame, edge_count: int, symmetric: bool) -> DataFrame:
     """``(node, label)``, where the label is the lowest id that can reach the node, its own included.
 
@@ -65,20 +72,26 @@ def _lowest_ancestors(edges: DataFrame, edge_count: int, symmetric: bool) -> Dat
     """
     lowest = F.min("label").alias("label"), F.min("former").alias("former")
     changes = F.expr("count_if(label < former)")
-    offers = edges.selectExpr("stack(2, receiver, least(sender, receiver), receiver, sender, sender, sender) AS (node, label, former)")
+    first_offers = "stack(2, receiver, least(sender, receiver), sender, sender) AS (node, label)"
+    offers = edges.selectExpr(first_offers).selectExpr("*", "node AS former")
     with routes(edges, edge_count) as send:
         while True:
             state, figures = measured(materialize, offers.groupBy("node").agg(*lowest), changes=changes)
             if not figures["changes"]:
                 return state.drop("former")
             changed = state.where("label < former")
-            outdone = state.where("label < node").selectExpr("node AS label", "label AS better")
-            news = send(changed.drop("former")).unionByName(state.join(outdone, "label").selectExpr("node", "better AS label"))
+            news = send(changed.drop("former")).unionByName(_labels_of_labels(state))
             if symmetric:
                 news = news.unionByName(changed.selectExpr("former AS node", "label"))
             offers = state.selectExpr("node", "label", "label AS former").unionByName(news, allowMissingColumns=True)
 
 
+def _labels_of_labels(state: DataFrame) -> DataFrame:
+    """Most nodes soon share one label. Nothing after this join needs its partitioning, so Spark may split that key."""
+    outdone = state.where("label < node").selectExpr("node AS label", "label AS better")
+    return state.join(outdone, "label").selectExpr("node", "better AS label")
+
+
 def _named(graph: DomainGraph, labels: DataFrame) -> DataFrame:
     """Turn labels into component names and sizes. A node without a label is a component of its own."""
     members = graph.nodes.join(labels, "node", "left").selectExpr("domain", "nvl(label, node) AS label")
@@ -86,5 +99,5 @@ def _named(graph: DomainGraph, labels: DataFrame) -> DataFrame:
         members.groupBy("label").agg(F.min("domain").alias("component"), F.count("*").alias("component_size")),
         core=F.expr("min(struct(-component_size, component)).component"),
     )
-    in_core = (F.col("component") == F.lit(components.figures["core"])).alias("in_core")
-    return join_lookup(members, components, ["label"], "inner").select("domain", "component", "component_size", in_core)
+    named = join_lookup(members, components, ["label"], "inner").drop("label")
+    return named.withColumn("in_core", F.col("component") == F.lit(components.figures["core"]))

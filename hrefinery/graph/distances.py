@@ -14,7 +14,8 @@ def hops_to(graph: DomainGraph, goals: DataFrame) -> DataFrame:
 
     Both are null where no goal can be reached. One backward search starts from all goals at once.
     """
-    state = graph.nodes.join(goals, "domain", "left_semi").selectExpr("node", "0 AS hops", "domain AS nearest", "true AS is_new")
+    goal_nodes = graph.nodes.join(goals, "domain", "left_semi")
+    state = goal_nodes.selectExpr("node", "0 AS hops", "domain AS nearest", "true AS is_new")
     best = F.expr("min(struct(hops, nearest, is_new)) AS best")
     discovered = F.count_if("is_new")
     with routes(graph.reversed_edges, graph.edge_count) as send:
@@ -51,5 +52,5 @@ def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
                 .groupBy("node")
                 .agg(*merged)
                 .selectExpr("*", "greatest(hll_sketch_estimate(ball) - size, 0) AS gain")
-                .selectExpr("node", "ball", "size + gain AS size", f"centrality + gain / {distance} AS centrality", "gain")
+                .withColumns({"size": F.expr("size + gain"), "centrality": F.expr(f"centrality + gain / {distance}")})
             )

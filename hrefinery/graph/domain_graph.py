@@ -6,15 +6,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hrefinery.operators.domains import between_domains
 from hrefinery.workspace import materialize, measured
 
 Send = Callable[[DataFrame], DataFrame]
 
 _FEWEST_EDGES_PER_TASK = 20_000
-_MOST_EDGES_PER_TASK = 2_000_000
+_MOST_EDGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,7 @@ class DomainGraph:
 
     ``nodes`` is ``(node, domain, in_degree, out_degree)`` and ``edges`` is ``(sender, receiver)``. A node
     is an even 64-bit hash of its domain, so edges are encoded without a join and ids are in random order.
+    Should two domains ever collide, the ids are drawn again.
     """
 
     nodes: DataFrame
@@ -31,23 +33,19 @@ class DomainGraph:
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "DomainGraph":
-        pairs = materialize(links.where("source_domain != target_domain").select("source_domain", "target_domain").distinct())
+        pairs = materialize(between_domains(links).select("source_domain", "target_domain").distinct())
         ends = pairs.selectExpr("stack(2, source_domain, true, target_domain, false) AS (domain, is_source)")
+        degrees = ends.groupBy("domain").agg(
+            F.expr("count_if(NOT is_source) AS in_degree"), F.expr("count_if(is_source) AS out_degree")
+        )
         for seed in count():
-            nodes, figures = measured(
-                materialize,
-                ends.groupBy(F.expr(f"{_node('domain', seed)} AS node")).agg(
-                    F.expr("min(domain) AS domain"),
-                    F.expr("count_if(NOT is_source) AS in_degree"),
-                    F.expr("count_if(is_source) AS out_degree"),
-                    F.expr("min(domain) != max(domain) AS collides"),
-                ),
-                edges=F.sum("out_degree"),
-                collisions=F.count_if("collides"),
+            by_id = degrees.groupBy(_node("domain", seed).alias("node")).agg(
+                *(F.min(name).alias(name) for name in degrees.columns), F.count("*").alias("domains")
             )
-            if not figures["collisions"]:
-                edges = pairs.selectExpr(f"{_node('source_domain', seed)} AS sender", f"{_node('target_domain', seed)} AS receiver")
-                return cls(nodes.drop("collides"), edges, figures["edges"] or 0)
+            nodes, figures = measured(materialize, by_id, edges=F.sum("out_degree"), clash=F.expr("any(domains > 1)"))
+            if not figures["clash"]:
+                edges = pairs.select(_node("source_domain", seed), _node("target_domain", seed))
+                return cls(nodes.drop("domains"), edges.toDF("sender", "receiver"), figures["edges"] or 0)
 
     @property
     def reversed_edges(self) -> DataFrame:
@@ -58,8 +56,8 @@ class DomainGraph:
         return self.nodes.select("node", "domain").join(values, "node", "left").drop("node")
 
 
-def _node(domain: str, seed: int) -> str:
-    return f"xxhash64({seed}, {domain}) & -2"
+def _node(domain: Column | str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), domain).bitwiseAND(-2)
 
 
 @contextmanager
@@ -75,18 +73,17 @@ def routes(edges: DataFrame, edge_count: int) -> Iterator[Send]:
     """
     cores = edges.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(edge_count / _FEWEST_EDGES_PER_TASK)), edge_count // _MOST_EDGES_PER_TASK)
-    hubs = _hub_slices(edges, edge_count // (2 * tasks)) if tasks > 1 else {}
-    slices = F.coalesce(F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))[F.col("sender")], F.lit(1))
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    keys = ["sender", "slice"] if hubs else ["sender"]
-    if hubs:
+    slices = _slices_of_sender(edges, edge_count // (2 * tasks)) if tasks > 1 else None
+    keys = ["sender"]
+    if slices is not None:
+        keys.append("slice")
         edges = edges.withColumn("slice", F.pmod(F.hash("receiver"), slices))
     laid_out = edges.repartition(tasks, *keys).persist()
 
     def send(values: DataFrame) -> DataFrame:
         outgoing = values.withColumnRenamed("node", "sender")
-        if hubs:
-            outgoing = outgoing.withColumn("slice", every_slice)
+        if slices is not None:
+            outgoing = outgoing.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return laid_out.join(outgoing.hint("shuffle_hash"), keys).drop(*keys).withColumnRenamed("receiver", "node")
 
     try:
@@ -95,6 +92,10 @@ def routes(edges: DataFrame, edge_count: int) -> Iterator[Send]:
         laid_out.unpersist()
 
 
-def _hub_slices(edges: DataFrame, edges_per_slice: int) -> dict[int, int]:
-    hubs = edges.groupBy("sender").count().where(F.col("count") > edges_per_slice)
-    return {sender: math.ceil(degree / edges_per_slice) for sender, degree in hubs.collect()}
+def _slices_of_sender(edges: DataFrame, edges_per_slice: int) -> Column | None:
+    """How many slices each sender needs; None if there is no hub."""
+    hubs = edges.groupBy("sender").count().where(F.col("count") > edges_per_slice).collect()
+    if not hubs:
+        return None
+    pairs = (F.lit(value) for sender, degree in hubs for value in (sender, math.ceil(degree / edges_per_slice)))
+    return F.coalesce(F.create_map(*pairs)[F.col("sender")], F.lit(1))

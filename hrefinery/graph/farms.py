@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hrefinery.graph.components import strong_components
 from hrefinery.graph.domain_graph import DomainGraph
 from hrefinery.graph.similarity import LinkLists
+from hrefinery.operators.domains import between_domains
 from hrefinery.operators.joins import join_lookup
 from hrefinery.workspace import materialize
 
@@ -27,9 +28,7 @@ def link_farm_scores(links: DataFrame) -> DataFrame:
     The signs count as independent evidence: the score is 1 minus the product of ``1 - weight * sign``.
     """
     pairs = materialize(
-        links.where("source_domain != target_domain")
-        .groupBy("source_domain", "target_domain")
-        .agg(F.min("crawl_date").alias("first_seen"))
+        between_domains(links).groupBy("source_domain", "target_domain").agg(F.min("crawl_date").alias("first_seen"))
     )
     signs = _rings(pairs)
     for sign in (_copied_lists(pairs), _exchanges(pairs), _bursts(pairs)):
@@ -62,8 +61,9 @@ def _copied_lists(pairs: DataFrame) -> DataFrame:
 
 
 def _exchanges(pairs: DataFrame) -> DataFrame:
+    ends = "source_domain", "target_domain"
     return (
-        pairs.groupBy(F.expr("least(source_domain, target_domain) AS a"), F.expr("greatest(source_domain, target_domain) AS b"))
+        pairs.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .count()
         .selectExpr("explode(array(a, b)) AS domain", "count = 2 AS mutual")
         .groupBy("domain")

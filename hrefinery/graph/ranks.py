@@ -11,7 +11,7 @@ from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.operators.joins import join_lookup
 from hrefinery.workspace import checkpoint, materialize, measured
 
-_STEPS_PER_CYCLE = 10
+_STEPS_PER_CYCLE = 8
 
 
 def pagerank(graph: DomainGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -25,48 +25,60 @@ def pagerank(graph: DomainGraph, damping: float = 0.85, tolerance: float = 0.001
     A step adds the residual to ``x`` and passes it on. Closed link rings make this slow to converge,
     so each cycle of steps ends with an extrapolation, which saves about two steps in five.
     """
-    shares = graph.nodes.where("out_degree > 0").select(F.col("node").alias("sender"), (damping / F.col("out_degree")).alias("share"))
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
+    senders = graph.nodes.where("out_degree > 0")
+    shares = senders.select(F.col("node").alias("sender"), (damping / F.col("out_degree")).alias("share"))
     received = F.expr("sum(residual * share) AS residual")
     bounds = {"low": F.expr("least(min(residual), 0)"), "high": F.expr("greatest(max(residual), 0)")}
     state = graph.nodes.selectExpr("node", "0D AS x", "1D AS residual")
-    residuals = [state.select("node", "residual")]
+    residuals = [state.drop("x")]
     with routes(join_lookup(graph.edges, shares, ["sender"], "inner"), graph.edge_count) as send:
         while True:
             residual, seen = measured(checkpoint, send(residuals[-1]).groupBy("node").agg(received), **bounds)
-            residuals.append(residual)
             if seen["high"] - seen["low"] <= tolerance * (1 - seen["high"]):
                 break
+            residuals.append(residual)
             if len(residuals) > _STEPS_PER_CYCLE:
-                state = _extrapolate(state, residuals)
-                residuals = [state.select("node", "residual")]
-    totals = reduce(DataFrame.union, residuals[:-1], state.select("node", "x")).groupBy("node").agg(F.sum("x").alias("score"))
+                state = _extrapolate(state.drop("residual"), residuals)
+                residuals = [state.drop("x")]
+    totals = reduce(DataFrame.union, residuals, state.drop("residual")).groupBy("node").agg(F.sum("x").alias("score"))
     return graph.with_domains(_normalised(totals)).withColumnRenamed("score", "pagerank")
 
 
-def _extrapolate(state: DataFrame, residuals: list[DataFrame]) -> DataFrame:
-    """The mix of a cycle's steps with the smallest residual (reduced rank extrapolation).
+def _extrapolate(start: DataFrame, residuals: list[DataFrame]) -> DataFrame:
+    """The mix of a cycle's steps with the smallest residual (reduced rank extrapolation), as a new state.
 
     The mix is taken only if it beats the last plain step in total residual, so convergence is certain.
     """
     steps = range(len(residuals))
-    parts = [residual.withColumnRenamed("residual", f"r{step}") for step, residual in enumerate(residuals)]
-    stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, state.select("node", "x"))
-    history, products = measured(
-        materialize,
-        stacked.groupBy("node").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in stacked.columns[1:])),
-        **{f"{i},{j}": F.expr(f"sum(r{i} * r{j})") for i, j in combinations_with_replacement(steps, 2)},
+    parts = [residual.withColumn("step", F.lit(step)) for step, residual in enumerate(residuals)]
+    side_by_side = (
+        reduce(DataFrame.union, parts, start.selectExpr("node", "x AS value", "-1 AS step"))
+        .groupBy("node")
+        .agg(
+            F.expr("sum(if(step = -1, value, 0)) AS x"),
+            *(F.expr(f"sum(if(step = {step}, value, 0)) AS r{step}") for step in steps),
+        )
     )
-    gram = np.array([[products[f"{min(i, j)},{max(i, j)}"] for j in steps] for i in steps])
-    norms = np.sqrt(np.diag(gram))
-    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-12 * np.eye(len(steps)), 1 / norms) / norms
-    weights /= weights.sum()
+    dot_products = {f"{i},{j}": F.expr(f"sum(r{i} * r{j})") for i, j in combinations_with_replacement(steps, 2)}
+    history, figures = measured(materialize, side_by_side, **dot_products)
+    weights = _best_mix(np.array([[figures[f"{min(i, j)},{max(i, j)}"] for j in steps] for i in steps]))
+    if not history.selectExpr(f"sum(abs({_mix(weights)})) < sum(abs(r{steps[-1]}))").first()[0]:
+        weights = np.eye(len(steps))[-1]
+    return history.selectExpr("node", f"x + {_mix(1 - weights.cumsum())} AS x", f"{_mix(weights)} AS residual")
 
-    def mix(factors: np.ndarray) -> str:
-        return " + ".join(f"{float(factor)!r}D * r{step}" for step, factor in enumerate(factors))
 
-    if not history.selectExpr(f"sum(abs({mix(weights)})) < sum(abs(r{steps[-1]}))").first()[0]:
-        weights = np.eye(len(steps))[-1]
-    return history.selectExpr("node", f"x + {mix(1 - weights.cumsum())} AS x", f"{mix(weights)} AS residual")
+def _best_mix(dot_products: np.ndarray) -> np.ndarray:
+    """The weights that add up to 1 and give the shortest combination of vectors with these dot products."""
+    lengths = np.sqrt(np.diag(dot_products))
+    cosines = dot_products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-12 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _mix(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight!r}D * r{step}" for step, weight in enumerate(weights.tolist()))
 
 
 def hubs_and_authorities(graph: DomainGraph, iterations: int = 10) -> DataFrame:
@@ -84,7 +96,8 @@ def hubs_and_authorities(graph: DomainGraph, iterations: int = 10) -> DataFrame:
             authorities = forward(hubs).groupBy("node").agg(received)
             hubs = _normalised(backward(authorities).groupBy("node").agg(received))
         authorities = _normalised(authorities)
-    return graph.with_domains(hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full")).fillna(0.0)
+    scores = hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full")
+    return graph.with_domains(scores).fillna(0.0)
 
 
 def _normalised(scores: DataFrame) -> DataFrame:

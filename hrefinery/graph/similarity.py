@@ -46,29 +46,37 @@ class LinkLists:
 
     def mirrors(self) -> DataFrame:
         """One row per domain whose set another domain has too. Unlike pairs, this grows linearly."""
-        return self.members.where("copies > 1").selectExpr("domain", "list AS mirror_group", "copies AS group_size", "size AS targets")
+        copied = self.members.where("copies > 1")
+        return copied.selectExpr("domain", "list AS mirror_group", "copies AS group_size", "size AS targets")
 
     def similar_lists(self, percent: int = 70) -> DataFrame:
         """``(list_a, list_b, shared_targets, jaccard)`` for different lists that share ``percent`` of their union."""
-        sized_a, sized_b = ["list_a", "size_a"], ["list_b", "size_b"]
         return (
             self._candidates(percent)
             .join(self.targets.selectExpr("list AS list_a", "target"), "list_a")
             .join(self.targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
-            .groupBy(*sized_a, *sized_b)
-            .agg(F.count("*").alias("shared_targets"))
-            .where(f"100 * shared_targets >= {percent} * (size_a + size_b - shared_targets)")
-            .selectExpr("list_a", "list_b", "shared_targets", "shared_targets / (size_a + size_b - shared_targets) AS jaccard")
+            .groupBy("list_a", "size_a", "list_b", "size_b")
+            .agg(F.expr("count(*) AS shared_targets"), F.expr("size_a + size_b - count(*) AS all_targets"))
+            .where(f"100 * shared_targets >= {percent} * all_targets")
+            .selectExpr("list_a", "list_b", "shared_targets", "shared_targets / all_targets AS jaccard")
         )
 
     def similar_domains(self, percent: int = 70) -> DataFrame:
-        """Every such pair of domains, equal sets included, with ``domain_a`` before ``domain_b``."""
-        equal = self.members.where("domain = list AND copies > 1").selectExpr("list", "list", "size", "1D")
-        with_first = self.similar_lists(percent).union(equal).join(self.members.selectExpr("list AS list_a", "domain AS a"), "list_a")
-        copies = self.members.where("domain = list").selectExpr("list AS list_b", "copies")
+        """Every such pair of domains, equal sets included, with ``domain_a`` before ``domain_b``.
+
+        A group of mirrors gives a number of pairs that grows with its square; :meth:`mirrors` does not.
+        """
+        lists = self.members.where("domain = list")
+        equal = lists.where("copies > 1").selectExpr("list", "list", "size", "1D")
+        firsts = (
+            self.similar_lists(percent)
+            .union(equal)
+            .join(lists.selectExpr("list AS list_b", "copies"), "list_b")
+            .join(self.members.selectExpr("list AS list_a", "domain AS a"), "list_a")
+        )
         seconds = self.members.selectExpr("list AS list_b", "copies", "domain AS b")
         return (
-            _sliced_join(with_first.join(copies, "list_b"), seconds, key="list_b", size="copies")
+            _sliced_join(firsts, seconds, key="list_b", size="copies")
             .where("list_a != list_b OR a < b")
             .selectExpr("least(a, b) AS domain_a", "greatest(a, b) AS domain_b", "shared_targets", "jaccard")
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hrefinery.functions.dates import month_start, run_time
 from hrefinery.jobs.selection import set_aside
 from hrefinery.operators import trends
-from hrefinery.operators.enrichment import ATTRIBUTES, SiteLookups, with_attributes
+from hrefinery.operators.enrichment import ATTRIBUTES, SiteLookups, enrich_links
 from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.sinks.stores import month_partition
@@ -29,10 +29,14 @@ def store_by_month(links: DataFrame, store: VersionedTable, first_month: date, m
     """
     start = F.lit(first_month.replace(day=1))
     in_range = (F.col("crawl_date") >= start) & (F.col("crawl_date") < F.add_months(start, months))
-    rejected = set_aside(links.where(~in_range), f"{store.path}/rejected", "links outside the monthly partitions")
+    rejected = set_aside(links.where(~in_range), f"{store.path}/rejected", "links of other months", mode="append")
     store.append(links.where(in_range))
 
-    contents = (F.count("*").alias("links"), F.min("crawl_date").alias("first_date"), F.max("crawl_date").alias("last_date"))
+    contents = (
+        F.count("*").alias("links"),
+        F.min("crawl_date").alias("first_date"),
+        F.max("crawl_date").alias("last_date"),
+    )
     stored = store.read().groupBy(month_start("crawl_date").alias("range_start")).agg(*contents)
     partitions = (
         links.sparkSession.range(months, numPartitions=1)
@@ -93,7 +97,7 @@ def backfill_attributes(store: VersionedTable, suffixes: SuffixList, lookups: Si
     months = store.partitions_to_rewrite(store.read().where(is_blank))
     links = store.read(months)
     stripped = links.withColumns({"old": F.struct(*ATTRIBUTES), "url": F.when(is_blank, F.col("target_url"))})
-    enriched = with_attributes(suffixes.split(stripped.drop(*ATTRIBUTES), "url", site="site"), "site", lookups)
-    changes = {name: F.expr(f"nvl2(site, {name}, old.{name})") for name in ATTRIBUTES}
-    changes["backfilled_at"] = F.coalesce("backfilled_at", F.when(F.isnotnull("site"), run_time()))
+    enriched = enrich_links(stripped.drop(*ATTRIBUTES), suffixes, lookups, url="url")
+    changes = {name: F.expr(f"nvl2(target_site, {name}, old.{name})") for name in ATTRIBUTES}
+    changes["backfilled_at"] = F.coalesce("backfilled_at", F.when(F.isnotnull("target_site"), run_time()))
     store.replace(enriched.withColumns(changes).select(*links.columns), months)

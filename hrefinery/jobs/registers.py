@@ -12,7 +12,7 @@ from hrefinery.operators.merge import highest_id, upsert
 from hrefinery.schemas import SITES
 from hrefinery.sinks.datasets import read_dataset
 from hrefinery.sinks.versioned import VersionedTable
-from hrefinery.workspace import materialize
+from hrefinery.workspace import checkpoint, materialize
 
 
 def upsert_domain_metrics(
@@ -45,7 +45,11 @@ def upsert_domain_metrics(
 def refresh_domain_profiles(links: DataFrame, register: VersionedTable) -> DataFrame:
     """Merge each linked domain's profile into the register, and return ``(domain_id, outcome)`` for all rows."""
     profiles = domains.profiles(links).selectExpr(
-        "target_domain AS domain", "homepage_ratio", "double(subsections) AS avg_subsections", "ad_based_ratio", "country_code"
+        "target_domain AS domain",
+        "homepage_ratio",
+        "double(subsections) AS avg_subsections",
+        "ad_based_ratio",
+        "country_code",
     )
     old, now = register.read(), run_time()
     merged = upsert(old, profiles, ["domain"], "domain_id", highest_id(old, "domain_id"), now)
@@ -57,6 +61,6 @@ def refresh_domain_profiles(links: DataFrame, register: VersionedTable) -> DataF
 
 def build_site_dimension(crawl: Crawl, output: str) -> DataFrame:
     """Overwrite ``<output>/sites`` with the attributes of every linked site, and return it."""
-    attributes = crawl.lookups.attributes(crawl.suffixes.sites(crawl.links, "target_url"))
+    attributes = crawl.lookups.attributes(checkpoint(crawl.suffixes.sites(crawl.links, "target_url")))
     attributes.write.parquet(f"{output}/sites", mode="overwrite")
     return read_dataset(crawl.spark, f"{output}/sites", SITES)

@@ -13,7 +13,7 @@ from hrefinery.sinks.database import Database, new_load_id
 from hrefinery.sinks.datasets import SOURCE_BUCKETS, TARGET_BUCKETS, BucketedLinks, read_dataset
 from hrefinery.sinks.summary_files import save_summary, write_report
 from hrefinery.sources import manifest, warc
-from hrefinery.workspace import checkpoint, materialize
+from hrefinery.workspace import checkpoint, materialize, temporary_stages
 
 DEFAULT_WARC_BYTES = 100 * 1024 * 1024
 
@@ -24,7 +24,8 @@ def run_full_crawl(crawl: Crawl, output: str, database: Database, file_count: in
     Overwrites ``links``, ``metrics.parquet`` and the report in ``output``, and appends to the database.
     """
     files = manifest.segment_files(crawl.spark, manifest.first_segments(crawl.manifest, "wat", file_count))
-    _enriched_links(crawl, files, output).write.parquet(f"{output}/links", mode="overwrite")
+    with temporary_stages(crawl.spark):
+        _enriched_links(crawl, files, output).write.parquet(f"{output}/links", mode="overwrite")
     links = read_dataset(crawl.spark, f"{output}/links", ENRICHED_WAT_LINKS)
     metrics = checkpoint(summary.full_summary(links))
     save_summary(metrics, output)
@@ -46,8 +47,9 @@ def run_listed_segments(crawl: Crawl, segments: str | DataFrame, output: str, da
     ``segments`` is a JSON list of URLs or a table with a ``url``. Missing files are reported and skipped.
     """
     load_id, dataset = new_load_id(), listed_links(crawl.spark, output)
-    enriched = _enriched_links(crawl, manifest.segment_files(crawl.spark, segments), output)
-    dataset.append(enriched.withColumn("load_id", F.lit(load_id)))
+    with temporary_stages(crawl.spark):
+        enriched = _enriched_links(crawl, manifest.segment_files(crawl.spark, segments), output)
+        dataset.append(enriched.withColumn("load_id", F.lit(load_id)))
     links = dataset.read().where(F.col("load_id") == load_id)
     database.load(load_id, links, WAT_LINK_KEY, summary.to_json(summary.compact_summary(links)))
     return load_id
@@ -70,14 +72,15 @@ def run_warc_segments(
     files = manifest.segment_files(crawl.spark, segments)
     report_missing(files, crawl.table("warc_files"), output)
     scanned = warc.read_html_pages(rows_of_files(crawl.warc_files, files), max_bytes=max_bytes, with_problems=True)
-    pages = materialize(html_links.reduce_to_hrefs(scanned))
-    problems = pages.where("problem IS NOT NULL").select("file_name", "record_pos", "problem")
-    set_aside(problems, f"{output}/problems", "damaged files and failed records")
-    links = materialize(html_links.external_links(pages.where("source_url != ''"), crawl.suffixes))
     load_id = new_load_id()
-    named = links.withColumns({"output_name": manifest.output_name("file_name"), "load_id": F.lit(load_id)})
-    warc_links(crawl.spark, output).append(named, sort_by=["output_name"])
-    database.load_raw(load_id, links, WARC_LINK_KEY)
+    with temporary_stages(crawl.spark):
+        pages = materialize(html_links.reduce_to_hrefs(scanned))
+        problems = pages.where("problem IS NOT NULL").select("file_name", "record_pos", "problem")
+        set_aside(problems, f"{output}/problems", "damaged files and failed records")
+        links = materialize(html_links.external_links(pages.where("source_url != ''"), crawl.suffixes))
+        named = links.withColumns({"output_name": manifest.output_name("file_name"), "load_id": F.lit(load_id)})
+        warc_links(crawl.spark, output).append(named, sort_by=["output_name"])
+        database.load_raw(load_id, links, WARC_LINK_KEY)
     return load_id
 
 

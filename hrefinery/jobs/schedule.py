@@ -33,7 +33,7 @@ def collect_segments(
     chosen, figures = measured(checkpoint, chosen, total=F.count("*"))
     stamps = {"total_segments": F.lit(figures["total"]).cast("bigint"), "collected_at": F.current_timestamp()}
     published = segment_list(manifest.sparkSession, f"{output}/segments")
-    published.replace(chosen.withColumns(stamps))
+    published.replace(chosen.withColumns(stamps).orderBy("pos"))
     return published.read()
 
 

@@ -15,9 +15,9 @@ def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return join_lookup(rows, files, ["file_name"], "left_semi")
 
 
-def set_aside(rejects: DataFrame, path: str, what: str) -> DataFrame:
-    """Overwrite a list of what a job passed over, log its size, and return it as stored."""
-    _, figures = measured(lambda rows: rows.write.parquet(path, mode="overwrite"), rejects, count=F.count("*"))
+def set_aside(rejects: DataFrame, path: str, what: str, mode: str = "overwrite") -> DataFrame:
+    """Write a list of what a job passed over, log its size, and return the list as stored."""
+    _, figures = measured(lambda rows: rows.write.parquet(path, mode=mode), rejects, count=F.count("*"))
     if figures["count"]:
         log.warning("%s: %d, listed in %s", what, figures["count"], path)
     return rejects.sparkSession.read.schema(rejects.schema).parquet(path)

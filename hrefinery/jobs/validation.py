@@ -35,7 +35,8 @@ def quarantine_wat_lines(lines: DataFrame, suffixes: SuffixList, output: str) ->
 def check_warc_files(files: DataFrame, output: str) -> DataFrame:
     """List the files that must be fetched again in ``<output>/refetch``, and return every file's verdict."""
     verdicts = materialize(warc.check_files(files))
-    set_aside(verdicts.where("status != 'ok'").select("file_name", "status"), f"{output}/refetch", "files to fetch again")
+    faulty = verdicts.where("status != 'ok'").select("file_name", "status")
+    set_aside(faulty, f"{output}/refetch", "files to fetch again")
     return verdicts
 
 

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes as joins and sums.
+"""Naive Bayes as joins and sums.
 
 Features stay rows, so a site with millions of them is never gathered into one vector, and the
 vocabulary may be of any size. Sums are taken over whole numbers, so reruns agree to the last digit.
@@ -7,40 +7,39 @@ vocabulary may be of any size. Sums are taken over whole numbers, so reruns agre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrefinery.operators.joins import join_lookup
-from hrefinery.workspace import checkpoint, measured
+from hrefinery.operators.joins import join_lookup, prepare_lookup
 
 _FIXED_POINT = 1_000_000
 
 
 def classify(features: DataFrame, labels: DataFrame, smoothing: float = 30.0) -> DataFrame:
-    """``(site, label, probability)`` for every site of ``(site, feature)`` and every label seen in training.
+    """For every site of ``(site, feature)``, the array ``guesses`` of ``(label, probability)``, likeliest first.
 
     ``labels`` is ``(site, label)`` for the sites to learn from. A feature's labels are smoothed as if it
     had also been seen on ``smoothing`` sites with the usual mix of labels, so that rare features say little.
     Features are far from independent; probabilities are softened by their number to make up for that.
     """
-    sizes, figures = measured(checkpoint, labels.groupBy("label").count(), total=F.sum("count"))
-    priors = sizes.select("label", (F.col("count") / F.lit(figures["total"])).alias("prior"))
-    counts = join_lookup(features, labels, ["site"], "inner").groupBy("feature", "label").count()
+    training = prepare_lookup(labels, total=F.count("*"))
+    priors = training.rows.groupBy("label").agg((F.count("*") / F.lit(training.figures["total"])).alias("prior"))
+    counts = join_lookup(features, training, ["site"], "inner").groupBy("feature", "label").count()
     # The part of a feature's likelihood that is the same for all labels cancels, which keeps the model sparse.
-    model = counts.join(priors, "label").selectExpr("feature", "label", f"log1p(count / ({smoothing} * prior)) AS support")
-    votes = join_lookup(features, model, ["feature"], "inner").selectExpr(
-        "site", "label", f"bigint({_FIXED_POINT} * support) AS score"
-    )
-    every_label = priors.agg(F.collect_list(F.struct("label", "prior"))).scalar()
+    support = f"bigint({_FIXED_POINT} * log1p(count / ({smoothing} * prior))) AS score"
+    model = join_lookup(counts, priors, ["label"], "inner").selectExpr("feature", "label", support)
+    votes = join_lookup(features, model, ["feature"], "inner").drop("feature")
     starts = (
         features.groupBy("site")
         .count()
-        .withColumn("labels", every_label)
+        .withColumn("labels", priors.agg(F.collect_list(F.struct("label", "prior"))).scalar())
         .select("site", "count", F.inline("labels"))
         .selectExpr("site", "label", f"bigint({_FIXED_POINT} * ln(prior)) AS score", "count")
     )
-    scores = (
+    return (
         starts.unionByName(votes, allowMissingColumns=True)
         .groupBy("site", "label")
-        .agg(F.expr(f"sum(score) / {_FIXED_POINT} / sqrt(max(count)) AS score"))
+        .agg(F.expr(f"-sum(score) / {_FIXED_POINT} / sqrt(max(count)) AS cost"))
+        .groupBy("site")
+        .agg(F.expr("sort_array(collect_list(struct(cost, label))) AS costs"))
+        .selectExpr("site", "transform(costs, c -> struct(c.label, exp(costs[0].cost - c.cost) AS odds)) AS options")
+        .selectExpr("*", "aggregate(options, 0D, (total, o) -> total + o.odds) AS total")
+        .selectExpr("site", "transform(options, o -> struct(o.label, o.odds / total AS probability)) AS guesses")
     )
-    odds = scores.selectExpr("site", "label", "exp(score - max(score) OVER (PARTITION BY site)) AS odds")
-    in_fixed_order = "PARTITION BY site ORDER BY label ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return odds.selectExpr("site", "label", f"odds / sum(odds) OVER ({in_fixed_order}) AS probability")

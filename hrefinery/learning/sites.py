@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from hrefinery.functions import urls
 from hrefinery.learning.naive_bayes import classify
 from hrefinery.operators.enrichment import directory_categories, with_ad_flag
-from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
-from hrefinery.workspace import checkpoint, materialize
+from hrefinery.workspace import materialize
 
 _NAME_PIECE = 4
+# What one link says about which of its two sites.
+_LINK_FEATURES = """stack(5,
+    target, 'section', target_section,
+    target, 'parameter', parameter,
+    target, 'from', source,
+    source, 'section', source_section,
+    source, 'to', target)"""
 
 
 def is_held_out() -> Column:
@@ -22,7 +28,7 @@ def is_held_out() -> Column:
 
 
 def site_features(links: DataFrame, suffixes: SuffixList) -> tuple[DataFrame, DataFrame]:
-    """The linked sites, and their distinct ``(site, feature)`` rows.
+    """The linked sites, and distinct rows ``(site, feature)`` in which a feature is a 64-bit hash.
 
     Features are the sections of a site's URLs, the first query parameter of links to it, the sites at the
     other end of its links, the magnitude of their number, its suffix and the pieces of its name.
@@ -36,28 +42,25 @@ def site_features(links: DataFrame, suffixes: SuffixList) -> tuple[DataFrame, Da
         F.regexp_extract("target_url", r"\?([^=&#]*+)", 1).alias("parameter"),
     )
     from_links = materialize(
-        sightings.selectExpr(
-            """stack(5, target, 'section', target_section, source, 'section', source_section,
-                     target, 'parameter', parameter, target, 'from', source, source, 'to', target) AS (site, kind, value)"""
-        )
+        sightings.selectExpr(f"{_LINK_FEATURES} AS (site, kind, value)")
         .dropna()
+        .selectExpr("site", "kind", "xxhash64(kind, value) AS feature")
         .distinct()
     )
-    sites = checkpoint(
+    sites = materialize(
         from_links.groupBy("site")
         .agg(
             F.expr("any(kind = 'parameter') AS is_linked"),
-            F.expr("concat('referrers:', floor(log2(1 + count_if(kind = 'from')))) AS referrers"),
-            F.expr("concat('targets:', floor(log2(1 + count_if(kind = 'to')))) AS targets"),
+            F.expr("xxhash64('referrers', floor(log2(1 + count_if(kind = 'from')))) AS referrers"),
+            F.expr("xxhash64('targets', floor(log2(1 + count_if(kind = 'to')))) AS targets"),
         )
         .where("is_linked")
     )
-    pieces = f"transform(sequence(1, length(name) - {_NAME_PIECE - 2}), i -> 'name:' || substring(name, i, {_NAME_PIECE}))"
-    from_sites = sites.selectExpr("*", "concat('^', substring_index(site, '.', 1), '$') AS name").selectExpr(
-        "site", f"explode(array_union({pieces}, array(referrers, targets, 'suffix:' || substring(site, length(name)))))"
-    )
-    features = from_links.selectExpr("site", "concat(kind, ':', value) AS feature")
-    return sites.select("site"), join_lookup(features, sites.select("site"), ["site"], "left_semi").union(from_sites)
+    named = sites.selectExpr("*", "concat('^', substring_index(site, '.', 1), '$') AS name")
+    pieces = f"transform(sequence(1, length(name) - 2), i -> xxhash64('name', substring(name, i, {_NAME_PIECE})))"
+    suffix = "xxhash64('suffix', substring(site, length(name)))"
+    from_sites = named.selectExpr("site", f"explode(array_union({pieces}, array(referrers, targets, {suffix})))")
+    return sites.select("site"), from_links.drop("kind").union(from_sites)
 
 
 def predict_categories(links: DataFrame, suffixes: SuffixList, directory: DataFrame) -> DataFrame:
@@ -67,10 +70,8 @@ def predict_categories(links: DataFrame, suffixes: SuffixList, directory: DataFr
         "site", F.col("directory_category").alias("known_category"), is_held_out().alias("held_out")
     )
     labels = known.where("NOT held_out AND known_category IS NOT NULL").selectExpr("site", "known_category AS label")
-    likeliest = (
-        classify(features, labels)
-        .groupBy("site")
-        .agg(F.expr("min(struct(-probability, label)).label AS predicted_category"), F.max("probability").alias("confidence"))
+    likeliest = classify(features, labels).selectExpr(
+        "site", "guesses[0].label AS predicted_category", "guesses[0].probability AS confidence"
     )
     return known.join(likeliest, "site", "left").fillna({"confidence": 0.0})
 
@@ -78,7 +79,8 @@ def predict_categories(links: DataFrame, suffixes: SuffixList, directory: DataFr
 def score_ad_sites(links: DataFrame, suffixes: SuffixList, ad_sites: DataFrame) -> DataFrame:
     """Every linked site with an ``ad_score`` from 0 to 1. High scores of unlisted sites show gaps in the list."""
     sites, features = site_features(links, suffixes)
-    known = with_ad_flag(sites, ad_sites).select("site", F.col("is_ad_based").alias("listed"), is_held_out().alias("held_out"))
+    known = with_ad_flag(sites, ad_sites).toDF("site", "listed").withColumn("held_out", is_held_out())
     labels = known.where("NOT held_out").selectExpr("site", "listed AS label")
-    scores = classify(features, labels).where("label").selectExpr("site", "probability AS ad_score")
+    guesses = classify(features, labels).select("site", F.inline("guesses"))
+    scores = guesses.where("label").selectExpr("site", "probability AS ad_score")
     return known.join(scores, "site", "left").fillna({"ad_score": 0.0})

@@ -84,7 +84,9 @@ def category_country_breakdown(links: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(ad_links), sum(ad_known)) AS ad_based_ratio"),
     )
     counts = links.groupBy("category", "country", "target_domain").agg(
-        F.count("*").alias("links"), F.count_if("is_ad_based").alias("ad_links"), F.count("is_ad_based").alias("ad_known")
+        F.count("*").alias("links"),
+        F.count_if("is_ad_based").alias("ad_links"),
+        F.count("is_ad_based").alias("ad_known"),
     )
     levels = "stack(3, 'both', category, country, 'category', category, '*', 'country', '*', country)"
     parts = (
@@ -101,16 +103,14 @@ def category_country_breakdown(links: DataFrame) -> DataFrame:
 def ambiguous_labels(links: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The target domains that stand for several sites, with the site that gets most of their links."""
     return (
-        suffixes.split(links, "target_url", site="site")
-        .groupBy("target_domain", "site")
-        .count()
+        suffixes.links_per_site(links, "target_url", "target_domain")
         .where("site IS NOT NULL")
         .groupBy("target_domain")
         .agg(
             F.expr("count(*) AS sites"),
-            F.expr("sum(count) AS links"),
-            F.expr("min(struct(-count, site)).site AS main_site"),
-            F.expr("max(count) / sum(count) AS main_site_share"),
+            F.expr("sum(links) AS links"),
+            F.expr("min(struct(-links, site)).site AS main_site"),
+            F.expr("max(links) / sum(links) AS main_site_share"),
         )
         .where("sites > 1")
     )
@@ -118,8 +118,8 @@ def ambiguous_labels(links: DataFrame, suffixes: SuffixList) -> DataFrame:
 
 def ad_domains(links: DataFrame, suffixes: SuffixList, ad_sites: DataFrame) -> DataFrame:
     """As ``domain``, the target domains that stand for an advertising site at least once."""
-    sites = suffixes.split(links, "target_url", site="ad_site").selectExpr("target_domain AS domain", "ad_site")
-    return sites.distinct().join(ad_sites, "ad_site").select("domain")
+    sites = suffixes.links_per_site(links, "target_url", "target_domain")
+    return sites.join(ad_sites, F.expr("site = ad_site"), "left_semi").selectExpr("target_domain AS domain")
 
 
 def ad_exposure(links: DataFrame, suffixes: SuffixList, ad_sites: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def ad_exposure(links: DataFrame, suffixes: SuffixList, ad_sites: DataFrame) ->
 def edges(links: DataFrame) -> DataFrame:
     """The weighted domain graph: one row per ordered pair of different domains."""
     return (
-        _between_domains(links)
+        between_domains(links)
         .groupBy("source_domain", "target_domain")
         .agg(
             F.count("*").alias("links"),
@@ -159,7 +159,7 @@ def edges(links: DataFrame) -> DataFrame:
 def degrees(links: DataFrame) -> DataFrame:
     """Each domain's inbound and outbound links, and the distinct domains at their other ends."""
     return (
-        _between_domains(links)
+        between_domains(links)
         .groupBy("source_domain", "target_domain")
         .count()
         .selectExpr("stack(2, target_domain, count, 0L, source_domain, 0L, count) AS (domain, inbound, outbound)")
@@ -176,7 +176,7 @@ def degrees(links: DataFrame) -> DataFrame:
 def reciprocal_pairs(links: DataFrame) -> DataFrame:
     """The pairs of domains that link to each other. Both directions meet in one aggregate, without a join."""
     return (
-        _between_domains(links)
+        between_domains(links)
         .selectExpr(
             "least(source_domain, target_domain) AS domain_a",
             "greatest(source_domain, target_domain) AS domain_b",
@@ -193,5 +193,6 @@ def reciprocal_pairs(links: DataFrame) -> DataFrame:
     )
 
 
-def _between_domains(links: DataFrame) -> DataFrame:
+def between_domains(links: DataFrame) -> DataFrame:
+    """The links whose two domains differ."""
     return links.where("source_domain != target_domain")

@@ -25,7 +25,8 @@ _PATTERN_KEY_LENGTH = 4
 class SiteLookups:
     """The tables that describe sites. Their entries are compared exactly as written.
 
-    Every method takes a table of distinct ``site`` values and returns one row for each.
+    Every method takes a table of distinct ``site`` values and returns one row for each. The table is read
+    several times, so it should be a computed one.
     """
 
     host_ips: DataFrame
@@ -50,7 +51,6 @@ class SiteLookups:
 
     def attributes(self, sites: DataFrame) -> DataFrame:
         """``(site, country, category, is_ad_based)``."""
-        sites = checkpoint(sites)
         described = self.categories(sites).join(self.countries(sites), "site", "left")
         return with_ad_flag(described, self.ad_sites).select("site", *ATTRIBUTES)
 
@@ -69,14 +69,15 @@ class SiteLookups:
         pieces = (
             sites.selectExpr("site", "explode(sequence(1, greatest(length(site), 1))) AS start")
             .withColumn("size", F.explode(F.lit(key_lengths)))
-            .selectExpr("site", "substring(site, start, size) AS piece")
+            .selectExpr("site", "start", "substring(site, start, size) AS piece")
         )
         first_rules = (
-            pieces.join(self._keyed_rules.rows, F.expr("piece = key AND contains(site, pattern)"), "left")
+            pieces.join(self._keyed_rules.for_join(), F.expr("piece = key AND contains(site, pattern)"), "left")
+            .where("priority IS NOT NULL OR start = 1")
             .groupBy("site")
             .agg(F.min("priority").alias("priority"))
         )
-        matched = first_rules.join(self._keyed_rules.rows, "priority", "left")
+        matched = first_rules.join(self._keyed_rules.for_join(), "priority", "left")
         return matched.selectExpr("site", "category AS pattern_category")
 
 
@@ -91,19 +92,15 @@ def with_ad_flag(sites: DataFrame, ad_sites: DataFrame) -> DataFrame:
     return flagged.withColumn("is_ad_based", F.isnotnull("ad_site")).drop("ad_site")
 
 
-def with_attributes(rows: DataFrame, site: str, lookups: SiteLookups) -> DataFrame:
-    """Look up each distinct value of the column ``site`` once and copy its attributes onto its rows.
+def enrich_links(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups, url: str = "target_url") -> DataFrame:
+    """Add ``target_site`` and its attributes to every link, looking up each distinct site once.
 
-    A null site gets no country, no category and a false flag.
+    The number of rows does not change. A link without a site gets no country, no category and a false flag.
     """
-    sites = rows.select(F.col(site).alias("site")).distinct().where("site IS NOT NULL")
-    attributes = lookups.attributes(sites).withColumnRenamed("site", site)
-    return join_lookup(rows, attributes, [site]).select(*rows.columns, *ATTRIBUTES).fillna({"is_ad_based": False})
-
-
-def enrich_links(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
-    """Add ``target_site`` and its attributes to every link. The number of rows does not change."""
-    return with_attributes(suffixes.split(links, "target_url", site="target_site"), "target_site", lookups)
+    counts = checkpoint(suffixes.links_per_site(links, url).withColumnRenamed("site", "target_site"))
+    attributes = lookups.attributes(counts.selectExpr("target_site AS site").dropna()).toDF("target_site", *ATTRIBUTES)
+    enriched = join_lookup(suffixes.split(links, url, site="target_site"), attributes, ["target_site"], counts=counts)
+    return enriched.select(*links.columns, "target_site", *ATTRIBUTES).fillna({"is_ad_based": False})
 
 
 def compare_site_and_label(first_urls: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
@@ -123,19 +120,15 @@ def compare_site_and_label(first_urls: DataFrame, suffixes: SuffixList, lookups:
 
 def monthly_coverage(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
     """How many of each month's links and sites the lookups can describe. Links are counted before the join."""
-    counts = checkpoint(
-        suffixes.split(links, "target_url", site="site")
-        .groupBy(month_start("crawl_date").alias("crawl_month"), "site")
-        .count()
-    )
+    counts = checkpoint(suffixes.links_per_site(links, "target_url", month_start("crawl_date").alias("crawl_month")))
     return (
         counts.join(lookups.attributes(counts.select("site").dropna().distinct()), "site", "left")
         .groupBy("crawl_month")
         .agg(
-            F.expr("sum(count) AS links"),
-            F.expr("sum(nvl2(country, count, 0)) AS links_with_country"),
-            F.expr("sum(nvl2(category, count, 0)) AS links_with_category"),
-            F.expr("sum(if(is_ad_based, count, 0)) AS ad_links"),
+            F.expr("sum(links) AS links"),
+            F.expr("sum(nvl2(country, links, 0)) AS links_with_country"),
+            F.expr("sum(nvl2(category, links, 0)) AS links_with_category"),
+            F.expr("sum(if(is_ad_based, links, 0)) AS ad_links"),
             F.expr("count(site) AS sites"),
             F.expr("count(country) AS sites_with_country"),
             F.expr("count(category) AS sites_with_category"),

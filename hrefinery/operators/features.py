@@ -10,8 +10,9 @@ from hrefinery.functions.keys import row_key
 def with_url_features(links: DataFrame, rules: urls.Rules = "strict") -> DataFrame:
     """Add ``is_homepage`` and ``subsection`` of the ``target_url``."""
     path = F.col("_path")
+    # As a plain column, the path would be worked out again inside every filter on the features.
     return (
-        links.withColumn("_path", urls.path("target_url"))
+        links.withColumn("_path", F.explode(F.array(urls.path("target_url"))))
         .withColumns({"is_homepage": urls.is_homepage(path, rules), "subsection": urls.subsection(path, rules)})
         .drop("_path")
     )

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrefinery.functions import urls
 from hrefinery.operators.enrichment import SiteLookups
 from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
-from hrefinery.workspace import materialize, measured
+from hrefinery.workspace import checkpoint, materialize, measured
 
 UNKNOWN = "unknown"
 
@@ -31,15 +32,15 @@ def category_flows(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups)
 def _flows(
     links: DataFrame, suffixes: SuffixList, describe: Callable[[DataFrame], DataFrame], attribute: str
 ) -> tuple[DataFrame, int]:
-    """Link counts by an attribute of both ends, and their total. Links are reduced to site pairs first."""
-    located = suffixes.split(suffixes.split(links, "source_url", site="source"), "target_url", site="target")
-    pairs, figures = measured(
-        materialize, located.groupBy("source", "target").agg(F.count("*").alias("links")), total=F.sum("links")
-    )
-    sites = pairs.selectExpr("explode(array(source, target)) AS site").dropna().distinct()
-    known = prepare_lookup(describe(sites).select("site", attribute).dropna())
-    for end in ("source", "target"):
-        pairs = join_lookup(pairs.withColumnRenamed(end, "site"), known, ["site"])
-        pairs = pairs.withColumnsRenamed({"site": end, attribute: f"{end}_{attribute}"})
-    flows = pairs.fillna(UNKNOWN).groupBy(f"source_{attribute}", f"target_{attribute}").agg(F.sum("links").alias("links"))
-    return flows, figures["total"] or 0
+    """Link counts by an attribute of both ends, and their total. Links are reduced to pairs of hosts first."""
+    ends = ("source", "target")
+    by_hosts = links.groupBy(*(urls.written_host(f"{end}_url").alias(end) for end in ends)).count()
+    pairs, figures = measured(materialize, by_hosts, total=F.sum("count"))
+    hosts = pairs.select(F.explode(F.array(*ends)).alias("host")).distinct()
+    hosts = checkpoint(suffixes.split(hosts, "host", site="site").dropna())
+    known = prepare_lookup(hosts.join(describe(hosts.select("site").distinct()), "site").select("host", attribute))
+    for end in ends:
+        pairs = join_lookup(pairs.withColumnRenamed(end, "host"), known, ["host"])
+        pairs = pairs.withColumnsRenamed({"host": end, attribute: f"{end}_{attribute}"})
+    by_attributes = pairs.fillna(UNKNOWN).groupBy(*(f"{end}_{attribute}" for end in ends))
+    return by_attributes.agg(F.sum("count").alias("links")), figures["total"] or 0

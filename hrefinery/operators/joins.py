@@ -10,19 +10,25 @@ from hrefinery.operators.sketches import heavy_values
 from hrefinery.workspace import checkpoint, measured
 
 BROADCAST_LIMIT_SETTING = "spark.hrefinery.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _HOT_SHARE = 0.001
 _SALTS = 1024
 
 
 class Lookup(NamedTuple):
-    """A computed table of known size. ``rows`` carries a broadcast hint exactly if it ``is_small``."""
+    """A computed table, whether it was measured to be small enough to broadcast, and other figures on it."""
 
     rows: DataFrame
     is_small: bool
     figures: dict[str, Any]
 
+    def for_join(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def renamed(self, **new_names: str) -> "Lookup":
+        return self._replace(rows=self.rows.withColumnsRenamed(new_names))
+
 
 def prepare_lookup(rows: DataFrame, **figures: Column) -> Lookup:
     """Compute a table once, measuring its uncompressed size and any other ``figures`` on the way."""
@@ -31,31 +37,39 @@ def prepare_lookup(rows: DataFrame, **figures: Column) -> Lookup:
         if data_type == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     computed, values = measured(checkpoint, rows, _bytes=F.sum(row_bytes), **figures)
-    settings = rows.sparkSession.conf
-    broadcasts_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    is_small = broadcasts_allowed and (values["_bytes"] or 0) <= limit
-    return Lookup(F.broadcast(computed) if is_small else computed, is_small, values)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return Lookup(computed, is_small=(values["_bytes"] or 0) <= limit, figures=values)
+
 
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame | Lookup,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that broadcasts a small lookup and salts the hot keys otherwise.
 
-def join_lookup(facts: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join that broadcasts a small lookup and salts the hot keys otherwise."""
+    Salting scatters the facts of each hot key and repeats only those keys' lookup rows. The salt is a
+    hash of the row, so a retried task sends every row to the same place as before. A caller that already
+    has the number of ``links`` per key passes it as ``counts``, which saves a pass to find the hot keys.
+    """
     if isinstance(lookup, DataFrame):
         lookup = prepare_lookup(lookup)
     if lookup.is_small:
-        return facts.join(lookup.rows, list(keys), how)
-    return salted_join(facts, lookup.rows, keys, how)
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that scatters the facts of each hot key and repeats only those keys' lookup rows.
-
-    A sketch finds the hot keys, at most 2,000 of them. The salt is a hash of the row, so a retried task
-    sends every row to the same place as before.
-    """
+        return facts.join(lookup.for_join(), list(keys), how)
     key_hash = F.xxhash64(*keys)
-    hot_hashes = [row.value for row in heavy_values(facts, key_hash, _HOT_SHARE).collect()]
-    salts = F.when(key_hash.isin(hot_hashes), _SALTS).otherwise(1)
-    scattered = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    is_hot = key_hash.isin(_hot_values(key_hash, facts, counts))
+    scattered = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(_SALTS))).otherwise(0))
+    last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
+    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_values(value: Column, facts: DataFrame, counts: DataFrame | None) -> list[int]:
+    """The values that each own a thousandth of the facts or more. There are at most 2,000, even if estimated."""
+    if counts is None:
+        hot = heavy_values(facts, value, _HOT_SHARE)
+    else:
+        hot = counts.where(F.col("links") >= counts.agg(F.sum("links") * _HOT_SHARE).scalar()).select(value)
+    return [row[0] for row in hot.collect()]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hrefinery.functions.text import two_decimals
 from hrefinery.operators.summary import ranked_entries
 
+_OPTIONAL_LISTS = {"Top Categories:": "top_categories", "Geographic Distribution:": "geographic_distribution"}
+
 
 def report_lines(summary: DataFrame) -> DataFrame:
     """The report on each summary as an array ``lines``. Sections with nothing to say are left out."""
@@ -20,8 +22,7 @@ def report_lines(summary: DataFrame) -> DataFrame:
     sections = F.array(
         basics,
         _list_section("Top Domains:", "top_domains"),
-        F.when(F.size("top_categories") > 0, _list_section("Top Categories:", "top_categories")),
-        F.when(F.size("geographic_distribution") > 0, _list_section("Geographic Distribution:", "geographic_distribution")),
+        *(F.when(F.size(name) > 0, _list_section(title, name)) for title, name in _OPTIONAL_LISTS.items()),
         F.when(F.isnotnull("ad_based_ratio"), ad_ratio),
     )
     return summary.select(F.flatten(F.array_compact(sections)).alias("lines"))

@@ -4,40 +4,47 @@ In ``www.Kola.co.uk`` the *suffix* is ``co.uk``, the *label* (also called the do
 *site* is ``kola.co.uk``.
 """
 
-from pyspark.sql import DataFrame
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.operators.joins import prepare_lookup
 
-# Added to the strength of an exception, so that it beats every ordinary rule.
-_EXCEPTION_BONUS = 1 << 20
+# About ten times the size of the Public Suffix List.
+MOST_RULES = 100_000
+
+# Each part of a host, given the number of names in its suffix.
+_SUFFIX = "substring_index(_host, '.', -_suffix_size)"
+_PARTS = {
+    "host": "_host",
+    "suffix": _SUFFIX,
+    "label": "if(_suffix_size = 0, _registered, substring_index(_registered, '.', 1))",
+    "site": "if(left(_registered, 1) IN ('', '.'), NULL, lower(_registered))",
+}
+_REGISTERED = f"""CASE
+    WHEN _suffix_size = 0 AND _host RLIKE r'{urls.IPV4}' THEN _host
+    WHEN {_SUFFIX} = _host THEN ''
+    ELSE substring_index(_host, '.', -_suffix_size - 1) END"""
 
 
 class SuffixList:
-    """The ``icann`` rules of a table ``(suffix_rule, list_section)``, ready to be joined to URLs.
+    """The ``icann`` rules of a table ``(suffix_rule, list_section)``, ready to be applied to URLs.
 
     The longest matching rule wins, ``*`` matches any one name, and a ``!`` rule overrides all others and
     stands for itself without its first name.
 
-    Rules come in a handful of shapes, such as ``n.n`` and ``*.n.n``. A host can match only one key of each
-    shape, so splitting takes one hash probe per shape and neither multiplies nor regroups the rows.
+    The rules travel in the plan as a few hash sets, one per shape such as ``n.n`` or ``*.n.n``. Splitting
+    a host takes one probe per shape, with no join and no shuffle.
     """
 
     def __init__(self, rules: DataFrame):
-        strengths = (
-            rules.where("list_section = 'icann'")
-            .selectExpr(
-                "lower(regexp_replace(suffix_rule, '^!', '')) AS rule",
-                f"size(split(suffix_rule, '[.]')) + if(suffix_rule LIKE '!%', {_EXCEPTION_BONUS - 1}, 0) AS strength",
-            )
-            .groupBy("rule")
-            .agg(F.max("strength").alias("strength"))
-        )
-        shape = F.expr("array_join(transform(split(rule, '[.]'), name -> if(name = '*', '*', 'n')), '.')")
-        lookup = prepare_lookup(strengths, shapes=F.collect_set(shape))
-        self._rules = lookup.rows
-        self._keys = [_rule_key(shape.split(".")) for shape in sorted(lookup.figures["shapes"])]
+        public = rules.where("list_section = 'icann'").select("suffix_rule").limit(MOST_RULES + 1).toArrow()
+        if public.num_rows > MOST_RULES:
+            raise ValueError(f"a suffix list may have at most {MOST_RULES} rules")
+        self._suffix_size = F.expr(_suffix_size(public["suffix_rule"].to_pylist()))
 
     def split(self, rows: DataFrame, url: str, **parts: str) -> DataFrame:
         """Add parts of the URL in a column, as in ``split(links, "target_url", site="target_site")``.
@@ -46,42 +53,54 @@ class SuffixList:
         A host without a suffix has its last name, or its whole IPv4 address, as label. A host that is
         nothing but a suffix has the label ``''`` and a null site.
         """
-        matched = rows.withColumn("_host", urls.host(url)).withColumn("_lower", F.lower("_host"))
-        for index, key in enumerate(self._keys):
-            rules = self._rules.toDF(f"_rule{index}", f"_strength{index}")
-            matched = matched.join(rules, F.expr(f"{key} = _rule{index}"), "left")
-        strengths = "".join(f", _strength{index}" for index in range(len(self._keys)))
-        label = (
-            F.when(F.expr("_names = 0") & urls.is_ipv4(F.col("_host")), F.col("_host"))
-            .when(F.expr("substring_index(_host, '.', -_names) = _host"), "")
-            .otherwise(F.expr("substring_index(substring_index(_host, '.', -_names - 1), '.', 1)"))
-        )
+        fields = ", ".join(f"{_PARTS[part]} AS `{name}`" for part, name in parts.items())
         return (
-            matched.withColumn("_names", F.expr(f"greatest(0, 0{strengths}) % {_EXCEPTION_BONUS}"))
-            .withColumn("_label", label)
-            .select(*rows.columns, *(F.expr(_PARTS[part]).alias(name) for part, name in parts.items()))
+            rows.withColumn("_host", urls.host(url))
+            .withColumn("_lower", F.lower("_host"))
+            .withColumn("_suffix_size", self._suffix_size)
+            .withColumn("_registered", F.expr(_REGISTERED))
+            # As plain columns, the parts would be worked out again inside every filter that uses them.
+            .selectExpr("*", f"inline(array(struct({fields})))")
+            .drop("_host", "_lower", "_suffix_size", "_registered")
         )
 
-    def sites(self, rows: DataFrame, url: str) -> DataFrame:
-        """The distinct non-null ``site`` values of a URL column."""
-        return self.split(rows.select(url), url, site="site").select("site").distinct().where("site IS NOT NULL")
-
-
-_PARTS = {
-    "host": "_host",
-    "suffix": "substring_index(_host, '.', -_names)",
-    "label": "_label",
-    "site": "if(_label = '', NULL, lower(if(_names = 0, _label, substring_index(_host, '.', -_names - 1))))",
-}
+    def links_per_site(self, links: DataFrame, url: str, *keys: Column | str) -> DataFrame:
+        """The number of ``links`` per ``site`` of a URL column and any other keys. The site may be null.
 
+        Links are first counted per host, so that only the distinct hosts have to be split.
+        """
+        hosts = links.groupBy(*keys, urls.written_host(url).alias("host")).count()
+        sites = self.split(hosts, "host", site="site")
+        return sites.groupBy(*hosts.columns[: len(keys)], "site").agg(F.sum("count").alias("links"))
 
-def _rule_key(shape: list[str]) -> str:
-    """SQL for the one rule of a shape that could match the lower-case host."""
-    if "*" not in shape:
-        return f"substring_index(_lower, '.', -{len(shape)})"
-    names = [
-        "'*'" if name == "*" else f"substring_index(substring_index(_lower, '.', {index - len(shape)}), '.', 1)"
-        for index, name in enumerate(shape)
-    ]
-    long_enough = f"substring_index(_lower, '.', {1 - len(shape)}) != _lower"
-    return f"if({long_enough}, concat_ws('.', {', '.join(names)}), NULL)"
+    def sites(self, links: DataFrame, url: str) -> DataFrame:
+        """The distinct non-null ``site`` values of a URL column."""
+        return self.links_per_site(links, url).select("site").dropna()
+
+
+def _suffix_size(rules: Iterable[str]) -> str:
+    """SQL for the number of names in the suffix of the lower-case host, trying the strongest shapes first."""
+    by_shape = defaultdict(set)
+    for rule in rules:
+        names = rule.removeprefix("!").lower().split(".")
+        by_shape[rule.startswith("!"), len(names), tuple(name == "*" for name in names)].add(".".join(names))
+    cases = "".join(
+        f"WHEN {_ending(wildcards)} IN ({', '.join(map(_quoted, sorted(endings)))}) THEN {size - is_exception} "
+        for (is_exception, size, wildcards), endings in sorted(by_shape.items(), reverse=True)
+    )
+    return f"CASE {cases} ELSE 0 END" if cases else "0"
+
+
+def _ending(wildcards: tuple[bool, ...]) -> str:
+    """SQL for the host's last names with ``*`` in the marked places: the one rule of a shape that could match."""
+    if not any(wildcards):
+        return f"substring_index(_lower, '.', -{len(wildcards)})"
+    first = "'*'" if wildcards[0] else f"split_part(_lower, '.', -{len(wildcards)})"
+    if len(wildcards) == 1:
+        return first
+    has_first = f"substring_index(_lower, '.', {1 - len(wildcards)}) != _lower"
+    return f"if({has_first}, concat({first}, '.', {_ending(wildcards[1:])}), NULL)"
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"[^\w.*-]", lambda match: f"\\U{ord(match[0]):08X}", text) + "'"

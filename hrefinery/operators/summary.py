@@ -52,7 +52,7 @@ def fill_default_columns(links: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def as_tallies(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each link as a row of counters. Tallies can be added up and still give exact summaries."""
-    absent = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _OPTIONAL_COLUMNS.items() if name not in links.columns]
+    absent = [f"{kind}(NULL) AS {name}" for name, kind in _OPTIONAL_COLUMNS.items() if name not in links.columns]
     counters = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in _TALLY_CONDITIONS.items()]
     return links.selectExpr("*", *absent).selectExpr(*by, *_TALLY_KEYS, *counters)
 
@@ -137,7 +137,8 @@ def ranked_entries(name: str) -> str:
 
 
 def _in_order(entries: str) -> str:
-    return f"array_sort({entries}, (a, b) -> if(a.value = b.value, if(a.key < b.key, -1, 1), int(sign(b.value - a.value))))"
+    a_comes_first = "a.value > b.value OR a.value = b.value AND a.key < b.key"
+    return f"array_sort({entries}, (a, b) -> if({a_comes_first}, -1, 1))"
 
 
 def _figure(metric: str, place: str, item: str, amount: str) -> str:
@@ -159,7 +160,8 @@ def _ingredients(tallies: DataFrame, by: Sequence[str], lists: dict[str, str], u
     Lists are cut to their first places before they are collected. The ``unabridged`` one is bounded by
     the number of country codes; each of its items is ranked alone and so always stays.
     """
-    domains = tallies.groupBy(*by, "target_domain").agg(F.count_distinct("subsection").alias("subsections"), *_counter_sums())
+    subsections = F.count_distinct("subsection").alias("subsections")
+    domains = tallies.groupBy(*by, "target_domain").agg(subsections, *_counter_sums())
     pairs = ", ".join(f"'{name}', {column}" for name, column in lists.items())
     counts = (
         tallies.selectExpr(*by, "links", f"stack({len(lists)}, {pairs}) AS (list, item)")

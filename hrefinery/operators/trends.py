@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hrefinery.functions.dates import month_start
 from hrefinery.operators.features import with_url_features
 from hrefinery.operators.joins import join_lookup
+from hrefinery.workspace import materialize
 
 DAILY_COUNT_KEY = ("domain", "crawl_date", "metric_name")
 
@@ -78,11 +79,11 @@ def monthly_metrics(links: DataFrame) -> DataFrame:
         )
     )
     # Each source also reports its links to the following month, which saves joining months to each other.
-    reports = "stack(2, crawl_month, count, NULL, add_months(crawl_month, 1), NULL, count) AS (crawl_month, now, before)"
+    reports = "stack(2, crawl_month, count, NULL, add_months(crawl_month, 1), NULL, count)"
     sources = (
         dated.groupBy("crawl_month", "source_domain")
         .count()
-        .selectExpr(reports)
+        .selectExpr(f"{reports} AS (crawl_month, now, before)")
         .groupBy("crawl_month")
         .agg(F.sum("now").alias("links"), F.count("now").alias("source_domains"), F.sum("before").alias("links_before"))
     )
@@ -102,13 +103,17 @@ def referrer_churn(links: DataFrame) -> DataFrame:
 
     Only sources that were crawled in both months count, so that an unvisited source is never lost.
     """
-    months = "stack(2, trunc(crawl_date, 'month'), true, add_months(trunc(crawl_date, 'month'), 1), false)"
-    sightings = links.selectExpr("source_domain", "target_domain", f"{months} AS (crawl_month, is_later)")
+    dated = links.select("source_domain", "target_domain", month_start("crawl_date").alias("month"))
+    monthly = materialize(dated.distinct())
+    months = "stack(2, month, true, add_months(month, 1), false) AS (crawl_month, is_later)"
+    sightings = monthly.selectExpr("source_domain", "target_domain", months)
     seen = (F.expr("any(is_later) AS now"), F.expr("any(NOT is_later) AS before"))
     visit = ["source_domain", "crawl_month"]
     revisited = sightings.groupBy(*visit).agg(*seen).where("now AND before").select(*visit)
     return (
-        join_lookup(sightings.groupBy(*visit, "target_domain").agg(*seen), revisited, visit, "left_semi")
+        join_lookup(sightings, revisited, visit, "left_semi")
+        .groupBy(*visit, "target_domain")
+        .agg(*seen)
         .groupBy("target_domain", "crawl_month")
         .agg(
             F.expr("count_if(NOT before) AS gained"),

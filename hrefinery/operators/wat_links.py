@@ -141,7 +141,10 @@ def _parse(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
             _field(*_LINKS).alias("elements"),
         )
     )
-    status = "coalesce(status, CASE WHEN nvl(source_domain, '') = '' THEN 'domain' WHEN bad_links THEN 'other' END, 'ok')"
+    status = """CASE WHEN status IS NOT NULL THEN status
+                     WHEN nvl(source_domain, '') = '' THEN 'domain'
+                     WHEN bad_links THEN 'other'
+                     ELSE 'ok' END"""
     return suffixes.split(records, "source_url", label="source_domain").withColumn("status", F.expr(status))
 
 

@@ -11,15 +11,16 @@ WITH edges AS ({EDGES})
 SELECT domain, coalesce(inbound.links, 0) AS inbound_links, coalesce(inbound.ends, 0) AS referring_domains,
        coalesce(outbound.links, 0) AS outbound_links, coalesce(outbound.ends, 0) AS linked_domains
 FROM (SELECT target_domain AS domain, sum(links)::BIGINT AS links, count(*) AS ends FROM edges GROUP BY 1) AS inbound
-FULL JOIN (SELECT source_domain AS domain, sum(links)::BIGINT AS links, count(*) AS ends FROM edges GROUP BY 1) AS outbound
-USING (domain)
+FULL JOIN (SELECT source_domain AS domain, sum(links)::BIGINT AS links, count(*) AS ends FROM edges GROUP BY 1)
+AS outbound USING (domain)
 """
 
 RECIPROCAL_PAIRS = f"""
 WITH edges AS ({EDGES})
 SELECT forth.source_domain AS domain_a, forth.target_domain AS domain_b, forth.links AS links_a_to_b,
        back.links AS links_b_to_a, greatest(forth.first_seen, back.first_seen) AS mutual_since
-FROM edges forth JOIN edges back ON forth.source_domain = back.target_domain AND forth.target_domain = back.source_domain
+FROM edges forth
+JOIN edges back ON forth.source_domain = back.target_domain AND forth.target_domain = back.source_domain
 WHERE forth.source_domain < forth.target_domain
 """
 

@@ -11,7 +11,8 @@ from hrefinery.workspace import new_folder
 def manifest_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The archive URLs of each manifest in order, with their file and output names."""
     entries = manifest.numbered_entries(Crawl(spark, tables).manifest)
-    return entries.select("archive_kind", "pos", "url", "file_name", manifest.output_name("file_name").alias("output_name"))
+    output_name = manifest.output_name("file_name").alias("output_name")
+    return entries.select("archive_kind", "pos", "url", "file_name", output_name)
 
 
 def manifest_crawls(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,7 +45,8 @@ def metrics_save_and_load(spark: SparkSession, tables: str) -> DataFrame:
 
     def saved_and_loaded(file_format: str) -> DataFrame:
         save_summary(full, folder, file_format)
-        return summary.figures(load_summary(spark, folder, file_format)).select(F.lit(file_format).alias("file_format"), "*")
+        loaded = load_summary(spark, folder, file_format)
+        return summary.figures(loaded).select(F.lit(file_format).alias("file_format"), "*")
 
     return saved_and_loaded("parquet").union(saved_and_loaded("csv"))
 

@@ -4,8 +4,10 @@ from hrefinery.plans.metrics_sql import report_on
 from hrefinery.plans.shared_sql import LISTED_WAT_FILES, summary_figures, with_attributes, with_url_features
 from hrefinery.plans.wat_sql import EXTERNAL_LINKS
 
+_LISTED_LINKS = f"({EXTERNAL_LINKS}) SEMI JOIN {LISTED_WAT_FILES} USING (file_name)"
+
 _WITH_LINKS = f"""
-WITH listed_links AS MATERIALIZED {with_url_features(f"({EXTERNAL_LINKS}) SEMI JOIN {LISTED_WAT_FILES} USING (file_name)")},
+WITH listed_links AS MATERIALIZED {with_url_features(_LISTED_LINKS)},
 enriched AS (
     SELECT file_name, line_no, link_pos, source_url, source_domain, target_url, target_domain,
            homepage_strict AS is_homepage, subsection_strict AS subsection, country, category, is_ad_based

@@ -95,7 +95,8 @@ def site_descriptions(sites: str) -> str:
            (SELECT arg_min(r.category, priority) FROM {CATEGORY_RULES} r WHERE contains(sites.site, pattern))
                AS pattern_category,
            CASE WHEN site LIKE '%.edu' THEN 'Education' WHEN site LIKE '%.gov' THEN 'Government'
-                WHEN site LIKE '%.org' THEN 'Non-Profit' WHEN site LIKE '%shop%' OR site LIKE '%store%' THEN 'E-Commerce'
+                WHEN site LIKE '%.org' THEN 'Non-Profit'
+                WHEN site LIKE '%shop%' OR site LIKE '%store%' THEN 'E-Commerce'
                 WHEN site LIKE '%blog%' THEN 'Blog' WHEN site LIKE '%news%' THEN 'News' END AS heuristic_category,
            country, site IN {AD_SITES} AS is_ad_based
     FROM (SELECT DISTINCT * FROM ({sites}) AS given(site) WHERE site IS NOT NULL) AS sites
@@ -130,10 +131,9 @@ def summary_figures(links: str, compact: bool = False, by: str | None = None) ->
                    FROM summarised {grouping}"""
 
     def ranking(metric: str, column: str, places: str = "10") -> str:
-        return f"""SELECT {key} '{metric}', row_number() OVER (PARTITION BY {by or "NULL"} ORDER BY n DESC, item)::INT AS place,
-                          item, n
-                   FROM (SELECT {key} {column} AS item, count(*) AS n FROM summarised WHERE item IS NOT NULL GROUP BY ALL)
-                   QUALIFY place <= {places}"""
+        counts = f"SELECT {key} {column} AS item, count(*) AS n FROM summarised WHERE item IS NOT NULL GROUP BY ALL"
+        place = f"row_number() OVER (PARTITION BY {by or 'NULL'} ORDER BY n DESC, item)::INT"
+        return f"SELECT {key} '{metric}', {place} AS place, item, n FROM ({counts}) QUALIFY place <= {places}"
 
     parts = [single("total_unique_domains", "count(DISTINCT target_domain)"), ranking("top_categories", "category")]
     if compact:

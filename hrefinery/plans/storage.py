@@ -9,6 +9,7 @@ from hrefinery.crawl import Crawl
 from hrefinery.functions.dates import month_start
 from hrefinery.jobs import maintenance, registers
 from hrefinery.jobs.validation import separate_orphan_links
+from hrefinery.operators.enrichment import ATTRIBUTES
 from hrefinery.operators.summary import compact_summary, to_json
 from hrefinery.operators.trends import busiest_domain_day
 from hrefinery.schemas import TABLES
@@ -21,7 +22,8 @@ from hrefinery.workspace import new_folder
 def write_links_by_target(spark: SparkSession, tables: str) -> DataFrame:
     """The stored links after two appends, homepage links and then all others, to a dataset bucketed by target."""
     links = Crawl(spark, tables).stored_links
-    dataset = BucketedLinks(spark, new_folder(spark, "by-target"), TABLES["stored_links"], "target_domain", TARGET_BUCKETS)
+    path = new_folder(spark, "by-target")
+    dataset = BucketedLinks(spark, path, TABLES["stored_links"], "target_domain", TARGET_BUCKETS)
     to_homepage = F.col("is_homepage").eqNullSafe(True)
     dataset.append(links.where(to_homepage))
     dataset.append(links.where(~to_homepage))
@@ -30,7 +32,8 @@ def write_links_by_target(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_links_bucketed(spark: SparkSession, tables: str) -> DataFrame:
     """Each source domain's bucket and contents after the raw links are stored in 100 buckets."""
-    dataset = BucketedLinks(spark, new_folder(spark, "by-source"), TABLES["crawl_links"], "source_domain", SOURCE_BUCKETS)
+    path = new_folder(spark, "by-source")
+    dataset = BucketedLinks(spark, path, TABLES["crawl_links"], "source_domain", SOURCE_BUCKETS)
     dataset.append(Crawl(spark, tables).links)
     contents = F.count("*").alias("links"), F.count_distinct("target_url").alias("target_urls")
     return dataset.read().groupBy("source_domain", BUCKET).agg(*contents)
@@ -94,7 +97,7 @@ def backfill_stored_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     crawl = Crawl(spark, tables)
     store = stores.loaded_link_store(spark, new_folder(spark, "link-store"), crawl.stored_links)
     maintenance.backfill_attributes(store, crawl.suffixes, crawl.lookups)
-    return store.read().selectExpr("link_id", "country", "category", "is_ad_based", "backfilled_at IS NOT NULL AS backfilled")
+    return store.read().select("link_id", *ATTRIBUTES, F.isnotnull("backfilled_at").alias("backfilled"))
 
 
 def upsert_domain_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +106,8 @@ def upsert_domain_metrics(spark: SparkSession, tables: str) -> DataFrame:
     table = stores.domain_metrics_store(spark, new_folder(spark, "domain-metrics"), crawl.table("domain_metrics"))
     outcomes = registers.upsert_domain_metrics(crawl.links, table)
     old_id = "if(outcome = 'inserted', NULL, metric_id) AS old_metric_id"
-    return table.read().join(outcomes, "metric_id").selectExpr("domain", "metric_name", "crawl_date", "metric_value", old_id, "outcome")
+    merged = table.read().join(outcomes, "metric_id")
+    return merged.selectExpr("domain", "metric_name", "crawl_date", "metric_value", old_id, "outcome")
 
 
 def refresh_domain_profiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,8 @@ SELECT strftime(start, 'links_%Y_%m') AS partition_name, start::DATE AS range_st
 FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS months(start)
 LEFT JOIN crawl_links ON date_trunc('month', crawl_date) = start GROUP BY start
 UNION ALL
-SELECT 'rejected', NULL, NULL, count(*), min(crawl_date), max(crawl_date) FROM crawl_links WHERE year(crawl_date) <> 2024
+SELECT 'rejected', NULL, NULL, count(*), min(crawl_date), max(crawl_date)
+FROM crawl_links WHERE year(crawl_date) <> 2024
 """
 
 BUSIEST_DAY_LINKS = """
@@ -49,7 +50,8 @@ WHERE source_domain NOT IN (SELECT domain FROM known_domains)
 """
 
 FIRST_LOADS = """
-SELECT link_id, file_name, source_url, target_url, created_at AT TIME ZONE 'UTC' AS created_at FROM stored_links AS links
+SELECT link_id, file_name, source_url, target_url, created_at AT TIME ZONE 'UTC' AS created_at
+FROM stored_links AS links
 QUALIFY file_name IS NULL OR links.created_at IS NULL
         OR links.created_at = min(links.created_at) OVER (PARTITION BY file_name)
 """
@@ -68,15 +70,17 @@ SELECT link_id, country, category, is_ad_based, false FROM stored_links ANTI JOI
 MERGED_DOMAIN_METRICS = f"""
 SELECT domain, metric_name, crawl_date, coalesce(fresh.metric_value, stale.metric_value) AS metric_value,
        metric_id AS old_metric_id,
-       CASE WHEN metric_id IS NULL THEN 'inserted' WHEN fresh.metric_value IS NULL THEN 'kept' ELSE 'updated' END AS outcome
+       CASE WHEN metric_id IS NULL THEN 'inserted' WHEN fresh.metric_value IS NULL THEN 'kept' ELSE 'updated' END
+           AS outcome
 FROM ({DAILY_COUNTS}) AS fresh FULL JOIN (
     SELECT * FROM domain_metrics QUALIFY metric_id = max(metric_id) OVER (PARTITION BY domain, metric_name, crawl_date)
 ) AS stale USING (domain, metric_name, crawl_date)
 """
 
 REFRESHED_REGISTER = f"""
-SELECT target_domain AS domain, domain_id AS old_domain_id, fresh.homepage_ratio, subsections::DOUBLE AS avg_subsections,
-       fresh.ad_based_ratio, fresh.country_code, if(domain_id IS NULL, 'inserted', 'updated') AS outcome
+SELECT target_domain AS domain, domain_id AS old_domain_id, fresh.homepage_ratio,
+       subsections::DOUBLE AS avg_subsections, fresh.ad_based_ratio, fresh.country_code,
+       if(domain_id IS NULL, 'inserted', 'updated') AS outcome
 FROM ({DOMAIN_PROFILES}) AS fresh LEFT JOIN known_domains ON known_domains.domain = target_domain
 UNION ALL
 SELECT domain, domain_id, homepage_ratio, avg_subsections, ad_based_ratio, country_code, 'kept'

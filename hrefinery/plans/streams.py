@@ -23,7 +23,8 @@ def incremental_wat_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_domain_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The daily inbound and outbound counts of all domains, kept current from a stream of links."""
-    return maintained.maintain_daily_counts(stream_table(spark, tables, "crawl_links"), new_folder(spark, "daily-counts"))
+    links = stream_table(spark, tables, "crawl_links")
+    return maintained.maintain_daily_counts(links, new_folder(spark, "daily-counts"))
 
 
 def stream_crawl_summary(spark: SparkSession, tables: str) -> DataFrame:

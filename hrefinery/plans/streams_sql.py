@@ -16,6 +16,7 @@ FROM {with_attributes("crawl_links")} WHERE site IS NOT NULL GROUP BY ALL
 """
 
 LATEST_PAGE_LINKS = """
-SELECT source_url, target_url, crawl_date, count(*) AS links FROM crawl_links GROUP BY source_url, target_url, crawl_date
+SELECT source_url, target_url, crawl_date, count(*) AS links
+FROM crawl_links GROUP BY source_url, target_url, crawl_date
 QUALIFY crawl_date = max(crawl_date) OVER (PARTITION BY source_url)
 """

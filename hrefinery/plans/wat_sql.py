@@ -17,7 +17,8 @@ WITH documents AS MATERIALIZED (
     SELECT fields.*, label AS source_domain, CASE
         WHEN trim(line, '{WHITE_SPACE}') = '' THEN 'blank'
         WHEN doc IS NULL THEN 'json'
-        WHEN json_type(doc) <> 'OBJECT' OR json_type(doc, '/Envelope') <> 'OBJECT' OR json_type(doc, '{_HEADER}') <> 'OBJECT'
+        WHEN json_type(doc) <> 'OBJECT' OR json_type(doc, '/Envelope') <> 'OBJECT'
+             OR json_type(doc, '{_HEADER}') <> 'OBJECT'
              OR json_type(doc, '/Envelope/Payload-Metadata') <> 'OBJECT' OR json_type(doc, '{_RESPONSE}') <> 'OBJECT'
              THEN 'other'
         WHEN coalesce(source_url, '') = '' THEN 'no_source'

@@ -32,7 +32,9 @@ TABLES = {
     "lookup_files": "file_name string, content string",
 }
 
-_LINK = "link_pos int, crawl_date date, source_url string, source_domain string, target_url string, target_domain string"
+_LINK = (
+    "link_pos int, crawl_date date, source_url string, source_domain string, target_url string, target_domain string"
+)
 _ATTRIBUTES = "country string, category string, is_ad_based boolean"
 
 WARC_LINKS = f"file_name string, record_pos bigint, {_LINK}"

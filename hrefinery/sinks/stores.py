@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrefinery.functions.dates import month_label
+from hrefinery.functions.dates import month_label, utc_date
 from hrefinery.schemas import TABLES
 from hrefinery.sinks.versioned import Partitioning, VersionedTable
 
@@ -23,8 +23,8 @@ def raw_link_store(spark: SparkSession, path: str) -> VersionedTable:
 
 def loaded_link_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
     """Stored links by the UTC month of their load, so that repairing some loads rewrites only their months."""
-    load_day = F.expr("date_from_unix_date(int(floor(unix_seconds(created_at) / 86400)))")
-    by_month = Partitioning("load_month", F.coalesce(month_label(load_day), F.lit("undated")), ["target_domain"])
+    load_month = F.coalesce(month_label(utc_date("created_at")), F.lit("undated"))
+    by_month = Partitioning("load_month", load_month, ["target_domain"])
     return VersionedTable(spark, path, f"{TABLES['stored_links']}, backfilled_at timestamp", by_month, initial)
 
 

@@ -31,7 +31,7 @@ def save_summary(summary: DataFrame, folder: str, file_format: str = "parquet")
 def load_summary(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     if _is_parquet(file_format):
         return spark.read.schema(FULL_SCHEMA).parquet(f"{folder}/metrics.parquet")
-    flat = spark.read.schema(FULL_SCHEMA.replace(_LIST_TYPE, "string")).options(**_CSV_OPTIONS).csv(f"{folder}/metrics.csv")
+    flat = spark.read.csv(f"{folder}/metrics.csv", FULL_SCHEMA.replace(_LIST_TYPE, "string"), **_CSV_OPTIONS)
     return flat.withColumns({name: F.from_json(name, _LIST_TYPE) for name in list_names(no_rows(spark, FULL_SCHEMA))})
 
 

@@ -89,7 +89,8 @@ class VersionedTable:
         if self.version() != base:
             raise RuntimeError(f"another job changed {self.path} in the meantime; nothing was published")
         version = Version(base.number + 1, folders, base.last_batch_id if batch_id is None else batch_id)
-        filesystem.publish_text(self.spark, f"{self.path}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        version_file = f"{self.path}/versions/{version.number:08d}.json"
+        filesystem.publish_text(self.spark, version_file, json.dumps(asdict(version)))
 
     def retired_folders(self) -> list[str]:
         """The folders that the current version does not use. They may be deleted while no job is running."""

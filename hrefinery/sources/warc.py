@@ -23,6 +23,13 @@ from hrefinery.sources.wat import scanned_file_name
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RECORD = (
+    "record_pos bigint, rec_type string, target_uri string, warc_date string, block_bytes bigint, block_md5 string"
+)
+_HTTP = "http_headers map<string, string>, body binary"
+_PAGE = "record_pos bigint, source_url string, crawl_date string, content_type string, problem string, html string"
+_VERDICT = "status string, records bigint, good_bytes bigint, total_bytes bigint"
+
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 * 1024 * 1024
 
@@ -39,16 +46,14 @@ def read_records(files: DataFrame, with_http: bool = False) -> DataFrame:
     ``with_http`` adds ``http_headers``, by lower-case name, and the decoded ``body``. They are null where
     the block holds no HTTP message that can be unpacked.
     """
-    columns = "record_pos bigint, rec_type string, target_uri string, warc_date string, block_bytes bigint, block_md5 string"
-    if with_http:
-        columns += ", http_headers map<string, string>, body binary"
+    columns = f"{_RECORD}, {_HTTP}" if with_http else _RECORD
     rows = _flat_map_files(files, partial(_record_rows, with_http=with_http), columns)
     return rows.withColumn("warc_date", archive_time(F.col("warc_date")))
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, damaged, unreadable or empty) and how much of it is usable."""
-    return _flat_map_files(files, _verdict_row, "status string, records bigint, good_bytes bigint, total_bytes bigint")
+    return _flat_map_files(files, _verdict_row, _VERDICT)
 
 
 def read_html_pages(
@@ -61,11 +66,10 @@ def read_html_pages(
     ``with_problems`` adds a row without ``html`` for each record or file that could not be read, with
     the reason in ``problem``.
     """
-    columns = "record_pos bigint, source_url string, crawl_date string, content_type string, problem string, html string"
     if max_bytes is not None:
         # One byte more tells the reader that the limit, not damage, ended the file.
         files = files.withColumn("content", F.substring("content", 1, min(max_bytes + 1, 2**31 - 1)))
-    rows = _flat_map_files(files, partial(_page_rows, max_bytes=max_bytes, max_pages=max_pages), columns)
+    rows = _flat_map_files(files, partial(_page_rows, max_bytes=max_bytes, max_pages=max_pages), _PAGE)
     rows = rows.withColumn("crawl_date", archive_date(F.col("crawl_date")))
     return rows if with_problems else rows.where("problem IS NULL").drop("problem")
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hrefinery.sinks.versioned import VersionedTable
-from hrefinery.workspace import materialize
+from hrefinery.workspace import materialize, temporary_stages
 
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -27,6 +27,7 @@ def merge_batch(
     """
     if batch_id <= table.version().last_batch_id:
         return
-    changes = materialize(changes)
-    partitions = table.partitions_to_rewrite(changes)
-    table.replace(merge(table.read(partitions), changes), partitions, batch_id)
+    with temporary_stages(table.spark):
+        changes = materialize(changes)
+        partitions = table.partitions_to_rewrite(changes)
+        table.replace(merge(table.read(partitions), changes), partitions, batch_id)

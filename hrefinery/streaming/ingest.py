@@ -10,7 +10,9 @@ from hrefinery.sources.tables import spread
 from hrefinery.streaming.batches import drain
 
 
-def ingest_wat_lines(lines: DataFrame, suffixes: SuffixList, store: IngestStore, database: Database | None = None) -> None:
+def ingest_wat_lines(
+    lines: DataFrame, suffixes: SuffixList, store: IngestStore, database: Database | None = None
+) -> None:
     """Append the links and per-file metrics of a stream of WAT lines, and stop when none are left.
 
     The lines of one file must arrive together. The store knows its files by name, so a file that is

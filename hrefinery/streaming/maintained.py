@@ -18,6 +18,7 @@ from hrefinery.sinks.database import SUMMARY_METRIC
 from hrefinery.sinks.datasets import read_dataset
 from hrefinery.sinks.versioned import Partitioning, VersionedTable
 from hrefinery.streaming.batches import drain, merge_batch
+from hrefinery.workspace import checkpoint
 
 _PAGE_BUCKETS = 16
 
@@ -28,7 +29,8 @@ def maintain_daily_counts(links: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(links.sparkSession, path, schema, Partitioning("crawl_month", month_label("crawl_date")))
 
     def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        return stored.unionByName(counts).groupBy(*trends.DAILY_COUNT_KEY).agg(F.sum("metric_value").alias("metric_value"))
+        both = stored.unionByName(counts)
+        return both.groupBy(*trends.DAILY_COUNT_KEY).agg(F.sum("metric_value").alias("metric_value"))
 
     drain(links, path, lambda batch, batch_id: merge_batch(table, trends.daily_counts(batch), batch_id, add))
     return table.read()
@@ -56,25 +58,21 @@ def maintain_summary(links: DataFrame, path: str) -> DataFrame:
 def maintain_sites(links: DataFrame, path: str, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
     """The site dimension with each site's first and last sighting. A site is looked up only when it is new."""
     table = VersionedTable(links.sparkSession, path, f"{SITES}, first_seen date, last_seen date, links bigint")
+    activity = (
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("links").alias("links"),
+    )
 
     def sightings(batch: DataFrame) -> DataFrame:
-        return (
-            suffixes.split(batch, "target_url", site="site")
-            .groupBy("site")
-            .agg(F.min("crawl_date").alias("first_seen"), F.max("crawl_date").alias("last_seen"), F.count("*").alias("links"))
-            .where("site IS NOT NULL")
-        )
+        dated = batch.selectExpr("target_url", "crawl_date AS first_seen", "crawl_date AS last_seen", "1 AS links")
+        hosts = dated.groupBy(urls.written_host("target_url").alias("host")).agg(*activity)
+        return suffixes.split(hosts, "host", site="site").where("site IS NOT NULL").groupBy("site").agg(*activity)
 
     def merge(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        new_sites = seen.select("site").join(stored, "site", "left_anti")
+        new_sites = checkpoint(seen.select("site").join(stored, "site", "left_anti"))
         attributes = stored.select("site", *ATTRIBUTES).unionByName(lookups.attributes(new_sites))
-        activity = (
-            stored.select(*seen.columns)
-            .unionByName(seen)
-            .groupBy("site")
-            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("links").alias("links"))
-        )
-        return attributes.join(activity, "site")
+        return attributes.join(stored.select(*seen.columns).unionByName(seen).groupBy("site").agg(*activity), "site")
 
     drain(links, path, lambda batch, batch_id: merge_batch(table, sightings(batch), batch_id, merge))
     return table.read()
@@ -84,7 +82,8 @@ def maintain_page_links(links: DataFrame, path: str) -> DataFrame:
     """Each page's links as of its latest visit. A batch rewrites only the buckets of its pages' hosts."""
     visit = ["source_url", "crawl_date"]
     by_host = Partitioning("host_bucket", bucket_of(urls.host("source_url"), _PAGE_BUCKETS), ["source_url"])
-    table = VersionedTable(links.sparkSession, path, "source_url string, target_url string, crawl_date date, links bigint", by_host)
+    schema = "source_url string, target_url string, crawl_date date, links bigint"
+    table = VersionedTable(links.sparkSession, path, schema, by_host)
 
     def visits(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*visit, "target_url").agg(F.count("*").alias("links"))

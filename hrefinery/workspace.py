@@ -5,16 +5,22 @@ They are kept in the shared folder that the session names in ``spark.checkpoint.
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hrefinery import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -49,9 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
+    _temporary_stages.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the copies that :func:`materialize` made inside it and nothing else."""
+    made: list[str] = []
+    token = _temporary_stages.set(made)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(token)
+        for folder in made:
+            system, location = filesystem.resolve(spark, folder)
+            system.delete(location, True)
+
+
 def measured(action: Callable[[DataFrame], T], rows: DataFrame, /, **figures: Column) -> tuple[T, dict[str, Any]]:
     """Run an action on the rows and take the named aggregates in the same pass."""
     observation = Observation()

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hrefinery.operators.joins import BROADCAST_LIMIT_SETTING
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.schemas import TABLES
 from tests.helpers import session_setting
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -52,5 +55,8 @@ def suffixes(frame):
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join take the path that it takes when both sides are large."""
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, BROADCAST_LIMIT_SETTING, "-1"),
+    ):
         yield

@@ -70,22 +70,17 @@ def stored_link(link_id, target="a", **values) -> tuple:
     return tuple((row | values).values())
 
 
+_RECORDS = html_record("http://b.com"), html_record("http://c.com", uri=None), warc_record(b"?"), html_record()
+
 TINY_CRAWL = {
-    "crawl_manifest": [(number, "wat", f"x/{name}") for number, name in enumerate(["one", "one", "two", "bare", "lost"])],
+    "crawl_manifest": [(n, "wat", f"x/{name}") for n, name in enumerate(["one", "one", "two", "bare", "lost"])],
     "wat_lines": [
         *wat_file("one", "WARC/1.0", wat_record(links=["http://shop.com", "http://shop.com", "http://007.com/a"])) * 2,
         *wat_file("two", wat_record(links=["http://news.org/index.php"], stamp=None)),
         *wat_file("bare", wat_record(links=["/inside"])),
         *wat_file("unlisted", wat_record(links=["http://other.com"])),
     ],
-    "warc_files": [
-        (
-            "cut.warc.gz",
-            NOON,
-            zipped(html_record("http://b.com"), html_record("http://c.com", uri=None), warc_record(b"?"), html_record())[:-3],
-        ),
-        ("void.warc.gz", NOON, None),
-    ],
+    "warc_files": [("cut.warc.gz", NOON, zipped(*_RECORDS)[:-3]), ("void.warc.gz", NOON, None)],
     "suffix_rules": SUFFIX_RULES,
     "host_ips": [("shop.com", 5)],
     "ip_ranges": [(0, 9, "XA")],

@@ -8,6 +8,7 @@ from hrefinery.sources.tables import table_path
 
 # The queries that describe even an empty input, and how many rows that takes.
 ROWS = {
+    "ad_list_audit": 9,
     "ad_list_load": 9,
     "approx_unique_targets": 1,
     "category_country_breakdown": 1,

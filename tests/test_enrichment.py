@@ -93,7 +93,10 @@ def test_first_matching_pattern_agrees_with_a_full_comparison(frame, last_patter
 @pytest.mark.parametrize("join_path", ["spark", "without_broadcasts"])
 def test_links_get_their_site_attributes_once(request, spark, frame, suffixes, join_path):
     request.getfixturevalue(join_path)
-    files = [(lookups.AD_LIST_FILE, '["ads.com", "ads.com", "Shop.com"]'), (lookups.CATEGORY_RULES_FILE, '{"ad": "Ads"}')]
+    files = [
+        (lookups.AD_LIST_FILE, '["ads.com", "ads.com", "Shop.com"]'),
+        (lookups.CATEGORY_RULES_FILE, '{"ad": "Ads"}'),
+    ]
     crawl = Crawl(
         spark,
         host_ips=frame([("ads.com", 20), ("ads.com", 10), ("ads.com", None), ("Shop.com", 10)], "host_ips"),

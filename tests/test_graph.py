@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from hrefinery.graph import communities, components, distances, domain_graph, farms, ranks
+from hrefinery.graph import communities, components, distances, domain_graph, farms
 from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.graph.similarity import LinkLists
 from hrefinery.plans import graph as queries
@@ -115,7 +115,7 @@ def test_long_chains_and_rings_take_few_steps(spark, graph_of):
 
 def test_colliding_node_ids_are_drawn_again(graph_of, monkeypatch):
     node = domain_graph._node
-    monkeypatch.setattr(domain_graph, "_node", lambda domain, seed: node(domain if seed else f"length({domain})", seed))
+    monkeypatch.setattr(domain_graph, "_node", lambda domain, seed: node(domain if seed else F.length(domain), seed))
     assert graph_of([("a", "b"), ("b", "c")]).nodes.count() == 3
 
 

@@ -19,7 +19,8 @@ PAGES = [
     ("<script src='x'/><a href=1><script><a href=2>", ["1"]),
     ("""<img alt="<a href=1>"><p title='<!--'><a href=2><?php <a href=3> ?>""", ["2"]),
     ("1 < 2 <<a href=1> <3 <a/href=2>", ["1", "2"]),
-    ("<a href='?a=1&amp;b=&#x2F;&#39;&eacute;&amp;lt;&copy=2&region=3&nope;'>", ["?a=1&b=/'é&lt;&copy=2&region=3&nope;"]),
+    ("<a href='?a=1&amp;b=&#x2F;&#39;&eacute;&amp;lt;'>", ["?a=1&b=/'é&lt;"]),
+    ("<a href='?a=1&copy=2&region=3&nope;'>", ["?a=1&copy=2&region=3&nope;"]),
     ("<a href='&#0;&#xD800;&#99999999999;'>", ["\N{REPLACEMENT CHARACTER}" * 3]),
     ("<a href=1><a href=2", ["1"]),
     ("<a href=1><a href='2>text", ["1"]),

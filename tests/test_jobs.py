@@ -54,7 +54,8 @@ def test_listed_runs_append_and_summarise_their_own_links(spark, crawl, database
     runs.run_listed_segments(crawl, '["x/one", "y/one"]', str(tmp_path), database)
     runs.run_listed_segments(crawl, '["x/two", "x/lost"]', str(tmp_path), database)
     stored = runs.listed_links(spark, str(tmp_path)).read()
-    assert rows_of(stored.select("target_domain", "subsection")) == [("007", "a"), ("news", "index.php"), *[("shop", None)] * 2]
+    expected = [("007", "a"), ("news", "index.php"), *[("shop", None)] * 2]
+    assert rows_of(stored.select("target_domain", "subsection")) == expected
     assert [snapshot["total_unique_domains"] for snapshot in snapshots(database)] == [2, 1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/missing_files")) == [("lost",)]
 

@@ -3,6 +3,8 @@
 import pytest
 
 from hrefinery.plans import (
+    audits,
+    audits_sql,
     graph,
     graph_sql,
     manifests,
@@ -88,6 +90,9 @@ CASES = {
     graph.reciprocal_domain_pairs: graph_sql.RECIPROCAL_PAIRS,
     graph.similar_linking_domains: graph_sql.SIMILAR_PAIRS,
     graph.mirror_domain_groups: graph_sql.MIRROR_GROUPS,
+    audits.ad_list_audit: audits_sql.AD_LIST_VERDICTS,
+    audits.stored_link_drift: audits_sql.DRIFT_PER_FILE,
+    audits.load_delay_by_month: audits_sql.LOAD_DELAYS,
 }
 
 

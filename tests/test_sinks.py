@@ -73,15 +73,18 @@ class TestVersionedTable:
         assert table.read().count() == 31
 
 
-class TestDatabase:
+class TestLoads:
     @pytest.fixture(params=["jdbc", "folder"])
     def database(self, request, spark, tmp_path):
-        return databases.trial_database(spark) if request.param == "jdbc" else databases.open_database(spark, str(tmp_path))
+        if request.param == "jdbc":
+            return databases.trial_database(spark)
+        return databases.open_database(spark, str(tmp_path))
 
     @pytest.fixture
     def links(self, frame):
-        odd = {"target_url": "ü\N{SLIGHTLY SMILING FACE} " * 20_000, "subsection": "", "is_homepage": None, "is_ad_based": None}
-        return frame([stored_link(1), stored_link(2), stored_link(3, None, **odd)], "stored_links")
+        long_url = "ü\N{SLIGHTLY SMILING FACE} " * 20_000
+        odd = stored_link(3, None, target_url=long_url, subsection="", is_homepage=None, is_ad_based=None)
+        return frame([stored_link(1), stored_link(2), odd], "stored_links")
 
     @staticmethod
     def load(database, load_id, links):
@@ -100,7 +103,8 @@ class TestDatabase:
         self.assert_holds(database, links)
         assert database.read(databases.LINKS_TABLE).count() == 3
         (snapshot,) = database.read(databases.METRICS_TABLE).collect()
-        assert snapshot.metric_name == "crawl_metrics" and json.loads(snapshot.metric_value)["total_unique_domains"] == 1
+        assert snapshot.metric_name == "crawl_metrics"
+        assert json.loads(snapshot.metric_value)["total_unique_domains"] == 1
 
     def test_a_failed_load_is_not_read_and_its_retry_completes_it(self, database, links):
         for load_id in ("abandoned", "retried"):
@@ -119,4 +123,5 @@ class TestDatabase:
 
     def test_absent_attributes_are_stored_blank(self, database, links):
         self.load(database, "bare", links.drop("country", "category", "is_ad_based"))
-        assert rows_of(database.loaded_links().select("country", "category", "is_ad_based")) == [(None, None, False)] * 3
+        attributes = database.loaded_links().select("country", "category", "is_ad_based")
+        assert rows_of(attributes) == [(None, None, False)] * 3

@@ -48,11 +48,13 @@ def run_in_batches(spark, tables, tmp_path, monkeypatch):
 
 
 def test_daily_counts(run_in_batches, tables):
-    assert_matches_sql(run_in_batches("crawl_links", maintained.maintain_daily_counts), metrics_sql.DAILY_COUNTS, tables)
+    daily_counts = run_in_batches("crawl_links", maintained.maintain_daily_counts)
+    assert_matches_sql(daily_counts, metrics_sql.DAILY_COUNTS, tables)
 
 
 def test_page_links(run_in_batches, tables):
-    assert_matches_sql(run_in_batches("crawl_links", maintained.maintain_page_links), streams_sql.LATEST_PAGE_LINKS, tables)
+    page_links = run_in_batches("crawl_links", maintained.maintain_page_links)
+    assert_matches_sql(page_links, streams_sql.LATEST_PAGE_LINKS, tables)
 
 
 def test_summary_has_one_snapshot_per_batch(run_in_batches, tables):
@@ -80,7 +82,8 @@ def test_wat_files_count_once_across_redelivery_and_restart(spark, frame, suffix
     store = IngestStore(spark, f"{tmp_path}/store")
 
     def deliver_and_ingest(*names):
-        lines.where(F.col("file_name").isin(*names)).write.parquet(table_path(str(tmp_path), "wat_lines"), mode="append")
+        delivered = lines.where(F.col("file_name").isin(*names))
+        delivered.write.parquet(table_path(str(tmp_path), "wat_lines"), mode="append")
         ingest_wat_lines(stream_table(spark, str(tmp_path), "wat_lines"), suffixes, store, database)
 
     deliver_and_ingest("two")
@@ -95,4 +98,5 @@ def test_wat_files_count_once_across_redelivery_and_restart(spark, frame, suffix
     ]
     assert database.read(LINKS_TABLE).count() == 4
     metrics = rows_of(database.summaries().select("file_name", "metric_value"))
-    assert [(name, json.loads(text)["total_unique_domains"]) for name, text in metrics] == [("bare", 0), ("one", 2), ("two", 1)]
+    domains = [(name, json.loads(text)["total_unique_domains"]) for name, text in metrics]
+    assert domains == [("bare", 0), ("one", 2), ("two", 1)]

@@ -4,9 +4,11 @@ import pytest
 
 from hrefinery.operators import summary
 from hrefinery.sinks.summary_files import REPORT_FILE, load_summary, read_report, save_summary, write_report
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import rows_of
 
-COLUMNS = "target_domain string, is_homepage boolean, subsection string, category string, country string, is_ad_based boolean"
+COLUMNS = (
+    "target_domain string, is_homepage boolean, subsection string, category string, country string, is_ad_based boolean"
+)
 LINKS = [
     ("a", True, None, "News", "US", False),
     ("a", False, "blog", "News", "US", False),
@@ -34,7 +36,8 @@ def test_full_summary_as_json(frame):
 
 def test_the_two_summaries_differ_in_null_flags_and_in_countries(frame):
     rows = [(None, None, "x", None, f"C{number:02}", None) for number in range(15)] + [("", True, "", "", None, None)]
-    full, compact = summary.full_summary(frame(rows, COLUMNS)).first(), summary.compact_summary(frame(rows, COLUMNS)).first()
+    links = frame(rows, COLUMNS)
+    full, compact = summary.full_summary(links).first(), summary.compact_summary(links).first()
     assert full[:3] == (1, 1.0, 1.0) and compact[:3] == (1, 6.25, 1.0)
     assert len(full.geographic_distribution) == 15
     assert sorted(compact.geographic_distribution) == [f"C{number:02}" for number in range(10)]

@@ -1,3 +1,4 @@
+from collections import Counter
 from urllib.parse import urlparse
 
 import pytest
@@ -6,9 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.operators.suffixes import SuffixList
+from hrefinery.operators.suffixes import MOST_RULES, SuffixList
 from tests.helpers import assert_same_rows
-from tests.samples import SUFFIX_RULES
 
 # url, path, strict homepage, loose homepage, strict subsection, loose subsection
 FEATURES = [
@@ -89,9 +89,14 @@ def test_hosts_split_at_their_public_suffix(frame, suffixes):
     assert_same_rows(suffixes.split(frame([row[:1] for row in PARTS], "url string"), "url", **ALL_PARTS), PARTS)
 
 
-def test_splitting_needs_no_broadcast(frame, without_broadcasts):
-    suffixes = SuffixList(frame(SUFFIX_RULES, "suffix_rules"))
-    assert_same_rows(suffixes.split(frame([row[:1] for row in PARTS], "url string"), "url", **ALL_PARTS), PARTS)
+def test_links_are_counted_under_the_same_sites(frame, suffixes):
+    counts = suffixes.links_per_site(frame([row[:1] for row in PARTS], "url string"), "url")
+    assert_same_rows(counts, Counter(row[-1] for row in PARTS).items())
+
+
+def test_an_oversized_suffix_list_is_refused(spark):
+    with pytest.raises(ValueError, match="at most"):
+        SuffixList(spark.range(MOST_RULES + 1).selectExpr("string(id) AS suffix_rule", "'icann' AS list_section"))
 
 
 @pytest.mark.parametrize(
@@ -103,6 +108,7 @@ def test_splitting_needs_no_broadcast(frame, without_broadcasts):
         (["*.*.d"], "b.c.d"),
         (["*.a.b.c.d", "d"], "d"),
         (["b.c.d", "!c.d"], "d"),
+        (["d", "it's", "back\\", "${x}", "\N{SLIGHTLY SMILING FACE}"], "d"),
     ],
 )
 def test_unusual_suffix_lists(frame, rules, suffix):

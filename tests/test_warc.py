@@ -147,7 +147,8 @@ class TestArchiveTable:
             for link_pos, href in enumerate(brute_force.hrefs(page), 1)
             if href.startswith(("http://", "https://"))
         ]
-        values = ", ".join(f"(decode(unhex('{url.encode().hex()}')))" for url in {u for row in anchors for u in row[4:]})
+        urls = {url for anchor in anchors for url in anchor[4:]}
+        values = ", ".join(f"(decode(unhex('{url.encode().hex()}')))" for url in urls)
         label = dict(rows_of(run_sql(f"SELECT url, label FROM {url_parts(f'VALUES {values}')}", tables)))
         return [
             (*place, source, label[source], href, label[href])
@@ -158,7 +159,8 @@ class TestArchiveTable:
     @pytest.fixture(scope="class")
     @staticmethod
     def listed(tables):
-        return set(run_sql(f"SELECT file_name FROM {MANIFEST_ENTRIES} WHERE archive_kind = 'warc'", tables)[0].to_pylist())
+        names = run_sql(f"SELECT file_name FROM {MANIFEST_ENTRIES} WHERE archive_kind = 'warc'", tables)
+        return set(names[0].to_pylist())
 
     def test_records(self, spark, tables, archives):
         expected = [

@@ -93,7 +93,8 @@ def test_every_line_gets_its_status_and_rejects_keep_their_text(spark, frame, su
     assert_same_rows(quarantine_wat_lines(lines, suffixes, str(tmp_path)), [row[:3] for row in expected])
     rejected = [row for row in expected if row[2] in ("json", "domain", "other")]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), rejected)
-    assert_same_rows(wat_links.pages(lines, suffixes).select("line_no"), [row[1:2] for row in expected if row[2] == "ok"])
+    accepted = [row[:2] for row in expected if row[2] == "ok"]
+    assert_same_rows(wat_links.pages(lines, suffixes).select("file_name", "line_no"), accepted)
 
 
 def test_anchors_keep_their_place_among_all_elements(twice_delivered, suffixes):
@@ -114,7 +115,8 @@ def test_external_links(twice_delivered, suffixes):
 
 def test_outcomes_and_errors_are_counted(twice_delivered, suffixes):
     assert rows_of(wat_links.outcomes_by_source(twice_delivered, suffixes)) == [("page", 12, 4, 1, 1, 1, 5)]
-    assert rows_of(wat_links.file_quality(wat_links.findings(twice_delivered, suffixes))) == [("f", 6, 1, 5, 1, 1, 4, 1)]
+    findings = wat_links.findings(twice_delivered, suffixes)
+    assert rows_of(wat_links.file_quality(findings)) == [("f", 6, 1, 5, 1, 1, 4, 1)]
 
 
 def test_only_real_times_in_the_exact_form_give_a_date(spark, frame, suffixes):
