@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.crawl import Crawl
-from hrefinery.jobs.selection import report_missing
+from hrefinery.jobs.selection import report_missing, rows_of_files
 from hrefinery.operators import wat_links
 from hrefinery.operators.features import with_blank_attributes, with_url_features
-from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.operators.summary import full_summary
 from hrefinery.sinks.database import Database
@@ -51,10 +50,10 @@ def load_new_files(
     files = lines.select("file_name").distinct().join(store.files(), "file_name", "left_anti")
     if only is not None:
         files = files.join(only, "file_name", "left_semi")
-    new_files = prepare_lookup(files, count=F.count("*"))
-    if new_files.figures["count"]:
-        links = wat_links.external_links(join_lookup(lines, new_files, ["file_name"], "left_semi"), suffixes)
-        store.add(new_files.rows, with_blank_attributes(with_url_features(links, "loose")))
+    files, figures = measured(checkpoint, files, count=F.count("*"))
+    if figures["count"]:
+        links = wat_links.external_links(rows_of_files(lines, files), suffixes)
+        store.add(files, with_blank_attributes(with_url_features(links, "loose")))
     if database is not None:
         store.copy_to(database)
 

@@ -10,8 +10,17 @@ from hrefinery.workspace import measured
 
 log = logging.getLogger(__name__)
 
+_MOST_NAMES_IN_FILTER = 1000
+
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` is among the distinct ones of ``files``.
+
+    A short list becomes a filter, with which the scan skips the other files unread. A long one is joined.
+    """
+    names = files.select("file_name").take(_MOST_NAMES_IN_FILTER + 1)
+    if len(names) <= _MOST_NAMES_IN_FILTER:
+        return rows.where(F.col("file_name").isin([name for (name,) in names]))
     return join_lookup(rows, files, ["file_name"], "left_semi")
 
 

@@ -5,6 +5,8 @@ merged after parsing, so that the one shuffle carries the extracted fields and n
 its key is the line, so that a huge file is spread like any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +51,19 @@ def pages(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     return records.select(*_LINE, "source_url", "source_domain", "record_type", "crawl_date", count).distinct()
 
 
-def anchors(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
-    """One row per anchor, written as ``{"href": ...}`` or as ``{"path": "A@/href", "url": ...}``.
+def anchors(lines: DataFrame, suffixes: SuffixList, href_only: bool = False) -> DataFrame:
+    """One row per anchor, written as ``{"href": ...}`` or, unless ``href_only``, ``{"path": "A@/href", "url": ...}``.
 
     ``link_pos`` counts from 1 over all link elements of the record, images and forms included.
     """
-    return _elements(_valid_records(lines, suffixes)).where("href IS NOT NULL")
+    href_of = (lambda element: variants.string_value(element.href)) if href_only else _href
+    return _elements(_valid_records(lines, suffixes), href_of).where("href IS NOT NULL")
 
 
-def external_links(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
+def external_links(lines: DataFrame, suffixes: SuffixList, href_only: bool = False) -> DataFrame:
     """The anchors with a well-formed absolute URL whose label differs from the page's. Repeats stay."""
-    return links_among(_with_outcome(anchors(lines, suffixes).where(urls.is_absolute(F.col("href"))), suffixes))
+    absolute = anchors(lines, suffixes, href_only).where(urls.is_absolute(F.col("href")))
+    return links_among(_with_outcome(absolute, suffixes))
 
 
 def outcomes_by_source(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -79,7 +83,7 @@ def findings(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
         .withColumn("elements", F.expr("if(status = 'ok', elements, NULL)"))
         .withColumn("bad_elements", F.array_size(F.filter("elements", _is_bad_element)))
     )
-    return _with_outcome(_elements(records, "status", "bad_elements"), suffixes)
+    return _with_outcome(_elements(records, _href, "status", "bad_elements"), suffixes)
 
 
 def links_among(line_findings: DataFrame) -> DataFrame:
@@ -152,11 +156,11 @@ def _valid_records(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     return _parse(lines.where(F.col("line").contains("{")), suffixes).where("status = 'ok'")
 
 
-def _elements(records: DataFrame, *carried: str) -> DataFrame:
+def _elements(records: DataFrame, href_of: Callable[[Column], Column], *carried: str) -> DataFrame:
     """A row per link element of each distinct line, with a null ``href`` where it is no anchor."""
     page = [*_PAGE, *carried]
     return (
-        records.select(*_LINE, *page, F.transform("elements", _href).alias("hrefs"))
+        records.select(*_LINE, *page, F.transform("elements", href_of).alias("hrefs"))
         .dropDuplicates(_LINE)
         .select(*_LINE, *page, F.posexplode_outer("hrefs"))
         .selectExpr(*_LINE, "pos + 1 AS link_pos", *page, "col AS href")

@@ -8,6 +8,7 @@ from hrefinery.functions import urls
 from hrefinery.jobs.registers import build_site_dimension
 from hrefinery.learning.sites import predict_categories, score_ad_sites
 from hrefinery.operators import domains, enrichment, flows, geolocation
+from hrefinery.sources.tables import spread
 from hrefinery.workspace import new_folder
 
 
@@ -102,10 +103,10 @@ def ambiguous_domain_labels(spark: SparkSession, tables: str) -> DataFrame:
 def learn_site_category(spark: SparkSession, tables: str) -> DataFrame:
     """A category for every linked site, learned from the directory."""
     crawl = Crawl(spark, tables)
-    return predict_categories(crawl.links, crawl.suffixes, crawl.table("site_directory"))
+    return predict_categories(spread(crawl.links, "link_id"), crawl.suffixes, crawl.table("site_directory"))
 
 
 def learn_ad_sites(spark: SparkSession, tables: str) -> DataFrame:
     """How much every linked site resembles those on the ad list."""
     crawl = Crawl(spark, tables)
-    return score_ad_sites(crawl.links, crawl.suffixes, crawl.ad_sites)
+    return score_ad_sites(spread(crawl.links, "link_id"), crawl.suffixes, crawl.ad_sites)

@@ -5,10 +5,8 @@ a ``load_id``, and the load's rows in ``website_metrics`` are written last: a lo
 are there. Row ids derive from the load and the row, so a retry adds just the rows still missing.
 """
 
-import tempfile
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cache
 from itertools import pairwise
 from uuid import uuid4
 
@@ -20,7 +18,7 @@ from hrefinery.operators.features import with_blank_attributes
 from hrefinery.operators.joins import join_lookup
 from hrefinery.sinks.datasets import read_dataset
 from hrefinery.sources.tables import no_rows
-from hrefinery.workspace import new_folder, runs_in_one_process
+from hrefinery.workspace import application_folder, new_folder, runs_in_one_process
 
 LINKS_TABLE = "external_links"
 RAW_LINKS_TABLE = "raw_links"
@@ -155,13 +153,8 @@ def trial_database(spark: SparkSession) -> Database:
     In local mode it is a new schema of an embedded Derby. Only one process can open that, so a cluster
     gets a new folder in its shared storage.
     """
-    if not runs_in_one_process(spark):
+    scheme, _, home = application_folder(spark).partition(":")
+    if scheme != "file" or not runs_in_one_process(spark):
         return FolderDatabase(spark, new_folder(spark, "database"))
-    home = _embedded_home()
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-    return JdbcDatabase(spark, f"jdbc:derby:{home}/trials;create=true", connections=4, user=f"trial_{uuid4().hex}")
-
-
-@cache
-def _embedded_home() -> str:
-    return tempfile.mkdtemp(prefix="hrefinery-derby-")
+    return JdbcDatabase(spark, f"jdbc:derby:{home}/derby;create=true", connections=4, user=f"trial_{uuid4().hex}")

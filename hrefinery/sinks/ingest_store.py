@@ -5,10 +5,11 @@
     links/load_no=<n>/domain_bucket=<b>/   the links of the load's files
     files/load_no=<n>/                     one metrics row per file, written last
 
-A load counts once its ``files`` folder is complete. A load that stopped earlier is written again
-under the same number.
+A load counts once its ``files`` folder is marked complete. A load that stopped earlier is written
+again under the same number.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from hrefinery.schemas import ENRICHED_WAT_LINKS, WAT_LINK_KEY
 from hrefinery.sinks.database import SUMMARY_METRIC, Database, new_load_id
 from hrefinery.sinks.datasets import BUCKET, TARGET_BUCKETS, read_dataset, write_partitioned
 
+_MARK = "_COMPLETE"
 _FILES = "file_name string, links bigint, metric_name string, metric_value string, load_id string, created_at timestamp"
 
 
@@ -31,25 +33,27 @@ class IngestStore:
     buckets: int = TARGET_BUCKETS
 
     def load_count(self) -> int:
-        begun = len(filesystem.list_names(self.spark, f"{self.path}/files"))
-        unfinished = begun and not filesystem.exists(self.spark, f"{self.path}/files/load_no={begun}/_SUCCESS")
-        return begun - 1 if unfinished else begun
+        """The number of completed loads. Only the last load that was begun can be incomplete."""
+        folders = (re.fullmatch(r"load_no=(\d+)", name) for name in filesystem.list_names(self.spark, self._files_path))
+        last = max((int(folder[1]) for folder in folders if folder), default=1)
+        return last if filesystem.exists(self.spark, f"{self._files_path}/load_no={last}/{_MARK}") else last - 1
 
     def links(self) -> DataFrame:
-        return self._completed("links", f"{ENRICHED_WAT_LINKS}, load_no int, {BUCKET} int")
+        return self._completed(self._links_path, f"{ENRICHED_WAT_LINKS}, load_no int, {BUCKET} int")
 
     def files(self) -> DataFrame:
         """One row per loaded file with its number of ``links`` and its compact summary as JSON."""
-        return self._completed("files", f"{_FILES}, load_no int")
+        return self._completed(self._files_path, f"{_FILES}, load_no int")
 
     def add(self, files: DataFrame, links: DataFrame) -> None:
         """Store the links of some files that are not stored yet. ``files`` names them, those without links too."""
         load = f"load_no={self.load_count() + 1}"
         bucketed = links.withColumn(BUCKET, bucket_of("target_domain", self.buckets))
-        write_partitioned(bucketed, f"{self.path}/links/{load}", [BUCKET], ["target_domain"], mode="overwrite")
-        written = read_dataset(self.spark, f"{self.path}/links/{load}", ENRICHED_WAT_LINKS)
+        write_partitioned(bucketed, f"{self._links_path}/{load}", [BUCKET], ["target_domain"], mode="overwrite")
+        written = read_dataset(self.spark, f"{self._links_path}/{load}", ENRICHED_WAT_LINKS)
         stamps = {"metric_name": F.lit(SUMMARY_METRIC), "load_id": F.lit(new_load_id()), "created_at": F.now()}
-        file_metrics(written, files).withColumns(stamps).write.parquet(f"{self.path}/files/{load}", mode="overwrite")
+        file_metrics(written, files).withColumns(stamps).write.parquet(f"{self._files_path}/{load}", mode="overwrite")
+        filesystem.write_text(self.spark, f"{self._files_path}/{load}/{_MARK}", "")
 
     def copy_to(self, database: Database) -> None:
         """Bring a database up to date with the loads that it lacks in whole or in part."""
@@ -59,6 +63,14 @@ class IngestStore:
             in_load = F.col("load_no") == load_no
             database.load(load_id, self.links().where(in_load), WAT_LINK_KEY, files.where(in_load))
 
-    def _completed(self, part: str, schema: str) -> DataFrame:
+    @property
+    def _links_path(self) -> str:
+        return f"{self.path}/links"
+
+    @property
+    def _files_path(self) -> str:
+        return f"{self.path}/files"
+
+    def _completed(self, path: str, schema: str) -> DataFrame:
         load_count = self.load_count()
-        return read_dataset(self.spark, f"{self.path}/{part}", schema).where(F.col("load_no") <= load_count)
+        return read_dataset(self.spark, path, schema).where(F.col("load_no") <= load_count)

@@ -1,8 +1,8 @@
-"""The Parquet tables of a crawl, each kept as ``<folder>/<name>.parquet``."""
+"""The Parquet tables of a crawl, each kept as ``<folder>/<name>.parquet``, and helpers for any scan."""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is costly to parse but has few splits.
 

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hrefinery.functions.dates import archive_date, archive_time
+from hrefinery.sources.tables import scanned_file_name
 from hrefinery.sources.warc_framing import decoded_body, http_message, records
-from hrefinery.sources.wat import scanned_file_name
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

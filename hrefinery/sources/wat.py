@@ -6,10 +6,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrefinery.functions.text import drop_invalid_utf8
+from hrefinery.sources.tables import scanned_file_name
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,11 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _GZIP_FILES = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def read_wat_folder(spark: SparkSession, folder: str, lenient: bool = False) -> DataFrame:
     """Every line of the ``.gz`` files below a folder as ``(file_name, line_no, line, landed_at)``.
 

@@ -26,7 +26,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """This application's own folder below the shared one. Only local mode may do without the setting."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -39,12 +39,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. The cheaper choice for narrow aggregates."""
-    _shared_folder(rows.sparkSession)
+    application_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -87,7 +87,7 @@ class Graph:
         distances, queue = {start: 0}, deque([start])
         while queue:
             node = queue.popleft()
-            for target in self.targets[node] - distances.keys():
+            for target in self.targets[node].difference(distances):
                 distances[target] = distances[node] + 1
                 queue.append(target)
         return distances

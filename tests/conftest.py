@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -52,6 +53,23 @@ def suffixes(frame):
     return SuffixList(frame(SUFFIX_RULES, "suffix_rules"))
 
 
+@pytest.fixture(scope="module")
+def start_queries(request, spark):
+    """Starts the ``query`` of each selected test of a module on a folder, and returns their future results.
+
+    Small queries spend most of their time on planning, so running a few at once shortens the tests.
+    """
+
+    def start(folder):
+        cases = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
+        queries = dict.fromkeys(case.params["query"] for case in cases if case and "query" in case.params)
+        return {query: pool.submit(lambda run=query: run(spark, folder).toArrow()) for query in queries}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join take the path that it takes when both sides are large."""

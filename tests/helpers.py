@@ -85,8 +85,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
-    found, wanted = actual.toArrow(), run_sql(sql, tables)
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables: str) -> None:
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = run_sql(sql, tables)
     assert _columns(found) == _columns(wanted)
     assert_same_rows(found, wanted)
 

@@ -24,13 +24,13 @@ ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_tables(frame, tmp_path_factory) -> str:
+def results(start_queries, frame, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for name in TABLES:
         frame([], name).write.parquet(table_path(folder, name))
-    return folder
+    return start_queries(folder)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_tables, name):
-    assert len(named_queries()[name](spark, empty_tables).collect()) == ROWS.get(name, 0)
+@pytest.mark.parametrize("query", list(named_queries().values()))
+def test_query_on_empty_tables(results, query):
+    assert results[query].result().num_rows == ROWS.get(query.__name__, 0)

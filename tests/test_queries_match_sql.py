@@ -96,6 +96,11 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), CASES[query], tables)
+@pytest.fixture(scope="module")
+def results(start_queries, tables):
+    return start_queries(tables)
+
+
+@pytest.mark.parametrize("query", CASES)
+def test_query_matches_sql(results, tables, query):
+    assert_matches_sql(results[query].result(), CASES[query], tables)

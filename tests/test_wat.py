@@ -113,6 +113,11 @@ def test_external_links(twice_delivered, suffixes):
     ]
 
 
+def test_the_url_form_can_be_ignored(twice_delivered, suffixes):
+    links = wat_links.external_links(twice_delivered, suffixes, href_only=True)
+    assert rows_of(links.select("link_pos")) == [(1,), (2,), (5,)]
+
+
 def test_outcomes_and_errors_are_counted(twice_delivered, suffixes):
     assert rows_of(wat_links.outcomes_by_source(twice_delivered, suffixes)) == [("page", 12, 4, 1, 1, 1, 5)]
     findings = wat_links.findings(twice_delivered, suffixes)
