@@ -126,6 +126,11 @@ def daily(
     schedule.run_daily(crawl, IngestStore(crawl.spark, store), database, files, base_url)
 
 
+def export(crawl: Crawl, *, store: str, output: str) -> None:
+    """Copy the store of the daily runs into new tables stored_links and crawl_links."""
+    schedule.export_tables(IngestStore(crawl.spark, store), output)
+
+
 def import_wat(crawl: Crawl, *, folder: str, output: str, lenient: bool = False) -> None:
     """Append a folder of WAT files to the table wat_lines in the output folder."""
     validation.import_wat_folder(crawl.spark, folder, output, lenient)
@@ -185,7 +190,9 @@ def fetch_day(crawl: Crawl, *, store: str, domain: str, day: date, output: str |
     _deliver(maintenance.fetch_domain_day(stores.raw_link_store(crawl.spark, store), domain, day), output)
 
 
-def expire(crawl: Crawl, *, store: str, day: date | None = None, retention_days: int = 90) -> None:
+def expire(
+    crawl: Crawl, *, store: str, day: date | None = None, retention_days: int = maintenance.DEFAULT_RETENTION_DAYS
+) -> None:
     """Apply the retention to a monthly store, and print the folders that it no longer needs."""
     links = stores.raw_link_store(crawl.spark, store)
     maintenance.expire_links(links, day or date.today(), retention_days)
@@ -206,6 +213,7 @@ _COMMANDS = (
     collect,
     load_segments,
     daily,
+    export,
     import_wat,
     ingest,
     maintain,

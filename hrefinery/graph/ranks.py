@@ -14,7 +14,9 @@ from hrefinery.workspace import checkpoint, materialize, measured
 _STEPS_PER_CYCLE = 8
 
 
-def pagerank(graph: DomainGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def pagerank(
+    graph: DomainGraph, damping: float = 0.85, tolerance: float = 0.001, discounts: DataFrame | None = None
+) -> DataFrame:
     """``(domain, pagerank)``, with every value proved to be within ``tolerance`` of the exact one.
 
     Domains without outgoing edges spread their value evenly, which only rescales the result. So PageRank
@@ -24,11 +26,16 @@ def pagerank(graph: DomainGraph, damping: float = 0.85, tolerance: float = 0.001
 
     A step adds the residual to ``x`` and passes it on. Closed link rings make this slow to converge,
     so each cycle of steps ends with an extrapolation, which saves about two steps in five.
+
+    ``discounts`` is ``(domain, discount)``: the share, from 0 to 1, of what a domain passes on that is spread
+    evenly instead of following its links.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    senders = graph.nodes.where("out_degree > 0")
-    shares = senders.select(F.col("node").alias("sender"), (damping / F.col("out_degree")).alias("share"))
+    senders, share = graph.nodes.where("out_degree > 0"), damping / F.col("out_degree")
+    if discounts is not None:
+        senders, share = senders.join(discounts, "domain", "left"), share * F.expr("1 - nvl(discount, 0)")
+    shares = senders.select(F.col("node").alias("sender"), share.alias("share"))
     received = F.expr("sum(residual * share) AS residual")
     bounds = {"low": F.expr("least(min(residual), 0)"), "high": F.expr("greatest(max(residual), 0)")}
     state = graph.nodes.selectExpr("node", "0D AS x", "1D AS residual")

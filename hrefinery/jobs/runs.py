@@ -105,8 +105,8 @@ def recompute_summary(dataset: str, database: Database) -> str:
 
 def _enriched_links(crawl: Crawl, files: DataFrame, output: str) -> DataFrame:
     """The files' links with strict features and site attributes. Counts the skipped lines in ``file_quality``."""
-    report_missing(files, crawl.table("wat_lines"), output)
     findings = materialize(wat_links.findings(rows_of_files(crawl.wat_lines, files), crawl.suffixes))
+    report_missing(files, findings, output)
     wat_links.file_quality(findings).write.parquet(f"{output}/file_quality", mode="overwrite")
     links = with_url_features(wat_links.links_among(findings))
     return enrich_links(links, crawl.suffixes, crawl.lookups).drop("target_site")

@@ -5,18 +5,22 @@ Every step can be repeated, so any scheduler can call it and simply retry after
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hrefinery.crawl import Crawl
 from hrefinery.jobs.selection import report_missing, rows_of_files
 from hrefinery.operators import wat_links
 from hrefinery.operators.features import with_blank_attributes, with_url_features
+from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.operators.summary import full_summary
+from hrefinery.schemas import TABLES
 from hrefinery.sinks.database import Database
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sinks.stores import segment_list
 from hrefinery.sinks.summary_files import write_report
 from hrefinery.sources.manifest import DEFAULT_BASE_URL, numbered_entries, segment_files
+from hrefinery.sources.tables import table_path
 from hrefinery.workspace import checkpoint, measured
 
 DEFAULT_SEGMENT_COUNT = 3
@@ -86,3 +90,14 @@ def run_daily(
     segments = collect_segments(crawl.manifest, store.path, count, base_url)
     load_segments(crawl, segments, store, database)
     write_report(full_summary(store.links()), store.path)
+
+
+def export_tables(store: IngestStore, output: str) -> None:
+    """Copy the store into new tables ``stored_links`` and ``crawl_links``, which the analyses and repairs read.
+
+    Links without a crawl date are only in the former. Tables that already exist are not replaced.
+    """
+    load_times = store.files().select("load_no", "created_at").distinct()
+    links = join_lookup(store.links(), load_times, ["load_no"]).withColumn("link_id", F.monotonically_increasing_id())
+    for name, rows in {"stored_links": links, "crawl_links": links.where("crawl_date IS NOT NULL")}.items():
+        rows.select(*StructType.fromDDL(TABLES[name]).names).write.parquet(table_path(output, name))

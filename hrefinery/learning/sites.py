@@ -24,6 +24,7 @@ _LINK_FEATURES = """stack(5,
 
 
 def is_held_out() -> Column:
+    """Whether the ``site`` is kept from training. It depends on the name alone, so the split never shifts."""
     return F.substring(F.md5("site"), 1, 1).isin("0", "1", "2", "3")
 
 

@@ -33,6 +33,7 @@ def top_domains(links: DataFrame, places: int = 10) -> DataFrame:
 
 
 def top_domains_per_category(links: DataFrame, places: int = 10) -> DataFrame:
+    """The most linked domains of each category. A domain counts in every category that its rows carry."""
     known = links.dropna(subset=["category", "target_domain"])
     return most_linked_with_share(known, "category", "target_domain", "category_share", places)
 

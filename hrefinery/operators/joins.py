@@ -24,6 +24,7 @@ class Lookup(NamedTuple):
     figures: dict[str, Any]
 
     def for_join(self) -> DataFrame:
+        """The rows, with a broadcast hint only if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
     def renamed(self, **new_names: str) -> "Lookup":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def highest_id(rows: DataFrame, id_column: str) -> Column:
+    """The highest id in use, or 0, as a subquery."""
     return rows.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
 
 

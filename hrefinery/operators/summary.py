@@ -58,6 +58,7 @@ def as_tallies(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def add_up(tallies: DataFrame) -> DataFrame:
+    """The same tallies in as few rows as possible."""
     return tallies.groupBy(*_TALLY_KEYS).agg(*_counter_sums())
 
 
@@ -67,6 +68,7 @@ def full_summary(links: DataFrame) -> DataFrame:
 
 
 def full_summary_of_tallies(tallies: DataFrame) -> DataFrame:
+    """:func:`full_summary` of the links that some tallies stand for."""
     lists = {"top_domains": "target_domain", "top_categories": "category", "geographic_distribution": "country"}
     return _ingredients(tallies, (), lists, unabridged="geographic_distribution").agg(
         F.expr("count(target_domain) AS total_unique_domains"),
@@ -93,20 +95,21 @@ def compact_summary(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def file_metrics(links: DataFrame, files: DataFrame) -> DataFrame:
-    """For each ``file_name`` of ``files``, its number of ``links`` and its compact summary as JSON."""
-    summaries = files.join(compact_summary(links, ["file_name"]), "file_name", "left").fillna(0)
-    summaries = summaries.withColumns({name: F.coalesce(name, F.create_map()) for name in list_names(summaries)})
+    """For each ``file_name`` of ``files``, its number of ``links``, and as JSON that and its compact summary."""
     counts = links.groupBy("file_name").agg(F.count("*").alias("links"))
-    return to_json(summaries, keep=["file_name"]).join(counts, "file_name", "left").fillna(0)
+    found = counts.join(compact_summary(links, ["file_name"]), "file_name")
+    empty_lists = {name: F.coalesce(name, F.create_map()) for name in list_names(found)}
+    summaries = files.join(found, "file_name", "left").fillna(0).withColumns(empty_lists)
+    return summaries.select("file_name", "links", _json_object(summaries.columns[1:]))
 
 
-def to_json(summary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each summary as one JSON object in ``metric_value``."""
-    members = F.struct(*(name for name in summary.columns if name not in keep))
-    return summary.select(*keep, F.to_json(members, {"ignoreNullFields": "false"}).alias("metric_value"))
+def to_json(summary: DataFrame) -> DataFrame:
+    """A summary as one JSON object in ``metric_value``."""
+    return summary.select(_json_object(summary.columns))
 
 
 def from_json(snapshots: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The summaries in ``metric_value`` as columns again, after those to ``keep``."""
     return snapshots.select(*keep, F.from_json("metric_value", schema).alias("summary")).select(*keep, "summary.*")
 
 
@@ -128,6 +131,7 @@ def figures(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def list_names(summary: DataFrame) -> list[str]:
+    """The columns of a summary that are lists."""
     return [field.name for field in summary.schema if isinstance(field.dataType, MapType)]
 
 
@@ -136,6 +140,10 @@ def ranked_entries(name: str) -> str:
     return _in_order(f"map_entries(nvl({name}, map()))")
 
 
+def _json_object(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("metric_value")
+
+
 def _in_order(entries: str) -> str:
     a_comes_first = "a.value > b.value OR a.value = b.value AND a.key < b.key"
     return f"array_sort({entries}, (a, b) -> if({a_comes_first}, -1, 1))"

@@ -24,6 +24,7 @@ def daily_counts(links: DataFrame) -> DataFrame:
 
 
 def touches(domain: str) -> Column:
+    """Whether a link comes from or goes to the domain."""
     return (F.col("source_domain") == domain) | (F.col("target_domain") == domain)
 
 

@@ -87,22 +87,28 @@ def findings(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
 
 
 def links_among(line_findings: DataFrame) -> DataFrame:
+    """The external links among :func:`findings`."""
     kept = line_findings.where("outcome = 'kept'")
     return kept.selectExpr(*_LINE, "link_pos", *_PAGE, "href AS target_url", "target_domain")
 
 
 def file_quality(line_findings: DataFrame) -> DataFrame:
     """Per file, the lines read, the links kept and the four kinds of errors."""
-    per_line = line_findings.groupBy(*_LINE, "status", "bad_elements").agg(
-        F.expr("count_if(outcome = 'kept') AS kept"), F.expr("count_if(outcome = 'malformed') AS malformed")
+    # A line's own facts are repeated on each of its rows, and are counted on the first.
+    facts = line_findings.selectExpr(
+        "file_name",
+        "outcome",
+        "if(outcome = 'kept', line_no, NULL) AS line_with_link",
+        "if(link_pos > 1, NULL, status) AS status",
+        "if(link_pos > 1, NULL, bad_elements) AS bad_elements",
     )
-    return per_line.groupBy("file_name").agg(
-        F.expr("count(*) AS lines_read"),
-        F.expr("count_if(kept > 0) AS records_with_links"),
-        F.expr("sum(kept) AS links"),
+    return facts.groupBy("file_name").agg(
+        F.expr("count(status) AS lines_read"),
+        F.expr("count(DISTINCT line_with_link) AS records_with_links"),
+        F.expr("count_if(outcome = 'kept') AS links"),
         F.expr("count_if(status = 'json') AS json_errors"),
         F.expr("count_if(status = 'domain') AS domain_errors"),
-        F.expr("sum(malformed + coalesce(bad_elements, 0)) AS link_errors"),
+        F.expr("count_if(outcome = 'malformed') + nvl(sum(bad_elements), 0) AS link_errors"),
         F.expr("count_if(status = 'other') AS other_errors"),
     )
 

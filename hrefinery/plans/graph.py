@@ -80,5 +80,11 @@ def link_farm_detection(spark: SparkSession, tables: str) -> DataFrame:
     return farms.link_farm_scores(Crawl(spark, tables).links)
 
 
+def discounted_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank in which a domain's links count less the higher its link farm score is."""
+    discounts = link_farm_detection(spark, tables).selectExpr("domain", "farm_score AS discount")
+    return ranks.pagerank(_graph(spark, tables), discounts=discounts)
+
+
 def _graph(spark: SparkSession, tables: str) -> DomainGraph:
     return DomainGraph.from_links(Crawl(spark, tables).links)

@@ -83,8 +83,11 @@ class Database(ABC):
         A task whose executor is lost just after its commit runs again. The exact copies that it leaves
         are merged here.
         """
-        completed = self.read(METRICS_TABLE).select("load_id").distinct()
-        return join_lookup(self.read(table), completed, ["load_id"], "left_semi").distinct()
+        return self.of_completed_loads(self.read(table)).distinct()
+
+    def of_completed_loads(self, rows: DataFrame) -> DataFrame:
+        """The rows, of a table or of a dataset written beside it, whose ``load_id`` is that of a completed load."""
+        return join_lookup(rows, self.read(METRICS_TABLE).select("load_id").distinct(), ["load_id"], "left_semi")
 
     def _add_missing(self, table: str, load_id: str, rows: DataFrame, key: Sequence[str]) -> None:
         stored = self.read(table)

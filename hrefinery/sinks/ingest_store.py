@@ -39,6 +39,7 @@ class IngestStore:
         return last if filesystem.exists(self.spark, f"{self._files_path}/load_no={last}/{_MARK}") else last - 1
 
     def links(self) -> DataFrame:
+        """The links of all completed loads."""
         return self._completed(self._links_path, f"{ENRICHED_WAT_LINKS}, load_no int, {BUCKET} int")
 
     def files(self) -> DataFrame:

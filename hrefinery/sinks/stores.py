@@ -29,13 +29,16 @@ def loaded_link_store(spark: SparkSession, path: str, initial: DataFrame | None
 
 
 def domain_metrics_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
+    """Daily figures per domain by crawl month, so that a recount rewrites only its months."""
     by_month = Partitioning("crawl_month", month_label("crawl_date"), ["domain"])
     return VersionedTable(spark, path, TABLES["domain_metrics"], by_month, initial)
 
 
 def domain_register(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
+    """One row per known domain with its link profile."""
     return VersionedTable(spark, path, TABLES["known_domains"], initial=initial)
 
 
 def segment_list(spark: SparkSession, path: str) -> VersionedTable:
+    """The archive URLs that were last chosen for processing."""
     return VersionedTable(spark, path, "pos bigint, url string, total_segments bigint, collected_at timestamp")

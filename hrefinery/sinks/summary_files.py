@@ -29,6 +29,7 @@ def save_summary(summary: DataFrame, folder: str, file_format: str = "parquet")
 
 
 def load_summary(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The summary that :func:`save_summary` left in the folder."""
     if _is_parquet(file_format):
         return spark.read.schema(FULL_SCHEMA).parquet(f"{folder}/metrics.parquet")
     flat = spark.read.csv(f"{folder}/metrics.csv", FULL_SCHEMA.replace(_LIST_TYPE, "string"), **_CSV_OPTIONS)

@@ -33,6 +33,8 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Version:
+    """A state of a table: the folders of each partition value. Number 0 is a table that was never written."""
+
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch_id: int = -1
@@ -95,16 +97,12 @@ class VersionedTable:
     def retired_folders(self) -> list[str]:
         """The folders that the current version does not use. They may be deleted while no job is running."""
         data = f"{self.path}/data"
-        folders = filesystem.list_names(self.spark, data)
-        if self.partitioning:
-            folders = [
-                f"{write}/{name}"
-                for write in folders
-                for name in filesystem.list_names(self.spark, f"{data}/{write}")
-                if name != "_SUCCESS"
-            ]
-        in_use = {folder for listed in self.version().folders.values() for folder in listed}
-        return [f"{data}/{folder}" for folder in folders if folder not in in_use]
+        in_use = {f"{data}/{folder}" for listed in self.version().folders.values() for folder in listed}
+        retired = []
+        for write in (f"{data}/{name}" for name in filesystem.list_names(self.spark, data)):
+            parts = [f"{write}/{name}" for name in filesystem.list_names(self.spark, write) if "=" in name]
+            retired += [folder for folder in parts or [write] if folder not in in_use]
+        return retired
 
     def _partition_value(self) -> Column:
         return self.partitioning.value.cast("string")

@@ -29,11 +29,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder below the shared one. Only local mode may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hrefinery-"))
+    shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if current and (not shared or current.startswith(filesystem.qualified(spark, shared))):
+        return current
+    if not shared and not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="hrefinery-"))
     return context.getCheckpointDir()
 
 

@@ -102,10 +102,12 @@ class Graph:
     def adjacency(self) -> np.ndarray:
         return np.array([[target in self.targets[source] for target in self.nodes] for source in self.nodes], float)
 
-    def pagerank(self) -> dict:
+    def pagerank(self, discounts: dict | None = None) -> dict:
         size, shares = len(self.nodes), self.adjacency()
         shares[shares.sum(axis=1) == 0] = 1
         shares /= shares.sum(axis=1, keepdims=True)
+        withheld = np.array([[(discounts or {}).get(node, 0)] for node in self.nodes])
+        shares = shares * (1 - withheld) + withheld / size
         solution = np.linalg.solve(np.eye(size) - 0.85 * shares.T, np.full(size, 0.15 / size))
         return dict(zip(self.nodes, solution, strict=True))
 

@@ -1,8 +1,10 @@
 import gzip
+from pathlib import Path
 
 import pytest
 
-from hrefinery.cli import main
+from hrefinery.cli import main, named_queries
+from hrefinery.crawl import Crawl
 from hrefinery.sinks import stores
 from hrefinery.sinks.database import open_database
 from hrefinery.sinks.ingest_store import IngestStore
@@ -57,6 +59,11 @@ def test_scheduled_and_streaming_loads_share_a_store(spark, run, tmp_path):
     loads = rows_of(IngestStore(spark, str(tmp_path)).files().select("load_no", "file_name"))
     assert loads == [(1, "two"), (2, "bare"), (2, "one"), (3, "unlisted")]
 
+    run("export", store=tmp_path, output=tmp_path / "tables")
+    exported = Crawl(spark, f"{tmp_path}/tables")
+    assert exported.stored_links.where("created_at IS NOT NULL").select("link_id").distinct().count() == 5
+    assert rows_of(exported.links.select("target_domain")) == [("007",), ("other",), ("shop",), ("shop",)]
+
 
 def test_monthly_store_commands(spark, run, tmp_path, capsys):
     store = tmp_path / "store"
@@ -65,7 +72,8 @@ def test_monthly_store_commands(spark, run, tmp_path, capsys):
     run("expire", store=store, day="2024-06-30")
     assert spark.read.parquet(f"{tmp_path}/day").first().direction == "inbound"
     assert stores.raw_link_store(spark, str(store)).read().count() == 1
-    assert capsys.readouterr().out.endswith("crawl_month=2024-01\n")
+    retired = [Path(line) for line in capsys.readouterr().out.splitlines() if line.startswith(str(store))]
+    assert [file.parent.name for folder in retired for file in folder.rglob("*.parquet")] == ["crawl_month=2024-01"]
 
 
 @pytest.mark.parametrize(
@@ -93,3 +101,8 @@ def test_bad_segment_list_ends_with_an_error(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         run("listed-run", segments="[1", output=tmp_path, database=tmp_path)
     assert stop.value.code == 2 and "not JSON" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from hrefinery.graph import communities, components, distances, domain_graph, farms
+from hrefinery.graph import communities, components, distances, domain_graph
 from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.graph.similarity import LinkLists
 from hrefinery.plans import graph as queries
@@ -173,7 +173,7 @@ def test_similar_domains_agree_with_a_full_comparison(frame, monkeypatch, percen
     assert_same_rows(LinkLists.from_links(links).similar_domains(percent), expected)
 
 
-def test_planted_link_farms_outscore_ordinary_domains(frame):
+def test_planted_link_farms_outscore_ordinary_domains_and_lose_rank(spark, frame, tmp_path):
     generator, start = random.Random(7), date(2024, 1, 1)
     ordinary = [f"site{number}" for number in range(80)]
     links = [(name, "portal", start) for name in ordinary]
@@ -190,7 +190,12 @@ def test_planted_link_farms_outscore_ordinary_domains(frame):
     for number in range(3):
         links += [pair for partner in ordinary[number::6] for pair in permutations([f"trader{number}", partner])]
     links += [(name, "bought", date(2024, 5, 7)) for name in ordinary[:20]]
-    scores = farms.link_farm_scores(frame(raw_links(*links), "crawl_links")).orderBy(F.desc("farm_score")).collect()
+    frame(raw_links(*links), "crawl_links").write.parquet(f"{tmp_path}/crawl_links.parquet")
+    scores = queries.link_farm_detection(spark, str(tmp_path)).orderBy(F.desc("farm_score")).collect()
     assert {row.domain: row.main_sign for row in scores[: len(planted)]} == planted
     assert len(scores) == len(ordinary) + len(planted) + 1
     assert all(0 <= row.farm_score <= 1 for row in scores)
+
+    graph, ranks = Graph(link[:2] for link in links), dict(rows_of(queries.discounted_pagerank(spark, str(tmp_path))))
+    assert ranks == pytest.approx(graph.pagerank({row.domain: row.farm_score for row in scores}), rel=0.001)
+    assert ranks["ring1"] < graph.pagerank()["ring1"] / 2

@@ -52,8 +52,10 @@ def test_full_run_without_links_invents_none(crawl, database, tmp_path):
 
 def test_listed_runs_append_and_summarise_their_own_links(spark, crawl, database, tmp_path):
     runs.run_listed_segments(crawl, '["x/one", "y/one"]', str(tmp_path), database)
+    with interrupted(database, "add_metrics"):
+        runs.run_listed_segments(crawl, '["x/two"]', str(tmp_path), database)
     runs.run_listed_segments(crawl, '["x/two", "x/lost"]', str(tmp_path), database)
-    stored = runs.listed_links(spark, str(tmp_path)).read()
+    stored = database.of_completed_loads(runs.listed_links(spark, str(tmp_path)).read())
     expected = [("007", "a"), ("news", "index.php"), *[("shop", None)] * 2]
     assert rows_of(stored.select("target_domain", "subsection")) == expected
     assert [snapshot["total_unique_domains"] for snapshot in snapshots(database)] == [2, 1]

@@ -22,7 +22,9 @@ from hrefinery.plans import (
     wat,
     wat_sql,
 )
-from tests.helpers import assert_matches_sql
+from hrefinery.sources.tables import table_path
+from tests.helpers import assert_matches_sql, session_setting
+from tests.odd_crawl import odd_crawl
 
 CASES = {
     manifests.manifest_scan: manifests_sql.ARCHIVE_URLS,
@@ -96,11 +98,22 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def folder(request, spark, frame, tables, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return tables
+    path = str(tmp_path_factory.mktemp("odd"))
+    with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        for name, rows in odd_crawl(seed=1).items():
+            frame(rows, name).coalesce(2).write.parquet(table_path(path, name))
+    return path
+
+
 @pytest.fixture(scope="module")
-def results(start_queries, tables):
-    return start_queries(tables)
+def results(start_queries, folder):
+    return start_queries(folder)
 
 
 @pytest.mark.parametrize("query", CASES)
-def test_query_matches_sql(results, tables, query):
-    assert_matches_sql(results[query].result(), CASES[query], tables)
+def test_query_matches_sql(results, folder, query):
+    assert_matches_sql(results[query].result(), CASES[query], folder)
