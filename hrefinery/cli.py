@@ -202,6 +202,8 @@ def expire(
 
 def query(crawl: Crawl, *, name: str, output: str | None = None) -> None:
     """Run a ready-made query on the folder of tables; show its first rows or write them all as Parquet."""
+    if crawl.given:
+        raise ValueError("ready-made queries read only --tables")
     _deliver(named_queries()[name](crawl.spark, crawl.folder), output)
 
 

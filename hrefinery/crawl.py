@@ -24,7 +24,7 @@ class Crawl:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder
-        self._given = tables
+        self.given = tables
 
     @property
     def folder(self) -> str:
@@ -33,13 +33,16 @@ class Crawl:
         return self._folder
 
     def table(self, name: str) -> DataFrame:
-        return self._given[name] if name in self._given else read_table(self.spark, self.folder, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.folder, name)
 
     def table_if_present(self, name: str) -> DataFrame | None:
         in_folder = self._folder is not None and filesystem.exists(self.spark, table_path(self._folder, name))
-        return self.table(name) if in_folder or name in self._given else None
+        return self.table(name) if in_folder or name in self.given else None
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table of the folder as a stream of the files that are added to it."""
+        if name in self.given:
+            raise ValueError(f"{name} can only be streamed from the folder of tables")
         return stream_table(self.spark, self.folder, name, files_per_batch)
 
     @cached_property

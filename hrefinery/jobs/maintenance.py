@@ -67,9 +67,10 @@ def expire_links(store: VersionedTable, today: date, retention_days: int = DEFAU
     """
     last_expired = today - timedelta(days=retention_days)
     cut_month = month_partition(last_expired)
-    affected = [month for month in store.version().folders if month <= cut_month]
-    if affected:
-        store.replace(store.read([cut_month]).where(F.col("crawl_date") > last_expired), affected)
+    boundary, is_expired = store.read([cut_month]), F.col("crawl_date") <= last_expired
+    older_months = [month for month in store.version().folders if month < cut_month]
+    if older_months or not boundary.where(is_expired).isEmpty():
+        store.replace(boundary.where(~is_expired), [*older_months, cut_month])
 
 
 def drop_repeated_loads(store: VersionedTable) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql.types import StructType
 
 from hrefinery.crawl import Crawl
 from hrefinery.jobs.selection import report_missing, rows_of_files
-from hrefinery.operators import wat_links
+from hrefinery.operators import summary, wat_links
 from hrefinery.operators.features import with_blank_attributes, with_url_features
 from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
-from hrefinery.operators.summary import full_summary
 from hrefinery.schemas import TABLES
 from hrefinery.sinks.database import Database
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sinks.stores import segment_list
 from hrefinery.sinks.summary_files import write_report
+from hrefinery.sinks.versioned import VersionedTable
 from hrefinery.sources.manifest import DEFAULT_BASE_URL, numbered_entries, segment_files
 from hrefinery.sources.tables import table_path
 from hrefinery.workspace import checkpoint, measured
@@ -79,6 +79,16 @@ def load_segments(
     )
 
 
+def summarise_store(store: IngestStore) -> DataFrame:
+    """The full summary of everything stored. Running tallies mean that only the new loads' links are read."""
+    tallies = VersionedTable(store.spark, f"{store.path}/tallies", summary.TALLY_SCHEMA)
+    counted, stored = tallies.version().last_batch_id, store.load_count()
+    if stored > counted:
+        new = summary.as_tallies(store.links().where(F.col("load_no").between(counted + 1, stored)))
+        tallies.replace(summary.add_up(tallies.read().unionByName(new)), batch_id=stored)
+    return summary.full_summary_of_tallies(tallies.read())
+
+
 def run_daily(
     crawl: Crawl,
     store: IngestStore,
@@ -89,7 +99,7 @@ def run_daily(
     """One day's run. The segment list and the report are kept in the store's folder."""
     segments = collect_segments(crawl.manifest, store.path, count, base_url)
     load_segments(crawl, segments, store, database)
-    write_report(full_summary(store.links()), store.path)
+    write_report(summarise_store(store), store.path)
 
 
 def export_tables(store: IngestStore, output: str) -> None:

@@ -80,7 +80,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Put the rows in the place of some partitions, or of the whole table, in one step.
 
-        A stream passes its ``batch_id``, which the new version remembers.
+        A job that works in numbered batches passes its ``batch_id``, which the new version remembers.
         """
         base = self.version()
         if partitions is not None and self._shows_initial(base):

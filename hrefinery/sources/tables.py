@@ -23,7 +23,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a glob. As a glob, the table may also be a single file.
-    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(folder))
     return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
 
 

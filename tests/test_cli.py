@@ -103,6 +103,12 @@ def test_bad_segment_list_ends_with_an_error(run, tmp_path, capsys):
     assert stop.value.code == 2 and "not JSON" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("command", "option"), [("query", {"name": "wat_pages"}), ("ingest", {"store": "unused"})])
+def test_raw_input_that_a_command_cannot_use_is_refused(run, tmp_path, command, option):
+    with pytest.raises(ValueError, match="tables"):
+        run(command, wat_folder=tmp_path, **option)
+
+
 def test_every_query_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []

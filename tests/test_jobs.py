@@ -112,6 +112,16 @@ def test_a_stopped_daily_run_resumes_without_loss_or_repeats(spark, crawl, datab
     assert "- Homepage ratio: 75.00%" in (tmp_path / REPORT_FILE).read_text()
 
 
+def test_a_day_without_new_files_rewrites_the_report_and_reads_no_links(spark, crawl, tmp_path, monkeypatch):
+    store, report = IngestStore(spark, str(tmp_path)), tmp_path / REPORT_FILE
+    schedule.run_daily(crawl, store)
+    first = report.read_text()
+    report.write_text("stale")
+    monkeypatch.delattr(IngestStore, "links")
+    schedule.run_daily(crawl, store)
+    assert report.read_text() == first and "- shop: 2 links" in first
+
+
 def test_a_missing_file_is_loaded_when_it_arrives(spark, crawl, tmp_path):
     store, segments = IngestStore(spark, str(tmp_path)), '{"segments": ["x/one", "x/two"]}'
     early = Crawl(spark, wat_lines=crawl.wat_lines.where("file_name = 'one'"), suffix_rules=crawl.table("suffix_rules"))
