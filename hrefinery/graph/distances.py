@@ -35,10 +35,11 @@ def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
     registers, of the domains within the current distance. What the sketch gains in a step lies at
     exactly that distance. The default has a standard error of about 3% at 1 KB per domain.
     """
-    merged = F.expr("hll_union_agg(ball) AS ball"), F.expr("max(size) AS size"), F.expr("max(centrality) AS centrality")
+    carried = (F.max(name).alias(name) for name in ("out_degree", "size", "centrality"))
+    merged = F.hll_union_agg("ball").alias("ball"), *carried
     growing = F.expr("count_if(gain > 0)")
     state = (
-        graph.nodes.groupBy("node")
+        graph.nodes.groupBy("node", "out_degree")
         .agg(F.hll_sketch_agg("node", precision).alias("ball"))
         .selectExpr("*", "1L AS size", "0D AS centrality", "1L AS gain")
     )
@@ -47,8 +48,9 @@ def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
             state, figures = measured(checkpoint, state, growing=growing)
             if not figures["growing"]:
                 return graph.with_domains(state.select("node", "centrality"))
+            news = send(state.where("gain > 0 AND out_degree > 0").select("node", "ball"))
             state = (
-                state.unionByName(send(state.where("gain > 0").select("node", "ball")), allowMissingColumns=True)
+                state.unionByName(news, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(*merged)
                 .selectExpr("*", "greatest(hll_sketch_estimate(ball) - size, 0) AS gain")

@@ -13,6 +13,8 @@ from hrefinery.workspace import materialize
 # How far each sign, at full strength and alone, raises the score.
 SIGN_WEIGHTS = {"ring": 0.7, "copied_list": 0.6, "exchange": 0.5, "burst": 0.5}
 
+# The sign for a list that is nearly, but not quite, the same as another.
+_NEAR_COPY_STRENGTH = 0.8
 # Shares are taken as if a domain had this many more ordinary links, so that two links prove little.
 _BENEFIT_OF_DOUBT = 3
 
@@ -49,15 +51,10 @@ def _rings(pairs: DataFrame) -> DataFrame:
 
 
 def _copied_lists(pairs: DataFrame) -> DataFrame:
-    """The similarity of each domain's list to its closest match."""
     lists = LinkLists.from_links(pairs)
-    closest = (
-        lists.similar_lists()
-        .selectExpr("explode(array(list_a, list_b)) AS list", "jaccard")
-        .groupBy("list")
-        .agg(F.max("jaccard").alias("jaccard"))
-    )
-    return lists.members.join(closest, "list", "left").selectExpr("domain", "if(copies > 1, 1, jaccard) AS copied_list")
+    near_copies = lists.lists_with_a_twin().withColumn("strength", F.lit(_NEAR_COPY_STRENGTH))
+    members = lists.members.join(near_copies, "list", "left")
+    return members.selectExpr("domain", "if(copies > 1, 1, strength) AS copied_list")
 
 
 def _exchanges(pairs: DataFrame) -> DataFrame:

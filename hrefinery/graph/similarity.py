@@ -51,15 +51,27 @@ class LinkLists:
 
     def similar_lists(self, percent: int = 70) -> DataFrame:
         """``(list_a, list_b, shared_targets, jaccard)`` for different lists that share ``percent`` of their union."""
-        return (
-            self._candidates(percent)
-            .join(self.targets.selectExpr("list AS list_a", "target"), "list_a")
-            .join(self.targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
-            .groupBy("list_a", "size_a", "list_b", "size_b")
-            .agg(F.expr("count(*) AS shared_targets"), F.expr("size_a + size_b - count(*) AS all_targets"))
-            .where(f"100 * shared_targets >= {percent} * all_targets")
-            .selectExpr("list_a", "list_b", "shared_targets", "shared_targets / all_targets AS jaccard")
-        )
+        prefixes = self._prefixes(percent)
+        candidates = _candidates(_as_smaller(prefixes, percent), prefixes, percent)
+        return self._verified(candidates.where("size_a < size_b OR size_a = size_b AND list_a < list_b"), percent)
+
+    def lists_with_a_twin(self, percent: int = 70) -> DataFrame:
+        """Each ``list`` that occurs in :meth:`similar_lists`, found without pairing up a group of near copies.
+
+        Every list is first compared with just one other per target of its prefix. That settles the members
+        of such a group in linear time. Only the lists still without a twin get the full search.
+        """
+        prefixes = self._prefixes(percent)
+        both_ends = F.expr("explode(array(list_a, list_b)) AS list")
+        shortest = F.expr("min(struct(size, list)) AS shortest")
+        leaders = prefixes.groupBy("target").agg(shortest).select("target", "shortest.*")
+        stars = join_lookup(_side(prefixes, "a"), _side(leaders, "b"), ["target"]).where("list_a != list_b")
+        settled = materialize(self._verified(stars, percent).select(both_ends).distinct())
+        unsettled = prefixes.join(settled, "list", "left_anti")
+        with_larger = _candidates(_as_smaller(unsettled, percent), prefixes, percent)
+        with_smaller = _candidates(unsettled, _as_smaller(prefixes, percent), percent)
+        others = self._verified(with_larger.union(with_smaller).where("list_a != list_b"), percent)
+        return settled.union(others.select("list_a").distinct())
 
     def similar_domains(self, percent: int = 70) -> DataFrame:
         """Every such pair of domains, equal sets included, with ``domain_a`` before ``domain_b``.
@@ -81,8 +93,8 @@ class LinkLists:
             .selectExpr("least(a, b) AS domain_a", "greatest(a, b) AS domain_b", "shared_targets", "jaccard")
         )
 
-    def _candidates(self, percent: int) -> DataFrame:
-        """Pairs of lists, the smaller first, with enough targets left after a shared one to be similar."""
+    def _prefixes(self, percent: int) -> DataFrame:
+        """The first targets of each list that another list has too. ``rest`` counts from there to the list's end."""
         popularity = self.targets.groupBy("target").agg(F.count("*").alias("popularity"))
         ordered = number_rows(
             join_lookup(self.targets, popularity, ["target"], "inner"),
@@ -91,25 +103,38 @@ class LinkLists:
             order=["target"],
             name="position",
         )
-        prefixes = materialize(
-            ordered.selectExpr("target", "popularity", "list", "size", "size - position + 1 AS rest")
-            .where(f"popularity > 1 AND 100 * rest >= {percent} * size")
-        )
-        smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
+        ranked = ordered.selectExpr("target", "popularity", "list", "size", "size - position + 1 AS rest")
+        return materialize(ranked.where(f"popularity > 1 AND 100 * rest >= {percent} * size"))
+
+    def _verified(self, candidates: DataFrame, percent: int) -> DataFrame:
         return (
-            _sliced_join(
-                smaller.toDF("target", "popularity", "list_a", "size_a", "rest_a"),
-                prefixes.toDF("target", "popularity", "list_b", "size_b", "rest_b"),
-                key="target",
-                size="popularity",
-            )
-            .where("size_a < size_b OR size_a = size_b AND list_a < list_b")
-            .where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (size_a + size_b)")
-            .select("list_a", "size_a", "list_b", "size_b")
+            candidates.select("list_a", "size_a", "list_b", "size_b")
+            .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
             .distinct()
+            .join(self.targets.selectExpr("list AS list_a", "target"), "list_a")
+            .join(self.targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
+            .groupBy("list_a", "size_a", "list_b", "size_b")
+            .agg(F.expr("count(*) AS shared_targets"), F.expr("size_a + size_b - count(*) AS all_targets"))
+            .where(f"100 * shared_targets >= {percent} * all_targets")
+            .selectExpr("list_a", "list_b", "shared_targets", "shared_targets / all_targets AS jaccard")
         )
 
 
+def _side(lists: DataFrame, letter: str) -> DataFrame:
+    return lists.withColumnsRenamed({name: f"{name}_{letter}" for name in ("list", "size", "rest")})
+
+
+def _as_smaller(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The smaller list of a pair must share even more of itself, so a shorter prefix of it suffices."""
+    return prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
+
+
+def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lists whose prefixes share a target, with enough targets after it to be similar."""
+    meetings = _sliced_join(_side(left, "a"), _side(right, "b"), key="target", size="popularity")
+    return meetings.where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (size_a + size_b)")
+
+
 def _sliced_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
     """A many-to-many join in which a key with a large ``size``, known to both sides, is shared by many tasks."""
     slices = f"int(least({size} div {_ROWS_PER_SLICE} + 1, {_MOST_SLICES}))"

@@ -23,6 +23,7 @@ def with_country(rows: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """
     networks = (
         ip_ranges.where("ip_start <= ip_end")
+        .distinct()
         .selectExpr(
             "ip_start", "ip_end", "nullif(country, '') AS code", "CAST(ip_end AS decimal(20)) - ip_start AS width"
         )

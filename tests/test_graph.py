@@ -170,7 +170,18 @@ def test_similar_domains_agree_with_a_full_comparison(frame, monkeypatch, percen
     ]
     links = frame(raw_links(*((name, target) for name in sets for target in [*sets[name], "hub"])), "crawl_links")
     assert {percent / 100, 1.0} <= {row[3] for row in expected}
-    assert_same_rows(LinkLists.from_links(links).similar_domains(percent), expected)
+    lists = LinkLists.from_links(links)
+    assert_same_rows(lists.similar_domains(percent), expected)
+    near_copies = {name for a, b, _, jaccard in expected if jaccard < 1 for name in (a, b)}
+    first_with_set = {(min(other for other in sets if sets[other] == sets[name]),) for name in near_copies}
+    assert_same_rows(lists.lists_with_a_twin(percent), first_with_set)
+
+
+def test_large_groups_of_near_copies_are_not_paired_up(spark):
+    """One group is just similar enough and one just not. Comparing pair by pair would take billions of rows."""
+    own_or_shared = "if(id % 10 <= id div 10 % 2, -id, id % 20)"
+    links = spark.range(400_000).selectExpr("id div 10 AS source_domain", f"{own_or_shared} AS target_domain")
+    assert LinkLists.from_links(links).lists_with_a_twin().count() == 20_000
 
 
 def test_planted_link_farms_outscore_ordinary_domains_and_lose_rank(spark, frame, tmp_path):
