@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
 from hrefinery.learning.naive_bayes import classify
-from hrefinery.operators.enrichment import directory_categories, with_ad_flag
+from hrefinery.operators.categories import directory_categories
+from hrefinery.operators.enrichment import with_ad_flag
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.workspace import materialize
 

@@ -1,33 +1,23 @@
 """The country, category and advertising flag of sites, and copying them onto links."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.functions.dates import month_start
-from hrefinery.operators import geolocation
-from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
+from hrefinery.operators.categories import site_categories
+from hrefinery.operators.geolocation import site_countries
+from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.workspace import checkpoint
 
 ATTRIBUTES = ("country", "category", "is_ad_based")
 
-# The categories implied by a site's ending or by a word in its name. The first match wins.
-_CATEGORY_BY_ENDING = {".edu": "Education", ".gov": "Government", ".org": "Non-Profit"}
-_CATEGORY_BY_WORD = {"shop": "E-Commerce", "store": "E-Commerce", "blog": "Blog", "news": "News"}
 
-_PATTERN_KEY_LENGTH = 4
-
-
-@dataclass
+@dataclass(frozen=True)
 class SiteLookups:
-    """The tables that describe sites. Their entries are compared exactly as written.
-
-    Every method takes a table of distinct ``site`` values and returns one row for each. The table is read
-    several times, so it should be a computed one.
-    """
+    """The tables that describe sites. Their entries are compared exactly as written."""
 
     host_ips: DataFrame
     ip_ranges: DataFrame
@@ -35,56 +25,12 @@ class SiteLookups:
     category_rules: DataFrame
     ad_sites: DataFrame
 
-    def countries(self, sites: DataFrame) -> DataFrame:
-        """``(site, country)`` by the site's lowest address."""
-        addresses = sites.join(geolocation.site_addresses(self.host_ips), "site", "left")
-        return geolocation.with_country(addresses, self.ip_ranges).drop("ip")
-
-    def categories(self, sites: DataFrame) -> DataFrame:
-        """The categories by directory, pattern and name, and as ``category`` the first that is known."""
-        return (
-            self._with_pattern_category(sites)
-            .join(directory_categories(self.directory), "site", "left")
-            .select("site", "directory_category", "pattern_category", _name_category().alias("heuristic_category"))
-            .withColumn("category", F.coalesce("directory_category", "pattern_category", "heuristic_category"))
-        )
-
     def attributes(self, sites: DataFrame) -> DataFrame:
-        """``(site, country, category, is_ad_based)``."""
-        described = self.categories(sites).join(self.countries(sites), "site", "left")
+        """``(site, country, category, is_ad_based)`` for distinct sites, which should be cheap to read again."""
+        categories = site_categories(sites, self.directory, self.category_rules)
+        described = categories.join(site_countries(sites, self.host_ips, self.ip_ranges), "site", "left")
         return with_ad_flag(described, self.ad_sites).select("site", *ATTRIBUTES)
 
-    @cached_property
-    def _keyed_rules(self) -> Lookup:
-        rules = self.category_rules.withColumn("key", F.substring("pattern", 1, _PATTERN_KEY_LENGTH))
-        return prepare_lookup(rules, key_lengths=F.collect_set(F.length("key")))
-
-    def _with_pattern_category(self, sites: DataFrame) -> DataFrame:
-        """The category of the first rule whose pattern is a literal substring of the site.
-
-        Short pieces of the site are joined to the first letters of the patterns, so the work per site
-        follows its length and not the number of rules.
-        """
-        key_lengths = sorted(self._keyed_rules.figures["key_lengths"]) or [0]
-        pieces = (
-            sites.selectExpr("site", "explode(sequence(1, greatest(length(site), 1))) AS start")
-            .withColumn("size", F.explode(F.lit(key_lengths)))
-            .selectExpr("site", "start", "substring(site, start, size) AS piece")
-        )
-        first_rules = (
-            pieces.join(self._keyed_rules.for_join(), F.expr("piece = key AND contains(site, pattern)"), "left")
-            .where("priority IS NOT NULL OR start = 1")
-            .groupBy("site")
-            .agg(F.min("priority").alias("priority"))
-        )
-        matched = first_rules.join(self._keyed_rules.for_join(), "priority", "left")
-        return matched.selectExpr("site", "category AS pattern_category")
-
-
-def directory_categories(directory: DataFrame) -> DataFrame:
-    """Each site's first non-empty category in the directory, as ``directory_category``."""
-    return directory.where("category != ''").groupBy("site").agg(F.min("category").alias("directory_category"))
-
 
 def with_ad_flag(sites: DataFrame, ad_sites: DataFrame) -> DataFrame:
     """Add ``is_ad_based``, never null, to a table with one row per ``site``."""
@@ -135,11 +81,3 @@ def monthly_coverage(links: DataFrame, suffixes: SuffixList, lookups: SiteLookup
             F.expr("count_if(is_ad_based) AS ad_sites"),
         )
     )
-
-
-def _name_category() -> Column:
-    site = F.col("site")
-    return F.coalesce(
-        *(F.when(site.endswith(ending), category) for ending, category in _CATEGORY_BY_ENDING.items()),
-        *(F.when(site.contains(word), category) for word, category in _CATEGORY_BY_WORD.items()),
-    )

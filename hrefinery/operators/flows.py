@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.operators.enrichment import SiteLookups
+from hrefinery.operators.categories import site_categories
+from hrefinery.operators.geolocation import site_countries
 from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.workspace import checkpoint, materialize, measured
@@ -14,16 +15,16 @@ from hrefinery.workspace import checkpoint, materialize, measured
 UNKNOWN = "unknown"
 
 
-def country_flows(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
+def country_flows(links: DataFrame, suffixes: SuffixList, host_ips: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Links per pair of hosting countries, with their share of all links from the source country."""
-    flows, _ = _flows(links, suffixes, lookups.countries, "country")
+    flows, _ = _flows(links, suffixes, lambda sites: site_countries(sites, host_ips, ip_ranges), "country")
     from_source = F.sum("links").over(Window.partitionBy("source_country"))
     return flows.withColumn("source_share", F.col("links") / from_source)
 
 
-def category_flows(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
+def category_flows(links: DataFrame, suffixes: SuffixList, directory: DataFrame, rules: DataFrame) -> DataFrame:
     """Links per pair of categories. ``lift`` is how many times more that is than chance would give."""
-    flows, total = _flows(links, suffixes, lookups.categories, "category")
+    flows, total = _flows(links, suffixes, lambda sites: site_categories(sites, directory, rules), "category")
     from_source = F.sum("links").over(Window.partitionBy("source_category"))
     to_target = F.sum("links").over(Window.partitionBy("target_category"))
     return flows.withColumn("lift", (F.col("links") / from_source) * (F.lit(total) / to_target))

@@ -11,6 +11,12 @@ def site_addresses(host_ips: DataFrame) -> DataFrame:
     return host_ips.groupBy("site").agg(F.min("ip").alias("ip"))
 
 
+def site_countries(sites: DataFrame, host_ips: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+    """``(site, country)`` for those of some distinct sites that have an address."""
+    addresses = site_addresses(host_ips.where("ip IS NOT NULL")).join(sites, "site")
+    return with_country(addresses, ip_ranges).drop("ip")
+
+
 def with_country(rows: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Add the ``country`` of the narrowest network that holds each row's ``ip``.
 

@@ -7,7 +7,7 @@ from hrefinery.crawl import Crawl
 from hrefinery.functions import urls
 from hrefinery.jobs.registers import build_site_dimension
 from hrefinery.learning.sites import predict_categories, score_ad_sites
-from hrefinery.operators import domains, enrichment, flows, geolocation
+from hrefinery.operators import categories, domains, enrichment, flows, geolocation
 from hrefinery.sources.tables import spread
 from hrefinery.workspace import new_folder
 
@@ -44,7 +44,8 @@ def site_country(spark: SparkSession, tables: str) -> DataFrame:
 def site_category(spark: SparkSession, tables: str) -> DataFrame:
     """Each linked site's category from the directory, else the user's patterns, else its name."""
     crawl = Crawl(spark, tables)
-    return crawl.lookups.categories(crawl.suffixes.sites(crawl.links, "target_url"))
+    sites = crawl.suffixes.sites(crawl.links, "target_url")
+    return categories.site_categories(sites, crawl.table("site_directory"), crawl.category_rules)
 
 
 def site_attributes(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,13 +86,13 @@ def ad_exposure_by_source(spark: SparkSession, tables: str) -> DataFrame:
 def country_link_flows(spark: SparkSession, tables: str) -> DataFrame:
     """The links between hosting countries."""
     crawl = Crawl(spark, tables)
-    return flows.country_flows(crawl.links, crawl.suffixes, crawl.lookups)
+    return flows.country_flows(crawl.links, crawl.suffixes, crawl.table("host_ips"), crawl.table("ip_ranges"))
 
 
 def category_link_flows(spark: SparkSession, tables: str) -> DataFrame:
     """Which kinds of sites link to which, and how far each flow exceeds chance."""
     crawl = Crawl(spark, tables)
-    return flows.category_flows(crawl.links, crawl.suffixes, crawl.lookups)
+    return flows.category_flows(crawl.links, crawl.suffixes, crawl.table("site_directory"), crawl.category_rules)
 
 
 def ambiguous_domain_labels(spark: SparkSession, tables: str) -> DataFrame:

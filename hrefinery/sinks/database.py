@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hrefinery.functions.keys import row_key
 from hrefinery.operators.features import with_blank_attributes
@@ -58,7 +59,8 @@ class Database(ABC):
 
     def load(self, load_id: str, links: DataFrame, key: Sequence[str], metrics: DataFrame) -> None:
         """Store links, told apart by their ``key`` columns, and then their summaries. Safe to repeat."""
-        self._add_missing(LINKS_TABLE, load_id, with_blank_attributes(links), key)
+        if self._ids(METRICS_TABLE, load_id).isEmpty():
+            self._add_missing(LINKS_TABLE, load_id, with_blank_attributes(links), key)
         self.add_metrics(load_id, metrics)
 
     def load_raw(self, load_id: str, links: DataFrame, key: Sequence[str]) -> None:
@@ -89,14 +91,15 @@ class Database(ABC):
         """The rows, of a table or of a dataset written beside it, whose ``load_id`` is that of a completed load."""
         return join_lookup(rows, self.read(METRICS_TABLE).select("load_id").distinct(), ["load_id"], "left_semi")
 
+    def _ids(self, table: str, load_id: str) -> DataFrame:
+        return self.read(table).where(F.col("load_id") == load_id).select("id")
+
     def _add_missing(self, table: str, load_id: str, rows: DataFrame, key: Sequence[str]) -> None:
-        stored = self.read(table)
         stamps = {"id": row_key(F.lit(load_id), *key), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
-        missing = rows.withColumns(stamps)
-        present = stored.where(F.col("load_id") == load_id).select("id")
+        missing, present = rows.withColumns(stamps), self._ids(table, load_id)
         if not present.isEmpty():
             missing = missing.join(present, "id", "left_anti")
-        self.append(table, missing.select(*stored.columns))
+        self.append(table, missing.select(*StructType.fromDDL(_SCHEMAS[table]).names))
 
 
 class JdbcDatabase(Database):

@@ -4,6 +4,7 @@ import pytest
 
 from hrefinery.crawl import Crawl
 from hrefinery.operators import enrichment, geolocation
+from hrefinery.operators.categories import site_categories
 from hrefinery.sources import lookups
 from tests.helpers import assert_same_rows, rows_of
 
@@ -82,10 +83,9 @@ def test_first_matching_pattern_agrees_with_a_full_comparison(frame, last_patter
         return list(dict.fromkeys(texts))
 
     patterns = [*sorted(words(60, 2, 6), key=len, reverse=True), "é", last_pattern]
-    sites, no_hosts = words(400, 0, 12), frame([], "host_ips")
+    sites = words(400, 0, 12)
     rules = frame([(priority, pattern, f"<{pattern}>") for priority, pattern in enumerate(patterns, 1)], RULES)
-    site_lookups = enrichment.SiteLookups(no_hosts, frame([], "ip_ranges"), frame([], "site_directory"), rules, None)
-    categories = site_lookups.categories(frame([(site,) for site in sites], "site string"))
+    categories = site_categories(frame([(site,) for site in sites], "site string"), frame([], "site_directory"), rules)
     expected = [(site, next((f"<{pattern}>" for pattern in patterns if pattern in site), None)) for site in sites]
     assert_same_rows(categories.select("site", "pattern_category"), expected)
 
