@@ -16,6 +16,9 @@ Rules = Literal["strict", "loose"]
 _SCHEME = r"[A-Za-z0-9+.-]++"
 _HOST = rf"\A(?:(?:{_SCHEME}:)?//)?+(?:[^/?#@]*+@)*+(\[[^\]/?#]*+\]|[^:/?#]*+)"
 _PATH = rf"\A{_SCHEME}://[^/?#]*+([^?#]*/[^;/?#]*+)"
+# Nearly all URLs are this plain, and then one cheap match replaces the full rules.
+_PLAIN_HOST = r"\Ahttps?://([a-z0-9.-]*[a-z])(?:[/?#]|\z)"
+_PLAIN_PATH = r"\Ahttps?://[a-z0-9.-]*(/[a-z/0-9.A-Z_%-]*)(?:[?#]|\z)"
 _AUTHORITY = r"//([^/?#]*+)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
@@ -27,12 +30,13 @@ _LOOSE_HOMEPAGES = ("", "index.html", "index.htm", "index.php")
 
 def written_host(url: Column | str) -> Column:
     """The text between user and port. It has the same :func:`host` as the URL, so it can stand in for it."""
-    return F.regexp_extract(url, _HOST, 1)
+    return F.coalesce(_match(url, _PLAIN_HOST), F.regexp_extract(url, _HOST, 1))
 
 
 def host(url: Column | str) -> Column:
     """The host without user, port, outer white space and trailing dots, in the URL's own case."""
-    return F.rtrim(strip_white_space(written_host(url)), F.lit("."))
+    trimmed = F.rtrim(strip_white_space(F.regexp_extract(url, _HOST, 1)), F.lit("."))
+    return F.coalesce(_match(url, _PLAIN_HOST), trimmed)
 
 
 def is_absolute(href: Column) -> Column:
@@ -51,9 +55,10 @@ def path(url: Column | str) -> Column:
 
     Tabs and line ends are removed first, as browsers do.
     """
+    cleaned = url
     for character in "\t\r\n":
-        url = F.replace(url, F.lit(character))
-    return F.regexp_extract(url, _PATH, 1)
+        cleaned = F.replace(cleaned, F.lit(character))
+    return F.coalesce(_match(url, _PLAIN_PATH), F.regexp_extract(cleaned, _PATH, 1))
 
 
 def is_homepage(url_path: Column, rules: Rules = "strict") -> Column:
@@ -69,6 +74,10 @@ def subsection(url_path: Column, rules: Rules = "strict") -> Column:
     return F.nullif(segment, F.lit("")) if _is_strict(rules) else segment
 
 
+def _match(url: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))
+
+
 def _is_strict(rules: Rules) -> bool:
     if rules not in ("strict", "loose"):
         raise ValueError(f"rules must be 'strict' or 'loose', not {rules!r}")

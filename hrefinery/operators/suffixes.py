@@ -44,7 +44,9 @@ class SuffixList:
         public = rules.where("list_section = 'icann'").select("suffix_rule").limit(MOST_RULES + 1).toArrow()
         if public.num_rows > MOST_RULES:
             raise ValueError(f"a suffix list may have at most {MOST_RULES} rules")
-        self._suffix_size = F.expr(_suffix_size(public["suffix_rule"].to_pylist()))
+        texts = {rule.lower() for rule in public["suffix_rule"].to_pylist()}
+        self._may_be_long = F.expr(_may_be_long(texts))
+        self._suffix_size = F.expr(_suffix_size(texts))
 
     def split(self, rows: DataFrame, url: str, **parts: str) -> DataFrame:
         """Add parts of the URL in a column, as in ``split(links, "target_url", site="target_site")``.
@@ -54,15 +56,18 @@ class SuffixList:
         nothing but a suffix has the label ``''`` and a null site.
         """
         fields = ", ".join(f"{_PARTS[part]} AS `{name}`" for part, name in parts.items())
-        return (
-            rows.withColumn("_host", urls.host(url))
-            .withColumn("_lower", F.lower("_host"))
-            .withColumn("_suffix_size", self._suffix_size)
-            .withColumn("_registered", F.expr(_REGISTERED))
-            # As plain columns, the parts would be worked out again inside every filter that uses them.
-            .selectExpr("*", f"inline(array(struct({fields})))")
-            .drop("_host", "_lower", "_suffix_size", "_registered")
-        )
+        steps = {
+            "_host": urls.host(url),
+            "_lower": F.lower("_host"),
+            "_last_two": F.substring_index("_lower", ".", -2),
+            "_may_be_long": self._may_be_long,
+            "_suffix_size": self._suffix_size,
+            "_registered": F.expr(_REGISTERED),
+        }
+        for name, step in steps.items():
+            rows = rows.withColumn(name, step)
+        # As plain columns, the parts would be worked out again inside every filter that uses them.
+        return rows.selectExpr("*", f"inline(array(struct({fields})))").drop(*steps)
 
     def links_per_site(self, links: DataFrame, url: str, *keys: Column | str) -> DataFrame:
         """The number of ``links`` per ``site`` of a URL column and any other keys. The site may be null.
@@ -78,29 +83,42 @@ class SuffixList:
         return self.links_per_site(links, url).select("site").dropna()
 
 
+def _may_be_long(rules: Iterable[str]) -> str:
+    """SQL for whether a rule of three or more names ends like the host. Most hosts can skip all of those."""
+    endings = {".".join(rule.split(".")[-2:]) for rule in rules if rule.count(".") > 1}
+    if not endings or any("*" in ending for ending in endings):
+        return "true"
+    return f"_last_two IN {_literals(endings)}"
+
+
 def _suffix_size(rules: Iterable[str]) -> str:
     """SQL for the number of names in the suffix of the lower-case host, trying the strongest shapes first."""
     by_shape = defaultdict(set)
     for rule in rules:
-        names = rule.removeprefix("!").lower().split(".")
+        names = rule.removeprefix("!").split(".")
         by_shape[rule.startswith("!"), len(names), tuple(name == "*" for name in names)].add(".".join(names))
-    cases = "".join(
-        f"WHEN {_ending(wildcards)} IN ({', '.join(map(_quoted, sorted(endings)))}) THEN {size - is_exception} "
-        for (is_exception, size, wildcards), endings in sorted(by_shape.items(), reverse=True)
-    )
-    return f"CASE {cases} ELSE 0 END" if cases else "0"
+    cases = []
+    for (is_exception, size, wildcards), endings in sorted(by_shape.items(), reverse=True):
+        guard = "_may_be_long AND " if size > 2 else ""
+        cases.append(f"WHEN {guard}{_ending(wildcards)} IN {_literals(endings)} THEN {size - is_exception}")
+    return f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
 
 
 def _ending(wildcards: tuple[bool, ...]) -> str:
     """SQL for the host's last names with ``*`` in the marked places: the one rule of a shape that could match."""
     if not any(wildcards):
-        return f"substring_index(_lower, '.', -{len(wildcards)})"
+        return _last_names(len(wildcards))
     first = "'*'" if wildcards[0] else f"split_part(_lower, '.', -{len(wildcards)})"
     if len(wildcards) == 1:
         return first
-    has_first = f"substring_index(_lower, '.', {1 - len(wildcards)}) != _lower"
+    has_first = f"{_last_names(len(wildcards) - 1)} != _lower"
     return f"if({has_first}, concat({first}, '.', {_ending(wildcards[1:])}), NULL)"
 
 
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"[^\w.*-]", lambda match: f"\\U{ord(match[0]):08X}", text) + "'"
+def _last_names(count: int) -> str:
+    return "_last_two" if count == 2 else f"substring_index(_lower, '.', -{count})"
+
+
+def _literals(texts: Iterable[str]) -> str:
+    escaped = (re.sub(r"[^\w.*-]", lambda match: f"\\U{ord(match[0]):08X}", text) for text in sorted(texts))
+    return "('" + "', '".join(escaped) + "')"

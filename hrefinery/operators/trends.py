@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hrefinery.functions.dates import month_start
 from hrefinery.operators.features import with_url_features
 from hrefinery.operators.joins import join_lookup
-from hrefinery.workspace import materialize
 
 DAILY_COUNT_KEY = ("domain", "crawl_date", "metric_name")
 
@@ -103,22 +102,30 @@ def referrer_churn(links: DataFrame) -> DataFrame:
     """The referring domains that each domain gained, kept and lost since the month before.
 
     Only sources that were crawled in both months count, so that an unvisited source is never lost.
+    The windows hold one row per month, however many links there are.
     """
-    dated = links.select("source_domain", "target_domain", month_start("crawl_date").alias("month"))
-    monthly = materialize(dated.distinct())
-    months = "stack(2, month, true, add_months(month, 1), false) AS (crawl_month, is_later)"
-    sightings = monthly.selectExpr("source_domain", "target_domain", months)
-    seen = (F.expr("any(is_later) AS now"), F.expr("any(NOT is_later) AS before"))
     visit = ["source_domain", "crawl_month"]
-    revisited = sightings.groupBy(*visit).agg(*seen).where("now AND before").select(*visit)
-    return (
-        join_lookup(sightings, revisited, visit, "left_semi")
-        .groupBy(*visit, "target_domain")
-        .agg(*seen)
-        .groupBy("target_domain", "crawl_month")
-        .agg(
-            F.expr("count_if(NOT before) AS gained"),
-            F.expr("count_if(now AND before) AS kept"),
-            F.expr("count_if(NOT now) AS lost"),
+    dated = links.select("source_domain", "target_domain", month_start("crawl_date").alias("crawl_month"))
+    visits = dated.groupBy(*visit).agg(F.count("*").alias("links"))
+    revisits = visits.withColumn("again", _also_in_month(-1, "source_domain")).where("again").select(*visit)
+    events = (
+        dated.distinct()
+        .withColumn("before", _also_in_month(-1, "source_domain", "target_domain"))
+        .withColumn("after", _also_in_month(1, "source_domain", "target_domain"))
+        .selectExpr(
+            "source_domain",
+            "target_domain",
+            """stack(2, crawl_month, if(before, 'kept', 'gained'),
+                        add_months(crawl_month, 1), if(after, NULL, 'lost')) AS (crawl_month, event)""",
         )
+        .dropna()
     )
+    counts = (F.expr(f"count_if(event = '{event}') AS {event}") for event in ("gained", "kept", "lost"))
+    comparable = join_lookup(events, revisits, visit, "left_semi", counts=visits)
+    return comparable.groupBy("target_domain", "crawl_month").agg(*counts)
+
+
+def _also_in_month(offset: int, *key: str) -> Column:
+    """Whether a key that has one row per month also has one in the month before (-1) or after (1)."""
+    neighbour = F.lead("crawl_month", offset).over(Window.partitionBy(*key).orderBy("crawl_month"))
+    return neighbour == F.add_months("crawl_month", offset)

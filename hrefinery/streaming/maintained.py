@@ -20,8 +20,6 @@ from hrefinery.sinks.versioned import Partitioning, VersionedTable
 from hrefinery.streaming.batches import drain, merge_batch
 from hrefinery.workspace import checkpoint
 
-_PAGE_BUCKETS = 16
-
 
 def maintain_daily_counts(links: DataFrame, path: str) -> DataFrame:
     """Each domain's daily inbound and outbound links. A batch rewrites only the months that it has links for."""
@@ -78,10 +76,13 @@ def maintain_sites(links: DataFrame, path: str, suffixes: SuffixList, lookups: S
     return table.read()
 
 
-def maintain_page_links(links: DataFrame, path: str) -> DataFrame:
-    """Each page's links as of its latest visit. A batch rewrites only the buckets of its pages' hosts."""
+def maintain_page_links(links: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+    """Each page's links as of its latest visit. A batch rewrites only the buckets of its pages' hosts.
+
+    More ``buckets`` make small batches cheaper. A table must keep the number that it was started with.
+    """
     visit = ["source_url", "crawl_date"]
-    by_host = Partitioning("host_bucket", bucket_of(urls.host("source_url"), _PAGE_BUCKETS), ["source_url"])
+    by_host = Partitioning("host_bucket", bucket_of(urls.host("source_url"), buckets), ["source_url"])
     schema = "source_url string, target_url string, crawl_date date, links bigint"
     table = VersionedTable(links.sparkSession, path, schema, by_host)
 

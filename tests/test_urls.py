@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from urllib.parse import urlparse
 
@@ -89,6 +90,16 @@ def test_hosts_split_at_their_public_suffix(frame, suffixes):
     assert_same_rows(suffixes.split(frame([row[:1] for row in PARTS], "url string"), "url", **ALL_PARTS), PARTS)
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.text("aB1.-/?#:@ ", max_size=8), min_size=100, max_size=100))
+def test_host_agrees_with_cutting_the_text(frame, tails):
+    def host(tail):
+        return re.split("[/?#]", tail)[0].rpartition("@")[2].partition(":")[0].strip().rstrip(".")
+
+    expected = [(f"http://{tail}", host(tail)) for tail in tails]
+    assert_same_rows(frame([row[:1] for row in expected], "url string").withColumn("host", urls.host("url")), expected)
+
+
 def test_links_are_counted_under_the_same_sites(frame, suffixes):
     counts = suffixes.links_per_site(frame([row[:1] for row in PARTS], "url string"), "url")
     assert_same_rows(counts, Counter(row[-1] for row in PARTS).items())
