@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.graph.domain_graph import DomainGraph, routes
-from hrefinery.operators.joins import join_lookup, prepare_lookup
+from hrefinery.operators.joins import counted_lookup, join_lookup, prepare_lookup
 from hrefinery.workspace import materialize, measured
 
 
 def connected_components(graph: DomainGraph) -> DataFrame:
     """``(domain, component, component_size)``, ignoring direction. A component is named by its first domain."""
-    both_ways = graph.edges.union(graph.reversed_edges)
-    labels = _lowest_ancestors(both_ways, 2 * graph.edge_count, symmetric=True)
-    return _named(graph, labels).drop("in_core")
+    return _named(graph, component_labels(graph.edges, graph.edge_count)).drop("in_core")
+
+
+def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
+    """``(node, label)`` for both ends of the edges ``(sender, receiver)``: the lowest id that each is connected to."""
+    both_ways = edges.selectExpr("stack(2, sender, receiver, receiver, sender) AS (sender, receiver)")
+    return _lowest_ancestors(both_ways, 2 * edge_count, symmetric=True)
 
 
 def strong_components(graph: DomainGraph) -> DataFrame:
@@ -71,25 +75,26 @@ def _lowest_ancestors(edges: DataFrame, edge_count: int, symmetric: bool) -> Dat
     steps. On ``symmetric`` edges it also tells its former label about a better one.
     """
     lowest = F.min("label").alias("label"), F.min("former").alias("former")
-    changes = F.expr("count_if(label < former)")
+    counts = {"changes": F.expr("count_if(label < former)"), "nodes": F.count("*")}
     first_offers = "stack(2, receiver, least(sender, receiver), sender, sender) AS (node, label)"
     offers = edges.selectExpr(first_offers).selectExpr("*", "node AS former")
     with routes(edges, edge_count) as send:
         while True:
-            state, figures = measured(materialize, offers.groupBy("node").agg(*lowest), changes=changes)
+            state, figures = measured(materialize, offers.groupBy("node").agg(*lowest), **counts)
             if not figures["changes"]:
                 return state.drop("former")
             changed = state.where("label < former")
-            news = send(changed.drop("former")).unionByName(_labels_of_labels(state))
+            news = send(changed.drop("former")).unionByName(_labels_of_labels(state, figures["nodes"]))
             if symmetric:
                 news = news.unionByName(changed.selectExpr("former AS node", "label"))
             offers = state.selectExpr("node", "label", "label AS former").unionByName(news, allowMissingColumns=True)
 
 
-def _labels_of_labels(state: DataFrame) -> DataFrame:
-    """Most nodes soon share one label. Nothing after this join needs its partitioning, so Spark may split that key."""
+def _labels_of_labels(state: DataFrame, node_count: int) -> DataFrame:
+    """Most nodes soon share one label, which the join therefore has to split."""
     outdone = state.where("label < node").selectExpr("node AS label", "label AS better")
-    return state.join(outdone, "label").selectExpr("node", "better AS label")
+    joined = join_lookup(state, counted_lookup(outdone, node_count), ["label"], "inner")
+    return joined.selectExpr("node", "better AS label")
 
 
 def _named(graph: DomainGraph, labels: DataFrame) -> DataFrame:

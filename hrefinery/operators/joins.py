@@ -1,5 +1,6 @@
 """Joins from many rows to a lookup table, where one key may own a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -38,8 +39,16 @@ def prepare_lookup(rows: DataFrame, **figures: Column) -> Lookup:
         if data_type == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     computed, values = measured(checkpoint, rows, _bytes=F.sum(row_bytes), **figures)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return Lookup(computed, is_small=(values["_bytes"] or 0) <= limit, figures=values)
+    return Lookup(computed, is_small=(values["_bytes"] or 0) <= _broadcast_limit(rows), figures=values)
+
+
+def counted_lookup(rows: DataFrame, row_count: int) -> Lookup:
+    """A stored table of fixed-width columns whose rows were counted already, so that it needs no pass of its own."""
+    return Lookup(rows, is_small=row_count * len(rows.columns) * _BYTES_PER_FIELD <= _broadcast_limit(rows), figures={})
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def join_lookup(
@@ -61,12 +70,18 @@ def join_lookup(
         return facts.join(lookup.for_join(), list(keys), how)
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(_hot_values(key_hash, facts, counts))
-    scattered = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(_SALTS))).otherwise(0))
+    scattered = facts.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(facts), F.lit(_SALTS))).otherwise(0))
     last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
     repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps and variants, so a row that holds one is hashed as text."""
+    row = F.struct("*")
+    return F.hash(row.cast("string") if re.search("map<|variant", rows.schema.simpleString()) else row)
+
+
 def _hot_values(value: Column, facts: DataFrame, counts: DataFrame | None) -> list[int]:
     """The values that each own a thousandth of the facts or more. There are at most 2,000, even if estimated."""
     if counts is None:

@@ -38,6 +38,20 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def list_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """``(file_name, path, total_bytes, landed_at)`` for the files below a folder that are not empty.
+
+    No file is opened. The rows are dealt to tasks by the files' sizes, ready for a step that reads them.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return reader.load(folder).select(
+        scanned_file_name().alias("file_name"),
+        "path",
+        F.col("length").alias("total_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is costly to parse but has few splits.
 
