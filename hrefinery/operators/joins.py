@@ -13,6 +13,8 @@ from hrefinery.workspace import checkpoint, measured
 BROADCAST_LIMIT_SETTING = "spark.hrefinery.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+# A nested value is measured by printing it. Each element takes at least three characters there.
+_BYTES_PER_PRINTED_CHAR = 6
 _HOT_SHARE = 0.001
 _SALTS = 1024
 
@@ -36,8 +38,10 @@ def prepare_lookup(rows: DataFrame, **figures: Column) -> Lookup:
     """Compute a table once, measuring its uncompressed size and any other ``figures`` on the way."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for name, data_type in rows.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif "<" in data_type:
+            row_bytes += _BYTES_PER_PRINTED_CHAR * F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     computed, values = measured(checkpoint, rows, _bytes=F.sum(row_bytes), **figures)
     return Lookup(computed, is_small=(values["_bytes"] or 0) <= _broadcast_limit(rows), figures=values)
 
