@@ -38,15 +38,16 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
-def text_slices(*texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about :data:`SLICE_BYTES` of text. A text is never cut."""
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Runs of rows whose text columns hold about :data:`SLICE_BYTES`. A text is never cut."""
+    texts = (column for column in columns if column.type in (pa.string(), pa.large_string()))
     return runs_of_size(sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts), SLICE_BYTES)
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., Sequence], columns: str, *texts: Column) -> DataFrame:
-    """Add ``columns``, replacing any of the same names. Only the ``texts`` are sent to Python.
+def with_computed(rows: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: Column) -> DataFrame:
+    """Add ``columns``, replacing any of the same names. Only the ``inputs``, at least one of them text, go to Python.
 
-    ``compute`` gets a slice of each text column and returns one sequence of values per new column.
+    ``compute`` gets a slice of each input and returns one sequence of values per new column.
     """
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
@@ -60,7 +61,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], columns: st
         return pa.concat_arrays(parts)
 
     # Behind a generator, a later filter on the new columns cannot make Spark call the function twice.
-    return rows.drop(*schema.names).select("*", F.inline(F.array(F.arrow_udf(apply, schema)(*texts))))
+    return rows.drop(*schema.names).select("*", F.inline(F.array(F.arrow_udf(apply, schema)(*inputs))))
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:

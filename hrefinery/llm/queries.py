@@ -4,18 +4,36 @@ They apply one operator with its production parameters to a whole table, and rep
 outputs. Those that write files do so in a new folder below ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrefinery.llm import language_id, packing, simhash, token_counts, token_store
-from hrefinery.llm.corpus import read_documents, tokenizer_file, whole_text
-from hrefinery.sources.tables import spread
+from hrefinery.llm import (
+    decontamination,
+    language_id,
+    packing,
+    personal_data,
+    simhash,
+    token_counts,
+    token_store,
+    warc_salvage,
+    warc_writer,
+    wrapper_induction,
+)
+from hrefinery.llm.corpus import read_benchmark, read_documents, tokenizer_file, whole_text
+from hrefinery.sources.tables import list_files, read_table, spread
 from hrefinery.workspace import new_folder
 
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
 
 
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    extracted = wrapper_induction.extract_main_text(read_table(spark, tables, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "aligned_pages", "template_chars")
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the context."""
     counted = token_counts.with_token_counts(_documents(spark, tables), tokenizer_file("piece_bpe_32k.model"))
@@ -59,5 +77,58 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language_id.with_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the pages as WARC archives, and read every page's record back through the salvage reader."""
+    folder = new_folder(spark, "page-archives")
+    warc_writer.write_archives(read_table(spark, tables, "pages"), folder)
+    findings = warc_salvage.salvage(list_files(spark, folder, "*.warc.gz")).withColumns(
+        {
+            "page_id": F.col("headers")[warc_writer.PAGE_ID_FIELD.lower()].cast("bigint"),
+            "payload_bytes": F.octet_length("payload").cast("bigint"),
+            "payload_digest": F.sha2("payload", 256),
+        }
+    )
+    records = warc_salvage.quarantine(findings.drop("payload"), f"{folder}/quarantine")
+    return warc_salvage.with_originals(records, "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "coalesce(original_payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original_payload_digest, payload_digest) AS payload_digest",
+        "headers['warc-type'] AS record_type",
+        "original_page_id AS refers_to",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which of them is nearest."""
+    matched = decontamination.with_benchmark_matches(_documents(spark, tables), read_benchmark(spark, tables))
+    return matched.selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "bigint(size(matches)) AS n_items",
+        "get(matches, 0).item_id AS nearest_item",
+        "get(matches, 0).distance AS edit_distance",
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what the rules find, and all spans as text."""
+    marked = personal_data.with_personal_data(read_documents(spark, tables).select("doc_id", "text"))
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
+
+    return marked.select(
+        "doc_id",
+        *map(count_of, personal_data.KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(by_rule)).cast("bigint").alias("n_discovered"),
+    )
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_documents(spark, tables), "doc_id")
