@@ -7,6 +7,7 @@ root of their counts so that a few frequent ones do not drown the rest. The near
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +26,7 @@ UNDETERMINED = "und"
 _LETTER_VECTORS = 8191
 _LETTER_BITS = 13
 _GRAM_LETTERS = 3
-_GRAMS_PER_STEP = 64
+_SUMMANDS_PER_BYTE = 255
 _MOST_LANGUAGES = 2048
 _PARTIAL_SUMS_PER_MERGE = 256
 
@@ -57,8 +58,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048, seed: int = 0) -
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for lang, rows in _by_language(batches):
-            vector = space().bundle(rows["gram"].to_numpy(), rows["count"].to_numpy(), np.float64)
-            sums[lang] = sums.get(lang, 0) + vector.astype(np.int64)
+            sums[lang] = sums.get(lang, 0) + space().bundle(rows["gram"].to_numpy(), rows["count"].to_numpy())
         yield from (pa.record_batch({"lang": [lang], "vector": [vector]}) for lang, vector in sums.items())
 
     texts = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
@@ -89,7 +89,7 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     def nearest(grams: np.ndarray) -> tuple[str, float]:
         if not len(grams) or not languages:
             return UNDETERMINED, 0.0
-        cosines = prototypes.value @ _unit(space().bundle(*np.unique(grams, return_counts=True), np.float32))
+        cosines = prototypes.value @ _unit(space().bundle(*np.unique(grams, return_counts=True)))
         return languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
 
     def predict(texts: pa.Array) -> list[tuple]:
@@ -126,16 +126,19 @@ class _Space:
         grams = sum(letters[place : place + len(points)] << place * _LETTER_BITS for place in range(_GRAM_LETTERS))
         return [grams[start : max(start, stop - _GRAM_LETTERS + 1)] for start, stop in pairwise(edges.tolist())]
 
-    def bundle(self, grams: np.ndarray, counts: np.ndarray, precision: type) -> np.ndarray:
-        weights = np.rint(4 * np.sqrt(counts)).astype(precision)
-        letters = [grams >> place * _LETTER_BITS & (1 << _LETTER_BITS) - 1 for place in range(_GRAM_LETTERS)]
-        negative = np.zeros(self._dimensions)
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(start, start + _GRAMS_PER_STEP)
-            first, second, third = (vectors.take(at[step], axis=0) for vectors, at in zip(self._rotated, letters))
-            bits = np.unpackbits(first ^ second ^ third, axis=1, count=self._dimensions)
-            negative += weights[step] @ bits.astype(precision)
-        return weights.sum(dtype=np.float64) - 2 * negative
+    def bundle(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weighted sum of the grams' vectors, built up from one binary digit of the weights at a time."""
+        weights = np.rint(np.sqrt(counts)).astype(np.int64)
+        letters = grams >> _LETTER_BITS * np.arange(_GRAM_LETTERS)[:, None] & (1 << _LETTER_BITS) - 1
+        negative = np.zeros(self._dimensions, np.int64)
+        for digit in range(int(weights.max(initial=0)).bit_length()):
+            chosen = letters.compress(weights >> digit & 1, axis=1)
+            for start in range(0, chosen.shape[1], _SUMMANDS_PER_BYTE):
+                places = chosen[:, start : start + _SUMMANDS_PER_BYTE]
+                bound = reduce(np.bitwise_xor, [vectors.take(at, axis=0) for vectors, at in zip(self._rotated, places)])
+                set_bits = np.add.reduce(np.unpackbits(bound).reshape(len(bound), -1), dtype=np.uint8)
+                negative += set_bits[: self._dimensions] * np.int64(1 << digit)
+        return weights.sum() - 2 * negative
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
