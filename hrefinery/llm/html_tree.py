@@ -19,10 +19,17 @@ _NOT_PROSE = frozenset(
     "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
     "video".split()
 )
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS_OPEN["tr"] = {"td", "th", "tr"}
+_ENDS_OPEN = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _DEEPEST = 100
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -54,15 +61,18 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of any text, however broken. What is nested over 100 blocks deep stays in the block at that depth."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.root
 
 
 class _Open(NamedTuple):
+    """An open element. Text goes to ``block``, and ``block_tag`` is what the start of another block may end."""
+
     tag: str
     is_block: bool
     block: Node
+    block_tag: str
     depth: int
     hidden: bool
     in_link: bool
@@ -72,7 +82,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = Node("body")
-        self._open = [_Open("", True, self.root, 0, False, False)]
+        self._open = [_Open("", True, self.root, "", 0, False, False)]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
         self._link_chars = 0
@@ -83,18 +93,20 @@ class _TreeBuilder(HTMLParser):
                 self.handle_data(" ")
             return
         is_block = tag in _BLOCKS or "-" in tag
-        while is_block and self._ends_current_block(tag):
-            self._close_through(self._open[-1].block.tag)
-        _, _, block, depth, hidden, in_link = self._open[-1]
+        while is_block and self._open[-1].block_tag in ("p", *_ENDS_OPEN.get(tag, ())):
+            self._close_through(self._open[-1].block_tag)
+        _, _, block, block_tag, depth, hidden, in_link = self._open[-1]
         attributes = dict(attrs)
+        block_tag = tag if is_block or tag in _NOT_PROSE else block_tag
         hidden = hidden or tag in _NOT_PROSE or _is_hidden(attributes)
+        in_link = in_link or (tag == "a" and "href" in attributes)
         if is_block and not hidden:
             self._end_text()
             depth += 1
             if depth <= _DEEPEST:
                 block.children.append(Node(tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))))
                 block = block.children[-1]
-        self._open.append(_Open(tag, is_block, block, depth, hidden, in_link or (tag == "a" and "href" in attributes)))
+        self._open.append(_Open(tag, is_block, block, block_tag, depth, hidden, in_link))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,14 +126,11 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """A tag or comment that the end of the page cuts off is no text."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_text()
 
-    def _ends_current_block(self, tag: str) -> bool:
-        current = self._open[-1]
-        ends = current.block.tag == "p" or current.block.tag in _ENDS_OPEN.get(tag, ())
-        return ends and not current.hidden and current.depth <= _DEEPEST
-
     def _is_open_in_this_block(self, tag: str) -> bool:
         """The end of an inline element never closes a block."""
         return next(element for element in reversed(self._open) if element.tag == tag or element.is_block).tag == tag

@@ -27,7 +27,7 @@ _CONSTANT_SHARE = 0.8
 _EVERYWHERE_SHARE = 0.9
 _FEWEST_PAGES_FOR_EVERYWHERE = 6
 _LEAST_PROSE_SHARE = 0.3
-_LEAST_SHARE_BELOW_TITLE = 0.2
+_LEAST_ARTICLE_SHARE = 0.2
 _LEAST_SHARE_OF_PARENT = 0.6
 
 
@@ -91,20 +91,20 @@ class Wrapper:
 
     def _weight(self, node: Node) -> float:
         """How much content the node's slot holds on an average page."""
-        return self._usual_content[self._slot_of[node]] if node in self._slot_of else 0
+        return self._usual_content[self._slot_of[node]] if node in self._slot_of else self._content[node]
 
     def _article(self, page: Node) -> Node:
         """A marked article, else the content around the title, else the deepest element with most of the content."""
         articles = [node for node in page.find("article") if self._content[node]]
         if titled := [node for node in articles if self._title(node)]:
             return max(titled, key=self._content.get)
-        if weighty := [node for node in articles if self._weight(node) >= _LEAST_SHARE_BELOW_TITLE * self._weight(page)]:
+        if weighty := [node for node in articles if self._weight(node) >= _LEAST_ARTICLE_SHARE * self._weight(page)]:
             return max(weighty, key=self._content.get)
         region = next((node for node in page.find("main") if self._content[node]), page)
         if title := self._title(region):
             for ancestor in _ancestors(title, region):
                 body = self._weight(ancestor) - self._weight(title)
-                if body >= _LEAST_SHARE_BELOW_TITLE * self._weight(region):
+                if body >= _LEAST_ARTICLE_SHARE * self._weight(region):
                     return ancestor
         while core := self._core(region):
             region = core
@@ -116,7 +116,7 @@ class Wrapper:
     def _core(self, node: Node) -> Node | None:
         """The child that holds most of the content, unless it is one of a run or itself just a paragraph."""
         heaviest = max(node.children, key=self._weight, default=None)
-        if heaviest is None or not self._content[heaviest]:
+        if heaviest not in self._slot_of or not self._content[heaviest]:
             return None
         slot = self._slot_of[heaviest]
         stands_alone = slot.label != RUNNING_TEXT and sum(self._slot_of[child] is slot for child in node.children) == 1
