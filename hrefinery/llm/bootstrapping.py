@@ -1,4 +1,4 @@
-"""Growing a set of known entities over the graph of patterns and instances (Brin, 1998; Agichtein and Gravano, 2000)."""
+"""Growing a set of entities over the graph of patterns and instances (Brin, 1998; Agichtein and Gravano, 2000)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -19,7 +19,7 @@ _CHARS_PER_ROW = 16
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = 1 << 21
 ) -> DataFrame:
-    """Add ``matches``: ``(distance, item_id)`` for each item of ``benchmark`` in the ``text``, nearest and lowest first.
+    """Add ``matches``: ``(distance, item_id)`` in ascending order for each ``benchmark`` item in the ``text``.
 
     Case, punctuation and spacing are ignored. Beyond that, ``error_rate`` of an item's characters may be edited.
     An item counts at any length, so leave out those that ordinary text would hold by chance.
@@ -49,7 +49,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = 1 << 21
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`with_benchmark_matches` finds nothing."""
-    matched = with_benchmark_matches(docs.select(F.struct("*").alias("row"), "text"), benchmark, error_rate, block_chars)
+    wrapped = docs.select(F.struct("*").alias("row"), "text")
+    matched = with_benchmark_matches(wrapped, benchmark, error_rate, block_chars)
     return matched.where("size(matches) = 0").select("row.*")
 
 

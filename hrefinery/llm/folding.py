@@ -17,7 +17,7 @@ def text_of(points: np.ndarray) -> str:
 
 
 class WordFolder:
-    """Case-folds texts and turns every run of characters that fail a test, such as ``np.char.isalpha``, into a space."""
+    """Case-folds texts and turns each run of characters that fail a test, like ``np.char.isalpha``, into a space."""
 
     def __init__(self, is_word_character: Callable[[np.ndarray], np.ndarray]):
         points = np.arange(sys.maxunicode + 1, dtype="<u4")

@@ -45,7 +45,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     total = F.expr(f"octet_length(ids) div {ID_BYTES}")
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
     cut = encoded.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end"))
-    spans = cut.withColumns({"start": F.greatest(cut.end - capacity, F.lit(0)), "length": F.least("end", F.lit(capacity))})
+    spans = cut.withColumn("length", F.least("end", F.lit(capacity))).withColumn("start", F.expr("end - length"))
     ids = F.expr(f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES}))")
     return spans.select("doc_id", "piece", "start", "length", ids.alias("ids"))
 

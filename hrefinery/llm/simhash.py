@@ -92,8 +92,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 def spanning_links(fingerprints: DataFrame, radius: int = 2, bucket_size: int = 256) -> DataFrame:
     """Links ``(sender, receiver)`` between fingerprints, which connect whatever all links within ``radius`` connect."""
-    bucket = ["mask", "key"]
-    entries, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")).distinct(), [0], []
+    bucket, masks, settled = ["mask", "key"], [0], []
+    entries = fingerprints.selectExpr("fingerprint", "0L AS mask").distinct()
     while True:
         finer = {mask: covering_masks(radius, mask) for mask in masks}
         masks = sorted({mask for family in finer.values() for mask in family})

@@ -24,7 +24,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         stride = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda value, at: combine(value, F.coalesce(F.get(sums, at - stride), F.lit(0))))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen)
+
+    return let(values, scan)
 
 
 def matches(text: Column, pattern: str) -> Column:

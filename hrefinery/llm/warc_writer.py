@@ -28,7 +28,7 @@ _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 def write_archives(
     pages: DataFrame, folder: str, least_revisit_bytes: int = 100, captured_at: datetime | None = None
 ) -> None:
-    """Write a record per row of ``(page_id, url, html)`` to ``<folder>/archives``, and list those in ``<folder>/index``.
+    """Write a record per row of ``(page_id, url, html)`` to ``<folder>/archives``, listed in ``<folder>/index``.
 
     Among equal payloads of at least ``least_revisit_bytes``, the smallest ``page_id`` is the response and the others
     revisit it. Null ids come last and the URL breaks ties. Null html is an empty payload, a null id or URL leaves out
