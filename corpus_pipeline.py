@@ -15,13 +15,13 @@ from hrefinery.workspace import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are null, lack letters or resemble none."""
+    """Learn the languages of the labelled documents, and drop texts that are null, lack letters or resemble none."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest ``doc_id``, of each group of texts whose SimHashes are two bits apart at most."""
+    """Keep one row, that of the smallest ``doc_id``, of each group that SimHashes at most two bits apart connect."""
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, radius=2)
 
 
@@ -31,7 +31,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with marks in place of its personal data and ``n_chars`` counted anew unless text is null."""
+    """Keep every document, with marks in place of personal data. ``n_chars`` is counted anew unless text is null."""
     redacted = personal_data.redact(docs.select(*DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet below ``spark.checkpoint.dir`` and reread."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in ``spark.checkpoint.dir`` and reread."""
     docs = spread(read_documents(spark, sf_dir), "doc_id")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
