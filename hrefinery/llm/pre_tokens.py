@@ -1,6 +1,8 @@
 """Cutting texts into pre-tokens, the words that a tokenizer encodes independently, and remembering their encodings."""
 
+import string
 from collections.abc import Callable, Sequence
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +11,15 @@ import pyarrow as pa
 PADDING_BYTES = 16
 
 _SPACE = 0x20
-_LONGEST_CACHED = 64
+_LINE_FEED = 0x0A
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
+_BYTES_PER_ENTRY = 128
+_BYTES_PER_CHARACTER = 4
 
 
 class PreTokens(NamedTuple):
-    """Pre-token ``i`` is ``data[cuts[i]:cuts[i + 1]]``. Text ``t`` owns those from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Pre-token ``i`` is ``data[cuts[i]:cuts[i + 1]]``. Text ``t`` owns those in ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     cuts: np.ndarray
@@ -33,6 +39,16 @@ class PreTokens(NamedTuple):
         cuts = np.flatnonzero(is_cut)
         return cls(data, cuts, np.searchsorted(cuts, edges))
 
+    def cut_at_punctuation(self) -> "PreTokens":
+        """Also cut off the punctuation after a word, and a word after a single line feed. Far fewer then differ."""
+        marks, lines = np.flatnonzero(_IS_PUNCTUATION.take(self.data)), np.flatnonzero(self.data == _LINE_FEED) + 1
+        line_ends = self.data[lines - 2]
+        is_cut = np.zeros(len(self.data), bool)
+        is_cut[self.cuts] = is_cut[marks[_IS_LETTER[self.data[marks - 1]]]] = True
+        is_cut[lines[_IS_LETTER[self.data[lines]] & (_IS_LETTER[line_ends] | _IS_PUNCTUATION[line_ends])]] = True
+        cuts = np.flatnonzero(is_cut)
+        return PreTokens(self.data, cuts, np.searchsorted(cuts, self.cuts[self.bounds]))
+
     def strings(self) -> pa.Array:
         return pa.LargeStringArray.from_buffers(len(self.cuts) - 1, pa.py_buffer(self.cuts), pa.py_buffer(self.data))
 
@@ -46,23 +62,19 @@ def buffers_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WorkerCache:
-    """The results for recently seen pre-tokens, in two generations of about ``capacity`` short ones each."""
+    """The results for the pre-tokens seen so far. It starts afresh when they take about ``capacity_bytes``."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], capacity: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], Sequence], capacity_bytes: int = 96 << 20):
         self._compute = compute
-        self._capacity = capacity
-        self._recent: dict = {}
-        self._older: dict = {}
+        self._capacity_bytes = capacity_bytes
+        self._results: dict = {}
+        self._bytes = 0
 
     def lookup(self, words: list[str]) -> list:
         """The result for each of some distinct words. The unknown ones are computed in one call."""
-        if len(self._recent) >= self._capacity:
-            self._older, self._recent = self._recent, {}
-        results = list(map(self._recent.get, words))
-        fresh = {word: self._older.pop(word, None) for word, result in zip(words, results) if result is None}
-        unknown = [word for word, result in fresh.items() if result is None]
-        if unknown:
-            fresh.update(zip(unknown, self._compute(unknown), strict=True))
-        self._recent.update(entry for entry in fresh.items() if len(entry[0]) <= _LONGEST_CACHED)
-        in_order = iter(fresh.values())
-        return [next(in_order) if result is None else result for result in results]
+        if self._bytes >= self._capacity_bytes:
+            self._results, self._bytes = {}, 0
+        unknown = list(filterfalse(self._results.__contains__, words))
+        self._results.update(zip(unknown, self._compute(unknown), strict=True))
+        self._bytes += _BYTES_PER_ENTRY * len(unknown) + _BYTES_PER_CHARACTER * sum(map(len, unknown))
+        return list(map(self._results.__getitem__, words))

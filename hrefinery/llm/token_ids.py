@@ -3,13 +3,16 @@
 Ids travel as binary values of little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, ID_TYPE)`` reads.
 """
 
+import re
+import string
+import struct
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from hrefinery.llm.batches import per_worker, with_computed
@@ -19,23 +22,31 @@ from hrefinery.llm.pre_tokens import PreTokens, WorkerCache, buffers_of
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-_WORDS_PER_CALL = 256
-_PROBE = "It's one of the  best,\n \n in the U.S. of A : 1 000 ( naïve ) 日本 語 \t end "
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PROBE = "It's one of the  best,\n \n in the U.S. of A : 1 000 ( naïve ) 日本 語 \t end.\nAnd\nso (on); why?! "
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Add ``ids``: those of the whole ``text`` without special tokens, truncation or padding, and then ``end_id``.
 
     A null or empty text gives just the end id. Every row is kept, and an existing ``ids`` column is replaced.
+    """
+    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return with_computed(docs, lambda texts: [encode(texts)], "ids binary", whole_text())
+
+
+def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[pa.Array], list[bytes]]:
+    """A function for tasks that gives each text's ids and then ``end_id``.
+
     The tokenizer file is read where the job is submitted and is broadcast. A vocabulary whose tokens reach
     across words is refused, since each distinct word is encoded only once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if not WordEncoder(definition).agrees_with_library(_PROBE):
+    if not WordEncoder(definition).agrees_with_library():
         raise ValueError(f"{tokenizer_path} does not encode the words of a text independently")
-    encoder = per_worker(docs.sparkSession, WordEncoder, definition)
-    encoded = with_computed(docs, lambda texts: [encoder().encode(texts)], "ids binary", whole_text())
-    return encoded.withColumn("ids", F.concat("ids", F.lit(np.array(end_id, ID_TYPE).tobytes())))
+    encoder, end = per_worker(spark, WordEncoder, definition), _as_bytes([end_id])
+    return lambda texts: [ids + end for ids in encoder().encode(texts)]
 
 
 class WordEncoder:
@@ -45,25 +56,51 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _spelling_for_model(self._tokenizer)
         self._cache = WorkerCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        pre_tokens = PreTokens.of(texts)
+        pre_tokens = PreTokens.of(texts).cut_at_punctuation()
         words = pre_tokens.strings().dictionary_encode()
         encodings = pa.array(self._cache.lookup(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
         ids, offsets = buffers_of(encodings.take(words.indices))
         return [ids[start:stop].tobytes() for start, stop in pairwise(offsets[pre_tokens.bounds].tolist())]
 
-    def agrees_with_library(self, text: str) -> bool:
-        (ids,) = self.encode(pa.array([text]))
-        return np.frombuffer(ids, ID_TYPE).tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
+    def agrees_with_library(self) -> bool:
+        """Whether a text with all kinds of word edges, and with the special tokens, gets the ids that it should."""
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + "".join(f"a{token} {token}\n" for token in special)
+        return self.encode(pa.array([probe])) == [_as_bytes(self._library_ids(probe))]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encodings = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES
-            encodings += [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
-        return encodings
+        """A run of Latin letters goes straight to the model, which takes a third of the time of the whole pipeline."""
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        return [
+            _as_bytes([token.id for token in tokenize(word.translate(spelling))])
+            if spelling and _PLAIN_WORD.fullmatch(word)
+            else _as_bytes(self._library_ids(word))
+            for word in words
+        ]
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _spelling_for_model(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the steps before the model make of a leading space and of each Latin letter; None if they do more."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    if tokenizer.pre_tokenizer is None:
+        return None
+    spelling = {ord(character): "".join(pre_tokens(character)) for character in f" {_LETTERS}"}
+    probes = (_LETTERS, f" {_LETTERS[::-1]}")
+    word_is_special = any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    holds = not word_is_special and all(pre_tokens(probe) == [probe.translate(spelling)] for probe in probes)
+    return spelling if holds else None
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
