@@ -1,5 +1,6 @@
 """Running Python on the executors over Arrow batches, a bounded amount of text at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
-_ROW_BYTES = 256
+ROW_BYTES = 256
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
@@ -25,6 +26,8 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     def get() -> T:
         slot = shared.value
         if "built" not in slot:
+            # What earlier jobs built may be large, and lingers in a reused worker until a full collection.
+            gc.collect()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 
@@ -97,4 +100,4 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _row_bytes(row: tuple) -> int:
-    return _ROW_BYTES + sum(len(value) for value in row if isinstance(value, str | bytes))
+    return ROW_BYTES + sum(len(value) for value in row if isinstance(value, str | bytes))
