@@ -81,7 +81,7 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, least_co
     """
     text, digest = F.col("text"), F.sha2("text", 256).alias("digest")
     rows = docs.drop("spans").select(F.struct("*").alias("row"), whole_text().alias("text"))
-    found = rows.where(text.rlike(_DIGIT_OR_AT)).select(digest, F.inline(_mentions(text)))
+    found = rows.where(text.rlike(_DIGIT_OR_AT)).select(digest, text).select("digest", F.inline(_mentions(text)))
     mentions = materialize(found.select("digest", "start", "end", "kind", "value", _patterns().alias("patterns")))
 
     by_rule = mentions.where("kind IS NOT NULL").select("value", "kind")
