@@ -107,7 +107,7 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, least_confidence: fl
     marked = with_personal_data(docs.select(F.struct("*").alias("original"), "text"), seeds, least_confidence)
     masked = replace_spans(whole_text(), F.col("spans"), lambda span: F.format_string("<%s>", F.upper(span["kind"])))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return marked.select(F.inline(F.array(F.col("original").withField("text", text))))
+    return marked.select(F.col("original").withField("text", text).alias("redacted")).select("redacted.*")
 
 
 def _span(start: Column, end: Column, kind: Column, by_rule: bool) -> Column:
