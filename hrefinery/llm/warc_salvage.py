@@ -120,7 +120,7 @@ class _Member(io.RawIOBase):
     def readinto(self, buffer: memoryview) -> int:
         data = b""
         while not data and not self._inflater.eof:
-            stored = self._inflater.unconsumed_tail or self._file.read(_STEP)
+            stored = self._inflater.unconsumed_tail or self._file.read1(_STEP)
             try:
                 data = self._inflater.decompress(stored, len(buffer))
             except zlib.error as error:
