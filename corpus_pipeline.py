@@ -31,9 +31,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with marks in place of personal data. ``n_chars`` is counted anew unless text is null."""
-    redacted = personal_data.redact(docs.select(*DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Keep every document, with marks in place of personal data. Where that changes its length, ``n_chars`` follows."""
+    redacted = personal_data.redact(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("old_length")))
+    n_chars = F.expr("if(length(text) != old_length, length(text), n_chars)")
+    return redacted.withColumn("n_chars", n_chars).drop("old_length")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
