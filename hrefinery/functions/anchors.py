@@ -11,6 +11,7 @@ import sys
 from html.entities import html5
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+{_VALUE}"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _ANCHOR = rf"a(?=[\s/]{_ATTRIBUTES}>)(?:[\s/]++|(href(?=[\s/>=]){_VALUE})|{_ATTRIBUTE})*+"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT = [rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])|\z)" for name in ("script", "style")]
-_OTHER_TAG = rf"[a-z][^\s/>]*+{_ATTRIBUTES}"
-_DECLARATION = r"[!?][^>]*+"
+# A slash closes a tag only right before its end and outside any value, so ``<script src=lib/>`` stays open.
+_STAYS_OPEN = rf"(?:\s++|/(?!>)|{_ATTRIBUTE})*+>"
+_RAW_TEXT = [rf"{name}(?=[\s/>]){_STAYS_OPEN}.*?(?:</{name}(?=[\s/>])|\z)" for name in ("script", "style")]
+_OTHER_TAG = rf"/?[a-z][^\s/>]*+{_ATTRIBUTES}"
+_DECLARATION = r"[!?/][^>]*+"
 _MARKUP = "(?is)<(?:" + "|".join([_ANCHOR, _COMMENT, *_RAW_TEXT, _OTHER_TAG, _DECLARATION]) + ")"
 _UNQUOTED = r"""=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
@@ -37,9 +40,14 @@ def href_attributes(page: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(page, F.lit(_MARKUP), 1), "")
 
 
-def attribute_value(attribute: Column | str) -> Column:
-    """An attribute's value without quotes and with entities decoded; ``''`` if it has none."""
-    return F.arrow_udf(_decode_entities, "string")(F.regexp_extract(attribute, _UNQUOTED, 1))
+def written_value(attribute: Column | str) -> Column:
+    """An attribute's value without quotes; ``''`` if it has none."""
+    return F.regexp_extract(attribute, _UNQUOTED, 1)
+
+
+def decoded_value(value: Column) -> Column:
+    """A value with its entities decoded. Only the few values that hold an ampersand are sent to Python."""
+    return F.coalesce(F.arrow_udf(_decode_entities, "string")(F.when(value.contains("&"), value)), value)
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -50,5 +58,5 @@ def _decode_entity(match: re.Match) -> str:
 
 
 def _decode_entities(values: pa.Array) -> pa.Array:
-    decoded = [_ENTITY.sub(_decode_entity, value) if value and "&" in value else value for value in values.to_pylist()]
-    return pa.array(decoded, values.type)
+    decoded = [_ENTITY.sub(_decode_entity, value) for value in values.drop_null().to_pylist()]
+    return pc.replace_with_mask(values, values.is_valid(), pa.array(decoded, values.type))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.functions.anchors import attribute_value, href_attributes
+from hrefinery.functions.anchors import decoded_value, href_attributes, written_value
 from hrefinery.operators.suffixes import SuffixList
 
 
@@ -15,10 +15,7 @@ def reduce_to_hrefs(pages: DataFrame) -> DataFrame:
 
 def anchors(reduced_pages: DataFrame) -> DataFrame:
     """One row per anchor with the page's other columns, ``link_pos`` from 1 and the decoded ``href``."""
-    page = [name for name in reduced_pages.columns if name != "hrefs"]
-    # With a plain explode, Spark adds a filter for empty arrays that scans every page a second time.
-    exploded = reduced_pages.select(*page, F.posexplode_outer("hrefs")).where("pos IS NOT NULL")
-    return exploded.select(*page, F.expr("pos + 1 AS link_pos"), attribute_value("col").alias("href"))
+    return _decoded(_written_anchors(reduced_pages))
 
 
 def external_links(reduced_pages: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -26,8 +23,9 @@ def external_links(reduced_pages: DataFrame, suffixes: SuffixList) -> DataFrame:
 
     A page without a URL or label keeps its links.
     """
-    sources = suffixes.split(reduced_pages, "source_url", label="source_domain")
-    absolute = anchors(sources).where(urls.is_absolute(F.col("href"))).withColumnRenamed("href", "target_url")
+    sources, href = suffixes.split(reduced_pages, "source_url", label="source_domain"), F.col("href")
+    candidates = _written_anchors(sources).where(urls.is_absolute(href) | href.contains("&"))
+    absolute = _decoded(candidates).where(urls.is_absolute(href)).withColumnRenamed("href", "target_url")
     return (
         suffixes.split(absolute, "target_url", label="target_domain")
         .where("target_domain NOT IN ('', source_domain)")
@@ -42,3 +40,15 @@ def external_links(reduced_pages: DataFrame, suffixes: SuffixList) -> DataFrame:
             "target_domain",
         )
     )
+
+
+def _written_anchors(reduced_pages: DataFrame) -> DataFrame:
+    page = [name for name in reduced_pages.columns if name != "hrefs"]
+    # With a plain explode, Spark adds a filter for empty arrays that scans every page a second time.
+    exploded = reduced_pages.select(*page, F.posexplode_outer("hrefs")).where("pos IS NOT NULL")
+    return exploded.select(*page, F.expr("pos + 1 AS link_pos"), written_value("col").alias("href"))
+
+
+def _decoded(written_anchors: DataFrame) -> DataFrame:
+    # As a plain column, the value would go through Python again for every filter on it.
+    return written_anchors.withColumn("href", F.explode(F.array(decoded_value(F.col("href")))))

@@ -18,6 +18,9 @@ PAGES = [
     ("<SCRIPT a='>'>'<a href=1></scripts><a href=1>'</script ><style><a href=2></style><a href=3>", ["3"]),
     ("<script src='x'/><a href=1><script><a href=2>", ["1"]),
     ("""<img alt="<a href=1>"><p title='<!--'><a href=2><?php <a href=3> ?>""", ["2"]),
+    ("""<script src=https://c.test/lib/>w("<a href=http://x.test>")</script><a href=1>""", ["1"]),
+    ("<style media=a/><a href=x></style><style / ><a href=x></style><a href=1>", ["1"]),
+    ("""</p title="<a href=x>"></ <a href=x><a href=1>""", ["1"]),
     ("1 < 2 <<a href=1> <3 <a/href=2>", ["1", "2"]),
     ("<a href='?a=1&amp;b=&#x2F;&#39;&eacute;&amp;lt;'>", ["?a=1&b=/'é&lt;"]),
     ("<a href='?a=1&copy=2&region=3&nope;'>", ["?a=1&copy=2&region=3&nope;"]),
@@ -53,6 +56,7 @@ def test_random_pages_agree_with_the_standard_parser(frame):
         *("<a href='/x'>", '<A id=1 HREF="y&amp;z">', "<a href=u?v=w>", "<a href>", "<a name=n>", "<a href='q'/>"),
         *("</a>", "text", "1 < 2", "\n", "<br/>", '<p title="<a href=p>">', "<!DOCTYPE html>", "<area href=r>"),
         *("<!-- <a href=c> -->", "<script>'<a href=s>'</script>", "<style>a>b{}</style>"),
+        *("<script src=lib/>'<a href=s>'</script>", "<style media=a/><a href=t></style>", '</p title="<a href=e>">'),
     ]
     generator = random.Random(1)
     pages = ["".join(generator.choices(pieces, k=30)) for _ in range(200)]
