@@ -1,12 +1,17 @@
-"""Measures of how many links apart domains are. Each step sends only from the nodes that just changed."""
+"""Measures of how many links apart domains are. Each step sends from, and writes, only the nodes that just changed."""
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.graph.domain_graph import DomainGraph, routes
-from hrefinery.workspace import checkpoint, measured
+from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
+from hrefinery.workspace import Stage, measured, write_stage
+
+_GROWTH_BEFORE_MERGE = 4
 
 
 def hops_to(graph: DomainGraph, goals: DataFrame) -> DataFrame:
@@ -14,18 +19,14 @@ def hops_to(graph: DomainGraph, goals: DataFrame) -> DataFrame:
 
     Both are null where no goal can be reached. One backward search starts from all goals at once.
     """
-    goal_nodes = graph.nodes.join(goals, "domain", "left_semi")
-    state = goal_nodes.selectExpr("node", "0 AS hops", "domain AS nearest", "true AS is_new")
-    best = F.expr("min(struct(hops, nearest, is_new)) AS best")
-    discovered = F.count_if("is_new")
+    settled = _NodeLog(latest=lambda rows: rows)
+    reached = graph.nodes.join(goals, "domain", "left_semi").selectExpr("node", "0 AS hops", "domain AS nearest")
     with routes(graph.reversed_edges, graph.edge_count) as send:
-        while True:
-            state, figures = measured(checkpoint, state, discovered=discovered)
-            if not figures["discovered"]:
-                return graph.with_domains(state.drop("is_new"))
-            offers = send(state.where("is_new").selectExpr("node", "hops + 1 AS hops", "nearest", "is_new"))
-            known = state.selectExpr("node", "hops", "nearest", "false AS is_new")
-            state = known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
+        while (frontier := settled.append(reached)) is not None:
+            best = (F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest")
+            offers = prepare_lookup(send(frontier).groupBy("node").agg(*best))
+            reached = offers.rows.join(settled.rows(among=offers), "node", "left_anti")
+    return graph.with_domains(settled.rows())
 
 
 def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
@@ -33,26 +34,84 @@ def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
 
     This is HyperBall (Boldi and Vigna, 2013). Each node keeps a HyperLogLog sketch, of ``2^precision``
     registers, of the domains within the current distance. What the sketch gains in a step lies at
-    exactly that distance. The default has a standard error of about 3% at 1 KB per domain.
+    exactly that distance. The steps go on until no sketch changes. The default has a standard error of
+    about 3% at 1 KB per domain.
     """
-    carried = (F.max(name).alias(name) for name in ("out_degree", "size", "centrality"))
-    merged = F.hll_union_agg("ball").alias("ball"), *carried
-    growing = F.expr("count_if(gain > 0)")
-    state = (
-        graph.nodes.groupBy("node", "out_degree")
+    balls = _NodeLog(latest=_of_last_step)
+    changed = (
+        graph.nodes.groupBy("node")
         .agg(F.hll_sketch_agg("node", precision).alias("ball"))
-        .selectExpr("*", "1L AS size", "0D AS centrality", "1L AS gain")
+        .selectExpr("node", "0 AS step", "ball", "1L AS size", "0D AS centrality")
     )
     with routes(graph.edges, graph.edge_count) as send:
         for distance in count(1):
-            state, figures = measured(checkpoint, state, growing=growing)
-            if not figures["growing"]:
-                return graph.with_domains(state.select("node", "centrality"))
-            news = send(state.where("gain > 0 AND out_degree > 0").select("node", "ball"))
-            state = (
-                state.unionByName(news, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*merged)
-                .selectExpr("*", "greatest(hll_sketch_estimate(ball) - size, 0) AS gain")
-                .withColumns({"size": F.expr("size + gain"), "centrality": F.expr(f"centrality + gain / {distance}")})
+            if (frontier := balls.append(changed)) is None:
+                return graph.with_domains(balls.rows().select("node", "centrality"))
+            arrivals = send(frontier.select("node", "ball"))
+            news = prepare_lookup(arrivals.groupBy("node").agg(F.hll_union_agg("ball").alias("news")))
+            changed = (
+                join_lookup(balls.rows(among=news), news, ["node"], "inner")
+                .withColumn("grown", F.hll_union("ball", "news"))
+                .where(_content(F.col("grown")) != _content(F.col("ball")))
+                .selectExpr("*", "greatest(hll_sketch_estimate(grown) - size, 0) AS gain")
+                .selectExpr(
+                    "node",
+                    f"{distance} AS step",
+                    "grown AS ball",
+                    "size + gain AS size",
+                    f"centrality + gain / {distance} AS centrality",
+                )
             )
+
+
+class _NodeLog:
+    """The values of nodes as a few stored runs of changes, of which ``latest`` picks each node's current row.
+
+    A run is merged with the later ones only once they are several times as long, so small steps never rewrite a
+    large state.
+    """
+
+    def __init__(self, latest: Callable[[DataFrame], DataFrame]):
+        self._latest = latest
+        self._runs: list[tuple[Stage, int]] = []
+
+    def append(self, changes: DataFrame) -> DataFrame | None:
+        """Store the changes and return them, valid until the next call; None if there are none."""
+        self._runs.append(newest := _stored(changes))
+        sizes = [size for _, size in self._runs[:-1]]
+        first = next((at for at, size in enumerate(sizes) if _GROWTH_BEFORE_MERGE * size <= sum(sizes[at:])), None)
+        if first is not None and len(merging := self._runs[first:-1]) >= _GROWTH_BEFORE_MERGE:
+            self._runs[first:-1] = [_stored(self._latest(_union(merging)))]
+            for stage, _ in merging:
+                stage.release()
+        stage, size = newest
+        return stage.rows if size else None
+
+    def rows(self, among: Lookup | None = None) -> DataFrame:
+        """The current rows, optionally only of some nodes. A few nodes are picked out without a shuffle."""
+        rows = _union(self._runs)
+        return self._latest(rows if among is None else join_lookup(rows, among, ["node"], "left_semi"))
+
+
+def _stored(rows: DataFrame) -> tuple[Stage, int]:
+    stage, figures = measured(write_stage, rows, count=F.count("*"))
+    return stage, figures["count"]
+
+
+def _union(runs: list[tuple[Stage, int]]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (stage.rows for stage, _ in runs))
+
+
+def _of_last_step(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(F.max_by(F.struct(*rows.columns), "step").alias("last")).select("last.*")
+
+
+def _content(sketch: Column) -> Column:
+    """What a sketch knows, without its bookkeeping.
+
+    In the DataSketches format, a full sketch has ten words of preamble before its registers. A small one is a set of
+    hashes, which its estimate counts.
+    """
+    has_registers = F.substring(sketch, 1, 1) == F.lit(bytes([10]))
+    hash_count = F.hll_sketch_estimate(sketch).cast("string").cast("binary")
+    return F.when(has_registers, F.substr(sketch, F.lit(41))).otherwise(hash_count)

@@ -7,7 +7,7 @@ from hrefinery.graph.components import strong_components
 from hrefinery.graph.domain_graph import DomainGraph
 from hrefinery.graph.similarity import LinkLists
 from hrefinery.operators.domains import between_domains
-from hrefinery.operators.joins import join_lookup
+from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.workspace import materialize
 
 # How far each sign, at full strength and alone, raises the score.
@@ -17,12 +17,17 @@ SIGN_WEIGHTS = {"ring": 0.7, "copied_list": 0.6, "exchange": 0.5, "burst": 0.5}
 _NEAR_COPY_STRENGTH = 0.8
 # Shares are taken as if a domain had this many more ordinary links, so that two links prove little.
 _BENEFIT_OF_DOUBT = 3
+# The most referrers that a domain may have in each search for rings. The last search takes in every domain.
+_REFERRER_LIMITS = (3, 8, 2**31 - 1)
+# A larger cycle is the core or a remnant of it. Short of that, its sign fades beyond the size of a typical ring.
+_MOST_RING_SHARE_OF_CORE = 0.25
+_FULL_RING_SIZE = 100
 
 
 def link_farm_scores(links: DataFrame) -> DataFrame:
     """Every domain on an edge with four signs from 0 to 1, their combined ``farm_score`` and the ``main_sign``.
 
-    ``ring``: it is in a cycle of domains that is cut off from the web's core.
+    ``ring``: it is in a cycle of domains, other than the web's core, that are mostly linked from each other.
     ``copied_list``: other domains link to the same, or nearly the same, set of domains.
     ``exchange``: the share of its neighbours with which it trades links.
     ``burst``: the share of its referrers that added their link in one and the same week.
@@ -46,8 +51,38 @@ def link_farm_scores(links: DataFrame) -> DataFrame:
 
 
 def _rings(pairs: DataFrame) -> DataFrame:
-    components = strong_components(DomainGraph.from_links(pairs))
-    return components.selectExpr("domain", "if(in_core, 0, 1 - 1 / component_size) AS ring")
+    """The share of a cycle's incoming links that its own members supply, less for a very short cycle.
+
+    A ring with links from and to the core is part of it. So cycles are also sought among only the domains with few
+    referrers, where the core falls apart and such a ring does not. Each limit is a layer of one graph.
+    """
+    referrers = prepare_lookup(pairs.groupBy("target_domain").count().toDF("domain", "referrers"))
+    edges = pairs
+    for end in ("source", "target"):
+        edges = join_lookup(edges, referrers.renamed(domain=f"{end}_domain", referrers=end), [f"{end}_domain"], "inner")
+    layered = (
+        edges.withColumn("layer", F.explode(F.lit(list(_REFERRER_LIMITS))))
+        .where("greatest(source, target) <= layer")
+        .selectExpr(*(f"layer || ' ' || {end} AS {end}" for end in ("source_domain", "target_domain")))
+    )
+    cycles = strong_components(DomainGraph.from_links(layered)).where("component_size > 1")
+    members = prepare_lookup(cycles.select("domain", "component"))
+    from_members = join_lookup(layered, members.renamed(domain="source_domain"), ["source_domain"], "inner")
+    same_cycle = ["target_domain", "component"]
+    inside = join_lookup(from_members, members.renamed(domain="target_domain"), same_cycle, "left_semi")
+
+    named = members.rows.withColumn("domain", F.regexp_replace("domain", "^[0-9]+ ", ""))
+    sizes = F.count("*").alias("size"), F.sum("referrers").alias("incoming")
+    groups = join_lookup(named, referrers, ["domain"], "inner").groupBy("component").agg(*sizes)
+    largest = members.rows.groupBy("component").count().agg(F.max("count")).scalar()
+    rings = (
+        groups.where(F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest)
+        .join(inside.groupBy("component").count(), "component")
+        .selectExpr("component", f"(1 - 1 / size) * count / incoming * least(1, {_FULL_RING_SIZE} / size) AS ring")
+    )
+    everyone = pairs.selectExpr("explode(array(source_domain, target_domain)) AS domain", "0D AS ring")
+    in_rings = join_lookup(named, rings, ["component"], "inner").drop("component")
+    return everyone.unionByName(in_rings).groupBy("domain").agg(F.max("ring").alias("ring"))
 
 
 def _copied_lists(pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrefinery.operators.joins import join_lookup
+from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.ranking import number_rows
 from hrefinery.workspace import materialize
 
@@ -80,18 +80,15 @@ class LinkLists:
         """
         lists = self.members.where("domain = list")
         equal = lists.where("copies > 1").selectExpr("list", "list", "size", "1D")
-        firsts = (
-            self.similar_lists(percent)
-            .union(equal)
-            .join(lists.selectExpr("list AS list_b", "copies"), "list_b")
-            .join(self.members.selectExpr("list AS list_a", "domain AS a"), "list_a")
-        )
-        seconds = self.members.selectExpr("list AS list_b", "copies", "domain AS b")
-        return (
-            _sliced_join(firsts, seconds, key="list_b", size="copies")
-            .where("list_a != list_b OR a < b")
-            .selectExpr("least(a, b) AS domain_a", "greatest(a, b) AS domain_b", "shared_targets", "jaccard")
-        )
+        copies = prepare_lookup(lists.select("list", "copies"))
+        pairs = materialize(self.similar_lists(percent).union(equal))
+        for side in "ab":
+            key = f"list_{side}"
+            sized = join_lookup(pairs, copies.renamed(list=key), [key], "inner")
+            members = self.members.selectExpr(f"list AS {key}", "copies", f"domain AS {side}")
+            pairs = _sliced_join(sized, members, key, size="copies").drop("copies", "slice")
+        ends = "least(a, b) AS domain_a", "greatest(a, b) AS domain_b"
+        return pairs.where("list_a != list_b OR a < b").selectExpr(*ends, "shared_targets", "jaccard")
 
     def _prefixes(self, percent: int) -> DataFrame:
         """The first targets of each list that another list has too. ``rest`` counts from there to the list's end."""
@@ -107,11 +104,13 @@ class LinkLists:
         return materialize(ranked.where(f"popularity > 1 AND 100 * rest >= {percent} * size"))
 
     def _verified(self, candidates: DataFrame, percent: int) -> DataFrame:
-        return (
+        pairs = (
             candidates.select("list_a", "size_a", "list_b", "size_b")
             .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
             .distinct()
-            .join(self.targets.selectExpr("list AS list_a", "target"), "list_a")
+        )
+        return (
+            _sliced_join(pairs, _side(self.targets, "a"), key="list_a", size="size_a")
             .join(self.targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
             .groupBy("list_a", "size_a", "list_b", "size_b")
             .agg(F.expr("count(*) AS shared_targets"), F.expr("size_a + size_b - count(*) AS all_targets"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LAST_ADDRESS = 2**32 - 1
+_SALTS = 256
 
 
 def site_addresses(host_ips: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def with_country(rows: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Add the ``country`` of the narrowest network that holds each row's ``ip``.
 
     Among equally narrow networks the first code wins. If they have no code the country is null, even
-    when a wider network has one. An address that many sites share is located once.
+    when a wider network has one. The rows of an address that many sites share are spread over many tasks.
 
     A join on a range alone would compare every address with every network. Here each network is filed
     under the bins of 2^8, 2^16 or 2^24 addresses that it touches, at most 257 by its width, and each
@@ -36,17 +37,18 @@ def with_country(rows: DataFrame, ip_ranges: DataFrame) -> DataFrame:
         .selectExpr("*", "CASE WHEN width < 1 << 8 THEN 8 WHEN width < 1 << 24 THEN 16 ELSE 24 END AS bits")
         .selectExpr("*", f"explode(sequence({_bin('ip_start')}, {_bin('ip_end')})) AS bin")
     )
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     countries = (
-        rows.select("ip")
+        salted.select("ip", "salt")
         .distinct()
-        .selectExpr("ip", "explode(array(8, 16, 24)) AS bits")
+        .selectExpr("*", "explode(array(8, 16, 24)) AS bits")
         .selectExpr("*", f"{_bin('ip')} AS bin")
         .join(networks, ["bits", "bin"])
         .where("ip BETWEEN ip_start AND ip_end")
-        .groupBy("ip")
+        .groupBy("ip", "salt")
         .agg(F.expr("min(struct(width, code IS NULL, code)).code AS country"))
     )
-    return rows.join(countries, "ip", "left").select(*rows.columns, "country")
+    return salted.join(countries, ["ip", "salt"], "left").select(*rows.columns, "country")
 
 
 def _bin(address: str) -> str:

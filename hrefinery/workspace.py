@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
-_temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+_temporary_stages: ContextVar[list["Stage"]] = ContextVar("temporary_stages")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -49,29 +49,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Stage(NamedTuple):
+    """Rows that this run has stored, and a function that removes them again."""
+
+    rows: DataFrame
+    release: Callable[[], None]
+
+
+def write_stage(rows: DataFrame) -> Stage:
+    """:func:`materialize` for a caller that knows when the copy is no longer needed."""
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    system, location = filesystem.resolve(rows.sparkSession, folder)
+    stage = Stage(rows.sparkSession.read.schema(rows.schema).parquet(folder), lambda: system.delete(location, True))
+    _temporary_stages.get([]).append(stage)
+    return stage
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet.
 
     Unlike a checkpoint, the copy is compressed, is read by column and tells the planner its true size.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    _temporary_stages.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_stage(rows).rows
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
+def temporary_stages() -> Iterator[None]:
     """Remove, at the end of the block, the copies that :func:`materialize` made inside it and nothing else."""
-    made: list[str] = []
+    made: list[Stage] = []
     token = _temporary_stages.set(made)
     try:
         yield
     finally:
         _temporary_stages.reset(token)
-        for folder in made:
-            system, location = filesystem.resolve(spark, folder)
-            system.delete(location, True)
+        for stage in made:
+            stage.release()
 
 
 def measured(action: Callable[[DataFrame], T], rows: DataFrame, /, **figures: Column) -> tuple[T, dict[str, Any]]:

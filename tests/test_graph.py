@@ -103,6 +103,24 @@ def test_hops_break_ties_by_name_and_allow_unreachable_goals(frame, graph_of, go
     assert_same_rows(found, expected_hops(Graph(odd_web()), goals))
 
 
+@pytest.mark.parametrize("measure", ["hops", "centrality"])
+def test_a_chain_on_a_large_core_writes_only_its_frontier(frame, graph_of, monkeypatch, measure):
+    chain, written, write_stage = [f"c{number}" for number in range(10)], [], distances.write_stage
+
+    def count_rows(rows):
+        stage = write_stage(rows)
+        written.append(stage.rows.count())
+        return stage
+
+    monkeypatch.setattr(distances, "write_stage", count_rows)
+    graph = graph_of([*((f"core{number}", "goal") for number in range(2000)), *pairwise([*chain, "goal"])])
+    if measure == "hops":
+        assert distances.hops_to(graph, frame([("goal",)], "domain string")).agg(F.max("hops")).first()[0] == 10
+    else:
+        assert distances.harmonic_centrality(graph).where("domain = 'c2'").first().centrality == 1.5
+    assert len(written) > len(chain) and sum(written) < 2 * 2000 + 200
+
+
 def test_long_chains_and_rings_take_few_steps(spark, graph_of):
     pairs = [*pairwise(f"c{number}" for number in range(300)), *ring(*(f"r{number}" for number in range(500)))]
     graph = graph_of(pairs)
@@ -192,11 +210,13 @@ def test_planted_link_farms_outscore_ordinary_domains_and_lose_rank(spark, frame
         links += [(name, other, start + timedelta(generator.randrange(200))) for other in generator.sample(ordinary, 6)]
     planted = {
         **dict.fromkeys(["ring1", "ring2", "ring3", "ring4"], "ring"),
+        **dict.fromkeys(attached := [f"attached{number}" for number in range(8)], "ring"),
         **dict.fromkeys(["copy1", "copy2", "copy3"], "copied_list"),
         **dict.fromkeys([f"trader{number}" for number in range(3)], "exchange"),
         "bought": "burst",
     }
     links += ring("ring1", "ring2", "ring3", "ring4")
+    links += [*ring(*attached), (ordinary[1], attached[0]), (attached[4], ordinary[2])]
     links += [(copy, target) for copy in ("copy1", "copy2", "copy3") for target in ordinary[:8]]
     for number in range(3):
         links += [pair for partner in ordinary[number::6] for pair in permutations([f"trader{number}", partner])]

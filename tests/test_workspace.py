@@ -26,7 +26,7 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
 
 def test_only_the_stages_made_inside_a_block_are_removed(spark):
     earlier = materialize(spark.range(3))
-    with temporary_stages(spark):
+    with temporary_stages():
         files = materialize(earlier).inputFiles()
     assert files and not any(filesystem.exists(spark, path) for path in files)
     assert earlier.count() == 3
