@@ -11,6 +11,7 @@ from hrefinery.operators.features import with_url_features
 from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.ranking import most_linked_with_share
 from hrefinery.operators.suffixes import SuffixList
+from hrefinery.workspace import checkpoint, measured
 
 
 def top_domains(links: DataFrame, places: int = 10) -> DataFrame:
@@ -79,26 +80,28 @@ def profiles(links: DataFrame) -> DataFrame:
 
 def category_country_breakdown(links: DataFrame) -> DataFrame:
     """Links and distinct domains by category, by country, by both and in total; ``*`` stands for any."""
-    measures = (
-        F.expr("nvl(sum(links), 0) AS links"),
-        F.expr("count(DISTINCT target_domain) AS domains"),
-        F.expr("try_divide(sum(ad_links), sum(ad_known)) AS ad_based_ratio"),
-    )
     counts = links.groupBy("category", "country", "target_domain").agg(
         F.count("*").alias("links"),
         F.count_if("is_ad_based").alias("ad_links"),
         F.count("is_ad_based").alias("ad_known"),
     )
-    levels = "stack(3, 'both', category, country, 'category', category, '*', 'country', '*', country)"
-    parts = (
-        counts.selectExpr("target_domain", "links", "ad_links", "ad_known", f"{levels} AS (level, category, country)")
+    # This row keeps the total where there are no links.
+    nothing = links.sparkSession.range(1, numPartitions=1).selectExpr("0L AS links")
+    levels = "'both', category, country, 'category', category, '*', 'country', '*', country, 'total', '*', '*'"
+    groups = (
+        counts.unionByName(nothing, allowMissingColumns=True)
+        .selectExpr(*counts.columns[2:], f"stack(4, {levels}) AS (level, category, country)")
         .dropna(subset=["category", "country"])
         .groupBy("level", "category", "country")
-        .agg(*measures)
+        .agg(
+            F.expr("sum(links) AS links"),
+            F.expr("count(DISTINCT target_domain) AS domains"),
+            F.expr("try_divide(sum(ad_links), sum(ad_known)) AS ad_based_ratio"),
+        )
     )
-    total = counts.agg(F.lit("total"), F.lit("*"), F.lit("*"), *measures)
-    link_share = F.try_divide("links", links.agg(F.count("*")).scalar()).alias("link_share")
-    return parts.union(total).select("level", "category", "country", "links", "domains", link_share, "ad_based_ratio")
+    groups, figures = measured(checkpoint, groups, total=F.max("links"))
+    link_share = F.try_divide("links", F.lit(figures["total"])).alias("link_share")
+    return groups.select("level", "category", "country", "links", "domains", link_share, "ad_based_ratio")
 
 
 def ambiguous_labels(links: DataFrame, suffixes: SuffixList) -> DataFrame:

@@ -81,11 +81,16 @@ def full_summary_of_tallies(tallies: DataFrame) -> DataFrame:
 
 def compact_summary(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of :data:`COMPACT_SCHEMA` per group. The percentage is over all rows; no links give zeros."""
+    return _counted_compact_summary(links, by).drop("links")
+
+
+def _counted_compact_summary(links: DataFrame, by: Sequence[str]) -> DataFrame:
     lists = {"top_categories": "category", "geographic_distribution": "country"}
     return (
         _ingredients(as_tallies(links, by), by, lists)
         .groupBy(*by)
         .agg(
+            F.expr("sum(links) AS links"),
             F.expr("count(target_domain) AS total_unique_domains"),
             F.expr("nvl(try_divide(100 * sum(homepage_links), sum(links)), 0) AS homepage_pct"),
             F.expr("nvl(avg(nvl2(target_domain, subsections, NULL)), 0) AS avg_subsections_per_domain"),
@@ -96,8 +101,7 @@ def compact_summary(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def file_metrics(links: DataFrame, files: DataFrame) -> DataFrame:
     """For each ``file_name`` of ``files``, its number of ``links``, and as JSON that and its compact summary."""
-    counts = links.groupBy("file_name").agg(F.count("*").alias("links"))
-    found = counts.join(compact_summary(links, ["file_name"]), "file_name")
+    found = _counted_compact_summary(links, ["file_name"])
     empty_lists = {name: F.coalesce(name, F.create_map()) for name in list_names(found)}
     summaries = files.join(found, "file_name", "left").fillna(0).withColumns(empty_lists)
     return summaries.select("file_name", "links", _json_object(summaries.columns[1:]))
@@ -165,17 +169,23 @@ def _collect_list(name: str) -> Column:
 def _ingredients(tallies: DataFrame, by: Sequence[str], lists: dict[str, str], unabridged: str = "") -> DataFrame:
     """One row per target domain and one per list entry, so that a single aggregate makes the summary.
 
-    Lists are cut to their first places before they are collected. The ``unabridged`` one is bounded by
-    the number of country codes; each of its items is ranked alone and so always stays.
+    The tallies are read once. Lists are cut to their first places before they are collected. The ``unabridged`` one
+    is bounded by the number of country codes; each of its items, like each domain, is ranked alone and so stays.
     """
-    subsections = F.count_distinct("subsection").alias("subsections")
-    domains = tallies.groupBy(*by, "target_domain").agg(subsections, *_counter_sums())
-    pairs = ", ".join(f"'{name}', {column}" for name, column in lists.items())
+    roles = ", ".join(["'domains', target_domain, subsection", *(f"'{n}', {item}, NULL" for n, item in lists.items())])
     counts = (
-        tallies.selectExpr(*by, "links", f"stack({len(lists)}, {pairs}) AS (list, item)")
-        .where("item IS NOT NULL")
+        tallies.selectExpr(*by, *_TALLY_CONDITIONS, f"stack({len(lists) + 1}, {roles}) AS (list, item, subsection)")
+        .where("item IS NOT NULL OR list = 'domains'")
         .groupBy(*by, "list", "item")
-        .agg(F.sum("links").alias("links"))
+        .agg(F.count_distinct("subsection").alias("subsections"), *_counter_sums())
+    )
+    ranked_with = [*by, "list", F.expr(f"if(list IN ('domains', '{unabridged}'), item, '')")]
+    return most_linked(counts, ranked_with, "item", TOP_PLACES).selectExpr(
+        *by,
+        "list",
+        "item",
+        "links AS amount",
+        "subsections",
+        "if(list = 'domains', item, NULL) AS target_domain",
+        *(f"if(list = 'domains', {name}, NULL) AS {name}" for name in _TALLY_CONDITIONS),
     )
-    entries = most_linked(counts, [*by, "list", F.expr(f"if(list = '{unabridged}', item, '')")], "item", TOP_PLACES)
-    return domains.unionByName(entries.selectExpr(*by, "list", "item", "links AS amount"), allowMissingColumns=True)

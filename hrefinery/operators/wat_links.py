@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hrefinery.functions import urls, variants
 from hrefinery.functions.dates import archive_date
+from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
+from hrefinery.workspace import materialize
 
 ERROR_STATUSES = ("json", "domain", "other")
 ANCHOR_OUTCOMES = ("not_absolute", "no_label", "same_domain", "malformed", "kept")
@@ -25,6 +27,7 @@ _RECORD = """struct<Envelope: struct<
     `WARC-Header-Metadata`: struct<`WARC-Type`: variant, `WARC-Date`: string, `WARC-Target-URI`: variant>,
     `Payload-Metadata`: struct<`HTTP-Response-Metadata`: struct<`HTML-Metadata`: struct<
         Links: array<struct<href: variant, url: variant, path: string>>>>>>>"""
+_RECORD_WITH_TEXTS = _RECORD.replace("path: string", "path: string, text: variant")
 _ENVELOPE = ("Envelope",)
 _HEADER = (*_ENVELOPE, "WARC-Header-Metadata")
 _PAYLOAD = (*_ENVELOPE, "Payload-Metadata")
@@ -56,14 +59,33 @@ def anchors(lines: DataFrame, suffixes: SuffixList, href_only: bool = False) ->
 
     ``link_pos`` counts from 1 over all link elements of the record, images and forms included.
     """
-    href_of = (lambda element: variants.string_value(element.href)) if href_only else _href
-    return _elements(_valid_records(lines, suffixes), href_of).where("href IS NOT NULL")
+    return _elements(_valid_records(lines, suffixes), _href_field if href_only else _href).where("href IS NOT NULL")
 
 
 def external_links(lines: DataFrame, suffixes: SuffixList, href_only: bool = False) -> DataFrame:
     """The anchors with a well-formed absolute URL whose label differs from the page's. Repeats stay."""
-    absolute = anchors(lines, suffixes, href_only).where(urls.is_absolute(F.col("href")))
-    return links_among(_with_outcome(absolute, suffixes))
+    absolute = _elements(_valid_records(lines, suffixes), _href_field if href_only else _href, only_absolute=True)
+    return links_among(_with_outcome(absolute.where("href IS NOT NULL"), suffixes))
+
+
+def anchor_texts(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
+    """Per target domain and anchor text: the external links, their source domains and their share of the domain's.
+
+    Runs of spaces, tabs and line ends become one space. A link without a text has the text ``''``.
+    """
+    records = _valid_records(lines, suffixes, _RECORD_WITH_TEXTS)
+    found = F.transform("elements", lambda at: F.struct(_href(at).alias("href"), variants.string_value(at.text)))
+    absolute = F.filter(found, lambda anchor: urls.is_absolute(anchor.href)).alias("anchors")
+    per_line = records.select(*_LINE, "source_domain", absolute).distinct()
+    links = _with_outcome(per_line.selectExpr("source_domain", "inline(anchors) AS (href, text)"), suffixes)
+    text = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\r\n]+", " ")).alias("anchor_text")
+    counts = materialize(
+        links.where("outcome = 'kept'")
+        .groupBy("target_domain", text)
+        .agg(F.count("*").alias("links"), F.count_distinct("source_domain").alias("referring_domains"))
+    )
+    totals = counts.groupBy("target_domain").agg(F.sum("links").alias("total"))
+    return join_lookup(counts, totals, ["target_domain"]).selectExpr(*counts.columns, "links / total AS domain_share")
 
 
 def outcomes_by_source(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -83,7 +105,7 @@ def findings(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
         .withColumn("elements", F.expr("if(status = 'ok', elements, NULL)"))
         .withColumn("bad_elements", F.array_size(F.filter("elements", _is_bad_element)))
     )
-    return _with_outcome(_elements(records, _href, "status", "bad_elements"), suffixes)
+    return _with_outcome(_elements(records, _href, "status", "bad_elements", only_absolute=True), suffixes)
 
 
 def links_among(line_findings: DataFrame) -> DataFrame:
@@ -94,21 +116,16 @@ def links_among(line_findings: DataFrame) -> DataFrame:
 
 def file_quality(line_findings: DataFrame) -> DataFrame:
     """Per file, the lines read, the links kept and the four kinds of errors."""
-    # A line's own facts are repeated on each of its rows, and are counted on the first.
-    facts = line_findings.selectExpr(
-        "file_name",
-        "outcome",
-        "if(outcome = 'kept', line_no, NULL) AS line_with_link",
-        "if(link_pos > 1, NULL, status) AS status",
-        "if(link_pos > 1, NULL, bad_elements) AS bad_elements",
+    per_line = line_findings.groupBy(*_LINE, "status", "bad_elements").agg(
+        F.expr("count_if(outcome = 'kept') AS links"), F.expr("count_if(outcome = 'malformed') AS malformed")
     )
-    return facts.groupBy("file_name").agg(
-        F.expr("count(status) AS lines_read"),
-        F.expr("count(DISTINCT line_with_link) AS records_with_links"),
-        F.expr("count_if(outcome = 'kept') AS links"),
+    return per_line.groupBy("file_name").agg(
+        F.expr("count(*) AS lines_read"),
+        F.expr("count_if(links > 0) AS records_with_links"),
+        F.expr("sum(links) AS links"),
         F.expr("count_if(status = 'json') AS json_errors"),
         F.expr("count_if(status = 'domain') AS domain_errors"),
-        F.expr("count_if(outcome = 'malformed') + nvl(sum(bad_elements), 0) AS link_errors"),
+        F.expr("sum(malformed + nvl(bad_elements, 0)) AS link_errors"),
         F.expr("count_if(status = 'other') AS other_errors"),
     )
 
@@ -128,7 +145,7 @@ def links_per_file(lines: DataFrame, listed_files: DataFrame, suffixes: SuffixLi
     )
 
 
-def _parse(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
+def _parse(lines: DataFrame, suffixes: SuffixList, record_type: str = _RECORD) -> DataFrame:
     variants.accept_repeated_names(lines.sparkSession)
     line, json, target = F.col("line"), F.col("json"), _field(*_HEADER, "WARC-Target-URI")
     status_before_label = (
@@ -139,7 +156,7 @@ def _parse(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     )
     records = (
         lines.withColumn("json", variants.parse_sealed(line))
-        .withColumn("record", F.try_variant_get(json, variants.VALUE, _RECORD))
+        .withColumn("record", F.try_variant_get(json, variants.VALUE, record_type))
         .select(
             *_LINE,
             "line",
@@ -158,16 +175,24 @@ def _parse(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     return suffixes.split(records, "source_url", label="source_domain").withColumn("status", F.expr(status))
 
 
-def _valid_records(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
-    return _parse(lines.where(F.col("line").contains("{")), suffixes).where("status = 'ok'")
+def _valid_records(lines: DataFrame, suffixes: SuffixList, record_type: str = _RECORD) -> DataFrame:
+    return _parse(lines.where(F.col("line").contains("{")), suffixes, record_type).where("status = 'ok'")
 
 
-def _elements(records: DataFrame, href_of: Callable[[Column], Column], *carried: str) -> DataFrame:
-    """A row per link element of each distinct line, with a null ``href`` where it is no anchor."""
-    page = [*_PAGE, *carried]
+def _elements(
+    records: DataFrame, href_of: Callable[[Column], Column], *carried: str, only_absolute: bool = False
+) -> DataFrame:
+    """A row per link element of each distinct line, with a null ``href`` where it is no anchor.
+
+    ``only_absolute`` also blanks the other hrefs, before they would be shuffled.
+    """
+    page, hrefs = [*_PAGE, *carried], F.transform("elements", href_of)
+    if only_absolute:
+        hrefs = F.transform(hrefs, lambda href: F.when(urls.is_absolute(href), href))
     return (
-        records.select(*_LINE, *page, F.transform("elements", href_of).alias("hrefs"))
-        .dropDuplicates(_LINE)
+        records.select(*_LINE, *page, hrefs.alias("hrefs"))
+        .repartition(*_LINE)
+        .distinct()
         .select(*_LINE, *page, F.posexplode_outer("hrefs"))
         .selectExpr(*_LINE, "pos + 1 AS link_pos", *page, "col AS href")
     )
@@ -190,6 +215,10 @@ def _is_mistyped(*paths: tuple[str, ...]) -> Column:
     return F.expr(" OR ".join(tests))
 
 
+def _href_field(element: Column) -> Column:
+    return variants.string_value(element.href)
+
+
 def _href(element: Column) -> Column:
     return F.when(~variants.is_absent_or_null(element.href), variants.string_value(element.href)).when(
         element.path == "A@/href", variants.string_value(element.url)

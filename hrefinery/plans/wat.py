@@ -62,3 +62,9 @@ def url_domain_parts(spark: SparkSession, tables: str) -> DataFrame:
     hrefs = wat_links.anchors(crawl.wat_lines, crawl.suffixes).selectExpr("href AS url")
     absolute = hrefs.where(urls.is_absolute(F.col("url"))).distinct()
     return crawl.suffixes.split(absolute, "url", host="host", suffix="suffix", label="label", site="site")
+
+
+def anchor_text_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The words with which other sites link to each domain."""
+    crawl = Crawl(spark, tables)
+    return wat_links.anchor_texts(crawl.wat_lines, crawl.suffixes)

@@ -94,4 +94,12 @@ SELECT source_domain, count(*) AS anchors, count(*) FILTER (outcome = 'not_absol
 FROM anchors GROUP BY source_domain
 """
 
+ANCHOR_TEXTS = rf"""{_WITH_STEPS}
+SELECT target_domain, trim(regexp_replace(text, '[ \t\r\n]+', ' ', 'g'), ' ') AS anchor_text, count(*) AS links,
+       count(DISTINCT source_domain) AS referring_domains,
+       count(*) / sum(count(*)) OVER (PARTITION BY target_domain) AS domain_share
+FROM (SELECT *, if(json_type(element, '/text') = 'VARCHAR', element ->> '/text', '') AS text FROM link_elements)
+JOIN anchors USING (file_name, line_no, link_pos) WHERE outcome = 'kept' GROUP BY target_domain, anchor_text
+"""
+
 URL_PARTS = f"""{_WITH_STEPS} SELECT * FROM {url_parts("SELECT href FROM anchors WHERE outcome <> 'not_absolute'")}"""

@@ -25,13 +25,14 @@ def test_wat_lines_are_parsed_once_and_shuffled_without_their_text(crawl):
     plan = plan_of(wat_links.external_links(crawl.table("wat_lines"), crawl.suffixes))
     assert plan.count("parseJson") == steps(plan).count("Exchange") == 1
     assert "line#" not in re.search(r"\) Exchange\nInput.*", plan)[0]
-    assert "Python" not in plan and "Join" not in plan
+    assert "Python" not in plan and "Join" not in plan and "Sort" not in plan
 
 
 def test_warc_links_need_no_shuffle_and_one_pass_over_each_page(crawl):
     pages = html_links.reduce_to_hrefs(read_html_pages(crawl.table("warc_files")))
     plan = plan_of(html_links.external_links(pages, crawl.suffixes))
     assert "Exchange" not in steps(plan) and plan.count("regexp_extract_all") == 1
+    assert steps(plan).count("ArrowEvalPython") == 1
 
 
 def test_few_files_are_chosen_in_the_scan_and_many_by_a_join(crawl, monkeypatch):
