@@ -8,7 +8,7 @@ from hrefinery import filesystem
 from hrefinery.operators.enrichment import SiteLookups
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.schemas import TABLES
-from hrefinery.sources import lookups
+from hrefinery.sources import lookups, wat
 from hrefinery.sources.tables import read_table, spread, stream_table, table_path
 
 
@@ -16,15 +16,21 @@ class Crawl:
     """The tables of a crawl, read on first use.
 
     They come from ``<folder>/<name>.parquet``, except those passed by name, as in
-    ``Crawl(spark, folder, wat_lines=read_wat_folder(spark, landing))``.
+    ``Crawl(spark, folder, warc_files=list_files(spark, landing))``. Jobs that work on listed WAT files take them
+    from ``wat_folder`` if there is one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, wat_folder: str | None = None, **tables: DataFrame
+    ):
         if unknown := tables.keys() - TABLES.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder
+        self.wat_folder = wat_folder
         self.given = tables
+        if wat_folder is not None:
+            self.given["wat_lines"] = wat.read_wat_files(wat.list_wat_folder(spark, wat_folder))
 
     @property
     def folder(self) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrefinery.crawl import Crawl
+from hrefinery.jobs.deliveries import wanted_wat_files
 from hrefinery.jobs.selection import report_missing, rows_of_files, set_aside
 from hrefinery.operators import html_links, summary, wat_links
 from hrefinery.operators.enrichment import enrich_links
@@ -13,7 +14,7 @@ from hrefinery.sinks.database import Database, new_load_id
 from hrefinery.sinks.datasets import SOURCE_BUCKETS, TARGET_BUCKETS, BucketedLinks, read_dataset
 from hrefinery.sinks.summary_files import save_summary, write_report
 from hrefinery.sources import manifest, warc
-from hrefinery.workspace import checkpoint, materialize, temporary_stages
+from hrefinery.workspace import checkpoint, materialize, measured, temporary_stages
 
 DEFAULT_WARC_BYTES = 100 * 1024 * 1024
 
@@ -24,8 +25,9 @@ def run_full_crawl(crawl: Crawl, output: str, database: Database, file_count: in
     Overwrites ``links``, ``metrics.parquet`` and the report in ``output``, and appends to the database.
     """
     files = manifest.segment_files(crawl.spark, manifest.first_segments(crawl.manifest, "wat", file_count))
-    with temporary_stages(crawl.spark):
-        _enriched_links(crawl, files, output).write.parquet(f"{output}/links", mode="overwrite")
+    with temporary_stages():
+        enriched, _ = _enriched_links(crawl, files, output)
+        enriched.write.parquet(f"{output}/links", mode="overwrite")
     links = read_dataset(crawl.spark, f"{output}/links", ENRICHED_WAT_LINKS)
     metrics = checkpoint(summary.full_summary(links))
     save_summary(metrics, output)
@@ -44,12 +46,12 @@ def listed_links(spark: SparkSession, output: str) -> BucketedLinks:
 def run_listed_segments(crawl: Crawl, segments: str | DataFrame, output: str, database: Database) -> str:
     """Append the enriched links of the named WAT files, and their compact summary, to a dataset and a database.
 
-    ``segments`` is a JSON list of URLs or a table with a ``url``. Missing files are reported and skipped.
+    ``segments`` is a JSON list of URLs or a table with a ``url``. Missing and broken files are reported and skipped.
     """
     load_id, dataset = new_load_id(), listed_links(crawl.spark, output)
-    with temporary_stages(crawl.spark):
-        enriched = _enriched_links(crawl, manifest.segment_files(crawl.spark, segments), output)
-        dataset.append(enriched.withColumn("load_id", F.lit(load_id)))
+    with temporary_stages():
+        enriched, link_count = _enriched_links(crawl, manifest.segment_files(crawl.spark, segments), output)
+        dataset.append(enriched.withColumn("load_id", F.lit(load_id)), count=link_count)
     links = dataset.read().where(F.col("load_id") == load_id)
     database.load(load_id, links, WAT_LINK_KEY, summary.to_json(summary.compact_summary(links)))
     return load_id
@@ -62,21 +64,22 @@ def warc_links(spark: SparkSession, output: str) -> BucketedLinks:
 
 
 def run_warc_segments(
-    crawl: Crawl, segments: str | DataFrame, output: str, database: Database, max_bytes: int = DEFAULT_WARC_BYTES
+    crawl: Crawl, segments: str | DataFrame, output: str, database: Database, max_bytes: int | None = DEFAULT_WARC_BYTES
 ) -> str:
     """Append the raw external links in the first bytes of the named WARC files to a dataset and a database.
 
-    Damaged files give the records before the damage. They, and the records that could not be unpacked,
-    are listed in ``<output>/problems``. Pages without a URL are left out.
+    With ``max_bytes`` None, whole files are read. Damaged files give the records before the damage. They, the files
+    that the limit cut and the records that could not be unpacked are listed in ``<output>/problems``. Pages without a
+    URL are left out.
     """
     files = manifest.segment_files(crawl.spark, segments)
     report_missing(files, crawl.table("warc_files"), output)
     scanned = warc.read_html_pages(rows_of_files(crawl.warc_files, files), max_bytes=max_bytes, with_problems=True)
     load_id = new_load_id()
-    with temporary_stages(crawl.spark):
+    with temporary_stages():
         pages = materialize(html_links.reduce_to_hrefs(scanned))
         problems = pages.where("problem IS NOT NULL").select("file_name", "record_pos", "problem")
-        set_aside(problems, f"{output}/problems", "damaged files and failed records")
+        set_aside(problems, f"{output}/problems", "damaged or cut files and failed records")
         links = materialize(html_links.external_links(pages.where("source_url != ''"), crawl.suffixes))
         named = links.withColumns({"output_name": manifest.output_name("file_name"), "load_id": F.lit(load_id)})
         warc_links(crawl.spark, output).append(named, sort_by=["output_name"])
@@ -96,17 +99,30 @@ def store_all_links(crawl: Crawl, output: str) -> DataFrame:
 
 
 def recompute_summary(dataset: str, database: Database) -> str:
-    """Append the full summary of a Parquet dataset of links to the database's snapshots."""
-    links = database.spark.read.schema(SUMMARY_INPUT).parquet(dataset)
+    """Append the full summary of a Parquet dataset of links to the database's snapshots.
+
+    Rows with a ``load_id`` count only if the database knows that load as completed.
+    """
+    links = database.spark.read.schema(f"{SUMMARY_INPUT}, load_id string").parquet(dataset)
+    return add_summary(database.of_completed_loads(links), database)
+
+
+def add_summary(links: DataFrame, database: Database) -> str:
+    """Append the full summary of some links to the database's snapshots."""
     load_id = new_load_id()
     database.add_metrics(load_id, summary.to_json(summary.full_summary(links)))
     return load_id
 
 
-def _enriched_links(crawl: Crawl, files: DataFrame, output: str) -> DataFrame:
-    """The files' links with strict features and site attributes. Counts the skipped lines in ``file_quality``."""
-    findings = materialize(wat_links.findings(rows_of_files(crawl.wat_lines, files), crawl.suffixes))
-    report_missing(files, findings, output)
+def _enriched_links(crawl: Crawl, files: DataFrame, output: str) -> tuple[DataFrame, int]:
+    """The files' links with strict features and site attributes, and their number.
+
+    Skipped lines are counted in ``file_quality``.
+    """
+    delivery = wanted_wat_files(crawl, files, output)
+    found = wat_links.findings(delivery.lines, crawl.suffixes)
+    findings, figures = measured(materialize, found, links=F.expr("count_if(outcome = 'kept')"))
+    report_missing(files, findings.select("file_name").union(delivery.broken.select("file_name")), output)
     wat_links.file_quality(findings).write.parquet(f"{output}/file_quality", mode="overwrite")
     links = with_url_features(wat_links.links_among(findings))
-    return enrich_links(links, crawl.suffixes, crawl.lookups).drop("target_site")
+    return enrich_links(links, crawl.suffixes, crawl.lookups).drop("target_site"), figures["links"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrefinery.jobs.deliveries import whole_wat_files
 from hrefinery.jobs.selection import set_aside
 from hrefinery.operators import wat_links
 from hrefinery.operators.joins import join_lookup, prepare_lookup
@@ -15,14 +16,15 @@ from hrefinery.workspace import materialize
 def import_wat_folder(spark: SparkSession, folder: str, output: str, lenient: bool = False) -> DataFrame:
     """Append the lines of a folder of WAT files to the table ``<output>/wat_lines.parquet`` and return it.
 
-    An unreadable file fails the import unless it is ``lenient``. The files that gave no line are listed
-    in ``<output>/skipped_files``.
+    A file that cannot be unzipped to its end fails the import before anything is written, unless it is ``lenient``.
+    None of its lines is then imported, and it is listed in ``<output>/skipped_files``.
     """
-    wat.read_wat_folder(spark, folder, lenient).write.parquet(table_path(output, "wat_lines"), mode="append")
-    lines = read_table(spark, output, "wat_lines")
-    skipped = wat.list_wat_folder(spark, folder).join(lines.select("file_name").distinct(), "file_name", "left_anti")
-    set_aside(skipped, f"{output}/skipped_files", "skipped files")
-    return lines
+    lines, broken = whole_wat_files(wat.list_wat_folder(spark, folder))
+    if not lenient and (example := broken.first()):
+        raise ValueError(f"{example.file_name} cannot be read: {example.problem}")
+    set_aside(broken, f"{output}/skipped_files", "skipped files")
+    lines.write.parquet(table_path(output, "wat_lines"), mode="append")
+    return read_table(spark, output, "wat_lines")
 
 
 def quarantine_wat_lines(lines: DataFrame, suffixes: SuffixList, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from hrefinery.workspace import new_folder
 def incremental_wat_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The link store after every WAT file that has arrived is ingested once."""
     store = IngestStore(spark, new_folder(spark, "ingest"))
-    ingest_wat_lines(stream_table(spark, tables, "wat_lines"), Crawl(spark, tables).suffixes, store)
+    ingest_wat_lines(Crawl(spark, tables), store)
     return store.links().drop(*ATTRIBUTES, "load_no", BUCKET)
 
 

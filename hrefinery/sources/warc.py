@@ -1,138 +1,187 @@
 """WARC archives as tables of records, HTML pages and file verdicts.
 
-The input has one row per archive, ``(file_name, content)``. Records can only be found by walking a file
-from its start, so the file is the unit of work. Each reader is one Arrow stage without a shuffle.
+The input has one row per archive: its ``file_name``, and either its ``path`` or its ``content``. Records can only be
+found by walking a file from its start, so the file is the unit of work. A file at a path is streamed and may have
+any size. Each reader is one Arrow stage without a shuffle.
+
+A task holds one record at a time. One whose block or unpacked body exceeds ``max_record_bytes`` is still counted and
+measured, but has no body and is reported as ``too_large``.
 """
 
-import hashlib
+import io
+import logging
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from hrefinery import task_files
 from hrefinery.functions.dates import archive_date, archive_time
-from hrefinery.sources.tables import scanned_file_name
-from hrefinery.sources.warc_framing import decoded_body, http_message, records
+from hrefinery.sources.file_rows import flat_map_files
+from hrefinery.sources.warc_framing import NotUnpacked, Prefix, Record, decoded_body, http_message, records
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORD = (
-    "record_pos bigint, rec_type string, target_uri string, warc_date string, block_bytes bigint, block_md5 string"
-)
-_HTTP = "http_headers map<string, string>, body binary"
-_PAGE = "record_pos bigint, source_url string, crawl_date string, content_type string, problem string, html string"
-_VERDICT = "status string, records bigint, good_bytes bigint, total_bytes bigint"
+log = logging.getLogger(__name__)
 
-_BATCH_ROWS = 4096
-_BATCH_BYTES = 16 * 1024 * 1024
+DEFAULT_RECORD_BYTES = 128 * 1024 * 1024
 
-
-def read_warc_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder as ``(file_name, landed_at, content)``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(scanned_file_name().alias("file_name"), F.col("modificationTime").alias("landed_at"), "content")
+_NAMED = "record_pos bigint, rec_type string, target_uri string, warc_date string"
+_RECORD = f"{_NAMED}, block_bytes bigint, block_md5 string"
+_HTTP = "http_headers map<string, string>, body binary"
+_SCANNED = f"{_NAMED}, byte_offset bigint, stored_bytes bigint, content_type string, problem string, html string"
+_VERDICT = "status string, records bigint, good_bytes bigint, total_bytes bigint"
+_NO_PAGE = None, None, None
+_BUFFER_BYTES = 256 * 1024
 
 
-def read_records(files: DataFrame, with_http: bool = False) -> DataFrame:
+def read_records(files: DataFrame, with_http: bool = False, max_record_bytes: int = DEFAULT_RECORD_BYTES) -> DataFrame:
     """One row per whole record before any damage, numbered from 1 in each file.
 
     ``with_http`` adds ``http_headers``, by lower-case name, and the decoded ``body``. They are null where
     the block holds no HTTP message that can be unpacked.
     """
-    columns = f"{_RECORD}, {_HTTP}" if with_http else _RECORD
-    rows = _flat_map_files(files, partial(_record_rows, with_http=with_http), columns)
+    read = partial(_record_rows, with_http=with_http, max_record_bytes=max_record_bytes)
+    rows = flat_map_files(_sources(files), read, f"{_RECORD}, {_HTTP}" if with_http else _RECORD)
     return rows.withColumn("warc_date", archive_time(F.col("warc_date")))
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, damaged, unreadable or empty) and how much of it is usable."""
-    return _flat_map_files(files, _verdict_row, _VERDICT)
+    return flat_map_files(_sources(files), _verdict_row, _VERDICT)
+
+
+def scan_records(
+    files: DataFrame,
+    max_bytes: int | None = None,
+    max_pages: int | None = None,
+    max_record_bytes: int = DEFAULT_RECORD_BYTES,
+) -> DataFrame:
+    """Every record with its byte range and, if it is a page, its ``html`` or else the ``problem`` with it.
+
+    A file that is damaged, empty or cut by ``max_bytes`` gets one more row, which has just a ``problem``.
+    """
+    read = partial(_scanned_rows, max_bytes=max_bytes, max_pages=max_pages, max_record_bytes=max_record_bytes)
+    rows = flat_map_files(_sources(files), read, _SCANNED)
+    page = {"source_url": F.coalesce("target_uri", F.lit("")), "crawl_date": archive_date(F.col("warc_date"))}
+    return rows.withColumns(page).drop("warc_date")
 
 
 def read_html_pages(
-    files: DataFrame, max_bytes: int | None = None, max_pages: int | None = None, with_problems: bool = False
+    files: DataFrame,
+    max_bytes: int | None = None,
+    max_pages: int | None = None,
+    with_problems: bool = False,
+    max_record_bytes: int = DEFAULT_RECORD_BYTES,
 ) -> DataFrame:
     """The decoded ``text/html`` responses of any status code, read as UTF-8 without the invalid bytes.
 
-    ``max_bytes`` uses only the first stored bytes of each file and drops the record that they cut.
+    ``max_bytes`` reads only the first stored bytes of each file and drops the record that they cut.
     ``max_pages`` stops reading a file after that many pages; 0 means no limit.
-    ``with_problems`` adds a row without ``html`` for each record or file that could not be read, with
+    ``with_problems`` adds a row without ``html`` for each record or file that was not read in full, with
     the reason in ``problem``.
     """
-    if max_bytes is not None:
-        # One byte more tells the reader that the limit, not damage, ended the file.
-        files = files.withColumn("content", F.substring("content", 1, min(max_bytes + 1, 2**31 - 1)))
-    rows = _flat_map_files(files, partial(_page_rows, max_bytes=max_bytes, max_pages=max_pages), _PAGE)
-    rows = rows.withColumn("crawl_date", archive_date(F.col("crawl_date")))
-    return rows if with_problems else rows.where("problem IS NULL").drop("problem")
-
-
-def _record_rows(content: bytes, with_http: bool) -> Iterator[tuple]:
-    for position, (headers, block, _) in enumerate(records(content), 1):
-        fields = (headers.get(name) for name in ("warc-type", "warc-target-uri", "warc-date"))
-        row = (position, *fields, len(block), hashlib.md5(block, usedforsecurity=False).hexdigest())
-        if with_http:
-            http_headers, body = http_message(block)
-            row += (http_headers, None if http_headers is None else decoded_body(http_headers, body))
-        yield row
-
-
-def _verdict_row(content: bytes) -> Iterator[tuple]:
-    ends = [end for _, _, end in records(content)]
-    good_bytes = max(ends, default=0)
-    yield _status(good_bytes, len(content)), len(ends), good_bytes, len(content)
-
-
-def _page_rows(content: bytes, max_bytes: int | None, max_pages: int | None) -> Iterator[tuple]:
-    used, pages, good_bytes = content[:max_bytes], 0, 0
-    for position, (headers, block, end) in enumerate(records(used), 1):
-        good_bytes = end
-        if headers.get("warc-type") != "response":
-            continue
-        http_headers, body = http_message(block)
-        if http_headers is not None and not http_headers.get("content-type", "").startswith("text/html"):
-            continue
-        record = position, headers.get("warc-target-uri", ""), headers.get("warc-date")
-        if http_headers is None or (body := decoded_body(http_headers, body)) is None:
-            yield *record, None, "bad_http_message", None
-            continue
-        yield *record, http_headers["content-type"], None, body.decode("utf-8", "ignore")
-        pages += 1
-        if pages == max_pages:
-            return
-    if len(used) == len(content) and (status := _status(good_bytes, len(content))) != "ok":
-        yield None, None, None, None, status, None
+    scanned = scan_records(files, max_bytes, max_pages, max_record_bytes)
+    rows = scanned.select("file_name", "record_pos", "source_url", "crawl_date", "content_type", "problem", "html")
+    if with_problems:
+        return rows.where("html IS NOT NULL OR problem IS NOT NULL")
+    return rows.where("html IS NOT NULL").drop("problem")
+
+
+def fetch_ranges(ranges: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, content)`` for rows ``(file_name, path, byte_offset, stored_bytes)``.
+
+    Nothing else of the files is read. A range of whole records is itself an archive, fit for the readers here.
+    """
+    wanted = ranges.select("file_name", "path", "byte_offset", "stored_bytes")
+    return flat_map_files(wanted, _range_row, "byte_offset bigint, content binary")
+
+
+def _sources(files: DataFrame) -> DataFrame:
+    return files.select("file_name", "content" if "content" in files.columns else "path")
+
+
+@contextmanager
+def _opened(source: str | bytes | None, max_bytes: int | None = None) -> Iterator[tuple[BinaryIO, int]]:
+    """A stream of the first bytes of a path or of some content, and the size of all of it."""
+    with task_files.open_ranges(source) if isinstance(source, str) else io.BytesIO(source or b"") as file:
+        size = file.seek(0, io.SEEK_END)
+        file.seek(0)
+        yield io.BufferedReader(Prefix(file, size if max_bytes is None else max_bytes), _BUFFER_BYTES), size
+
+
+def _range_row(path: str, byte_offset: int, stored_bytes: int) -> Iterator[tuple]:
+    with task_files.open_ranges(path) as file:
+        yield byte_offset, file.read_at(max(0, min(stored_bytes, file.size() - byte_offset)), byte_offset)
+
+
+def _names(record: Record) -> Iterator[str | None]:
+    return map(record.headers.get, ("warc-type", "warc-target-uri", "warc-date"))
+
+
+def _record_rows(source: str | bytes | None, with_http: bool, max_record_bytes: int) -> Iterator[tuple]:
+    with _opened(source) as (file, _):
+        for position, record in enumerate(records(file, max_record_bytes if with_http else 0), 1):
+            row = position, *_names(record), int(record.headers["content-length"]), record.block_md5
+            yield row + _http_columns(record, max_record_bytes) if with_http else row
+
+
+def _http_columns(record: Record, max_record_bytes: int) -> tuple[dict[str, str] | None, bytes | None]:
+    headers, body = http_message(record.block or b"")
+    with suppress(NotUnpacked):
+        return headers, decoded_body(headers, body, max_record_bytes)
+    return headers, None
+
+
+def _verdict_row(source: str | bytes | None) -> Iterator[tuple]:
+    with _opened(source) as (file, total_bytes):
+        count = good_bytes = 0
+        for record in records(file, max_block_bytes=0):
+            count, good_bytes = count + 1, record.end
+    yield _status(good_bytes, total_bytes), count, good_bytes, total_bytes
+
+
+def _scanned_rows(
+    source: str | bytes | None, max_bytes: int | None, max_pages: int | None, max_record_bytes: int
+) -> Iterator[tuple]:
+    with _opened(source, max_bytes) as (file, total_bytes):
+        pages = good_bytes = 0
+        for position, record in enumerate(records(file, max_record_bytes), 1):
+            content_type, problem, html = _page(record, max_record_bytes)
+            if problem == "too_large":
+                log.warning("%s exceeds %d bytes", record.headers.get("warc-target-uri"), max_record_bytes)
+            yield position, *_names(record), record.start, record.end - record.start, content_type, problem, html
+            pages, good_bytes = pages + (html is not None), record.end
+            if max_pages and pages == max_pages:
+                return
+    is_cut = max_bytes is not None and total_bytes > max_bytes
+    if (status := "cut_by_limit" if is_cut else _status(good_bytes, total_bytes)) != "ok":
+        yield *[None] * 7, status, None
+
+
+def _page(record: Record, max_record_bytes: int) -> tuple[str | None, str | None, str | None]:
+    """A record's content type, problem and HTML."""
+    if record.headers.get("warc-type") != "response":
+        return _NO_PAGE
+    if record.block is None:
+        return None, "too_large", None
+    headers, body = http_message(record.block)
+    if headers is not None and not headers.get("content-type", "").startswith("text/html"):
+        return _NO_PAGE
+    try:
+        html = decoded_body(headers, body, max_record_bytes).decode("utf-8", "ignore")
+    except NotUnpacked as reason:
+        return None, str(reason), None
+    return headers["content-type"], None, html
 
 
 def _status(good_bytes: int, total_bytes: int) -> str:
     if good_bytes == 0:
         return "unreadable" if total_bytes else "empty"
     return "damaged" if good_bytes < total_bytes else "ok"
-
-
-def _flat_map_files(files: DataFrame, rows_of: Callable[[bytes], Iterator[tuple]], columns: str) -> DataFrame:
-    """Turn each file into rows, in batches of bounded size. A row's bulky value must be its last."""
-    schema = StructType.fromDDL(f"file_name string, {columns}")
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                for row in rows_of(content.as_py() or b""):
-                    rows.append((name, *row))
-                    size += sys.getsizeof(row[-1])
-                    if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                        rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    return files.select("file_name", "content").mapInArrow(read, schema)

@@ -1,10 +1,13 @@
 """The byte framing of WARC records and HTTP messages, which Spark has no reader for."""
 
 import gzip
+import hashlib
+import io
 import re
 import sys
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 from pyspark import cloudpickle
 
@@ -13,30 +16,67 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_STEP = 16 * 1024
+_BLOCK_STEP = 1 << 20
+_MOST_BUFFERED_BYTES = 16 << 20
 _LINE_END = b"\r\n"
 _EMPTY_LINE = b"\r\n\r\n"
 _LENGTH = re.compile(r"[0-9]{1,32}")
 _CHUNK_SIZE = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
-def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int]]:
-    """Headers, block and stored end offset of each whole record, up to the first damage."""
-    zipped = content.startswith(_GZIP_MAGIC)
-    for data, member_end in _gzip_members(content) if zipped else [(content, None)]:
-        start = 0
-        while start == 0 or start < len(data):
-            head_end = data.find(_EMPTY_LINE, start)
-            if head_end < 0 or not data.startswith(b"WARC/", start):
-                return
-            headers = _headers(data[start:head_end])
-            if not _LENGTH.fullmatch(headers.get("content-length", "")):
-                return
-            block_start = head_end + len(_EMPTY_LINE)
-            block_end = block_start + int(headers["content-length"])
-            if not data.startswith(_EMPTY_LINE, block_end):
+class Record(NamedTuple):
+    """``start`` and ``end`` are offsets in the file. ``block`` is None if it was too large to hold."""
+
+    headers: dict[str, str]
+    block: bytes | None
+    block_md5: str
+    start: int
+    end: int
+
+
+class NotUnpacked(Exception):
+    """A body cannot be had. The argument says why."""
+
+
+class Prefix(io.RawIOBase):
+    """A seekable file that seems to end at an offset. Nothing behind it is read."""
+
+    def __init__(self, file: BinaryIO, end: int):
+        self._file = file
+        self._end = end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._file.read(max(0, min(len(buffer), self._end - self._file.tell())))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def records(file: io.BufferedReader, max_block_bytes: int) -> Iterator[Record]:
+    """Stream each whole record of a seekable file, up to the first damage."""
+    zipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    start = file.seek(0)
+    if not zipped:
+        while parts := _read_record(file, max_block_bytes):
+            end = file.tell()
+            yield Record(*parts, start, end)
+            start = end
+        return
+    while member := _whole_member(file):
+        content, end = member
+        while content.peek(1):
+            if not (parts := _read_record(content, max_block_bytes)):
                 return
-            start = block_end + len(_EMPTY_LINE)
-            yield headers, data[block_start:block_end], member_end or start
+            yield Record(*parts, start, end)
+        start = file.seek(end)
 
 
 def http_message(block: bytes) -> tuple[dict[str, str], bytes] | tuple[None, None]:
@@ -47,18 +87,49 @@ def http_message(block: bytes) -> tuple[dict[str, str], bytes] | tuple[None, Non
     return _headers(head), body
 
 
-def decoded_body(headers: dict[str, str], body: bytes) -> bytes | None:
-    """The body without its declared chunking and gzip encoding; None if they cannot be undone."""
+def decoded_body(headers: dict[str, str] | None, body: bytes | None, max_bytes: int) -> bytes:
+    """The body of an :func:`http_message` without its declared chunking and gzip encoding."""
+    if headers is None:
+        raise NotUnpacked("bad_http_message")
     try:
         if body and "chunked" in headers.get("transfer-encoding", "").lower():
             body = b"".join(_chunks(body))
         if "gzip" in headers.get("content-encoding", "").lower():
-            body = gzip.decompress(body)
-    except (ValueError, OSError, EOFError, zlib.error):
-        return None
+            body = b"".join(_steps(gzip.GzipFile(fileobj=io.BytesIO(body)), max_bytes + 1))
+    except (ValueError, OSError, EOFError, zlib.error) as error:
+        raise NotUnpacked("bad_http_message") from error
+    if len(body) > max_bytes:
+        raise NotUnpacked("too_large")
     return body
 
 
+def _read_record(stream: BinaryIO, max_block_bytes: int) -> tuple[dict[str, str], bytes | None, str] | None:
+    head = bytearray(stream.read(5))
+    if head != b"WARC/":
+        return None
+    while not head.endswith(_EMPTY_LINE):
+        if not (line := stream.readline(_MOST_BUFFERED_BYTES - len(head))):
+            return None
+        head += line
+    headers = _headers(head)
+    if not _LENGTH.fullmatch(headers.get("content-length", "")):
+        return None
+    length, digest, kept = int(headers["content-length"]), hashlib.md5(usedforsecurity=False), []
+    for step in _steps(stream, length):
+        digest.update(step)
+        if length <= max_block_bytes:
+            kept.append(step)
+    if stream.read(len(_EMPTY_LINE)) != _EMPTY_LINE:
+        return None
+    return headers, b"".join(kept) if length <= max_block_bytes else None, digest.hexdigest()
+
+
+def _steps(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    while length and (step := stream.read(min(length, _BLOCK_STEP))):
+        length -= len(step)
+        yield step
+
+
 def _headers(head: bytes) -> dict[str, str]:
     """The trimmed values after the first line by lower-case name. The first of a repeated name counts."""
     headers = {}
@@ -69,21 +140,27 @@ def _headers(head: bytes) -> dict[str, str]:
     return headers
 
 
-def _gzip_members(content: bytes) -> Iterator[tuple[bytes, int]]:
-    """Each whole member and its end offset. Small steps keep zlib from copying the file's tail per member."""
-    offset = 0
-    while offset < len(content):
-        inflater, pieces = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), []
-        while not inflater.eof:
-            step = content[offset : offset + _GZIP_STEP]
-            if not step:
-                return
-            try:
-                pieces.append(inflater.decompress(step))
-            except zlib.error:
-                return
-            offset += len(step) - len(inflater.unused_data)
-        yield b"".join(pieces), offset
+def _whole_member(file: io.BufferedReader) -> tuple[BinaryIO, int] | None:
+    """The content and end offset of the gzip member at the file's position, unless it is damaged or empty.
+
+    A large member is not kept while it is checked, but unzipped again as its content is read.
+    """
+    start, inflater, kept, size = file.tell(), zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), [], 0
+    while not inflater.eof:
+        if not (step := file.peek(1)[:_GZIP_STEP]):
+            return None
+        try:
+            piece = inflater.decompress(step)
+        except zlib.error:
+            return None
+        end = file.seek(len(step) - len(inflater.unused_data), io.SEEK_CUR)
+        size += len(piece)
+        if size <= _MOST_BUFFERED_BYTES:
+            kept.append(piece)
+    if size > _MOST_BUFFERED_BYTES:
+        file.seek(start)
+        return gzip.GzipFile(fileobj=Prefix(file, end), mode="rb"), end
+    return (io.BufferedReader(io.BytesIO(b"".join(kept))), end) if size else None
 
 
 def _chunks(body: bytes) -> Iterator[bytes]:

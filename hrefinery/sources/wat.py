@@ -1,55 +1,63 @@
-"""Folders of gzipped WAT files, read as numbered lines."""
+"""Gzipped WAT files, streamed on the executors as numbered lines.
 
+Files are first listed, so that a job chooses among their paths and opens no others.
+"""
+
+import gzip
 import sys
+import zlib
 from collections.abc import Iterator
+from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hrefinery.functions.text import drop_invalid_utf8
-from hrefinery.sources.tables import scanned_file_name
+from hrefinery import task_files
+from hrefinery.sources.file_rows import flat_map_files
+from hrefinery.sources.tables import list_files
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GZIP_FILES = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
+_STEP = 1 << 20
 
 
-def read_wat_folder(spark: SparkSession, folder: str, lenient: bool = False) -> DataFrame:
-    """Every line of the ``.gz`` files below a folder as ``(file_name, line_no, line, landed_at)``.
+def list_wat_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.gz`` files below a folder, as :func:`list_files` gives them. One without a byte has not arrived."""
+    return list_files(spark, folder, "*.gz")
 
-    Invalid UTF-8 is dropped. A file that cannot be unzipped fails the read, unless ``lenient`` is set:
-    it then gives the lines before the damage.
 
-    A gzip file is streamed from start to end by one task, so its lines are counted as they pass and
-    nothing is shuffled. Only a hash of the path goes through Python.
-    """
-    line_numbers = F.arrow_udf(_count_within_runs, "bigint").asNondeterministic()
-    lines = spark.read.options(**_GZIP_FILES, ignoreCorruptFiles=lenient).text(folder, lineSep="\n")
-    return lines.select(
-        scanned_file_name().alias("file_name"),
-        line_numbers(F.xxhash64("_metadata.file_path")).alias("line_no"),
-        F.rtrim(drop_invalid_utf8(F.col("value")), F.lit("\r")).alias("line"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+def check_wat_files(files: DataFrame) -> DataFrame:
+    """The listed files with a ``problem``, which is null for those that unzip to their end."""
+    listed = files.select("file_name", "path", "landed_at")
+    return flat_map_files(listed, _verdict, "path string, landed_at timestamp, problem string")
 
 
-def list_wat_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file that :func:`read_wat_folder` opens."""
-    files = spark.read.format("binaryFile").options(**_GZIP_FILES).load(folder)
-    return files.select(scanned_file_name().alias("file_name"))
-
-
-def _count_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Count from 1 within each run of equal values, across the batches of a task."""
-    last_value, last_count = None, 0
-    for batch in batches:
-        values = batch.to_numpy()
-        index = np.arange(len(values))
-        starts_run = np.concatenate([[values[0] != last_value], values[1:] != values[:-1]])
-        counts = index - np.maximum.accumulate(np.where(starts_run, index, -last_count)) + 1
-        last_value, last_count = values[-1], counts[-1]
-        yield pa.array(counts)
+def read_wat_files(files: DataFrame) -> DataFrame:
+    """Every line of the listed files as ``(file_name, line_no, line, landed_at)``, without a shuffle.
+
+    Invalid UTF-8 is dropped. A file that cannot be unzipped to its end fails the read.
+    """
+    listed = files.select("file_name", "path", "landed_at")
+    lines = flat_map_files(listed, _lines, "line_no bigint, landed_at timestamp, line string")
+    return lines.select("file_name", "line_no", "line", "landed_at")
+
+
+def _verdict(path: str, landed_at: datetime) -> Iterator[tuple]:
+    """Errors of the storage itself are raised, so that Spark retries them instead of blaming the file."""
+    problem = None
+    try:
+        with task_files.open_buffered(path) as stored, gzip.open(stored) as file:
+            while file.read(_STEP):
+                pass
+    except EOFError:
+        problem = "cut_short"
+    except (gzip.BadGzipFile, zlib.error):
+        problem = "bad_gzip"
+    yield path, landed_at, problem
+
+
+def _lines(path: str, landed_at: datetime) -> Iterator[tuple]:
+    with task_files.open_buffered(path) as stored, gzip.open(stored) as file:
+        for line_no, line in enumerate(file, 1):
+            yield line_no, landed_at, line.decode("utf-8", "ignore").rstrip("\r\n")

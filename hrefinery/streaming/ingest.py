@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from hrefinery.crawl import Crawl
 from hrefinery.jobs.schedule import load_new_files
-from hrefinery.operators.suffixes import SuffixList
+from hrefinery.jobs.selection import rows_of_files
 from hrefinery.sinks.database import Database
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sources.tables import spread
@@ -11,15 +12,19 @@ from hrefinery.streaming.batches import drain
 
 
 def ingest_wat_lines(
-    lines: DataFrame, suffixes: SuffixList, store: IngestStore, database: Database | None = None
+    crawl: Crawl, store: IngestStore, database: Database | None = None, files_per_batch: int | None = None
 ) -> None:
-    """Append the links and per-file metrics of a stream of WAT lines, and stop when none are left.
+    """Append the links and per-file metrics of the WAT lines that have arrived, and stop when none are left.
 
-    The lines of one file must arrive together. The store knows its files by name, so a file that is
-    delivered again, or a batch that is replayed, adds nothing.
+    The store knows its files by name, so a file that is delivered again, or a batch that is replayed, adds nothing.
+    ``files_per_batch`` counts Parquet files and may cut through a WAT file, so such a batch is completed from the
+    table. Lines that arrive only after their file was stored are an error.
     """
+    lines, suffixes = crawl.stream("wat_lines", files_per_batch), crawl.suffixes
 
     def load(batch: DataFrame, _batch_id: int) -> None:
+        if files_per_batch:
+            batch = rows_of_files(crawl.table("wat_lines"), batch.select("file_name").distinct())
         load_new_files(spread(batch, "file_name", "line_no"), suffixes, store, database)
 
     drain(lines, store.path, load)

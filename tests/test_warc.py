@@ -1,16 +1,20 @@
 import gzip
 import hashlib
+import io
 from datetime import datetime
 from itertools import accumulate
 
 import pytest
 
+from hrefinery import task_files
+from hrefinery.jobs import archive_index
 from hrefinery.jobs.validation import check_warc_files
 from hrefinery.operators import html_links
 from hrefinery.plans import runs, wat_sql
 from hrefinery.plans import warc as queries
 from hrefinery.plans.shared_sql import MANIFEST_ENTRIES, url_parts
 from hrefinery.sources import warc
+from hrefinery.sources.tables import list_files
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.samples import html_record, http_response, warc_record, zipped
@@ -92,22 +96,73 @@ def test_limits_on_bytes_and_pages(frame):
     files, three_records = frame([("f", zipped(*records))], FILES), len(zipped(*records[:3]))
 
     def positions(**limits):
-        return [row.record_pos for row in warc.read_html_pages(files, with_problems=True, **limits).collect()]
+        pages = warc.read_html_pages(files, with_problems=True, **limits)
+        return [row.problem or row.record_pos for row in pages.collect()]
 
-    assert positions(max_bytes=three_records) == positions(max_pages=2) == [2, 3]
-    assert positions(max_bytes=three_records - 1) == [2]
+    assert positions(max_pages=2) == [2, 3]
+    assert positions(max_bytes=three_records) == [2, 3, "cut_by_limit"]
+    assert positions(max_bytes=three_records - 1) == [2, "cut_by_limit"]
     assert positions(max_pages=0) == positions(max_bytes=2**40) == [2, 3, 4]
 
 
 def test_folder_of_archives_offers_http_headers_and_body(spark, tmp_path):
     (tmp_path / "a b.warc.gz").write_bytes(zipped(warc_record(b"x", "warcinfo"), warc_record(http_response(b"body"))))
-    records = warc.read_records(warc.read_warc_folder(spark, str(tmp_path)), with_http=True)
+    records = warc.read_records(list_files(spark, str(tmp_path)), with_http=True)
     assert [(row.file_name, row.http_headers, row.body) for row in records.orderBy("record_pos").collect()] == [
         ("a b.warc.gz", None, None),
         ("a b.warc.gz", {"content-type": "text/html"}, b"body"),
     ]
 
 
+def test_a_file_above_two_gibibytes_gives_its_first_records(spark, tmp_path):
+    with open(tmp_path / "sparse.warc.gz", "wb") as file:
+        good_bytes = file.write(zipped(html_record("a"), html_record("b")))
+        file.truncate(3 << 30)
+    files = list_files(spark, str(tmp_path))
+    assert rows_of(warc.read_html_pages(files).select("record_pos")) == [(1,), (2,)]
+    assert rows_of(warc.check_files(files)) == [("sparse.warc.gz", "damaged", 2, good_bytes, 3 << 30)]
+
+
+def test_a_prefix_is_all_that_is_fetched(monkeypatch):
+    fetched = []
+
+    class CountingFile(io.BytesIO):
+        def read(self, size):
+            fetched.append(size)
+            return super().read(size)
+
+    monkeypatch.setattr(task_files, "open_ranges", lambda _: CountingFile(zipped(html_record("a")) * 50_000))
+    rows = list(warc._scanned_rows("/any/path", max_bytes=8192, max_pages=None, max_record_bytes=1000))
+    assert len(rows) == 8192 // len(zipped(html_record("a"))) + 1 and sum(fetched) == 8192
+
+
+def test_records_too_large_to_hold_are_reported_and_passed_over(frame):
+    huge = bytes(20 << 20)
+    bomb = warc_record(http_response(gzip.compress(huge), "Content-Encoding: gzip"))
+    files = frame([("f", zipped(warc_record(http_response(huge)) + html_record("a"), bomb, html_record("b")))], FILES)
+    pages = warc.read_html_pages(files, with_problems=True, max_record_bytes=1 << 20)
+    assert rows_of(pages.select("record_pos", "problem")) == [(1, "too_large"), (2, None), (3, "too_large"), (4, None)]
+    assert warc.read_records(files).first().block_md5 == hashlib.md5(http_response(huge)).hexdigest()
+
+
+def test_indexed_records_are_fetched_by_their_byte_ranges(spark, suffixes, tmp_path):
+    records = [warc_record(b"x", "warcinfo"), html_record("http://b.com", "/in", "http://c.com"), warc_record(b"?")]
+    (tmp_path / "in" / "more").mkdir(parents=True)
+    (tmp_path / "in" / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "in" / "more" / "a.warc").write_bytes(zipped(*records[:2]) + b"junk")
+    index = archive_index.index_warc_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", suffixes)
+    sizes = [list(map(len, records)), [len(zipped(record)) for record in records[:2]]]
+    expected = [(n + 1, sum(part[:n]), size, 2 * (n == 1)) for part in sizes for n, size in enumerate(part)]
+    assert_same_rows(index.select("record_pos", "byte_offset", "stored_bytes", "links"), expected)
+    problems = spark.read.parquet(f"{tmp_path}/out/problems").drop("path")
+    assert rows_of(problems) == [(3, "bad_http_message"), (None, "damaged")]
+    assert spark.read.parquet(f"{tmp_path}/out/links").count() == 4
+    bodies = rows_of(archive_index.fetch_records(index.where("links > 0")).select("body"))
+    assert len(bodies) == 2 and all(body.startswith(b'<a href="http://b.com">') for (body,) in bodies)
+    first_bytes = archive_index.fetch_first_bytes(spark, f"{tmp_path}/in", 2)
+    assert rows_of(first_bytes) == [("a.warc", b"\x1f\x8b"), ("a.warc", b"WA")]
+
+
 def test_page_without_a_url_keeps_its_links(frame, suffixes):
     hrefs = "/x", "http://page.org", "http://[b.com", "http://co.uk"
     pages = warc.read_html_pages(frame([("f", html_record(*hrefs) + html_record(*hrefs, uri=None))], FILES))
@@ -174,6 +229,11 @@ class TestArchiveTable:
         expected = [(name, len(found), found[-1].end if found else 0, size) for name, (found, size) in archives.items()]
         assert_same_rows(queries.warc_file_validation(spark, tables).drop("status"), expected)
 
+    def test_folder_and_table_agree(self, spark, tables, pages, tmp_path):
+        for name, content in rows_of(run_sql("SELECT file_name, content FROM warc_files", tables)):
+            (tmp_path / name).write_bytes(content or b"")
+        assert_same_rows(warc.read_html_pages(list_files(spark, str(tmp_path))), pages)
+
     def test_pages(self, spark, tables, pages):
         assert_same_rows(queries.warc_html_responses(spark, tables), pages)
 

@@ -6,7 +6,7 @@ import pytest
 
 from hrefinery.jobs.validation import import_wat_folder, quarantine_wat_lines
 from hrefinery.operators import wat_links
-from hrefinery.sources.wat import read_wat_folder
+from hrefinery.sources.wat import list_wat_folder, read_wat_files
 from tests.helpers import assert_same_rows, rows_of, session_setting
 from tests.samples import wat_file, wat_record
 
@@ -158,16 +158,29 @@ def wat_folder(tmp_path):
 def test_folder_lines_are_numbered_in_file_order(spark, wat_folder):
     odd = ["a", "", "same", "same", "b\N{REPLACEMENT CHARACTER}é", "last"]
     expected = [("a b+%41.gz", *line) for line in enumerate(odd, 1)] + [("long.gz", n, str(n)) for n in range(1, 301)]
-    with (
-        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
-        session_setting(spark, "spark.sql.files.minPartitionNum", "1"),
-    ):
-        assert_same_rows(read_wat_folder(spark, str(wat_folder)).drop("landed_at"), expected)
+    with session_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        assert_same_rows(read_wat_files(list_wat_folder(spark, str(wat_folder))).drop("landed_at"), expected)
 
 
-def test_unreadable_file_fails_unless_lenient(spark, wat_folder, tmp_path):
+def test_unreadable_files_fail_unless_lenient_and_give_no_line(spark, wat_folder, tmp_path):
+    whole = gzip.compress(b"".join(b"line %d\n" % number for number in range(5000)))
     (wat_folder / "broken.gz").write_text("this is not gzip")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    (wat_folder / "cut.gz").write_bytes(whole[: len(whole) // 2])
+    (wat_folder / "no lines.gz").write_bytes(gzip.compress(b""))
+    with pytest.raises(ValueError, match="cannot be read"):
         import_wat_folder(spark, str(wat_folder), f"{tmp_path}/strict")
     assert import_wat_folder(spark, str(wat_folder), f"{tmp_path}/lenient", lenient=True).count() == 306
-    assert rows_of(spark.read.parquet(f"{tmp_path}/lenient/skipped_files")) == [("broken.gz",)]
+    skipped = spark.read.parquet(f"{tmp_path}/lenient/skipped_files")
+    assert rows_of(skipped) == [("broken.gz", "bad_gzip"), ("cut.gz", "cut_short")]
+
+
+def test_anchor_texts_are_tidied_and_counted(frame, suffixes):
+    texts = ["Home", " Home\r\n", "home", "a \t b\N{NO-BREAK SPACE}", None, 7]
+    links = [*({"href": "http://b.com", "text": text} for text in texts), {"href": "/inside", "text": "Home"}]
+    lines = wat_file("f", wat_record(links=[*links, "http://b.org"]), wat_record("http://c.com", links[:1]))
+    assert rows_of(wat_links.anchor_texts(frame(lines * 2, "wat_lines"), suffixes)) == [
+        ("b", "", 3, 1, 3 / 8),
+        ("b", "Home", 3, 2, 3 / 8),
+        ("b", "a b\N{NO-BREAK SPACE}", 1, 1, 1 / 8),
+        ("b", "home", 1, 1, 1 / 8),
+    ]
