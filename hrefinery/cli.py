@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hrefinery.crawl import Crawl
-from hrefinery.jobs import maintenance, registers, runs, schedule, validation
+from hrefinery.jobs import archive_index, compaction, maintenance, registers, runs, schedule, validation
 from hrefinery.plans import audits, graph, manifests, metrics, sites, storage, streams, warc, wat
 from hrefinery.plans import runs as run_queries
 from hrefinery.sinks import stores
@@ -17,8 +17,7 @@ from hrefinery.sinks.database import Database, open_database
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sources.lookups import read_lookup_folder, read_suffix_list
 from hrefinery.sources.manifest import DEFAULT_BASE_URL, parse_segment_list, read_manifest_file
-from hrefinery.sources.warc import read_warc_folder
-from hrefinery.sources.wat import read_wat_folder
+from hrefinery.sources.tables import list_files
 from hrefinery.streaming import maintained
 from hrefinery.streaming.ingest import ingest_wat_lines
 from hrefinery.workspace import temporary_stages
@@ -30,6 +29,14 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIB = 1024 * 1024
+_PARTITIONED_STORES = {
+    "by-target": stores.target_link_store,
+    "monthly": stores.raw_link_store,
+    "loaded": stores.loaded_link_store,
+    "metrics": stores.domain_metrics_store,
+}
+
 
 def _segment_list(text: str) -> str:
     try:
@@ -39,7 +46,7 @@ def _segment_list(text: str) -> str:
     return text
 
 
-def _file_count(text: str) -> int | None:
+def _number_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
@@ -68,11 +75,16 @@ _OPTIONS = {
     "store": {"help": "folder of the store that is read and changed"},
     "database": {"help": "JDBC URL, or a folder for the same tables as Parquet"},
     "dataset": {"help": "Parquet dataset of links"},
-    "folder": {"help": "folder of gzipped WAT files"},
+    "folder": {"help": "folder of archive files"},
     "segments": {"type": _segment_list, "help": "JSON array of URLs, or an object with one under 'segments'"},
-    "files": {"type": _file_count, "help": "how many entries of the manifest to take, or 'all'"},
+    "files": {"type": _number_or_all, "help": "how many entries of the manifest to take, or 'all'"},
     "base_url": {"help": "what the manifest's paths are relative to"},
-    "max_mib": {"type": int, "help": "MiB to read of each archive"},
+    "max_mib": {"type": _number_or_all, "help": "MiB to read of each archive, or 'all'"},
+    "file_mib": {"type": int, "help": "size in MiB that merged files should have"},
+    "layout": {"choices": list(_PARTITIONED_STORES), "help": "what kind of store it is"},
+    "index": {"help": "output folder of index-warc"},
+    "url": {"help": "the target URI of the records"},
+    "all_loads": {"action": "store_true", "help": "also look up the links that earlier backfills left blank"},
     "lenient": {"action": "store_true", "help": "skip unreadable files"},
     "domain": {"help": "a domain label"},
     "day": {"type": date.fromisoformat, "help": "a date like 2024-07-01"},
@@ -84,8 +96,8 @@ _OPTIONS = {
 }
 
 
-def full_run(crawl: Crawl, *, output: str, database: Database, files: int | None = 1) -> None:
-    """Process the manifest's first WAT files into enriched links, metrics and a report."""
+def full_run(crawl: Crawl, *, output: str, database: Database, files: int | None = None) -> None:
+    """Process the manifest's WAT files, or its first ones, into enriched links, metrics and a report."""
     runs.run_full_crawl(crawl, output, database, files)
 
 
@@ -94,14 +106,30 @@ def listed_run(crawl: Crawl, *, segments: str, output: str, database: Database)
     runs.run_listed_segments(crawl, segments, output, database)
 
 
-def warc_run(crawl: Crawl, *, segments: str, output: str, database: Database, max_mib: int = 100) -> None:
+def warc_run(crawl: Crawl, *, segments: str, output: str, database: Database, max_mib: int | None = 100) -> None:
     """Extract raw external links from a list of WARC files."""
-    runs.run_warc_segments(crawl, segments, output, database, max_mib * 1024 * 1024)
+    runs.run_warc_segments(crawl, segments, output, database, None if max_mib is None else max_mib * _MIB)
+
+
+def index_warc(crawl: Crawl, *, folder: str, output: str) -> None:
+    """Store the external links of a folder of WARC archives, and an index of their records."""
+    archive_index.index_warc_folder(crawl.spark, folder, output, crawl.suffixes)
 
 
-def recompute(_crawl: Crawl, *, dataset: str, database: Database) -> None:
-    """Append the full summary of a link dataset to the database."""
-    runs.recompute_summary(dataset, database)
+def fetch_record(crawl: Crawl, *, index: str, url: str, output: str | None = None) -> None:
+    """Fetch the indexed records of one URL by their byte ranges."""
+    rows = archive_index.read_index(crawl.spark, index)
+    _deliver(archive_index.fetch_records(rows.where(rows.target_uri == url)), output)
+
+
+def recompute(crawl: Crawl, *, database: Database, dataset: str | None = None, store: str | None = None) -> None:
+    """Append the full summary of a link dataset, or of the store of the daily runs, to the database."""
+    if (dataset is None) == (store is None):
+        raise ValueError("give either --dataset or --store")
+    if store:
+        runs.add_summary(IngestStore(crawl.spark, store).links(), database)
+    else:
+        runs.recompute_summary(dataset, database)
 
 
 def collect(crawl: Crawl, *, output: str, files: int | None = 3, base_url: str = DEFAULT_BASE_URL) -> None:
@@ -127,7 +155,7 @@ def daily(
 
 
 def export(crawl: Crawl, *, store: str, output: str) -> None:
-    """Copy the store of the daily runs into new tables stored_links and crawl_links."""
+    """Append the new loads of the daily runs to the tables stored_links and crawl_links."""
     schedule.export_tables(IngestStore(crawl.spark, store), output)
 
 
@@ -138,8 +166,7 @@ def import_wat(crawl: Crawl, *, folder: str, output: str, lenient: bool = False)
 
 def ingest(crawl: Crawl, *, store: str, database: Database | None = None, files_per_batch: int | None = None) -> None:
     """Load the WAT lines that have arrived since the last call."""
-    lines = crawl.stream("wat_lines", files_per_batch)
-    ingest_wat_lines(lines, crawl.suffixes, IngestStore(crawl.spark, store), database)
+    ingest_wat_lines(crawl, IngestStore(crawl.spark, store), database, files_per_batch)
 
 
 def maintain(crawl: Crawl, *, table: str, store: str, files_per_batch: int | None = None) -> None:
@@ -168,10 +195,13 @@ def refresh_profiles(crawl: Crawl, *, store: str) -> None:
     registers.refresh_domain_profiles(crawl.stored_links, register)
 
 
-def backfill(crawl: Crawl, *, store: str) -> None:
-    """Enrich the links without attributes in a link store, which starts from stored_links."""
-    links = stores.loaded_link_store(crawl.spark, store, crawl.table_if_present("stored_links"))
-    maintenance.backfill_attributes(links, crawl.suffixes, crawl.lookups)
+def backfill(crawl: Crawl, *, store: str, all_loads: bool = False) -> None:
+    """Enrich the links without attributes in the store of the daily runs, or in one that starts from stored_links."""
+    if (daily_store := IngestStore(crawl.spark, store)).load_count():
+        schedule.backfill_store(daily_store, crawl.suffixes, crawl.lookups, all_loads)
+    else:
+        links = stores.loaded_link_store(crawl.spark, store, crawl.table_if_present("stored_links"))
+        maintenance.backfill_attributes(links, crawl.suffixes, crawl.lookups)
 
 
 def drop_repeats(crawl: Crawl, *, store: str) -> None:
@@ -185,6 +215,18 @@ def store_monthly(crawl: Crawl, *, store: str, first_month: date) -> None:
     maintenance.store_by_month(crawl.links, stores.raw_link_store(crawl.spark, store), first_month).show()
 
 
+def store_by_target(crawl: Crawl, *, store: str) -> None:
+    """Append the stored links to a store that is partitioned by target domain."""
+    stores.target_link_store(crawl.spark, store).append(crawl.stored_links)
+
+
+def compact(crawl: Crawl, *, store: str, layout: str, file_mib: int = compaction.DEFAULT_FILE_BYTES // _MIB) -> None:
+    """Merge the small files of a partitioned store, and print each partition's number of files before and after."""
+    report = compaction.compact(_PARTITIONED_STORES[layout](crawl.spark, store), file_mib * _MIB)
+    for row in report.orderBy("store_partition").collect():
+        print(*row)
+
+
 def fetch_day(crawl: Crawl, *, store: str, domain: str, day: date, output: str | None = None) -> None:
     """Fetch one day's links from and to a domain out of a monthly store."""
     _deliver(maintenance.fetch_domain_day(stores.raw_link_store(crawl.spark, store), domain, day), output)
@@ -211,6 +253,8 @@ _COMMANDS = (
     full_run,
     listed_run,
     warc_run,
+    index_warc,
+    fetch_record,
     recompute,
     collect,
     load_segments,
@@ -224,6 +268,8 @@ _COMMANDS = (
     backfill,
     drop_repeats,
     store_monthly,
+    store_by_target,
+    compact,
     fetch_day,
     expire,
     query,
@@ -238,7 +284,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     crawl = _crawl(spark, *(options.pop(name.replace("-", "_")) for name in _INPUT_OPTIONS))
     if options.get("database"):
         options["database"] = open_database(spark, options["database"])
-    with temporary_stages(spark):
+    with temporary_stages():
         command(crawl, **options)
 
 
@@ -271,15 +317,13 @@ def _crawl(
     given = {}
     if manifest:
         given["crawl_manifest"] = read_manifest_file(spark, manifest, "wat")
-    if wat_folder:
-        given["wat_lines"] = read_wat_folder(spark, wat_folder)
     if warc_folder:
-        given["warc_files"] = read_warc_folder(spark, warc_folder)
+        given["warc_files"] = list_files(spark, warc_folder)
     if lookup_folder:
         given["lookup_files"] = read_lookup_folder(spark, lookup_folder)
     if suffix_list:
         given["suffix_rules"] = read_suffix_list(spark, suffix_list)
-    return Crawl(spark, tables, **given)
+    return Crawl(spark, tables, wat_folder, **given)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hrefinery.functions.dates import month_start, run_time
 from hrefinery.jobs.selection import set_aside
 from hrefinery.operators import trends
-from hrefinery.operators.enrichment import ATTRIBUTES, SiteLookups, enrich_links
+from hrefinery.operators.enrichment import IS_BLANK, SiteLookups, fill_blank_attributes
 from hrefinery.operators.joins import join_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.sinks.stores import month_partition
@@ -29,8 +29,7 @@ def store_by_month(links: DataFrame, store: VersionedTable, first_month: date, m
     """
     start = F.lit(first_month.replace(day=1))
     in_range = (F.col("crawl_date") >= start) & (F.col("crawl_date") < F.add_months(start, months))
-    rejected = set_aside(links.where(~in_range), f"{store.path}/rejected", "links of other months", mode="append")
-    store.append(links.where(in_range))
+    store.append(links.where(in_range), rejected=links.where(~in_range))
 
     contents = (
         F.count("*").alias("links"),
@@ -51,7 +50,7 @@ def store_by_month(links: DataFrame, store: VersionedTable, first_month: date, m
             "last_date",
         )
     )
-    leftover = rejected.agg(F.lit("rejected").alias("partition_name"), *contents)
+    leftover = store.read_rejected().agg(F.lit("rejected").alias("partition_name"), *contents)
     return partitions.unionByName(leftover, allowMissingColumns=True)
 
 
@@ -94,11 +93,7 @@ def backfill_attributes(store: VersionedTable, suffixes: SuffixList, lookups: Si
 
     They get a ``backfilled_at`` the first time. All other rows and columns stay as they are.
     """
-    is_blank = F.expr("country IS NULL AND category IS NULL")
-    months = store.partitions_to_rewrite(store.read().where(is_blank))
-    links = store.read(months)
-    stripped = links.withColumns({"old": F.struct(*ATTRIBUTES), "url": F.when(is_blank, F.col("target_url"))})
-    enriched = enrich_links(stripped.drop(*ATTRIBUTES), suffixes, lookups, url="url")
-    changes = {name: F.expr(f"nvl2(target_site, {name}, old.{name})") for name in ATTRIBUTES}
-    changes["backfilled_at"] = F.coalesce("backfilled_at", F.when(F.isnotnull("target_site"), run_time()))
-    store.replace(enriched.withColumns(changes).select(*links.columns), months)
+    months = store.partitions_to_rewrite(store.read().where(IS_BLANK))
+    filled = fill_blank_attributes(store.read(months), suffixes, lookups)
+    backfilled_at = F.coalesce("backfilled_at", F.when(F.col("backfilled"), run_time()))
+    store.replace(filled.withColumn("backfilled_at", backfilled_at).drop("backfilled"), months)

@@ -1,5 +1,6 @@
 """Keeping the per-domain and per-site tables in step with the links."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from hrefinery.crawl import Crawl
 from hrefinery.functions.dates import run_time
 from hrefinery.operators import domains, trends
-from hrefinery.operators.merge import highest_id, upsert
+from hrefinery.operators.merge import upsert
 from hrefinery.schemas import SITES
 from hrefinery.sinks.datasets import read_dataset
 from hrefinery.sinks.versioned import VersionedTable
-from hrefinery.workspace import checkpoint, materialize
+from hrefinery.workspace import checkpoint
 
 
 def upsert_domain_metrics(
@@ -21,7 +22,7 @@ def upsert_domain_metrics(
     """Recount daily inbound and outbound links, of all keys or of one domain or day, and merge the counts.
 
     A count replaces the stored value. Of a key that is stored several times, the row with the highest id
-    survives. Only the months with counts are rewritten. Returns ``(metric_id, outcome)`` for their rows.
+    survives. Only the months with counts are read and rewritten. Returns their rows with an ``outcome``.
     """
     if day is not None:
         links = links.where(F.col("crawl_date") == day)
@@ -36,14 +37,13 @@ def upsert_domain_metrics(
         .groupBy(*trends.DAILY_COUNT_KEY)
         .agg(*(F.max_by(name, "metric_id").alias(name) for name in ("metric_id", "metric_value", "created_at")))
     )
-    last_id = highest_id(table.read(), "metric_id")
-    merged = materialize(upsert(survivors, counts, trends.DAILY_COUNT_KEY, "metric_id", last_id, run_time()))
-    table.replace(merged.drop("outcome"), months)
-    return merged.select("metric_id", "outcome")
+    merged = upsert(survivors, counts, trends.DAILY_COUNT_KEY, "metric_id", table.last_serial(), run_time())
+    table.replace(merged, months)
+    return _with_outcomes(table, months)
 
 
 def refresh_domain_profiles(links: DataFrame, register: VersionedTable) -> DataFrame:
-    """Merge each linked domain's profile into the register, and return ``(domain_id, outcome)`` for all rows."""
+    """Merge each linked domain's profile into the register, and return all rows with their ``outcome``."""
     profiles = domains.profiles(links).selectExpr(
         "target_domain AS domain",
         "homepage_ratio",
@@ -52,11 +52,10 @@ def refresh_domain_profiles(links: DataFrame, register: VersionedTable) -> DataF
         "country_code",
     )
     old, now = register.read(), run_time()
-    merged = upsert(old, profiles, ["domain"], "domain_id", highest_id(old, "domain_id"), now)
+    merged = upsert(old, profiles, ["domain"], "domain_id", register.last_serial(), now)
     updated_at = F.when(F.col("outcome") == "kept", F.col("updated_at")).otherwise(now)
-    merged = materialize(merged.withColumn("updated_at", updated_at))
-    register.replace(merged.drop("outcome"))
-    return merged.select("domain_id", "outcome")
+    register.replace(merged.withColumn("updated_at", updated_at))
+    return _with_outcomes(register)
 
 
 def build_site_dimension(crawl: Crawl, output: str) -> DataFrame:
@@ -64,3 +63,8 @@ def build_site_dimension(crawl: Crawl, output: str) -> DataFrame:
     attributes = crawl.lookups.attributes(checkpoint(crawl.suffixes.sites(crawl.links, "target_url")))
     attributes.write.parquet(f"{output}/sites", mode="overwrite")
     return read_dataset(crawl.spark, f"{output}/sites", SITES)
+
+
+def _with_outcomes(table: VersionedTable, partitions: list[str] | None = None) -> DataFrame:
+    """A merge writes its outcomes into the table's own files, where ordinary reads pass them over."""
+    return replace(table, schema=f"{table.schema}, outcome string").read(partitions)

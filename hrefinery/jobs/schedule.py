@@ -5,22 +5,25 @@ Every step can be repeated, so any scheduler can call it and simply retry after
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hrefinery.crawl import Crawl
+from hrefinery.jobs.deliveries import wanted_wat_files
 from hrefinery.jobs.selection import report_missing, rows_of_files
 from hrefinery.operators import summary, wat_links
+from hrefinery.operators.enrichment import SiteLookups, fill_blank_attributes
 from hrefinery.operators.features import with_blank_attributes, with_url_features
-from hrefinery.operators.joins import join_lookup
+from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.schemas import TABLES
 from hrefinery.sinks.database import Database
+from hrefinery.sinks.datasets import read_dataset
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sinks.stores import segment_list
 from hrefinery.sinks.summary_files import write_report
 from hrefinery.sinks.versioned import VersionedTable
 from hrefinery.sources.manifest import DEFAULT_BASE_URL, numbered_entries, segment_files
 from hrefinery.sources.tables import table_path
+from hrefinery.streaming.batches import merge_batch
 from hrefinery.workspace import checkpoint, measured
 
 DEFAULT_SEGMENT_COUNT = 3
@@ -41,21 +44,28 @@ def collect_segments(
 
 
 def load_new_files(
-    lines: DataFrame,
-    suffixes: SuffixList,
-    store: IngestStore,
-    database: Database | None = None,
-    only: DataFrame | None = None,
+    lines: DataFrame, suffixes: SuffixList, store: IngestStore, database: Database | None = None
 ) -> None:
-    """Store the links and metrics of the files in ``lines`` that the store lacks, optionally ``only`` some.
+    """Store the links and metrics of the whole files in ``lines`` that the store lacks.
 
-    The links get the loose URL features and blank site attributes; a backfill can add those later.
+    The links get the loose URL features and blank site attributes; :func:`backfill_store` can add those later.
+    Lines that a stored file did not have are an error, since it was then stored in part.
     """
-    files = lines.select("file_name").distinct().join(store.files(), "file_name", "left_anti")
-    if only is not None:
-        files = files.join(only, "file_name", "left_semi")
-    files, figures = measured(checkpoint, files, count=F.count("*"))
-    if figures["count"]:
+    extent = "struct(min(line_no) AS first_line, max(line_no) AS last_line, count(DISTINCT line_no) AS lines) AS extent"
+    stored = store.files().selectExpr("file_name", "extent AS stored", "load_no")
+    has_unseen_lines = """extent != stored AND (
+        extent.first_line < stored.first_line OR extent.last_line > stored.last_line
+        OR stored.lines <= stored.last_line - stored.first_line)"""
+    files, figures = measured(
+        checkpoint,
+        lines.groupBy("file_name").agg(F.expr(extent)).join(stored, "file_name", "left"),
+        new=F.expr("count_if(load_no IS NULL)"),
+        split=F.expr(f"min(if({has_unseen_lines}, file_name, NULL))"),
+    )
+    if figures["split"] is not None:
+        raise ValueError(f"more lines of {figures['split']} arrived after it was stored; deliver each file whole")
+    if figures["new"]:
+        files = files.where("load_no IS NULL").select("file_name", "extent")
         links = wat_links.external_links(rows_of_files(lines, files), suffixes)
         store.add(files, with_blank_attributes(with_url_features(links, "loose")))
     if database is not None:
@@ -65,27 +75,43 @@ def load_new_files(
 def load_segments(
     crawl: Crawl, segments: str | DataFrame, store: IngestStore, database: Database | None = None
 ) -> DataFrame:
-    """Load the listed WAT files that are not stored yet. Missing ones are left for a later run.
+    """Load the listed WAT files that are not stored yet, and open no others. Missing and broken ones wait for later.
 
-    ``segments`` is a JSON array of URLs, a JSON object with ``segments``, or a table with a ``url``.
-    Returns each listed file's ``status``, and its stored ``links`` and ``metric_value`` if it is loaded.
+    ``segments`` is a JSON array of URLs, a JSON object with ``segments``, or a table with a ``url``. Returns each
+    listed file's ``status`` (loaded, already_loaded, broken or missing), and its stored ``links`` and ``metric_value``.
     """
-    files = segment_files(crawl.spark, segments)
-    load_new_files(crawl.wat_lines, crawl.suffixes, store, database, only=files)
-    stored = store.files()
-    report_missing(files, stored, store.path)
-    return files.join(stored, "file_name", "left").selectExpr(
-        "file_name", "nvl2(load_no, 'loaded', 'missing') AS status", "links", "metric_value"
-    )
+    files, earlier_loads = segment_files(crawl.spark, segments), store.load_count()
+    delivery = wanted_wat_files(crawl, files.join(store.files(), "file_name", "left_anti"), store.path)
+    load_new_files(delivery.lines, crawl.suffixes, store, database)
+    outcomes = store.files().unionByName(delivery.broken, allowMissingColumns=True)
+    report_missing(files, outcomes, store.path)
+    status = f"""CASE WHEN load_no > {earlier_loads} THEN 'loaded' WHEN load_no IS NOT NULL THEN 'already_loaded'
+                      WHEN problem IS NOT NULL THEN 'broken' ELSE 'missing' END AS status"""
+    return files.join(outcomes, "file_name", "left").selectExpr("file_name", status, "links", "metric_value")
+
+
+def backfill_store(store: IngestStore, suffixes: SuffixList, lookups: SiteLookups, all_loads: bool = False) -> None:
+    """Give site attributes to the links that were loaded since the last backfill, in one step.
+
+    With ``all_loads``, earlier links that are still blank are looked up again, as is due when the lookups have grown.
+    """
+    done, loads = max(0, store.enriched.version().last_batch_id), store.load_count()
+    if all_loads or loads > done:
+        links = (store.links() if all_loads else store.loaded_links(after=done)).where(F.col("load_no") <= loads)
+        filled = fill_blank_attributes(links, suffixes, lookups).drop("backfilled")
+        store.enriched.replace(filled, partitions=None if all_loads else [], batch_id=loads)
 
 
 def summarise_store(store: IngestStore) -> DataFrame:
-    """The full summary of everything stored. Running tallies mean that only the new loads' links are read."""
-    tallies = VersionedTable(store.spark, f"{store.path}/tallies", summary.TALLY_SCHEMA)
-    counted, stored = tallies.version().last_batch_id, store.load_count()
-    if stored > counted:
-        new = summary.as_tallies(store.links().where(F.col("load_no").between(counted + 1, stored)))
-        tallies.replace(summary.add_up(tallies.read().unionByName(new)), batch_id=stored)
+    """The full summary of everything stored. Running tallies mean that only the new loads' links are read.
+
+    A backfill changes links that were counted already, so the tallies start anew after each.
+    """
+    path = f"{store.path}/tallies/backfill={store.enriched.version().number}"
+    tallies = VersionedTable(store.spark, path, summary.TALLY_SCHEMA)
+    loads = store.load_count()
+    uncounted = F.col("load_no").between(tallies.version().last_batch_id + 1, loads)
+    merge_batch(tallies, lambda: summary.as_tallies(store.links().where(uncounted)), loads, summary.add_up)
     return summary.full_summary_of_tallies(tallies.read())
 
 
@@ -103,11 +129,16 @@ def run_daily(
 
 
 def export_tables(store: IngestStore, output: str) -> None:
-    """Copy the store into new tables ``stored_links`` and ``crawl_links``, which the analyses and repairs read.
+    """Append the loads that they lack to the tables ``stored_links`` and ``crawl_links``, for analyses and streams.
 
-    Links without a crawl date are only in the former. Tables that already exist are not replaced.
+    Links without a crawl date are only in the former. Links go out as they are then, so backfill before exporting.
     """
-    load_times = store.files().select("load_no", "created_at").distinct()
-    links = join_lookup(store.links(), load_times, ["load_no"]).withColumn("link_id", F.monotonically_increasing_id())
-    for name, rows in {"stored_links": links, "crawl_links": links.where("crawl_date IS NOT NULL")}.items():
-        rows.select(*StructType.fromDDL(TABLES[name]).names).write.parquet(table_path(output, name))
+    for name, condition in {"stored_links": "true", "crawl_links": "crawl_date IS NOT NULL"}.items():
+        exported = read_dataset(store.spark, table_path(output, name), TABLES[name])
+        last_time, last_id = exported.selectExpr("unix_micros(max(created_at))", "nvl(max(link_id), -1)").first()
+        loads = store.files().select("load_no", "created_at").distinct()
+        new_loads = prepare_lookup(loads.where(F.unix_micros("created_at") > (last_time or 0)), first=F.min("load_no"))
+        links = store.links().where(F.col("load_no") >= F.lit(new_loads.figures["first"])).where(condition)
+        rows = join_lookup(links, new_loads, ["load_no"], "inner")
+        rows = rows.withColumn("link_id", last_id + 1 + F.monotonically_increasing_id())
+        rows.select(*exported.columns).write.parquet(table_path(output, name), mode="append")

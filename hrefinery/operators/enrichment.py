@@ -13,6 +13,7 @@ from hrefinery.operators.suffixes import SuffixList
 from hrefinery.workspace import checkpoint
 
 ATTRIBUTES = ("country", "category", "is_ad_based")
+IS_BLANK = "country IS NULL AND category IS NULL"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,14 @@ def enrich_links(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups, u
     return enriched.select(*links.columns, "target_site", *ATTRIBUTES).fillna({"is_ad_based": False})
 
 
+def fill_blank_attributes(links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
+    """Give links with neither country nor category their target site's attributes, and mark them ``backfilled``."""
+    stripped = links.withColumns({"old": F.struct(*ATTRIBUTES), "url": F.when(F.expr(IS_BLANK), F.col("target_url"))})
+    enriched = enrich_links(stripped.drop(*ATTRIBUTES), suffixes, lookups, url="url")
+    filled = enriched.withColumns({name: F.expr(f"nvl2(target_site, {name}, old.{name})") for name in ATTRIBUTES})
+    return filled.select(*links.columns, F.isnotnull("target_site").alias("backfilled"))
+
+
 def compare_site_and_label(first_urls: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
     """Each domain's attributes by the site of its ``first_url`` and, as ``label_*``, by its bare label."""
     sampled = suffixes.split(first_urls, "first_url", site="sample_site")

@@ -6,13 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def highest_id(rows: DataFrame, id_column: str) -> Column:
-    """The highest id in use, or 0, as a subquery."""
-    return rows.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
-
-
 def upsert(
-    old: DataFrame, fresh: DataFrame, keys: Sequence[str], id_column: str, last_id: Column, now: Column
+    old: DataFrame, fresh: DataFrame, keys: Sequence[str], id_column: str, last_id: int, now: Column
 ) -> DataFrame:
     """One row per key of either side, with an ``outcome`` of ``inserted``, ``updated`` or ``kept``.
 

@@ -44,6 +44,20 @@ def daily_scheduled_run(spark: SparkSession, tables: str) -> DataFrame:
     return read_report(spark, store.path)
 
 
+def shared_store_cycle(spark: SparkSession, tables: str) -> DataFrame:
+    """The summaries of one store after loading and after enriching, on two days: half of the files, and then all."""
+    crawl, store, database = Crawl(spark, tables), IngestStore(spark, new_folder(spark, "cycle")), trial_database(spark)
+    half, snapshots = -(-first_segments(crawl.manifest, "wat").count() // 2), []
+    for day_no, count in enumerate((half, None), 1):
+        schedule.load_segments(crawl, first_segments(crawl.manifest, "wat", count), store)
+        snapshots.append((runs.add_summary(store.links(), database), day_no, "loaded"))
+        schedule.backfill_store(store, crawl.suffixes, crawl.lookups)
+        snapshots.append((runs.add_summary(store.links(), database), day_no, "enriched"))
+    stages = spark.createDataFrame(snapshots, "load_id string, day_no int, stage string")
+    by = ["day_no", "stage"]
+    return summary.figures(summary.from_json(database.summaries().join(stages, "load_id"), summary.FULL_SCHEMA, by), by)
+
+
 def warc_segment_run(spark: SparkSession, tables: str) -> DataFrame:
     """The raw links that are stored for the WARC files of the manifest."""
     crawl, output = Crawl(spark, tables), new_folder(spark, "warc-run")

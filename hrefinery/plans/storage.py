@@ -104,9 +104,8 @@ def upsert_domain_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The daily domain metrics after a recount is merged in, with what happened to each key."""
     crawl = Crawl(spark, tables)
     table = stores.domain_metrics_store(spark, new_folder(spark, "domain-metrics"), crawl.table("domain_metrics"))
-    outcomes = registers.upsert_domain_metrics(crawl.links, table)
+    merged = registers.upsert_domain_metrics(crawl.links, table)
     old_id = "if(outcome = 'inserted', NULL, metric_id) AS old_metric_id"
-    merged = table.read().join(outcomes, "metric_id")
     return merged.selectExpr("domain", "metric_name", "crawl_date", "metric_value", old_id, "outcome")
 
 
@@ -114,7 +113,7 @@ def refresh_domain_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """The domain register after fresh profiles are merged in, with what happened to each domain."""
     crawl = Crawl(spark, tables)
     register = stores.domain_register(spark, new_folder(spark, "domain-register"), crawl.table("known_domains"))
-    outcomes = registers.refresh_domain_profiles(crawl.stored_links, register)
+    merged = registers.refresh_domain_profiles(crawl.stored_links, register)
     old_id = "if(outcome = 'inserted', NULL, domain_id) AS old_domain_id"
     profile = "homepage_ratio", "avg_subsections", "ad_based_ratio", "country_code"
-    return register.read().join(outcomes, "domain_id").selectExpr("domain", old_id, *profile, "outcome")
+    return merged.selectExpr("domain", old_id, *profile, "outcome")

@@ -2,7 +2,8 @@
 
 Spark commits each task on its own, so one transaction cannot cover a load. Instead every row carries
 a ``load_id``, and the load's rows in ``website_metrics`` are written last: a load counts only once they
-are there. Row ids derive from the load and the row, so a retry adds just the rows still missing.
+are there. Row ids derive from the load and the row, so a retry adds just the rows still missing. A load
+notes its start in ``load_attempts``, so only a retry has to search the large tables.
 """
 
 from abc import ABC, abstractmethod
@@ -24,6 +25,7 @@ from hrefinery.workspace import application_folder, new_folder, runs_in_one_proc
 LINKS_TABLE = "external_links"
 RAW_LINKS_TABLE = "raw_links"
 METRICS_TABLE = "website_metrics"
+ATTEMPTS_TABLE = "load_attempts"
 SUMMARY_METRIC = "crawl_metrics"
 RAW_LOAD_METRIC = "raw_link_count"
 
@@ -34,6 +36,7 @@ _COLUMNS = {
     ),
     RAW_LINKS_TABLE: "source_url string, target_url string, source_domain string, target_domain string",
     METRICS_TABLE: "file_name string, metric_name string, metric_value string",
+    ATTEMPTS_TABLE: "table_name string",
 }
 _SCHEMAS = {table: f"id string, load_id string, {columns}, created_at timestamp" for table, columns in _COLUMNS.items()}
 _SEARCHED_COLUMNS = ("id", "load_id", "metric_name")
@@ -60,12 +63,12 @@ class Database(ABC):
     def load(self, load_id: str, links: DataFrame, key: Sequence[str], metrics: DataFrame) -> None:
         """Store links, told apart by their ``key`` columns, and then their summaries. Safe to repeat."""
         if self._ids(METRICS_TABLE, load_id).isEmpty():
-            self._add_missing(LINKS_TABLE, load_id, with_blank_attributes(links), key)
+            self._add_links(LINKS_TABLE, load_id, with_blank_attributes(links), key)
         self.add_metrics(load_id, metrics)
 
     def load_raw(self, load_id: str, links: DataFrame, key: Sequence[str]) -> None:
         """Store the URLs and domains of links, and then their number to complete the load."""
-        self._add_missing(RAW_LINKS_TABLE, load_id, links, key)
+        self._add_links(RAW_LINKS_TABLE, load_id, links, key)
         self.add_metrics(load_id, links.selectExpr("string(count(*)) AS metric_value"), RAW_LOAD_METRIC)
 
     def add_metrics(self, load_id: str, metrics: DataFrame, metric_name: str = SUMMARY_METRIC) -> None:
@@ -73,7 +76,7 @@ class Database(ABC):
         if "file_name" not in metrics.columns:
             metrics = metrics.withColumn("file_name", F.lit(None).cast("string"))
         named = metrics.withColumn("metric_name", F.lit(metric_name))
-        self._add_missing(METRICS_TABLE, load_id, named, ["metric_name", "file_name"])
+        self._add(METRICS_TABLE, load_id, named, ["metric_name", "file_name"], only_missing=True)
 
     def summaries(self) -> DataFrame:
         """The stored ``crawl_metrics`` rows."""
@@ -88,18 +91,26 @@ class Database(ABC):
         return self.of_completed_loads(self.read(table)).distinct()
 
     def of_completed_loads(self, rows: DataFrame) -> DataFrame:
-        """The rows, of a table or of a dataset written beside it, whose ``load_id`` is that of a completed load."""
-        return join_lookup(rows, self.read(METRICS_TABLE).select("load_id").distinct(), ["load_id"], "left_semi")
+        """The rows, of a table or a dataset beside it, whose ``load_id`` is null or that of a completed load."""
+        completed = self.read(METRICS_TABLE).selectExpr("load_id", "true AS completed").distinct()
+        return join_lookup(rows, completed, ["load_id"]).where("completed OR load_id IS NULL").select(*rows.columns)
 
     def _ids(self, table: str, load_id: str) -> DataFrame:
         return self.read(table).where(F.col("load_id") == load_id).select("id")
 
-    def _add_missing(self, table: str, load_id: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def _add_links(self, table: str, load_id: str, links: DataFrame, key: Sequence[str]) -> None:
+        is_retry = not self._ids(ATTEMPTS_TABLE, load_id).isEmpty()
+        if not is_retry:
+            attempt = self.spark.range(1, numPartitions=1).select(F.lit(table).alias("table_name"))
+            self._add(ATTEMPTS_TABLE, load_id, attempt, ["table_name"], only_missing=False)
+        self._add(table, load_id, links, key, only_missing=is_retry)
+
+    def _add(self, table: str, load_id: str, rows: DataFrame, key: Sequence[str], only_missing: bool) -> None:
         stamps = {"id": row_key(F.lit(load_id), *key), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
-        missing, present = rows.withColumns(stamps), self._ids(table, load_id)
-        if not present.isEmpty():
-            missing = missing.join(present, "id", "left_anti")
-        self.append(table, missing.select(*StructType.fromDDL(_SCHEMAS[table]).names))
+        stamped = rows.withColumns(stamps)
+        if only_missing and not (present := self._ids(table, load_id)).isEmpty():
+            stamped = stamped.join(present, "id", "left_anti")
+        self.append(table, stamped.select(*StructType.fromDDL(_SCHEMAS[table]).names))
 
 
 class JdbcDatabase(Database):

@@ -1,6 +1,6 @@
 """Plain partitioned Parquet datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,24 @@ BUCKET = "domain_bucket"
 SOURCE_BUCKETS = 100
 TARGET_BUCKETS = 16
 
+Layout = Callable[[DataFrame], DataFrame]
+
 
 def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), mode: str = "append"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    mode: str = "append",
+    layout: Layout | None = None,
 ) -> None:
     """Write few, well-sized files per partition, sorted so that readers can skip by ``sort_by``.
 
-    Rebalancing gathers small partitions into one task and splits a huge one over many.
+    Rebalancing gathers small partitions into one task and splits a huge one over many. A caller that knows the
+    sizes may deal the rows to tasks itself, with a ``layout``.
     """
     (
-        rows.hint("rebalance", *partition_by)
+        (layout(rows) if layout else rows.hint("rebalance", *partition_by))
         .sortWithinPartitions(*partition_by, *sort_by)
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode=mode, partitionBy=list(partition_by))
@@ -48,9 +56,9 @@ class BucketedLinks:
     domain_column: str
     buckets: int
 
-    def append(self, links: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Add the links; nothing is written if there are none."""
-        if not links.isEmpty():
+    def append(self, links: DataFrame, sort_by: Sequence[str] = (), count: int | None = None) -> None:
+        """Add the links; nothing is written if there are none. A known ``count`` saves a pass to find that out."""
+        if not (links.isEmpty() if count is None else count == 0):
             bucketed = links.withColumn(BUCKET, bucket_of(self.domain_column, self.buckets))
             write_partitioned(bucketed, self.path, [BUCKET], [*sort_by, self.domain_column])
 

@@ -1,9 +1,10 @@
-"""The append-only store of scheduled and streaming loads, which holds each WAT file exactly once.
+"""The store of scheduled and streaming loads, which holds each WAT file exactly once.
 
 ::
 
     links/load_no=<n>/domain_bucket=<b>/   the links of the load's files
     files/load_no=<n>/                     one metrics row per file, written last
+    enriched/                              a versioned table that takes over the links of backfilled loads
 
 A load counts once its ``files`` folder is marked complete. A load that stopped earlier is written
 again under the same number.
@@ -21,9 +22,14 @@ from hrefinery.operators.summary import file_metrics
 from hrefinery.schemas import ENRICHED_WAT_LINKS, WAT_LINK_KEY
 from hrefinery.sinks.database import SUMMARY_METRIC, Database, new_load_id
 from hrefinery.sinks.datasets import BUCKET, TARGET_BUCKETS, read_dataset, write_partitioned
+from hrefinery.sinks.versioned import Partitioning, VersionedTable
 
 _MARK = "_COMPLETE"
-_FILES = "file_name string, links bigint, metric_name string, metric_value string, load_id string, created_at timestamp"
+_LINKS = f"{ENRICHED_WAT_LINKS}, load_no int, {BUCKET} int"
+_FILES = (
+    "file_name string, links bigint, metric_name string, metric_value string, load_id string, created_at timestamp, "
+    "extent struct<first_line: bigint, last_line: bigint, lines: bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,21 +45,35 @@ class IngestStore:
         return last if filesystem.exists(self.spark, f"{self._files_path}/load_no={last}/{_MARK}") else last - 1
 
     def links(self) -> DataFrame:
-        """The links of all completed loads."""
-        return self._completed(self._links_path, f"{ENRICHED_WAT_LINKS}, load_no int, {BUCKET} int")
+        """The links of all completed loads, with attributes as far as a backfill has reached."""
+        return self.loaded_links(after=self.enriched.version().last_batch_id).unionByName(self.enriched.read())
+
+    def loaded_links(self, after: int) -> DataFrame:
+        """The links of the completed loads above a number, as they were loaded."""
+        return self._completed(self._links_path, _LINKS).where(F.col("load_no") > after)
+
+    @property
+    def enriched(self) -> VersionedTable:
+        """The backfilled links. Its last batch id is the number of the last load that it holds."""
+        by_target = Partitioning("bucket", F.col(BUCKET), ["target_domain"])
+        return VersionedTable(self.spark, f"{self.path}/enriched", _LINKS, by_target)
 
     def files(self) -> DataFrame:
         """One row per loaded file with its number of ``links`` and its compact summary as JSON."""
         return self._completed(self._files_path, f"{_FILES}, load_no int")
 
     def add(self, files: DataFrame, links: DataFrame) -> None:
-        """Store the links of some files that are not stored yet. ``files`` names them, those without links too."""
+        """Store the links of some files that are not stored yet.
+
+        ``files`` has their names, those without links too, and the ``extent`` of their lines.
+        """
         load = f"load_no={self.load_count() + 1}"
         bucketed = links.withColumn(BUCKET, bucket_of("target_domain", self.buckets))
         write_partitioned(bucketed, f"{self._links_path}/{load}", [BUCKET], ["target_domain"], mode="overwrite")
         written = read_dataset(self.spark, f"{self._links_path}/{load}", ENRICHED_WAT_LINKS)
         stamps = {"metric_name": F.lit(SUMMARY_METRIC), "load_id": F.lit(new_load_id()), "created_at": F.now()}
-        file_metrics(written, files).withColumns(stamps).write.parquet(f"{self._files_path}/{load}", mode="overwrite")
+        metrics = file_metrics(written, files.select("file_name")).join(files, "file_name")
+        metrics.withColumns(stamps).write.parquet(f"{self._files_path}/{load}", mode="overwrite")
         filesystem.write_text(self.spark, f"{self._files_path}/{load}/{_MARK}", "")
 
     def copy_to(self, database: Database) -> None:

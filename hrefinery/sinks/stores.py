@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrefinery.functions.dates import month_label, utc_date
+from hrefinery.functions.keys import bucket_of
 from hrefinery.schemas import TABLES
+from hrefinery.sinks.datasets import BUCKET, TARGET_BUCKETS
 from hrefinery.sinks.versioned import Partitioning, VersionedTable
 
 
@@ -28,15 +30,21 @@ def loaded_link_store(spark: SparkSession, path: str, initial: DataFrame | None
     return VersionedTable(spark, path, f"{TABLES['stored_links']}, backfilled_at timestamp", by_month, initial)
 
 
+def target_link_store(spark: SparkSession, path: str) -> VersionedTable:
+    """Stored links in buckets of their target domain, sorted so that the links to one domain are found quickly."""
+    by_target = Partitioning(BUCKET, bucket_of("target_domain", TARGET_BUCKETS), ["target_domain"])
+    return VersionedTable(spark, path, TABLES["stored_links"], by_target)
+
+
 def domain_metrics_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
     """Daily figures per domain by crawl month, so that a recount rewrites only its months."""
     by_month = Partitioning("crawl_month", month_label("crawl_date"), ["domain"])
-    return VersionedTable(spark, path, TABLES["domain_metrics"], by_month, initial)
+    return VersionedTable(spark, path, TABLES["domain_metrics"], by_month, initial, serial="metric_id")
 
 
 def domain_register(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
     """One row per known domain with its link profile."""
-    return VersionedTable(spark, path, TABLES["known_domains"], initial=initial)
+    return VersionedTable(spark, path, TABLES["known_domains"], initial=initial, serial="domain_id")
 
 
 def segment_list(spark: SparkSession, path: str) -> VersionedTable:

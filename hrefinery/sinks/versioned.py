@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hrefinery import filesystem
-from hrefinery.sinks.datasets import write_partitioned
+from hrefinery.sinks.datasets import Layout, write_partitioned
 from hrefinery.sources.tables import no_rows
 
 
@@ -38,17 +38,23 @@ class Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch_id: int = -1
+    last_serial: int | None = None
+    rejected: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """``initial`` stands for the table's rows until the first change, which saves copying them in."""
+    """``initial`` stands for the table's rows until the first change, which saves copying them in.
+
+    Each version remembers the highest value that the column ``serial`` has had.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partitioning: Partitioning | None = None
     initial: DataFrame | None = None
+    serial: str | None = None
 
     def version(self) -> Version:
         names = [name for name in filesystem.list_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
@@ -62,11 +68,21 @@ class VersionedTable:
         if self._shows_initial(version):
             rows = no_rows(self.spark, self.schema).unionByName(self.initial, allowMissingColumns=True)
             return rows if partitions is None else rows.where(self._partition_value().isin(list(partitions)))
-        chosen = version.folders.keys() if partitions is None else partitions
-        paths = [f"{self.path}/data/{folder}" for value in chosen for folder in version.folders.get(value, [])]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders(self.paths(partitions))
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders in force, oldest first within a partition."""
+        folders = self.version().folders
+        chosen = folders if partitions is None else partitions
+        return [f"{self.path}/data/{folder}" for value in chosen for folder in folders.get(value, [])]
+
+    def read_rejected(self) -> DataFrame:
+        return self._read_folders([f"{self.path}/rejected/{folder}" for folder in self.version().rejected])
+
+    def last_serial(self) -> int:
+        """The highest ``serial`` so far, or 0. Only rows that this table did not write have to be read for it."""
+        remembered = self.version().last_serial
+        return self._highest_serial(self.read()) if remembered is None else remembered
 
     def partitions_to_rewrite(self, changed_rows: DataFrame) -> list[str] | None:
         """The partitions that some rows fall into. None stands for all, as long as none has been written."""
@@ -74,23 +90,39 @@ class VersionedTable:
             return None
         return sorted(row[0] for row in changed_rows.select(self._partition_value()).distinct().collect())
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace(rows, partitions=[])
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, rejected: DataFrame | None = None) -> None:
+        self.replace(rows, [], batch_id, rejected)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        batch_id: int | None = None,
+        rejected: DataFrame | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         """Put the rows in the place of some partitions, or of the whole table, in one step.
 
         A job that works in numbered batches passes its ``batch_id``, which the new version remembers.
+        ``rejected`` rows are set aside in the same step. ``layout`` is as in :func:`write_partitioned`.
         """
         base = self.version()
         if partitions is not None and self._shows_initial(base):
             raise ValueError("the first change must rewrite all of the initial rows")
         folders = {} if partitions is None else {key: old for key, old in base.folders.items() if key not in partitions}
-        for value, folder in self._write(rows).items():
+        written, last_serial, set_aside = self._write(rows, layout), None, list(base.rejected)
+        for value, folder in written.items():
             folders[value] = [*folders.get(value, []), folder]
+        if self.serial:
+            new_rows = self._read_folders([f"{self.path}/data/{folder}" for folder in written.values()])
+            last_serial = max(self.last_serial() if base.number else 0, self._highest_serial(new_rows))
+        if rejected is not None:
+            set_aside.append(uuid4().hex)
+            rejected.write.parquet(f"{self.path}/rejected/{set_aside[-1]}")
         if self.version() != base:
             raise RuntimeError(f"another job changed {self.path} in the meantime; nothing was published")
-        version = Version(base.number + 1, folders, base.last_batch_id if batch_id is None else batch_id)
+        last_batch_id = base.last_batch_id if batch_id is None else batch_id
+        version = Version(base.number + 1, folders, last_batch_id, last_serial, set_aside)
         version_file = f"{self.path}/versions/{version.number:08d}.json"
         filesystem.publish_text(self.spark, version_file, json.dumps(asdict(version)))
 
@@ -104,20 +136,26 @@ class VersionedTable:
             retired += [folder for folder in parts or [write] if folder not in in_use]
         return retired
 
+    def _read_folders(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _highest_serial(self, rows: DataFrame) -> int:
+        return rows.selectExpr(f"greatest(max({self.serial}), 0)").first()[0]
+
     def _partition_value(self) -> Column:
         return self.partitioning.value.cast("string")
 
     def _shows_initial(self, version: Version) -> bool:
         return version.number == 0 and self.initial is not None
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
         """Write the rows to a new place and return the folder of each partition value."""
         write = f"write={uuid4().hex}"
         target = f"{self.path}/data/{write}"
         if self.partitioning is None:
             rows.write.parquet(target)
             return {"": write}
-        name = self.partitioning.name
-        write_partitioned(rows.withColumn(name, self._partition_value()), target, [name], self.partitioning.sort_by)
+        name, sort_by = self.partitioning.name, self.partitioning.sort_by
+        write_partitioned(rows.withColumn(name, self._partition_value()), target, [name], sort_by, layout=layout)
         written = [entry for entry in filesystem.list_names(self.spark, target) if entry.startswith(f"{name}=")]
         return {entry.removeprefix(f"{name}="): f"{write}/{entry}" for entry in written}

@@ -4,8 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hrefinery import filesystem
 from hrefinery.sinks.versioned import VersionedTable
-from hrefinery.workspace import materialize, temporary_stages
+
+Merge = Callable[[DataFrame], DataFrame]
+
+_MOST_UNMERGED_BATCHES = 100
 
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -17,17 +21,20 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_batch(
-    table: VersionedTable, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that the changes touch with ``merge(stored rows, changes)``.
+def merge_batch(table: VersionedTable, changes: Callable[[], DataFrame], batch_id: int, merge: Merge) -> None:
+    """Append a batch's ``changes`` to a table whose rows :func:`merged_rows` combines with ``merge``.
 
-    The rows and the batch id are published together, so a replayed batch is recognised and skipped.
-    The table itself is the stream's state: it needs no watermark, and rows of any lateness count.
+    So a batch writes what it holds. The table is rewritten only once the appended batches are as large as the rest,
+    or very many. Rows and batch id are published together, so a replayed batch is recognised and skipped. The table
+    itself is the stream's state: it needs no watermark, and rows of any lateness count.
     """
     if batch_id <= table.version().last_batch_id:
         return
-    with temporary_stages(table.spark):
-        changes = materialize(changes)
-        partitions = table.partitions_to_rewrite(changes)
-        table.replace(merge(table.read(partitions), changes), partitions, batch_id)
+    table.append(merge(changes()), batch_id)
+    oldest, *appended = (filesystem.total_bytes(table.spark, path) for path in table.paths())
+    if sum(appended) > oldest or len(appended) > _MOST_UNMERGED_BATCHES:
+        table.replace(merge(table.read()))
+
+
+def merged_rows(table: VersionedTable, merge: Merge) -> DataFrame:
+    return merge(table.read()) if len(table.paths()) > 1 else table.read()

@@ -1,37 +1,35 @@
 """Tables that a stream of links keeps current. Each job catches up, stops and returns its table's rows.
 
-The results depend neither on how the links are cut into batches nor on their order.
+The results depend neither on how the links are cut into batches nor on their order. A batch appends its own share
+and does not rewrite the table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.functions.dates import month_label
-from hrefinery.functions.keys import bucket_of
 from hrefinery.operators import summary, trends
 from hrefinery.operators.enrichment import ATTRIBUTES, SiteLookups
-from hrefinery.operators.joins import join_lookup
+from hrefinery.operators.joins import join_lookup, prepare_lookup
 from hrefinery.operators.suffixes import SuffixList
 from hrefinery.schemas import SITES
 from hrefinery.sinks.database import SUMMARY_METRIC
 from hrefinery.sinks.datasets import read_dataset
-from hrefinery.sinks.versioned import Partitioning, VersionedTable
-from hrefinery.streaming.batches import drain, merge_batch
+from hrefinery.sinks.versioned import VersionedTable
+from hrefinery.streaming.batches import Merge, drain, merge_batch, merged_rows
 from hrefinery.workspace import checkpoint
 
 
 def maintain_daily_counts(links: DataFrame, path: str) -> DataFrame:
-    """Each domain's daily inbound and outbound links. A batch rewrites only the months that it has links for."""
+    """Each domain's daily inbound and outbound links."""
     schema = "domain string, crawl_date date, metric_name string, metric_value bigint"
-    table = VersionedTable(links.sparkSession, path, schema, Partitioning("crawl_month", month_label("crawl_date")))
 
-    def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        both = stored.unionByName(counts)
-        return both.groupBy(*trends.DAILY_COUNT_KEY).agg(F.sum("metric_value").alias("metric_value"))
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("domain", "crawl_date", "metric_name").agg(F.sum("metric_value").alias("metric_value"))
 
-    drain(links, path, lambda batch, batch_id: merge_batch(table, trends.daily_counts(batch), batch_id, add))
-    return table.read()
+    return _maintain(links, VersionedTable(links.sparkSession, path, schema), trends.daily_counts, add)
 
 
 def maintain_summary(links: DataFrame, path: str) -> DataFrame:
@@ -42,8 +40,7 @@ def maintain_summary(links: DataFrame, path: str) -> DataFrame:
     tallies = VersionedTable(links.sparkSession, f"{path}/tallies", summary.TALLY_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changes = summary.add_up(summary.as_tallies(batch))
-        merge_batch(tallies, changes, batch_id, lambda stored, new: summary.add_up(stored.unionByName(new)))
+        merge_batch(tallies, lambda: summary.as_tallies(batch), batch_id, summary.add_up)
         snapshot = summary.to_json(summary.full_summary_of_tallies(tallies.read()))
         stamped = snapshot.withColumns({"metric_name": F.lit(SUMMARY_METRIC), "created_at": F.current_timestamp()})
         stamped.write.parquet(f"{path}/snapshots/batch_id={batch_id}", mode="overwrite")
@@ -63,37 +60,39 @@ def maintain_sites(links: DataFrame, path: str, suffixes: SuffixList, lookups: S
     )
 
     def sightings(batch: DataFrame) -> DataFrame:
+        """Only a site's first row carries its attributes."""
         dated = batch.selectExpr("target_url", "crawl_date AS first_seen", "crawl_date AS last_seen", "1 AS links")
         hosts = dated.groupBy(urls.written_host("target_url").alias("host")).agg(*activity)
-        return suffixes.split(hosts, "host", site="site").where("site IS NOT NULL").groupBy("site").agg(*activity)
-
-    def merge(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        new_sites = checkpoint(seen.select("site").join(stored, "site", "left_anti"))
-        attributes = stored.select("site", *ATTRIBUTES).unionByName(lookups.attributes(new_sites))
-        return attributes.join(stored.select(*seen.columns).unionByName(seen).groupBy("site").agg(*activity), "site")
+        sites = suffixes.split(hosts, "host", site="site").where("site IS NOT NULL")
+        seen = prepare_lookup(sites.groupBy("site").agg(*activity))
+        known = join_lookup(table.read().select("site"), seen, ["site"], "left_semi")
+        new_sites = checkpoint(seen.rows.select("site").join(known, "site", "left_anti"))
+        return seen.rows.join(lookups.attributes(new_sites), "site", "left")
 
-    drain(links, path, lambda batch, batch_id: merge_batch(table, sightings(batch), batch_id, merge))
-    return table.read()
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("site").agg(*(F.max(name).alias(name) for name in ATTRIBUTES), *activity)
 
+    return _maintain(links, table, sightings, merge)
 
-def maintain_page_links(links: DataFrame, path: str, buckets: int = 16) -> DataFrame:
-    """Each page's links as of its latest visit. A batch rewrites only the buckets of its pages' hosts.
 
-    More ``buckets`` make small batches cheaper. A table must keep the number that it was started with.
-    """
+def maintain_page_links(links: DataFrame, path: str) -> DataFrame:
+    """Each page's links as of its latest visit."""
     visit = ["source_url", "crawl_date"]
-    by_host = Partitioning("host_bucket", bucket_of(urls.host("source_url"), buckets), ["source_url"])
     schema = "source_url string, target_url string, crawl_date date, links bigint"
-    table = VersionedTable(links.sparkSession, path, schema, by_host)
 
     def visits(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*visit, "target_url").agg(F.count("*").alias("links"))
+        return batch.selectExpr(*visit, "target_url", "1L AS links")
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("source_url").agg(F.max("crawl_date").alias("crawl_date"))
+        current = join_lookup(rows, latest, visit, "left_semi")
+        return current.groupBy("source_url", "target_url", "crawl_date").agg(F.sum("links").alias("links"))
+
+    return _maintain(links, VersionedTable(links.sparkSession, path, schema), visits, keep_latest)
 
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
-        latest = both.groupBy("source_url").agg(F.max("crawl_date").alias("crawl_date"))
-        current = join_lookup(both, latest, visit, "left_semi")
-        return current.groupBy(*visit, "target_url").agg(F.sum("links").alias("links"))
 
-    drain(links, path, lambda batch, batch_id: merge_batch(table, visits(batch), batch_id, keep_latest))
-    return table.read()
+def _maintain(
+    links: DataFrame, table: VersionedTable, changes_of: Callable[[DataFrame], DataFrame], merge: Merge
+) -> DataFrame:
+    drain(links, table.path, lambda batch, batch_id: merge_batch(table, lambda: changes_of(batch), batch_id, merge))
+    return merged_rows(table, merge)

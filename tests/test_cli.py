@@ -59,12 +59,31 @@ def test_scheduled_and_streaming_loads_share_a_store(spark, run, tmp_path):
     loads = rows_of(IngestStore(spark, str(tmp_path)).files().select("load_no", "file_name"))
     assert loads == [(1, "two"), (2, "bare"), (2, "one"), (3, "unlisted")]
 
+    run("backfill", store=tmp_path)
+    run("recompute", store=tmp_path, database=tmp_path / "db")
+    assert '"E-Commerce":2' in open_database(spark, f"{tmp_path}/db").summaries().first().metric_value
+
     run("export", store=tmp_path, output=tmp_path / "tables")
     exported = Crawl(spark, f"{tmp_path}/tables")
     assert exported.stored_links.where("created_at IS NOT NULL").select("link_id").distinct().count() == 5
     assert rows_of(exported.links.select("target_domain")) == [("007",), ("other",), ("shop",), ("shop",)]
 
 
+def test_a_record_is_fetched_through_the_index(spark, run, tmp_path):
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "a.warc.gz").write_bytes(zipped(html_record("x"), html_record("y", uri="http://b.com/")))
+    run("index-warc", folder=tmp_path / "warc", output=tmp_path / "out")
+    run("fetch-record", index=tmp_path / "out", url="http://b.com/", output=tmp_path / "record")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/record").select("body")) == [(b'<a href="y">x</a>',)]
+
+
+def test_appended_files_are_compacted(run, tmp_path, capsys):
+    for _ in range(2):
+        run("store-by-target", store=tmp_path)
+    run("compact", store=tmp_path, layout="by-target")
+    assert capsys.readouterr().out.split()[1:] == ["2", "1"]
+
+
 def test_monthly_store_commands(spark, run, tmp_path, capsys):
     store = tmp_path / "store"
     run("store-monthly", store=store, first_month="2024-01-15")

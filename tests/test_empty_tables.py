@@ -18,6 +18,7 @@ ROWS = {
     "metrics_save_and_load": 6,
     "metrics_summary_compact": 3,
     "recompute_stored_metrics": 3,
+    "shared_store_cycle": 12,
     "stream_crawl_summary": 3,
     "write_links_monthly": 13,
 }

@@ -1,17 +1,20 @@
 """Whole runs on a tiny crawl: what they store, and what happens when they stop and start again."""
 
+import gzip
 import json
 
 import pytest
 
+from hrefinery import filesystem
 from hrefinery.crawl import Crawl
 from hrefinery.jobs import runs, schedule
 from hrefinery.sinks import ingest_store
 from hrefinery.sinks.database import LINKS_TABLE, METRICS_TABLE, RAW_LINKS_TABLE, trial_database
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sinks.summary_files import REPORT_FILE, load_summary
+from hrefinery.sources import wat
 from tests.helpers import interrupted, rows_of
-from tests.samples import TINY_CRAWL
+from tests.samples import TINY_CRAWL, wat_record
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +63,8 @@ def test_listed_runs_append_and_summarise_their_own_links(spark, crawl, database
     assert rows_of(stored.select("target_domain", "subsection")) == expected
     assert [snapshot["total_unique_domains"] for snapshot in snapshots(database)] == [2, 1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/missing_files")) == [("lost",)]
+    runs.recompute_summary(f"{tmp_path}/links_by_target", database)
+    assert snapshots(database)[-1]["top_domains"] == {"shop": 2, "007": 1, "news": 1}
 
 
 def test_warc_run_reports_damage_and_carries_on(spark, crawl, database, tmp_path):
@@ -130,5 +135,83 @@ def test_a_missing_file_is_loaded_when_it_arrives(spark, crawl, tmp_path):
         return rows_of(schedule.load_segments(source, segments, store).drop("metric_value"))
 
     assert statuses(early) == [("one", "loaded", 3), ("two", "missing", None)]
-    assert statuses(crawl) == statuses(crawl) == [("one", "loaded", 3), ("two", "loaded", 1)]
+    assert statuses(crawl) == [("one", "already_loaded", 3), ("two", "loaded", 1)]
+    assert statuses(crawl) == [("one", "already_loaded", 3), ("two", "already_loaded", 1)]
     assert store.load_count() == 2 and store.links().count() == 4
+
+
+class TestDownloadFolder:
+    WHOLE = gzip.compress("\n".join(wat_record(links=[f"http://site{n}.com"]) for n in range(500)).encode())
+    LISTED = '["x/cut.gz", "x/fine.gz", "x/lost.gz", "x/text.gz"]'
+
+    @pytest.fixture
+    def folder(self, tmp_path):
+        # The damage is made up for the test.
+        contents = {"cut": self.WHOLE[:-900], "fine": self.WHOLE, "text": b"503", "unlisted": b"not gzip either"}
+        (tmp_path / "downloads").mkdir()
+        for name, content in contents.items():
+            (tmp_path / "downloads" / f"{name}.gz").write_bytes(content)
+        return tmp_path / "downloads"
+
+    @pytest.fixture
+    def opened(self, monkeypatch):
+        """The names of the files that reach the check, which every read of a folder goes through first."""
+        names, check = [], wat.check_wat_files
+
+        def record(files):
+            names.extend(row.file_name for row in files.collect())
+            return check(files)
+
+        monkeypatch.setattr(wat, "check_wat_files", record)
+        return names
+
+    def test_a_broken_file_is_stored_once_it_is_delivered_whole(self, spark, crawl, folder, opened, tmp_path):
+        store = IngestStore(spark, f"{tmp_path}/store")
+
+        def load():
+            opened.clear()
+            statuses = schedule.load_segments(Crawl(spark, wat_folder=str(folder), **crawl.given), self.LISTED, store)
+            return [row[1:3] for row in rows_of(statuses)], sorted(opened)
+
+        loaded, known, missing, broken = ("loaded", 500), ("already_loaded", 500), ("missing", None), ("broken", None)
+        assert load() == ([broken, loaded, missing, broken], ["cut.gz", "fine.gz", "text.gz"])
+        assert store.links().count() == 500
+        (folder / "cut.gz").write_bytes(self.WHOLE)
+        (folder / "again").mkdir()
+        (folder / "again" / "text.gz").write_bytes(self.WHOLE)
+        assert load() == ([loaded, known, missing, loaded], ["cut.gz", "text.gz", "text.gz"])
+        assert load() == ([known, known, missing, known], [])
+        assert store.links().count() == 1500
+
+    def test_a_listed_run_reports_broken_files_and_carries_on(self, spark, crawl, database, folder, opened, tmp_path):
+        from_folder = Crawl(spark, wat_folder=str(folder), **crawl.given)
+        runs.run_listed_segments(from_folder, self.LISTED, str(tmp_path), database)
+        assert database.loaded_links().count() == 500 and "unlisted.gz" not in opened
+        broken = spark.read.parquet(f"{tmp_path}/broken_files")
+        assert rows_of(broken) == [("cut.gz", "cut_short"), ("text.gz", "bad_gzip")]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/missing_files")) == [("lost.gz",)]
+
+
+def test_loads_backfills_reports_and_exports_share_a_store_day_after_day(spark, frame, crawl, tmp_path):
+    store = IngestStore(spark, f"{tmp_path}/store")
+
+    def categories(links):
+        return rows_of(links.select("target_domain", "category"))
+
+    schedule.run_daily(crawl, store, count=1)
+    with interrupted(filesystem, "publish_text"):
+        schedule.backfill_store(store, crawl.suffixes, crawl.lookups)
+    schedule.backfill_store(store, crawl.suffixes, crawl.lookups)
+    schedule.export_tables(store, f"{tmp_path}/tables")
+    schedule.run_daily(crawl, store, count=None)
+    shop = [("shop", "E-Commerce")] * 2
+    assert categories(store.links()) == [("007", None), ("news", None), *shop]
+    assert "- E-Commerce: 2 links" in (tmp_path / "store" / REPORT_FILE).read_text()
+
+    grown = Crawl(spark, **crawl.given | {"site_directory": frame([("007.com", "Films")], "site_directory")})
+    schedule.backfill_store(store, grown.suffixes, grown.lookups, all_loads=True)
+    assert categories(store.links()) == [("007", "Films"), ("news", "Non-Profit"), *shop]
+    for _ in range(2):
+        schedule.export_tables(store, f"{tmp_path}/tables")
+    exported = Crawl(spark, f"{tmp_path}/tables").stored_links
+    assert categories(exported.dropDuplicates(["link_id"])) == [("007", None), ("news", "Non-Profit"), *shop]

@@ -38,6 +38,7 @@ CASES = {
     wat.wat_file_quality: wat_sql.FILE_QUALITY,
     wat.links_per_segment: wat_sql.LINKS_PER_FILE,
     wat.anchor_outcomes_by_source: wat_sql.ANCHOR_OUTCOMES,
+    wat.anchor_text_index: wat_sql.ANCHOR_TEXTS,
     wat.url_domain_parts: wat_sql.URL_PARTS,
     sites.url_features: sites_sql.URL_FEATURES,
     sites.ad_list_load: sites_sql.AD_SITES,
@@ -82,6 +83,7 @@ CASES = {
     runs.listed_segments_run: runs_sql.LISTED_FILES_LINKS,
     runs.per_segment_run: runs_sql.FIGURES_PER_LISTED_FILE,
     runs.daily_scheduled_run: runs_sql.DAILY_REPORT,
+    runs.shared_store_cycle: runs_sql.SNAPSHOTS_OF_TWO_DAYS,
     streams.incremental_wat_ingest: streams_sql.INGESTED_LINKS,
     streams.stream_domain_daily_counts: metrics_sql.DAILY_COUNTS,
     streams.stream_crawl_summary: metrics_sql.FULL_SUMMARY,

@@ -62,10 +62,10 @@ class TestVersionedTable:
     def test_a_second_writer_is_noticed(self, spark, table, monkeypatch):
         write = VersionedTable._write
 
-        def write_while_another_commits(self, rows):
+        def write_while_another_commits(self, *arguments):
             monkeypatch.undo()
             table.append(spark.range(100, 101))
-            return write(self, rows)
+            return write(self, *arguments)
 
         monkeypatch.setattr(VersionedTable, "_write", write_while_another_commits)
         with pytest.raises(RuntimeError, match="another job"):
@@ -106,6 +106,12 @@ class TestLoads:
         assert snapshot.metric_name == "crawl_metrics"
         assert json.loads(snapshot.metric_value)["total_unique_domains"] == 1
 
+    def test_a_first_load_does_not_read_the_table_of_links(self, database, links, monkeypatch):
+        tables_read, read = [], database.read
+        monkeypatch.setattr(database, "read", lambda table: tables_read.append(table) or read(table))
+        self.load(database, "first", links)
+        assert tables_read and databases.LINKS_TABLE not in tables_read
+
     def test_a_failed_load_is_not_read_and_its_retry_completes_it(self, database, links):
         for load_id in ("abandoned", "retried"):
             with interrupted(database, "add_metrics"):

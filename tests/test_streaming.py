@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from hrefinery.sources.tables import read_table, stream_table, table_path
 from hrefinery.streaming import maintained
 from hrefinery.streaming.ingest import ingest_wat_lines
 from tests.helpers import Interrupted, assert_matches_sql, interrupted, rows_of
-from tests.samples import TINY_CRAWL
+from tests.samples import TINY_CRAWL, wat_file, wat_record
 
 
 @pytest.fixture
@@ -77,14 +78,52 @@ def test_each_site_is_looked_up_once(spark, run_in_batches, tables, monkeypatch)
     assert len(looked_up) == len(set(looked_up)) == sites.count()
 
 
-def test_wat_files_count_once_across_redelivery_and_restart(spark, frame, suffixes, tmp_path):
+@pytest.mark.parametrize("table", ["page links", "sites", "summary"])
+def test_a_small_batch_does_not_rewrite_the_stored_table(spark, tables, tmp_path, table):
+    crawl = Crawl(spark, tables)
+    name, job = {
+        "page links": ("crawl_links", maintained.maintain_page_links),
+        "sites": ("crawl_links", lambda *args: maintained.maintain_sites(*args, crawl.suffixes, crawl.lookups)),
+        "summary": ("stored_links", maintained.maintain_summary),
+    }[table]
+
+    def rows_ever_written_after(links) -> int:
+        links.write.parquet(table_path(str(tmp_path), name), mode="append")
+        job(stream_table(spark, str(tmp_path), name), f"{tmp_path}/state")
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "state").rglob("write=*/*.parquet"))
+
+    stored = rows_ever_written_after(crawl.table(name))
+    assert 100 < stored < rows_ever_written_after(crawl.table(name).limit(100)) <= stored + 100
+
+
+@pytest.fixture
+def landing(spark, frame, tmp_path):
+    return Crawl(spark, str(tmp_path), suffix_rules=frame(TINY_CRAWL["suffix_rules"], "suffix_rules"))
+
+
+def test_a_wat_file_in_several_parts_is_stored_whole_or_is_an_error(spark, frame, landing, tmp_path):
+    store, lines = IngestStore(spark, f"{tmp_path}/store"), wat_file("f", *[wat_record(links=["http://b.com"])] * 12)
+
+    def deliver(part):
+        frame(part, "wat_lines").coalesce(1).write.parquet(table_path(str(tmp_path), "wat_lines"), mode="append")
+
+    deliver(lines[:5])
+    deliver(lines[5:10])
+    ingest_wat_lines(landing, store, files_per_batch=1)
+    assert store.links().count() == 10
+    deliver(lines[10:])
+    with pytest.raises(Exception, match="more lines of f arrived"):
+        ingest_wat_lines(landing, store)
+
+
+def test_wat_files_count_once_across_redelivery_and_restart(spark, frame, landing, tmp_path):
     lines, database = frame(TINY_CRAWL["wat_lines"], "wat_lines"), trial_database(spark)
     store = IngestStore(spark, f"{tmp_path}/store")
 
     def deliver_and_ingest(*names):
         delivered = lines.where(F.col("file_name").isin(*names))
         delivered.write.parquet(table_path(str(tmp_path), "wat_lines"), mode="append")
-        ingest_wat_lines(stream_table(spark, str(tmp_path), "wat_lines"), suffixes, store, database)
+        ingest_wat_lines(landing, store, database)
 
     deliver_and_ingest("two")
     with interrupted(database, "add_metrics"):
