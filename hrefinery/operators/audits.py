@@ -1,51 +1,83 @@
 """Checks that tell a team which upkeep is due: fixing the ad list, reloading files or recounting days."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hrefinery.functions import urls
 from hrefinery.functions.dates import month_start, utc_date
-from hrefinery.operators.enrichment import ATTRIBUTES, SiteLookups, enrich_links
+from hrefinery.operators.enrichment import ATTRIBUTES, IS_BLANK, SiteLookups, enrich_links
 from hrefinery.operators.features import with_url_features
 from hrefinery.operators.suffixes import SuffixList
+from hrefinery.workspace import checkpoint
 
 
 def ad_list_verdicts(ad_sites: DataFrame, links: DataFrame, suffixes: SuffixList) -> DataFrame:
-    """Each entry of the ad list with the site it stands for, the links to that site and a ``verdict``.
+    """Each entry of the ad list with the site it stands for, the links that it flags or misses, and a ``verdict``.
 
-    Entries are compared exactly, so one that is ``miswritten``, with capitals, spaces or a subdomain, flags
-    none of its links. ``no_suffix`` marks bare labels. A sound entry is ``linked`` or ``unlinked``.
+    Entries are compared exactly. One that equals a target site is ``linked``. One with capitals, spaces or a
+    subdomain flags nothing: it is ``redundant`` if its site is listed too, and else ``miswritten``, which leaves the
+    site's links unflagged. ``no_suffix`` marks bare labels, and ``unlinked`` the sound entries that match no link.
     """
-    verdict = """CASE WHEN site IS NULL OR suffix = '' THEN 'no_suffix'
-                      WHEN site != ad_site THEN 'miswritten'
-                      WHEN links IS NULL THEN 'unlinked'
-                      ELSE 'linked' END AS verdict"""
+    verdict = """CASE WHEN flagged_links IS NOT NULL THEN 'linked'
+                      WHEN site IS NULL OR site NOT LIKE '%.%' AND links IS NULL THEN 'no_suffix'
+                      WHEN site = ad_site THEN 'unlinked'
+                      WHEN is_listed THEN 'redundant'
+                      ELSE 'miswritten' END AS verdict"""
+    counts = checkpoint(suffixes.links_per_site(links, "target_url"))
     return (
-        suffixes.split(ad_sites, "ad_site", suffix="suffix", site="site")
-        .join(suffixes.links_per_site(links, "target_url"), "site", "left")
-        .selectExpr("ad_site", "site AS intended_site", "nvl(links, 0) AS links", verdict)
+        suffixes.split(ad_sites, "ad_site", site="site")
+        .join(counts.selectExpr("site AS ad_site", "links AS flagged_links"), "ad_site", "left")
+        .join(counts, "site", "left")
+        .join(ad_sites.selectExpr("ad_site AS site", "true AS is_listed"), "site", "left")
+        .selectExpr(
+            "ad_site",
+            "site AS intended_site",
+            "nvl(flagged_links, 0) AS flagged_links",
+            "if(is_listed, 0, nvl(links, 0)) AS unflagged_links",
+            verdict,
+        )
     )
 
 
-def drift_per_file(stored_links: DataFrame, suffixes: SuffixList, lookups: SiteLookups) -> DataFrame:
-    """Per loaded file, how many stored values differ from what today's strict rules and lookups give.
+def drift_per_file(
+    stored_links: DataFrame, suffixes: SuffixList, lookups: SiteLookups, tolerance: float = 0.05
+) -> DataFrame:
+    """Per loaded file, how its stored values stand to today's rules and lookups, and the ``action`` that is due.
 
-    Rows without a target URL cannot be judged and are left out. ``''`` and null are the same subsection.
+    ``never_enriched`` links have blank attributes that the lookups could fill, and ``loose_rules`` links have the
+    features of scheduled loads. Neither is drift. ``stale_features`` fit neither set of rules, and ``stale_attributes``
+    were given once and differ now. A file is to ``reload`` if more than ``tolerance`` of its links are stale, else to
+    ``backfill`` if as many were never enriched. Rows without a target URL are left out; ``''`` is no subsection.
     """
-    compared = ("is_homepage", "subsection", *ATTRIBUTES)
     stored = (
         stored_links.where("target_url IS NOT NULL")
-        .withColumn("subsection", F.expr("nullif(subsection, '')"))
-        .select("link_id", "file_name", "target_url", F.struct(*compared).alias("stored"))
+        .withColumns({"subsection": F.expr("nullif(subsection, '')"), "is_blank": F.expr(IS_BLANK)})
+        .withColumn("stored", F.struct("is_homepage", "subsection", *ATTRIBUTES))
+        .drop("is_homepage", "subsection", *ATTRIBUTES)
     )
-    differs = {name: f"stored.{name} IS DISTINCT FROM {name}" for name in compared}
+    other_homepage = F.expr("nvl(stored.is_homepage != is_homepage, false)")
+    is_loose = other_homepage & (F.col("stored.is_homepage") == urls.is_homepage(urls.path("target_url"), "loose"))
+    findings = {
+        "never_enriched": F.expr(f"is_blank AND (NOT ({IS_BLANK}) OR is_ad_based AND stored.is_ad_based IS NOT TRUE)"),
+        "loose_rules": is_loose,
+        "stale_features": other_homepage & ~is_loose | _has_changed("subsection"),
+        "stale_attributes": ~F.col("is_blank") & reduce(or_, map(_has_changed, ATTRIBUTES)),
+    }
+    action = f"""CASE WHEN stale_links > {tolerance} * links THEN 'reload'
+                      WHEN never_enriched > {tolerance} * links THEN 'backfill' ELSE 'none' END AS action"""
     return (
         with_url_features(enrich_links(stored, suffixes, lookups))
+        .withColumns(findings)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("links"),
-            F.expr(f"count_if({' OR '.join(differs.values())}) AS stale_links"),
-            *(F.expr(f"count_if({test}) AS stale_{name}") for name, test in differs.items()),
+            *(F.count_if(name).alias(name) for name in findings),
+            F.expr("count_if(stale_features OR stale_attributes) AS stale_links"),
         )
+        .selectExpr("*", action)
     )
 
 
@@ -63,3 +95,8 @@ def load_delays(links: DataFrame) -> DataFrame:
             F.expr("max(delay) AS longest_delay_days"),
         )
     )
+
+
+def _has_changed(name: str) -> Column:
+    """A value that was never known cannot have drifted."""
+    return F.expr(f"stored.{name} IS NOT NULL AND stored.{name} IS DISTINCT FROM {name}")

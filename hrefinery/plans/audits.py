@@ -13,7 +13,7 @@ def ad_list_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stored_link_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """How far each loaded file's stored values have drifted from today's rules and lookups."""
+    """How far each loaded file's stored values have drifted, and whether to reload or backfill it."""
     crawl = Crawl(spark, tables)
     return audits.drift_per_file(crawl.stored_links, crawl.suffixes, crawl.lookups)
 

@@ -3,24 +3,37 @@
 from hrefinery.plans.shared_sql import AD_SITES, url_parts, with_attributes, with_site, with_url_features
 
 AD_LIST_VERDICTS = f"""
-SELECT url AS ad_site, site AS intended_site, count(link_id) AS links,
-       CASE WHEN site IS NULL OR suffix = '' THEN 'no_suffix' WHEN site <> url THEN 'miswritten'
-            WHEN count(link_id) = 0 THEN 'unlinked' ELSE 'linked' END AS verdict
-FROM {url_parts(f"SELECT ad_site FROM {AD_SITES}")} LEFT JOIN {with_site("crawl_links")} USING (site)
-GROUP BY url, site, suffix
+WITH listed AS (SELECT ad_site FROM {AD_SITES}),
+     counts AS (SELECT site, count(*) AS links FROM {with_site("crawl_links")} GROUP BY site)
+SELECT url AS ad_site, entry.site AS intended_site, coalesce(exact.links, 0) AS flagged_links,
+       if(listed.ad_site IS NULL, coalesce(meant.links, 0), 0) AS unflagged_links,
+       CASE WHEN exact.links > 0 THEN 'linked'
+            WHEN entry.site IS NULL OR NOT contains(entry.site, '.') AND meant.links IS NULL THEN 'no_suffix'
+            WHEN entry.site = url THEN 'unlinked' WHEN listed.ad_site IS NOT NULL THEN 'redundant'
+            ELSE 'miswritten' END AS verdict
+FROM {url_parts(f"SELECT ad_site FROM {AD_SITES}")} AS entry
+LEFT JOIN counts AS exact ON exact.site = url LEFT JOIN counts AS meant ON meant.site = entry.site
+LEFT JOIN listed ON listed.ad_site = entry.site
 """
 
 _STORED_URLS = "(SELECT link_id, target_url FROM stored_links WHERE target_url IS NOT NULL)"
 
 DRIFT_PER_FILE = f"""
-SELECT file_name, count(*) AS links, count(*) FILTER (list_contains(differs, true)) AS stale_links,
-       count(*) FILTER (differs[1]) AS stale_is_homepage, count(*) FILTER (differs[2]) AS stale_subsection,
-       count(*) FILTER (differs[3]) AS stale_country, count(*) FILTER (differs[4]) AS stale_category,
-       count(*) FILTER (differs[5]) AS stale_is_ad_based
+SELECT file_name, count(*) AS links, count(*) FILTER (blank AND known_today) AS never_enriched,
+       count(*) FILTER (loose) AS loose_rules, count(*) FILTER (features) AS stale_features,
+       count(*) FILTER (attributes AND NOT blank) AS stale_attributes,
+       count(*) FILTER (features OR attributes AND NOT blank) AS stale_links,
+       CASE WHEN 20 * stale_links > links THEN 'reload' WHEN 20 * never_enriched > links THEN 'backfill'
+            ELSE 'none' END AS action
 FROM (
-    SELECT file_name, [is_homepage IS DISTINCT FROM homepage_strict, coalesce(subsection, '') <> subsection_loose,
-                       kept.country IS DISTINCT FROM today.country, kept.category IS DISTINCT FROM today.category,
-                       kept.is_ad_based IS DISTINCT FROM today.is_ad_based] AS differs
+    SELECT file_name, coalesce(kept.country, kept.category) IS NULL AS blank,
+           coalesce(today.country, today.category) IS NOT NULL
+               OR today.is_ad_based AND NOT coalesce(kept.is_ad_based, false) AS known_today,
+           is_homepage <> homepage_strict AND is_homepage = homepage_loose AS loose,
+           is_homepage NOT IN (homepage_strict, homepage_loose) OR subsection NOT IN ('', subsection_loose) AS features,
+           kept.country IS NOT NULL AND kept.country IS DISTINCT FROM today.country
+               OR kept.category IS NOT NULL AND kept.category IS DISTINCT FROM today.category
+               OR kept.is_ad_based <> today.is_ad_based AS attributes
     FROM stored_links AS kept JOIN {with_url_features(with_attributes(_STORED_URLS))} AS today USING (link_id)
 ) GROUP BY file_name
 """
