@@ -52,7 +52,7 @@ def _signs(node: Node) -> frozenset[str]:
 def _encloses_article(node: Node, signs: frozenset[str], page_prose: int) -> bool:
     """Some sites put the whole page into a form, or into an element with a name such as ``content-sidebar-wrap``."""
     tags, prose = [below.tag for below in node.walk()], _prose(node)
-    if "main" in tags:
+    if "main" in tags or (node.tag == "article" and "h1" in tags):
         return True
     if node.tag != "form" and node.tag in _FURNITURE:
         return "article" in tags and "h1" in tags and 2 * prose > page_prose

@@ -7,7 +7,7 @@ so a page with a short article is cut in the same place as its neighbours.
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from hrefinery.functions import urls
 from hrefinery.llm.batches import chunks_of_size, map_rows
 from hrefinery.llm.corpus import whole_text
-from hrefinery.llm.html_tree import TEXT, Node, parse
+from hrefinery.llm.html_tree import HEADINGS, TEXT, Node, parse
 from hrefinery.llm.page_furniture import remove_furniture
 from hrefinery.llm.tree_matching import RUNNING_TEXT, Slot, merge_pages
 from hrefinery.operators.joins import join_lookup
 
 _CHARS_ALIGNED_AT_ONCE = 16 << 20
+# A page is a copy of another if they share this much text, and a slot is constant if this much of its text recurs.
 _COPY_SHARE = 0.8
 _CONSTANT_SHARE = 0.8
+# Even amid varying text, a text is template if it is on this share of at least so many pages.
 _EVERYWHERE_SHARE = 0.9
 _FEWEST_PAGES_FOR_EVERYWHERE = 6
-_LEAST_PROSE_SHARE = 0.3
+# A region may be the article if it has this share of the content, or so many characters.
 _LEAST_ARTICLE_SHARE = 0.2
+_ARTICLE_CHARS = 800
 _LEAST_SHARE_OF_PARENT = 0.6
+_LEAST_PROSE_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = 32) -> DataFrame:
@@ -95,20 +99,36 @@ class Wrapper:
 
     def _article(self, page: Node) -> Node:
         """A marked article, else the content around the title, else the deepest element with most of the content."""
+        region = next((node for node in page.find("main") if self._content[node]), page)
+        return self._marked_article(page) or self._around_title(region) or self._densest(region)
+
+    def _marked_article(self, page: Node) -> Node | None:
+        """The article with the title. Without one, the largest, together with its like beside it."""
         articles = [node for node in page.find("article") if self._content[node]]
         if titled := [node for node in articles if self._title(node)]:
             return max(titled, key=self._content.get)
-        if weighty := [node for node in articles if self._weight(node) >= _LEAST_ARTICLE_SHARE * self._weight(page)]:
-            return max(weighty, key=self._content.get)
-        region = next((node for node in page.find("main") if self._content[node]), page)
-        if title := self._title(region):
-            for ancestor in _ancestors(title, region):
-                body = self._weight(ancestor) - self._weight(title)
-                if body >= _LEAST_ARTICLE_SHARE * self._weight(region):
-                    return ancestor
+        if not (weighty := [node for node in articles if self._is_article_sized(self._weight(node), page)]):
+            return None
+        largest = max(weighty, key=self._content.get)
+        siblings = next(_ancestors(largest, page)).children
+        parts = [node for node in siblings if (node.tag, node.names) == (largest.tag, largest.names)]
+        return _box([*_headings_before(parts[0], siblings), *parts])
+
+    def _around_title(self, region: Node) -> Node | None:
+        if not (title := self._title(region)):
+            return None
+        bodies = ((node, self._weight(node) - self._weight(title)) for node in _ancestors(title, region))
+        return next((node for node, body in bodies if self._is_article_sized(body, region)), None)
+
+    def _densest(self, region: Node) -> Node:
+        headings = []
         while core := self._core(region):
+            headings += _headings_before(core, region.children)
             region = core
-        return region
+        return _box([*headings, *region.children])
+
+    def _is_article_sized(self, chars: float, region: Node) -> bool:
+        return chars >= min(_LEAST_ARTICLE_SHARE * self._weight(region), _ARTICLE_CHARS)
 
     def _title(self, node: Node) -> Node | None:
         return next((heading for heading in node.find("h1") if self._content[heading]), None)
@@ -147,28 +167,41 @@ def _distinct_pages(pages: list[Node]) -> set[int]:
 def _constant_blocks(slots: list[Slot], voters: set[int]) -> set[Node]:
     """The runs of text that belong to the template.
 
-    In a slot that hardly varies, all that recurs is template. Articles may share a paragraph by chance, so in
-    their slots a text must be on nearly all of many pages.
+    In a slot that hardly varies, all that recurs is template. Articles may share a paragraph by chance, so in other
+    slots a text must be on nearly all of many pages, and the running text of a marked article is always kept.
     """
+    marked = {child for slot in slots if slot.label.partition(".")[0] == "article" for child in slot.children}
     blocks_of = {
         slot: [(page, block) for page, node in slot.nodes for block in node.find(TEXT)]
         for slot in slots
-        if slot.label == RUNNING_TEXT
+        if slot.label == RUNNING_TEXT and slot not in marked
     }
-    article_slots = {child for slot in slots if slot.label.partition(".")[0] == "article" for child in slot.children}
-    if len(voters) < _FEWEST_PAGES_FOR_EVERYWHERE and not article_slots and blocks_of:
-        article_slots.add(max(blocks_of, key=lambda slot: sum(block.prose for _, block in blocks_of[slot])))
+    # Among a few pages, the largest slot is more likely a reprinted article than template.
+    is_doubtful = len(voters) < _FEWEST_PAGES_FOR_EVERYWHERE and not marked
+    largest = max(blocks_of, key=lambda slot: sum(block.prose for _, block in blocks_of[slot]), default=None)
     constant = set()
     for slot, blocks in blocks_of.items():
         votes = {(page, block.text) for page, block in blocks if page in voters}
         pages_with = Counter(text for _, text in votes)
         recurring = sum(len(text) for _, text in votes if pages_with[text] > 1)
-        hardly_varies = slot not in article_slots and recurring >= _CONSTANT_SHARE * sum(len(t) for _, t in votes)
-        least_pages = 2 if hardly_varies else max(_FEWEST_PAGES_FOR_EVERYWHERE, _EVERYWHERE_SHARE * len(voters))
+        varies = recurring < _CONSTANT_SHARE * sum(len(text) for _, text in votes) or (is_doubtful and slot is largest)
+        least_pages = max(_FEWEST_PAGES_FOR_EVERYWHERE, _EVERYWHERE_SHARE * len(voters)) if varies else 2
         constant.update(block for _, block in blocks if pages_with[block.text] >= least_pages)
     return constant
 
 
+def _headings_before(node: Node, siblings: list[Node]) -> list[Node]:
+    """The headings that stand right before a node."""
+    earlier = reversed(siblings[: siblings.index(node)])
+    return list(takewhile(lambda sibling: sibling.tag in HEADINGS, earlier))[::-1]
+
+
+def _box(children: list[Node]) -> Node:
+    box = Node("div")
+    box.children = children
+    return box
+
+
 def _ancestors(node: Node, root: Node) -> Iterator[Node]:
     parents = {child: parent for parent in root.walk() for child in parent.children}
     while node in parents:

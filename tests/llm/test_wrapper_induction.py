@@ -20,6 +20,7 @@ NAMELESS_LAYOUTS = [
     "<div>{teaser}</div><div>{legal}</div>",
     "<div class=k1>{links}</div><div class=w><div class=q><h1>{title}</h1><div class=z>Tell a friend</div>"
     "<div class=b>{body}</div><div class=y>{links}</div></div><div class=s><p>{teaser}</p></div></div><p>{legal}",
+    "<p>{notice}<div id=u><div id=v><h2>{title}</h2><div id=t>{body}</div></div><div id=r>{teaser}</div></div>{legal}",
     "<table><tr><td>{links}<td><h1>{title}</h1>{body}<p>{notice}</p><td>{teaser}<tr><td>{legal}</table>",
 ]
 
@@ -77,8 +78,9 @@ def test_alignment_finds_the_article_where_one_page_cannot(layout):
 def test_copies_and_shared_paragraphs_are_not_taken_for_template():
     (page, article), (other, other_article) = (site_page(NAMELESS_LAYOUTS[0], seed) for seed in (2, 3))
     assert main_texts(*[page] * 9, other) == [article] * 9 + [other_article]
-    sharing = [f"<article><p>{prose(seed)}<p>A line in both.</article>" for seed in (1, 2)]
-    assert main_texts(*sharing) == [f"{prose(seed)} A line in both." for seed in (1, 2)]
+    for tag, seeds in [("div", range(3)), ("article", range(9))]:
+        sharing = [f"<{tag}><p>{prose(seed)}<p>A line in all.</{tag}>" for seed in seeds]
+        assert main_texts(*sharing) == [f"{prose(seed)} A line in all." for seed in seeds]
 
 
 @pytest.mark.parametrize(
@@ -89,6 +91,7 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>a<footer>f</footer></article>", "T a"),
         ("<nav>n</nav><main><p>a<div class='adSlot'>x</div><form>f</form><aside>s</aside><p>b</main>", "a b"),
         ("<article><p>a</article><section id=comments><article><p>a much longer remark</article></section>", "a"),
+        ("<h1>T</h1><article>a</article><div class=ad>x</div><article>b</article><article id=z>c</article>", "T a b"),
         ("<form><div role=navigation>n</div><h1>T</h1><p>a</p><button>go</button></form>", "T a"),
         ("<div class='has-sidebar'><div class='x3ad9'>a</div><div class=sidebar>s</div></div>", "a"),
         ("<article><p>a<ul><li><a href=x>link</a><li>b</ul><table><tr><td>c<td>d</table></article>", "a link b c d"),
