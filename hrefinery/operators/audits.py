@@ -49,8 +49,9 @@ def drift_per_file(
 
     ``never_enriched`` links have blank attributes that the lookups could fill, and ``loose_rules`` links have the
     features of scheduled loads. Neither is drift. ``stale_features`` fit neither set of rules, and ``stale_attributes``
-    were given once and differ now. A file is to ``reload`` if more than ``tolerance`` of its links are stale, else to
-    ``backfill`` if as many were never enriched. Rows without a target URL are left out; ``''`` is no subsection.
+    were given once and differ now. The first of these to exceed ``tolerance`` of a file's links decides: stale
+    features mean ``reload``, stale attributes ``enrich_again``, and links never enriched ``backfill``.
+    Rows without a target URL are left out, and ``''`` is no subsection.
     """
     stored = (
         stored_links.where("target_url IS NOT NULL")
@@ -66,7 +67,8 @@ def drift_per_file(
         "stale_features": other_homepage & ~is_loose | _has_changed("subsection"),
         "stale_attributes": ~F.col("is_blank") & reduce(or_, map(_has_changed, ATTRIBUTES)),
     }
-    action = f"""CASE WHEN stale_links > {tolerance} * links THEN 'reload'
+    action = f"""CASE WHEN stale_features > {tolerance} * links THEN 'reload'
+                      WHEN stale_attributes > {tolerance} * links THEN 'enrich_again'
                       WHEN never_enriched > {tolerance} * links THEN 'backfill' ELSE 'none' END AS action"""
     return (
         with_url_features(enrich_links(stored, suffixes, lookups))

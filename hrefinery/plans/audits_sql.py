@@ -23,8 +23,8 @@ SELECT file_name, count(*) AS links, count(*) FILTER (blank AND known_today) AS
        count(*) FILTER (loose) AS loose_rules, count(*) FILTER (features) AS stale_features,
        count(*) FILTER (attributes AND NOT blank) AS stale_attributes,
        count(*) FILTER (features OR attributes AND NOT blank) AS stale_links,
-       CASE WHEN 20 * stale_links > links THEN 'reload' WHEN 20 * never_enriched > links THEN 'backfill'
-            ELSE 'none' END AS action
+       CASE WHEN 20 * stale_features > links THEN 'reload' WHEN 20 * stale_attributes > links THEN 'enrich_again'
+            WHEN 20 * never_enriched > links THEN 'backfill' ELSE 'none' END AS action
 FROM (
     SELECT file_name, coalesce(kept.country, kept.category) IS NULL AS blank,
            coalesce(today.country, today.category) IS NOT NULL

@@ -44,10 +44,13 @@ DAILY_REPORT = f"{_WITH_LINKS} SELECT * FROM ({report_on('unenriched')})"
 SNAPSHOTS_OF_TWO_DAYS = f"""{_WITH_LINKS}, first_day AS (
     SELECT file_name FROM {MANIFEST_ENTRIES} WHERE archive_kind = 'wat' QUALIFY pos <= ceil(count(*) OVER () / 2)
 ), snapshots AS MATERIALIZED (
-    SELECT step, if(file_name IN (FROM first_day), 0, 2) AS loaded_in, target_domain, homepage_loose AS is_homepage,
-           subsection_loose AS subsection, if(step > loaded_in, country, NULL) AS country,
-           if(step > loaded_in, category, NULL) AS category, step > loaded_in AND is_ad_based AS is_ad_based
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS step FROM {with_attributes("listed_links")}) WHERE step >= loaded_in
+    SELECT step, target_domain, homepage_loose AS is_homepage, subsection_loose AS subsection,
+           if(step > loaded_in, country, NULL) AS country, if(step > loaded_in, category, NULL) AS category,
+           step > loaded_in AND is_ad_based AS is_ad_based
+    FROM (
+        SELECT *, if(file_name IN (FROM first_day), 0, 2) AS loaded_in, unnest([0, 1, 2, 3]) AS step
+        FROM {with_attributes("listed_links")}
+    ) WHERE step >= loaded_in
 )
 SELECT step // 2 + 1 AS day_no, if(step % 2 = 0, 'loaded', 'enriched') AS stage, * EXCLUDE (step)
 FROM {summary_figures("snapshots", by="step")}

@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows, and putting jobs into unusual conditions."""
 
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -93,7 +94,7 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables: str) -> N
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
+    return [(field.name, re.sub(", tz=(Etc/)?UTC", "", str(field.type))) for field in table.schema]
 
 
 def _plain(value):

@@ -42,7 +42,7 @@ CRAWL = TINY_CRAWL | {
     ],
     "stored_links": [
         stored_link(1, "shop", file_name="full", country="XA", category=SHOPS, is_ad_based=True),
-        stored_link(2, "shop", file_name="old", country="XB", category=SHOPS, is_ad_based=None),
+        stored_link(2, "shop", file_name="moved", country="XB", category=SHOPS, is_ad_based=None),
         stored_link(3, "a", file_name="old", target_url="http://a.com/z", subsection="z", country="", category=SHOPS),
         stored_link(4, "a", file_name="old", category=SHOPS),
         stored_link(5, "shop", file_name="daily", target_url="http://shop.com/index.php", subsection="index.php"),
@@ -131,7 +131,8 @@ EXPECTED = {
     ],
     audits.stored_link_drift: [
         ("full", 1, 0, 0, 0, 0, 0, "none"),
-        ("old", 3, 0, 0, 1, 3, 3, "reload"),
+        ("moved", 1, 0, 0, 0, 1, 1, "enrich_again"),
+        ("old", 2, 0, 0, 1, 2, 2, "reload"),
         ("daily", 1, 1, 1, 0, 0, 0, "backfill"),
         ("bare", 1, 0, 0, 0, 0, 0, "none"),
     ],
