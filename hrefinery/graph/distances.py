@@ -76,7 +76,7 @@ class _NodeLog:
         self._runs: list[tuple[Stage, int]] = []
 
     def append(self, changes: DataFrame) -> DataFrame | None:
-        """Store the changes and return them, valid until the next call; None if there are none."""
+        """Store the changes and return them for the next step to use; None if there are none."""
         self._runs.append(newest := _stored(changes))
         sizes = [size for _, size in self._runs[:-1]]
         first = next((at for at, size in enumerate(sizes) if _GROWTH_BEFORE_MERGE * size <= sum(sizes[at:])), None)

@@ -16,11 +16,21 @@ _LEAST_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 class Delivery(NamedTuple):
-    """The ``lines`` of whole files, and ``(file_name, problem)`` for the ``broken`` ones, which give no line."""
+    """The ``lines`` of the whole ``files``, and ``(file_name, problem)`` for the ``broken`` ones, which give none.
+
+    ``files`` has each name with the ``extent`` of its lines: the first number, the last, and how many there are.
+    """
 
     lines: DataFrame
+    files: DataFrame
     broken: DataFrame
 
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Delivery":
+        extent = "struct(min(line_no) AS first_line, max(line_no) AS last_line, count(DISTINCT line_no) AS lines)"
+        files = lines.groupBy("file_name").agg(F.expr(extent).alias("extent"))
+        return cls(lines, files, no_rows(lines.sparkSession, "file_name string, problem string"))
+
 
 def wanted_wat_files(crawl: Crawl, wanted: DataFrame, output: str) -> Delivery:
     """The wanted files from the crawl's WAT folder, or else from its table. No other file is opened.
@@ -28,8 +38,7 @@ def wanted_wat_files(crawl: Crawl, wanted: DataFrame, output: str) -> Delivery:
     Broken ones are listed in ``<output>/broken_files``.
     """
     if crawl.wat_folder is None:
-        none_broken = no_rows(crawl.spark, "file_name string, problem string")
-        return Delivery(rows_of_files(crawl.wat_lines, wanted), none_broken)
+        return Delivery.of_lines(rows_of_files(crawl.wat_lines, wanted))
     listed = wat.list_wat_folder(crawl.spark, crawl.wat_folder).join(wanted, "file_name", "left_semi")
     delivery = whole_wat_files(listed)
     set_aside(delivery.broken, f"{output}/broken_files", "broken files")
@@ -42,8 +51,9 @@ def whole_wat_files(listed: DataFrame) -> Delivery:
     listed, figures = measured(checkpoint, listed, **sizes)
     cores = listed.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(figures["files"], max(cores, figures["bytes"] // _LEAST_BYTES_PER_TASK), _MOST_TASKS))
-    best_copy = F.expr("max(struct(problem IS NULL AS whole, landed_at, path, problem)) AS best")
+    best_copy = F.expr("max(struct(problem IS NULL AS whole, landed_at, path, problem, lines)) AS best")
     checked = wat.check_wat_files(listed.repartition(tasks)).groupBy("file_name").agg(best_copy)
     verdicts = checkpoint(checked.select("file_name", "best.*"))
-    lines = wat.read_wat_files(verdicts.where("whole").repartition(tasks))
-    return Delivery(lines, verdicts.where("NOT whole").select("file_name", "problem"))
+    whole, broken = verdicts.where("whole"), verdicts.where("NOT whole").select("file_name", "problem")
+    files = whole.selectExpr("file_name", "struct(1L AS first_line, lines AS last_line, lines) AS extent")
+    return Delivery(wat.read_wat_files(whole.repartition(tasks)), files, broken)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.crawl import Crawl
-from hrefinery.jobs.deliveries import wanted_wat_files
+from hrefinery.jobs.deliveries import Delivery, wanted_wat_files
 from hrefinery.jobs.selection import report_missing, rows_of_files
 from hrefinery.operators import summary, wat_links
 from hrefinery.operators.enrichment import SiteLookups, fill_blank_attributes
@@ -44,21 +44,20 @@ def collect_segments(
 
 
 def load_new_files(
-    lines: DataFrame, suffixes: SuffixList, store: IngestStore, database: Database | None = None
+    delivery: Delivery, suffixes: SuffixList, store: IngestStore, database: Database | None = None
 ) -> None:
-    """Store the links and metrics of the whole files in ``lines`` that the store lacks.
+    """Store the links and metrics of the delivered files that the store lacks.
 
     The links get the loose URL features and blank site attributes; :func:`backfill_store` can add those later.
     Lines that a stored file did not have are an error, since it was then stored in part.
     """
-    extent = "struct(min(line_no) AS first_line, max(line_no) AS last_line, count(DISTINCT line_no) AS lines) AS extent"
     stored = store.files().selectExpr("file_name", "extent AS stored", "load_no")
     has_unseen_lines = """extent != stored AND (
         extent.first_line < stored.first_line OR extent.last_line > stored.last_line
         OR stored.lines <= stored.last_line - stored.first_line)"""
     files, figures = measured(
         checkpoint,
-        lines.groupBy("file_name").agg(F.expr(extent)).join(stored, "file_name", "left"),
+        delivery.files.join(stored, "file_name", "left"),
         new=F.expr("count_if(load_no IS NULL)"),
         split=F.expr(f"min(if({has_unseen_lines}, file_name, NULL))"),
     )
@@ -66,7 +65,7 @@ def load_new_files(
         raise ValueError(f"more lines of {figures['split']} arrived after it was stored; deliver each file whole")
     if figures["new"]:
         files = files.where("load_no IS NULL").select("file_name", "extent")
-        links = wat_links.external_links(rows_of_files(lines, files), suffixes)
+        links = wat_links.external_links(rows_of_files(delivery.lines, files), suffixes)
         store.add(files, with_blank_attributes(with_url_features(links, "loose")))
     if database is not None:
         store.copy_to(database)
@@ -82,7 +81,7 @@ def load_segments(
     """
     files, earlier_loads = segment_files(crawl.spark, segments), store.load_count()
     delivery = wanted_wat_files(crawl, files.join(store.files(), "file_name", "left_anti"), store.path)
-    load_new_files(delivery.lines, crawl.suffixes, store, database)
+    load_new_files(delivery, crawl.suffixes, store, database)
     outcomes = store.files().unionByName(delivery.broken, allowMissingColumns=True)
     report_missing(files, outcomes, store.path)
     status = f"""CASE WHEN load_no > {earlier_loads} THEN 'loaded' WHEN load_no IS NOT NULL THEN 'already_loaded'

@@ -19,7 +19,7 @@ def import_wat_folder(spark: SparkSession, folder: str, output: str, lenient: bo
     A file that cannot be unzipped to its end fails the import before anything is written, unless it is ``lenient``.
     None of its lines is then imported, and it is listed in ``<output>/skipped_files``.
     """
-    lines, broken = whole_wat_files(wat.list_wat_folder(spark, folder))
+    lines, _, broken = whole_wat_files(wat.list_wat_folder(spark, folder))
     if not lenient and (example := broken.first()):
         raise ValueError(f"{example.file_name} cannot be read: {example.problem}")
     set_aside(broken, f"{output}/skipped_files", "skipped files")

@@ -6,7 +6,7 @@ from hrefinery.crawl import Crawl
 from hrefinery.jobs import runs, schedule
 from hrefinery.operators import summary
 from hrefinery.schemas import WARC_LINK_KEY
-from hrefinery.sinks.database import trial_database
+from hrefinery.sinks.database import FolderDatabase, trial_database
 from hrefinery.sinks.datasets import BUCKET
 from hrefinery.sinks.ingest_store import IngestStore
 from hrefinery.sinks.summary_files import load_summary, read_report
@@ -46,7 +46,8 @@ def daily_scheduled_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def shared_store_cycle(spark: SparkSession, tables: str) -> DataFrame:
     """The summaries of one store after loading and after enriching, on two days: half of the files, and then all."""
-    crawl, store, database = Crawl(spark, tables), IngestStore(spark, new_folder(spark, "cycle")), trial_database(spark)
+    crawl, store = Crawl(spark, tables), IngestStore(spark, new_folder(spark, "cycle"))
+    database = FolderDatabase(spark, f"{store.path}/snapshots")
     half, snapshots = -(-first_segments(crawl.manifest, "wat").count() // 2), []
     for day_no, count in enumerate((half, None), 1):
         schedule.load_segments(crawl, first_segments(crawl.manifest, "wat", count), store)

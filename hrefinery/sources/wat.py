@@ -28,9 +28,9 @@ def list_wat_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_wat_files(files: DataFrame) -> DataFrame:
-    """The listed files with a ``problem``, which is null for those that unzip to their end."""
+    """The listed files with a ``problem``, which is null for those that unzip to their end, and their ``lines``."""
     listed = files.select("file_name", "path", "landed_at")
-    return flat_map_files(listed, _verdict, "path string, landed_at timestamp, problem string")
+    return flat_map_files(listed, _verdict, "path string, landed_at timestamp, problem string, lines bigint")
 
 
 def read_wat_files(files: DataFrame) -> DataFrame:
@@ -45,16 +45,16 @@ def read_wat_files(files: DataFrame) -> DataFrame:
 
 def _verdict(path: str, landed_at: datetime) -> Iterator[tuple]:
     """Errors of the storage itself are raised, so that Spark retries them instead of blaming the file."""
-    problem = None
+    problem, lines, last_step = None, 0, b"\n"
     try:
         with task_files.open_buffered(path) as stored, gzip.open(stored) as file:
-            while file.read(_STEP):
-                pass
+            while step := file.read(_STEP):
+                lines, last_step = lines + step.count(b"\n"), step
     except EOFError:
         problem = "cut_short"
     except (gzip.BadGzipFile, zlib.error):
         problem = "bad_gzip"
-    yield path, landed_at, problem
+    yield path, landed_at, problem, lines + (not last_step.endswith(b"\n"))
 
 
 def _lines(path: str, landed_at: datetime) -> Iterator[tuple]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hrefinery.crawl import Crawl
+from hrefinery.jobs.deliveries import Delivery
 from hrefinery.jobs.schedule import load_new_files
 from hrefinery.jobs.selection import rows_of_files
 from hrefinery.sinks.database import Database
@@ -25,6 +26,6 @@ def ingest_wat_lines(
     def load(batch: DataFrame, _batch_id: int) -> None:
         if files_per_batch:
             batch = rows_of_files(crawl.table("wat_lines"), batch.select("file_name").distinct())
-        load_new_files(spread(batch, "file_name", "line_no"), suffixes, store, database)
+        load_new_files(Delivery.of_lines(spread(batch, "file_name", "line_no")), suffixes, store, database)
 
     drain(lines, store.path, load)
