@@ -39,6 +39,8 @@ def write_archives(
     digests of the repeated ones are few enough to broadcast.
     """
     folder = filesystem.qualified(pages.sparkSession, folder)
+    if filesystem.exists(pages.sparkSession, f"{folder}/archives"):
+        raise FileExistsError(f"{folder} already holds archives")
     payloads = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
     digested = payloads.withColumn("digest", F.sha2("payload", 256))
     originals = (

@@ -100,6 +100,8 @@ def test_odd_pages_are_written_and_salvaged_after_damage(spark, frame, tmp_path)
     (archive,) = (tmp_path / "archives").iterdir()
     written = brute_force.warc_records(archive.read_bytes())
     assert [record.uri for record in written] == ["u", "v", "a%20b%0D%0AX:%20y", None, None, "w"]
+    with pytest.raises(FileExistsError):
+        write_archives(frame(pages, "pages"), str(tmp_path))
 
     archive.write_bytes(bytes(40) + archive.read_bytes()[40:])
     findings = warc_salvage.salvage(with_clashing_columns(list_files(spark, f"{tmp_path}/archives")))
