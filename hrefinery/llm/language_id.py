@@ -98,16 +98,20 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_computed(docs, predict, "lang_pred string, score double", whole_text())
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, least_score: float = 0.05) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, least_score: float = 0.05, judged_from_chars: int = 20
+) -> DataFrame:
     """The rows, unchanged, whose text resembles a learned language.
 
     Texts without letters go, and so do those that score below ``least_score``, by default about twice what
-    unrelated vectors of 2,048 dimensions reach by chance. If no language was learned, only the former go.
+    unrelated vectors of 2,048 dimensions reach by chance. A word or two can score as low in any language, so texts
+    shorter than ``judged_from_chars`` need only a letter, as do all texts if no language was learned.
     """
     if not profiles.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     judged = with_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    return judged.where((judged.lang_pred != UNDETERMINED) & (judged.score >= least_score)).select("row.*")
+    passes = (judged.score >= least_score) | (F.length("text") < judged_from_chars)
+    return judged.where((judged.lang_pred != UNDETERMINED) & passes).select("row.*")
 
 
 class _Space:

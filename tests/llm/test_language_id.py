@@ -52,7 +52,7 @@ def test_odd_documents_get_a_language_exactly_if_they_have_a_letter(odd_docs, pr
 
 
 def test_only_texts_that_resemble_a_language_are_kept(docs_of, profiles):
-    texts = [prose(1), "Sch.", prose(2, lang="el"), None, "42", "съешь же ещё этих мягких булок да выпей чаю"]
+    texts = [prose(1), "Qj.", prose(2, lang="el"), None, "42", "съешь же ещё этих мягких булок да выпей чаю"]
     docs = with_clashing_columns(docs_of(texts))
     kept = language_id.keep_known_languages(docs, profiles)
     assert kept.schema == docs.schema and rows_of(kept.select("doc_id")) == [(0,), (1,), (2,)]
