@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SLICE_BYTES = 2 << 20
-ROW_BYTES = 256
+SLICE_BYTES = 1 << 20
+_BYTES_PER_ROW = 256
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
@@ -73,7 +73,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
     row_type = pa.struct(to_arrow_schema(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of_size(transform(_tuples(batches)), _row_bytes, SLICE_BYTES):
+        for chunk in chunks_of_size(transform(_tuples(batches)), row_bytes, SLICE_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return rows.mapInArrow(apply, schema)
@@ -92,12 +92,12 @@ def chunks_of_size(items: Iterable[T], size_of: Callable[[T], int], limit: int)
         yield chunk
 
 
+def row_bytes(row: tuple) -> int:
+    return _BYTES_PER_ROW + sum(len(value) for value in row if isinstance(value, str | bytes))
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
         for start in range(0, len(batch), step):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
-
-
-def _row_bytes(row: tuple) -> int:
-    return ROW_BYTES + sum(len(value) for value in row if isinstance(value, str | bytes))

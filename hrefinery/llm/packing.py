@@ -10,13 +10,15 @@ The result is that of packing the whole corpus at once, however it is partitione
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrefinery.llm.token_ids import ID_BYTES, with_token_ids
+from hrefinery.llm.token_ids import ID_BYTES, map_encoded
 from hrefinery.operators.joins import counted_lookup, join_lookup
 from hrefinery.workspace import materialize
 
@@ -41,13 +43,15 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     All pieces but a document's first are full. A null or empty text is one piece of the end id. Rows with a null
     or repeated ``doc_id`` are cut like any other, and other columns are ignored.
     """
-    encoded = with_token_ids(docs.select("doc_id", "text"), tokenizer_path, end_id)
-    total = F.expr(f"octet_length(ids) div {ID_BYTES}")
-    ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
-    cut = encoded.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end"))
-    spans = cut.withColumn("length", F.least("end", F.lit(capacity))).withColumn("start", F.expr("end - length"))
-    ids = F.expr(f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES}))")
-    return spans.select("doc_id", "piece", "start", "length", ids.alias("ids"))
+
+    def cut(documents: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, ids in documents:
+            ends = reversed(range(len(ids) // ID_BYTES, 0, -capacity))
+            for piece, (start, end) in enumerate(pairwise([0, *ends])):
+                yield doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
+
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_encoded(docs, tokenizer_path, end_id, cut, columns)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import string
 from collections.abc import Callable, Sequence
-from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PADDING_BYTES = 16
 
@@ -14,8 +14,7 @@ _SPACE = 0x20
 _LINE_FEED = 0x0A
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
-_BYTES_PER_ENTRY = 128
-_BYTES_PER_CHARACTER = 4
+_MOST_CHUNKS = 64
 
 
 class PreTokens(NamedTuple):
@@ -62,19 +61,29 @@ def buffers_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WorkerCache:
-    """The results for the pre-tokens seen so far. It starts afresh when they take about ``capacity_bytes``."""
+    """The results for the pre-tokens seen so far, in Arrow arrays, which take a quarter of the room of a dictionary.
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], capacity_bytes: int = 96 << 20):
+    At ``capacity_bytes`` it forgets the later half. Frequent words turn up early, so they stay.
+    """
+
+    def __init__(
+        self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType, capacity_bytes: int = 16 << 20
+    ):
         self._compute = compute
         self._capacity_bytes = capacity_bytes
-        self._results: dict = {}
-        self._bytes = 0
-
-    def lookup(self, words: list[str]) -> list:
-        """The result for each of some distinct words. The unknown ones are computed in one call."""
-        if self._bytes >= self._capacity_bytes:
-            self._results, self._bytes = {}, 0
-        unknown = list(filterfalse(self._results.__contains__, words))
-        self._results.update(zip(unknown, self._compute(unknown), strict=True))
-        self._bytes += _BYTES_PER_ENTRY * len(unknown) + _BYTES_PER_CHARACTER * sum(map(len, unknown))
-        return list(map(self._results.__getitem__, words))
+        self._known = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
+
+    def lookup(self, words: pa.Array) -> pa.Array:
+        """The result for each word. The unknown ones are computed once each, in one call."""
+        if self._known.nbytes >= self._capacity_bytes:
+            self._known = self._known.slice(0, len(self._known) // 2).combine_chunks()
+        elif self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.cast(pa.string())
+        hits = self._known.filter(pc.is_in(self._known["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, hits["word"])))
+        computed = pa.table([unknown, self._compute(unknown.to_numpy(False).tolist())], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, computed])
+        found = pa.concat_tables([hits, computed])
+        return found["result"].combine_chunks().take(pc.index_in(distinct, found["word"]).take(encoded.indices))

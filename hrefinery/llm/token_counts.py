@@ -124,7 +124,7 @@ class _TwoTierCounter:
     def __init__(self, model: bytes, keys: np.ndarray, lengths: np.ndarray):
         self._pieces = _Pieces(model)
         self._table = LengthTable(keys, lengths)
-        self._cache = WorkerCache(self._pieces.count_within_text)
+        self._cache = WorkerCache(self._pieces.count_within_text, pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pre_tokens = PreTokens.of(texts)
@@ -132,9 +132,7 @@ class _TwoTierCounter:
         openers = np.unique(pre_tokens.bounds)[:-1]
         lengths[openers] = self._pieces.count_at_start(words.take(openers).to_pylist())
         missed = np.flatnonzero(lengths < 0)
-        rare = words.take(missed).dictionary_encode()
-        rare_lengths = np.array(self._cache.lookup(rare.dictionary.to_numpy(False).tolist()), np.int64)
-        lengths[missed] = rare_lengths[rare.indices.to_numpy()]
+        lengths[missed] = self._cache.lookup(words.take(missed)).to_numpy()
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[pre_tokens.bounds])
 
 

@@ -6,16 +6,16 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which ``n
 import re
 import string
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hrefinery.llm.batches import per_worker, with_computed
+from hrefinery.llm.batches import SLICE_BYTES, chunks_of_size, map_rows, per_worker, row_bytes
 from hrefinery.llm.corpus import whole_text
 from hrefinery.llm.pre_tokens import PreTokens, WorkerCache, buffers_of
 
@@ -27,17 +27,17 @@ _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _PROBE = "It's one of the  best,\n \n in the U.S. of A : 1 000 ( naïve ) 日本 語 \t end.\nAnd\nso (on); why?! "
 
 
-def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Add ``ids``: those of the whole ``text`` without special tokens, truncation or padding, and then ``end_id``.
+def map_encoded(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    columns: str,
+) -> DataFrame:
+    """Turn each partition's stream of ``(doc_id, ids)`` into rows. A null text is empty, and other columns are ignored.
 
-    A null or empty text gives just the end id. Every row is kept, and an existing ``ids`` column is replaced.
-    """
-    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
-    return with_computed(docs, lambda texts: [encode(texts)], "ids binary", whole_text())
-
-
-def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[pa.Array], list[bytes]]:
-    """A function for tasks that gives each text's ids and then ``end_id``.
+    The ids are those of the whole ``text`` without special tokens, truncation or padding, and then ``end_id``.
+    Encoding and ``transform`` share one step, since each Python step of a task takes a worker and its memory.
 
     The tokenizer file is read where the job is submitted and is broadcast. A vocabulary whose tokens reach
     across words is refused, since each distinct word is encoded only once.
@@ -45,8 +45,15 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> C
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if not WordEncoder(definition).agrees_with_library():
         raise ValueError(f"{tokenizer_path} does not encode the words of a text independently")
-    encoder, end = per_worker(spark, WordEncoder, definition), _as_bytes([end_id])
-    return lambda texts: [ids + end for ids in encoder().encode(texts)]
+    encoder, end = per_worker(docs.sparkSession, WordEncoder, definition), _as_bytes([end_id])
+
+    def encoded(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk in chunks_of_size(rows, row_bytes, SLICE_BYTES):
+            doc_ids, texts = zip(*chunk, strict=True)
+            encodings = encoder().encode(pa.array(texts, pa.large_string()))
+            yield from ((doc_id, ids + end) for doc_id, ids in zip(doc_ids, encodings, strict=True))
+
+    return map_rows(docs.select("doc_id", whole_text().alias("text")), lambda rows: transform(encoded(rows)), columns)
 
 
 class WordEncoder:
@@ -57,13 +64,11 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spelling = _spelling_for_model(self._tokenizer)
-        self._cache = WorkerCache(self._encode_words)
+        self._cache = WorkerCache(self._encode_words, pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         pre_tokens = PreTokens.of(texts).cut_at_punctuation()
-        words = pre_tokens.strings().dictionary_encode()
-        encodings = pa.array(self._cache.lookup(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, offsets = buffers_of(encodings.take(words.indices))
+        ids, offsets = buffers_of(self._cache.lookup(pre_tokens.strings()))
         return [ids[start:stop].tobytes() for start, stop in pairwise(offsets[pre_tokens.bounds].tolist())]
 
     def agrees_with_library(self) -> bool:

@@ -6,7 +6,8 @@ document's id and then every document's number of tokens (i64 each); the tokens
 """
 
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from hrefinery import filesystem, task_files
 from hrefinery.llm import addressable_codes
-from hrefinery.llm.batches import ROW_BYTES, SLICE_BYTES, chunks_of_size, map_rows, runs_of_size
-from hrefinery.llm.corpus import whole_text
-from hrefinery.llm.token_ids import ID_BYTES, ID_TYPE, document_encoder
+from hrefinery.llm.batches import chunks_of_size, map_rows, runs_of_size
+from hrefinery.llm.token_ids import ID_BYTES, ID_TYPE, map_encoded
 
 _MAGIC = b"HRTOKEN1"
 _HEADER = "<8sQQ"
@@ -43,10 +43,8 @@ def write_token_store(
     """
     folder = filesystem.qualified(docs.sparkSession, folder)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, 16))
-    texts = ordered.sortWithinPartitions("doc_id", "text").select("doc_id", whole_text().alias("text"))
-    # Encoding and writing share one step, since each Python step of a task takes a worker and its memory.
-    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
-    index = map_rows(texts, lambda rows: _write_shards(_encoded(rows, encode), folder, shard_tokens), _INDEX)
+    write = partial(_write_shards, folder=folder, shard_tokens=shard_tokens)
+    index = map_encoded(ordered.sortWithinPartitions("doc_id", "text"), tokenizer_path, end_id, write, _INDEX)
     index.write.parquet(f"{folder}/index")
 
 
@@ -101,12 +99,6 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _encoded(rows: Iterator[tuple], encode: Callable[[pa.Array], list[bytes]]) -> Iterator[tuple]:
-    for chunk in chunks_of_size(rows, lambda row: len(row[1]) + ROW_BYTES, SLICE_BYTES):
-        doc_ids, texts = zip(*chunk, strict=True)
-        yield from zip(doc_ids, encode(pa.array(texts, pa.large_string())), strict=True)
-
-
 def _write_shards(documents: Iterator[tuple], folder: str, shard_tokens: int) -> Iterator[tuple]:
     part = TaskContext.get().partitionId()
     for shard, rows in enumerate(chunks_of_size(documents, lambda row: len(row[1]) // ID_BYTES, shard_tokens)):

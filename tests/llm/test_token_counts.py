@@ -54,6 +54,7 @@ def test_table_tells_apart_words_that_share_their_first_bytes():
 
 def test_cache_computes_a_word_once_until_it_is_full():
     asked = []
-    cache = WorkerCache(lambda words: asked.extend(words) or list(map(len, words)), capacity_bytes=1000)
-    assert [cache.lookup(words) for words in (["a", "bb"], ["bb", "c" * 999], ["a"])] == [[1, 2], [2, 999], [1]]
-    assert asked == ["a", "bb", "c" * 999, "a"]
+    cache = WorkerCache(lambda words: asked.extend(words) or list(map(len, words)), pa.int32(), capacity_bytes=1000)
+    for words in (["a", "bb", "a"], [], ["bb", "c" * 999], ["bb", "a"]):
+        assert cache.lookup(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
+    assert asked == ["a", "bb", "c" * 999, "bb"]

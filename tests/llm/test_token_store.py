@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hrefinery.llm import addressable_codes, token_store
 from hrefinery.llm.corpus import tokenizer_file
 from hrefinery.llm.queries import stored_token_ids
-from hrefinery.llm.token_ids import WordEncoder, with_token_ids
+from hrefinery.llm.token_ids import WordEncoder
 from tests.helpers import assert_same_rows, session_setting
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS
@@ -58,7 +58,7 @@ def test_a_vocabulary_that_looks_across_words_is_refused(no_docs, tmp_path):
     definition["normalizer"] = {"type": "Prepend", "prepend": "x"}
     (tmp_path / "changed.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="independently"):
-        with_token_ids(no_docs, str(tmp_path / "changed.json"), 0)
+        token_store.write_token_store(no_docs, str(tmp_path), str(tmp_path / "changed.json"), 0)
 
 
 def test_whole_table_comes_back_from_the_files(spark, tables, table_texts):
