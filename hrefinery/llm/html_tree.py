@@ -106,8 +106,11 @@ class _TreeBuilder(HTMLParser):
             if depth <= _DEEPEST:
                 block.children.append(Node(tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))))
                 block = block.children[-1]
-        self._open.append(_Open(tag, is_block, block, block_tag, depth, hidden, in_link))
-        self._open_counts[tag] += 1
+        element = _Open(tag, is_block, block, block_tag, depth, hidden, in_link)
+        # Mere formatting is not tracked, so that thousands of unclosed tags cost nothing.
+        if is_block or self._open_counts[tag] or element != self._open[-1]._replace(tag=tag, is_block=False):
+            self._open.append(element)
+            self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_counts[tag]:

@@ -113,6 +113,11 @@ def test_very_deep_and_very_wide_pages_lose_nothing(item):
     assert main_texts(*pages) == [" ".join(page) for page in words]
 
 
+@pytest.mark.parametrize("noise", ["<i></b>", "<!--", "<a b='", "< ", "&#", "</div>", "<p hidden>"])
+def test_huge_broken_pages_stay_cheap(noise):
+    assert main_texts("<b><article>kept " + noise * 100_000)[0].startswith("kept")
+
+
 def test_tag_soup_never_fails():
     tags = "p div li td tr ul table h1 article main header nav form a b svg button x-y title".split()
     pieces = [f"<{end}{tag}>" for tag in tags for end in ("", "/")] + ["word ", "<p hidden>", "<div class=ad>"] * 4
