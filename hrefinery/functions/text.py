@@ -19,17 +19,6 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def drop_invalid_utf8(line: Column) -> Column:
-    """One line of text without its invalid bytes.
-
-    Spark can only turn such bytes into U+FFFD. A U+FFFD that was really written hides as a line feed,
-    which no line holds, while the others are removed.
-    """
-    mark, line_feed = F.lit("\ufffd"), F.lit("\n")
-    marked = F.make_valid_utf8(F.replace(line, mark, line_feed))
-    return F.when(F.is_valid_utf8(line), line).otherwise(F.replace(F.replace(marked, mark), line_feed, mark))
-
-
 def two_decimals(number: Column | str) -> Column:
     """The number with two decimals, exact halves going to the even digit; ``nan`` for null."""
     value = F.col(number) if isinstance(number, str) else number

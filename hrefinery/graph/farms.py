@@ -19,7 +19,7 @@ _NEAR_COPY_STRENGTH = 0.8
 _BENEFIT_OF_DOUBT = 3
 # The most referrers that a domain may have in each search for rings. The last search takes in every domain.
 _REFERRER_LIMITS = (3, 8, 2**31 - 1)
-# A larger cycle is the core or a remnant of it. Short of that, its sign fades beyond the size of a typical ring.
+# Within the core, a larger cycle is a remnant of it. Any sign fades beyond the size of a typical ring.
 _MOST_RING_SHARE_OF_CORE = 0.25
 _FULL_RING_SIZE = 100
 
@@ -75,8 +75,9 @@ def _rings(pairs: DataFrame) -> DataFrame:
     sizes = F.count("*").alias("size"), F.sum("referrers").alias("incoming")
     groups = join_lookup(named, referrers, ["domain"], "inner").groupBy("component").agg(*sizes)
     largest = members.rows.groupBy("component").count().agg(F.max("count")).scalar()
+    is_cut_off = F.col("component").startswith(f"{_REFERRER_LIMITS[-1]} ") & (F.col("size") < largest)
     rings = (
-        groups.where(F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest)
+        groups.where(is_cut_off | (F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest))
         .join(inside.groupBy("component").count(), "component")
         .selectExpr("component", f"(1 - 1 / size) * count / incoming * least(1, {_FULL_RING_SIZE} / size) AS ring")
     )
