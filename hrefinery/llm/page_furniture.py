@@ -1,11 +1,16 @@
-"""What a page's own markup declares to be no part of the article.
+"""The slots of aligned pages that their markup declares to be no part of the article.
 
-Adverts, teasers and reader comments change from page to page just as articles do, so no alignment can expose them.
+Adverts, teasers and reader comments change from page to page just as articles do, so their text cannot expose them.
 """
 
 import re
+from collections import Counter
+from collections.abc import Mapping
 
 from hrefinery.llm.html_tree import HEADINGS, Node
+from hrefinery.llm.tree_matching import Slot
+
+Signs = dict[Node, frozenset[str]]
 
 # Element names, landmark roles and the words that sites commonly use in classes and ids.
 _HEADERS = frozenset("banner header masthead".split())
@@ -22,22 +27,42 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z])[A-Za-z0-9]+")
 
 
-def remove_furniture(root: Node) -> None:
-    """Cut out the elements that are named as furniture, unless they turn out to enclose the article."""
-    _prune(root, _prose(root), in_article=False)
+def named_furniture(pages: list[Node]) -> Signs:
+    """The elements whose tag, role, classes or id suggest furniture, each with the words that do."""
+    return {node: signs for page in pages for node in page.walk() if (signs := _signs(node))}
+
+
+def remove_furniture(pages: list[Node], named: Signs, slot_of: Mapping[Node, Slot]) -> None:
+    """Cut the ``named`` elements out of aligned pages, unless they turn out to enclose the article.
+
+    A short article does not show that by itself, so an element also stays if most of its like in the same slot do.
+    """
+    votes: Counter[tuple] = Counter()
+    doubted: dict[Node, tuple] = {}
+    for page in pages:
+        page_prose = _prose(page)
+        for node in filter(named.get, page.walk()):
+            place = slot_of.get(node, node), named[node]
+            if _encloses_article(node, named[node], page_prose):
+                votes[place] += 1
+            else:
+                votes[place] -= 1
+                doubted[node] = place
+    furniture = {node: named[node] for node, place in doubted.items() if votes[place] <= 0}
+    for page in pages:
+        _prune(page, furniture, in_article=False)
 
 
-def _prune(node: Node, page_prose: int, in_article: bool) -> None:
+def _prune(node: Node, furniture: Signs, in_article: bool) -> None:
     kept = []
     for child in node.children:
-        signs = _signs(child)
-        if not signs or _encloses_article(child, signs, page_prose):
-            _prune(child, page_prose, in_article or child.tag in ("article", "main"))
+        if child not in furniture:
+            _prune(child, furniture, in_article or child.tag in ("article", "main"))
             kept.append(child)
-        elif signs <= _HEADERS and in_article and any(below.tag in HEADINGS for below in child.walk()):
-            _prune(child, page_prose, in_article)
+        elif furniture[child] <= _HEADERS and in_article and any(below.tag in HEADINGS for below in child.walk()):
+            _prune(child, furniture, in_article)
             kept += child.children
-        elif signs <= _HEADERS and _ARTICLE_PART.search(child.names):
+        elif furniture[child] <= _HEADERS and _ARTICLE_PART.search(child.names):
             kept += child.find("h1")[:1]
     node.children = kept
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -44,11 +44,15 @@ class Matching(NamedTuple):
 _NO_MATCH = Matching(0, [])
 
 
-def merge_pages(pages: list[Node]) -> Slot:
-    """The template of one or more pages. Each page is aligned with what the earlier ones have built."""
+def merge_pages(pages: list[Node], floating: Container[Node] = ()) -> Slot:
+    """The template of one or more pages. Each page is aligned with what the earlier ones have built.
+
+    ``floating`` nodes, such as adverts, may stand anywhere among their siblings. They are aligned behind them, so
+    that they split no run.
+    """
     name_counts = Counter(name for page in pages for name in {_name(node) for node in page.walk() if node.names})
     shared_names = {name for name, count in name_counts.items() if count > 1 or len(pages) == 1}
-    template, *others = (_slots(page, number, shared_names) for number, page in enumerate(pages))
+    template, *others = (_slots(page, number, shared_names, floating) for number, page in enumerate(pages))
     for other in others:
         _absorb(template, other, match(template, other))
     return template
@@ -109,13 +113,13 @@ def _absorb(template: Slot, other: Slot, matching: Matching) -> None:
     template.size = 1 + sum(child.size for child in template.children)
 
 
-def _slots(node: Node, page: int, shared_names: set[str]) -> Slot:
+def _slots(node: Node, page: int, shared_names: set[str], floating: Container[Node]) -> Slot:
     children = []
-    for key, run in groupby(node.children, _run_key):
+    for key, run in groupby(sorted(node.children, key=lambda child: child in floating), _run_key):
         if key == RUNNING_TEXT:
             children.append(Slot(RUNNING_TEXT, [(page, block) for block in run], []))
             continue
-        first, *repeats = (_slots(child, page, shared_names) for child in run)
+        first, *repeats = (_slots(child, page, shared_names, floating) for child in run)
         for repeat in repeats:
             _absorb(first, repeat, match(first, repeat))
         children.append(first)

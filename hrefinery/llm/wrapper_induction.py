@@ -1,8 +1,9 @@
 """The main text of web pages by wrapper induction.
 
-Pages of one host are aligned into a template. Text that stays constant in its slot belongs to the template, and
-what varies is content. The article is the part of the tree where that content is concentrated on all pages together,
-so a page with a short article is cut in the same place as its neighbours.
+The whole trees of a host's pages are aligned into a template. Text that stays constant in its slot belongs to the
+template, and what varies is content, unless the slot is named as furniture. The article is the part of the tree where
+that content is concentrated on all pages together, so a page with a short article is cut in the same place as its
+neighbours.
 """
 
 from collections import Counter
@@ -17,7 +18,7 @@ from hrefinery.functions import urls
 from hrefinery.llm.batches import chunks_of_size, map_rows
 from hrefinery.llm.corpus import whole_text
 from hrefinery.llm.html_tree import HEADINGS, TEXT, Node, parse
-from hrefinery.llm.page_furniture import remove_furniture
+from hrefinery.llm.page_furniture import named_furniture, remove_furniture
 from hrefinery.llm.tree_matching import RUNNING_TEXT, Slot, merge_pages
 from hrefinery.operators.joins import join_lookup
 
@@ -40,7 +41,7 @@ def extract_main_text(pages: DataFrame, group_pages: int = 32) -> DataFrame:
 
     A host's pages are dealt by a hash into groups of about ``group_pages``, and each group induces its own wrapper.
     So every page takes part, a huge host spreads over the cluster, and the pages are shuffled once.
-    ``aligned_pages`` is the size of the group, and ``template_chars`` what the alignment found to be template.
+    ``aligned_pages`` is the size of the group, and ``template_chars`` the page's constant text and furniture.
 
     A page without a host or without neighbours is cut by its markup alone. Null or empty html gives an empty text.
     Repeated rows and copied pages keep their text, and count as one in deciding what is constant. Of two equally
@@ -72,12 +73,13 @@ class Wrapper:
 
     def __init__(self, sources: list[str]):
         self.pages = [parse(html) for html in sources]
-        for page in self.pages:
-            remove_furniture(page)
-        slots = list(merge_pages(self.pages).walk())
+        self._all_chars = {page: sum(len(block.text) for block in page.walk()) for page in self.pages}
+        named = named_furniture(self.pages)
+        slots = list(merge_pages(self.pages, floating=named).walk())
         self._slot_of = {node: slot for slot in slots for _, node in slot.nodes}
-        self._template = _constant_blocks(slots, _distinct_pages(self.pages))
-        self._content: dict[Node, int] = {}
+        remove_furniture(self.pages, named, self._slot_of)
+        self._template = _constant_blocks(slots, self.pages)
+        self._content: Counter[Node] = Counter()
         for page in self.pages:
             self._measure(page)
         self._usual_content = {slot: sum(self._content[n] for _, n in slot.nodes) / len(slot.nodes) for slot in slots}
@@ -86,7 +88,7 @@ class Wrapper:
         return " ".join(self._texts(self._article(page)))
 
     def template_chars(self, page: Node) -> int:
-        return sum(len(block.text) for block in page.walk() if block in self._template)
+        return self._all_chars[page] - sum(len(block.text) for block in page.walk() if block not in self._template)
 
     def _measure(self, node: Node) -> int:
         """The characters below a node that are neither template nor links."""
@@ -139,7 +141,8 @@ class Wrapper:
         if heaviest not in self._slot_of or not self._content[heaviest]:
             return None
         slot = self._slot_of[heaviest]
-        stands_alone = slot.label != RUNNING_TEXT and sum(self._slot_of[child] is slot for child in node.children) == 1
+        fillers = sum(self._slot_of.get(child) is slot for child in node.children)
+        stands_alone = slot.label != RUNNING_TEXT and fillers == 1
         holds_several_blocks = any(len(filler.find(TEXT)) > 1 for _, filler in slot.nodes)
         dominates = self._weight(heaviest) >= _LEAST_SHARE_OF_PARENT * sum(map(self._weight, node.children))
         return heaviest if stands_alone and holds_several_blocks and dominates else None
@@ -164,12 +167,13 @@ def _distinct_pages(pages: list[Node]) -> set[int]:
     return set(distinct)
 
 
-def _constant_blocks(slots: list[Slot], voters: set[int]) -> set[Node]:
-    """The runs of text that belong to the template.
+def _constant_blocks(slots: list[Slot], pages: list[Node]) -> set[Node]:
+    """The runs of text that belong to the template, given all ``slots`` and the ``pages`` without their furniture.
 
     In a slot that hardly varies, all that recurs is template. Articles may share a paragraph by chance, so in other
     slots a text must be on nearly all of many pages, and the running text of a marked article is always kept.
     """
+    voters, remaining = _distinct_pages(pages), {node for page in pages for node in page.walk()}
     marked = {child for slot in slots if slot.label.partition(".")[0] == "article" for child in slot.children}
     blocks_of = {
         slot: [(page, block) for page, node in slot.nodes for block in node.find(TEXT)]
@@ -177,8 +181,9 @@ def _constant_blocks(slots: list[Slot], voters: set[int]) -> set[Node]:
         if slot.label == RUNNING_TEXT and slot not in marked
     }
     # Among a few pages, the largest slot is more likely a reprinted article than template.
-    is_doubtful = len(voters) < _FEWEST_PAGES_FOR_EVERYWHERE and not marked
-    largest = max(blocks_of, key=lambda slot: sum(block.prose for _, block in blocks_of[slot]), default=None)
+    is_doubtful = len(voters) < _FEWEST_PAGES_FOR_EVERYWHERE and not any(node.tag == "article" for node in remaining)
+    prose = {slot: sum(block.prose for _, block in blocks if block in remaining) for slot, blocks in blocks_of.items()}
+    largest = max(prose, key=prose.get, default=None)
     constant = set()
     for slot, blocks in blocks_of.items():
         votes = {(page, block.text) for page, block in blocks if page in voters}

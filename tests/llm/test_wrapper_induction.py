@@ -83,6 +83,31 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
         assert main_texts(*sharing) == [f"{prose(seed)} A line in all." for seed in seeds]
 
 
+def test_a_short_article_stays_where_its_neighbours_show_that_furniture_encloses_it():
+    layout = "<div class=sidebar-wrap><h1>{}</h1><p>{}</div><footer>" + prose(0, 30)
+    articles = [*((prose(seed, 4), prose(seed + 50, 80)) for seed in range(1, 5)), ("Closed", "Back on Monday.")]
+    pages = [layout.format(*article) for article in articles]
+    assert main_texts(*pages) == [" ".join(article) for article in articles]
+    assert main_texts(pages[-1]) == [""]
+
+
+def test_the_constant_header_does_not_become_the_article_of_an_empty_page():
+    layout = "<div class=header><h1>Daily Site</h1><p>All the news of the day.</div><div>{}</div>"
+    articles = [*(prose(seed, 60) for seed in range(1, 5)), ""]
+    assert main_texts(*map(layout.format, articles)) == articles
+
+
+def test_an_advert_that_moves_splits_no_article():
+    def page(seed: int, parts: list[str]) -> str:
+        blocks = [f"<div class=part><p>{part}<p>{part[::-1]}</div>" for part in parts]
+        blocks.insert(seed % 4, f"<div class=ad>{prose(seed + 900, 9)}</div>")
+        return "".join(blocks)
+
+    articles = [[prose(10 * seed + at, words) for at, words in enumerate((200, 10, 10))] for seed in range(1, 9)]
+    expected = [" ".join(f"{part} {part[::-1]}" for part in parts) for parts in articles]
+    assert main_texts(*(page(seed, parts) for seed, parts in enumerate(articles))) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
