@@ -2,10 +2,14 @@
 
 Rules find the e-mail addresses, IP addresses, card numbers and phone numbers that are beyond doubt. These are the
 seeds. The words around them, and around everything else that looks like an identifier, form patterns such as
-``call me at _``. Patterns that mostly hold one kind then expose the identifiers that no rule knows.
+``call me at _``, and so do their own shapes, such as ``+9 (999) 999-9999``. Patterns that mostly hold one kind then
+expose the identifiers that no rule knows, and those that a rule misses because another number stands right beside them.
 """
 
+import operator
+import string
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +24,15 @@ from hrefinery.workspace import materialize
 _CONTEXT_CHARS = 48
 _SHORTEST_CANDIDATE = 6
 _DIGIT_OR_AT = "[0-9@]"
+# A long run of digits and a number of four or more dotted parts are never one group of a longer number.
+_WHOLE_NUMBER = r"(?:[0-9]{12,}+|(?<!\.)[0-9]++(?:\.[0-9]++){3,}+)"
 # What might be an identifier: letters mixed with digits or an at sign, hexadecimal groups, or a number in groups.
 _CANDIDATE = (
     r"(?<![\p{L}\p{N}._%+@/-])(?:"
     r"[0-9A-Fa-f]{1,4}+(?:::?+[0-9A-Fa-f]{1,4}+){2,7}+"
     r"|(?=[A-Za-z._%+/-]*+[0-9@])(?=[0-9._%+/-]*+[A-Za-z@])@?+[A-Za-z0-9]++(?:[._%+@/-][A-Za-z0-9]++)*+"
-    r"|\+?+\(?+[0-9]++(?:[ ()./-]{1,2}+[0-9]++(?![A-Za-z]))*+"
+    rf"|\+?+{_WHOLE_NUMBER}"
+    rf"|\+?+\(?+[0-9]++(?:[ ()./-]{{1,2}}+(?!{_WHOLE_NUMBER})[0-9]++(?![A-Za-z]))*+"
     r")"
 )
 
@@ -143,8 +150,16 @@ def _mentions(text: Column) -> Column:
     return let(in_order, lambda rows: let(running(rows["covers"], F.greatest), lambda reach: uncovered(rows, reach)))
 
 
+def _shape(value: Column) -> Column:
+    """Digits as ``9`` and letters as ``A`` or ``a``. A value of a rule's form that fails its check has no shape."""
+    failures = (F.when(value.rlike(f"^{rule.pattern}$"), ~rule.check(value)) for rule in _RULES.values())
+    characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    shape = F.translate(value, characters, "9" * 10 + "A" * 26 + "a" * 26)
+    return F.when(reduce(operator.or_, failures), None).otherwise(shape)
+
+
 def _patterns() -> Column:
-    """A mention's contexts in lower case: the word before, the two before, the two around and the two after."""
+    """A mention's shape, and in lower case the word before it, the two before, the two around and the two after."""
 
     def words(stretch: Column) -> Column:
         return F.regexp_extract_all(F.lower(stretch), F.lit(r"\p{L}+"), 0)
@@ -155,7 +170,7 @@ def _patterns() -> Column:
         slot = F.lit("_")
         forms = [last, slot], [second_last, last, slot], [last, slot, first], [slot, first, second]
         complete = (F.when(F.concat(*form).isNotNull(), F.concat_ws(" ", *form)) for form in forms)
-        return F.array_compact(F.array(*complete))
+        return F.array_compact(F.array(*complete, _shape(F.col("value"))))
 
     size = F.lit(_CONTEXT_CHARS)
     before, after = words(F.right("before", size)).alias("before"), words(F.left("after", size)).alias("after")

@@ -19,11 +19,20 @@ def spans_of(marked) -> list[list[tuple]]:
 
 
 def test_whole_table_agrees_with_the_rules_and_runs_no_python(spark, tables, table_texts):
+    def listed(spans) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+
     def described(doc_id: int, text: str) -> tuple:
         spans = brute_force.personal_data(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = (sum(span[2] == kind for span in spans) for kind in KINDS)
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
+        valid_alone = [
+            (*number.span(), kind)
+            for number in re.finditer(r"\b[0-9]{16}\b|\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}", text)
+            for _, _, kind in brute_force.personal_data(number[0])
+            if all(end <= number.start() or start >= number.end() for start, end, _ in spans)
+        ]
+        everything = listed(sorted(spans + valid_alone, key=lambda span: span[0]))
+        return doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), everything, len(valid_alone)
 
     found = personal_data_spans(spark, tables)
     assert_same_rows(found, [described(*row) for row in table_texts.items()])
@@ -86,3 +95,20 @@ def test_odd_documents_stay_as_they_are(odd_docs, no_docs):
     assert redacted.dtypes == odd_docs.dtypes
     assert_same_rows(redacted.where(F.col("spans.kept") == 1).select(*odd_docs.columns[:5]), ODD_DOCUMENTS)
     assert redact(no_docs).isEmpty()
+
+
+def test_shapes_of_seeds_expose_identifiers_that_run_into_each_other(frame):
+    numbers = [f"4000000000000{tail:03d}" for tail in range(200)]
+    cards = [number for number in numbers if brute_force.personal_data(number)]
+    phones = [f"+1 (555) 555-01{number:02d}" for number in range(20)]
+    expected = {
+        **dict.fromkeys(cards[3:], "<CARD>"),
+        **dict.fromkeys(phones[2:], "<PHONE>"),
+        **{f"192.0.2.{number}": "<IP>" for number in range(100, 120)},
+        f"{cards[0]} {cards[1]}": "<CARD> <CARD>",
+        f"{phones[0]} 192.0.2.200": "<PHONE> <IP>",
+        f"{phones[1]} {cards[2]}": "<PHONE> <CARD>",
+        **{text: text for text in (numbers[0], "192.0.2.300", "2024-06-30", "1 000 000")},
+    }
+    docs = frame([(text, text) for text in expected], "original string, text string")
+    assert dict(redact(docs).collect()) == expected
