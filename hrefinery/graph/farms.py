@@ -1,6 +1,6 @@
 """Signs of unnatural linking, combined into a score by which rankings can discount a domain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrefinery.graph.components import strong_components
@@ -22,6 +22,7 @@ _REFERRER_LIMITS = (3, 8, 2**31 - 1)
 # Within the core, a larger cycle is a remnant of it. Any sign fades beyond the size of a typical ring.
 _MOST_RING_SHARE_OF_CORE = 0.25
 _FULL_RING_SIZE = 100
+_BURST_DAYS = 7
 
 
 def link_farm_scores(links: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def link_farm_scores(links: DataFrame) -> DataFrame:
     ``ring``: it is in a cycle of domains, other than the web's core, that are mostly linked from each other.
     ``copied_list``: other domains link to the same, or nearly the same, set of domains.
     ``exchange``: the share of its neighbours with which it trades links.
-    ``burst``: the share of its referrers that added their link in one and the same week.
+    ``burst``: the share of its referrers that added their link within seven days in a row.
 
     The signs count as independent evidence: the score is 1 minus the product of ``1 - weight * sign``.
     """
@@ -50,6 +51,13 @@ def link_farm_scores(links: DataFrame) -> DataFrame:
     )
 
 
+def newcomer_scores(known_links: DataFrame, new_links: DataFrame) -> DataFrame:
+    """:func:`link_farm_scores` for the domains that only ``new_links`` knows, judged on the graph of both tables."""
+    scores = link_farm_scores(known_links.unionByName(new_links))
+    known = known_links.selectExpr("explode(array(source_domain, target_domain)) AS domain").distinct()
+    return scores.join(known, "domain", "left_anti")
+
+
 def _rings(pairs: DataFrame) -> DataFrame:
     """The share of a cycle's incoming links that its own members supply, less for a very short cycle.
 
@@ -105,12 +113,17 @@ def _exchanges(pairs: DataFrame) -> DataFrame:
 
 
 def _bursts(pairs: DataFrame) -> DataFrame:
-    """A link counts as added only if its source had been crawled before; the week's first one is free."""
+    """A link counts as added only if its source had been crawled before; the week's first one is free.
+
+    The window sees one row per day, however many referrers a domain has.
+    """
+    week = Window.partitionBy("domain").orderBy("day").rangeBetween(1 - _BURST_DAYS, 0)
     first_visits = pairs.groupBy("source_domain").agg(F.min("first_seen").alias("first_visit"))
     return (
         join_lookup(pairs, first_visits, ["source_domain"], "inner")
-        .groupBy(F.col("target_domain").alias("domain"), F.trunc("first_seen", "week"))
+        .groupBy(F.col("target_domain").alias("domain"), F.unix_date("first_seen").alias("day"))
         .agg(F.count("*").alias("referrers"), F.expr("count_if(first_seen > first_visit) AS added"))
+        .withColumn("added", F.sum("added").over(week))
         .groupBy("domain")
         .agg(F.expr(f"greatest(max(added) - 1, 0) / (sum(referrers) + {_BENEFIT_OF_DOUBT}) AS burst"))
     )

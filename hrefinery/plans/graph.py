@@ -80,6 +80,12 @@ def link_farm_detection(spark: SparkSession, tables: str) -> DataFrame:
     return farms.link_farm_scores(Crawl(spark, tables).links)
 
 
+def newcomer_farm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The link farm scores of newly seen domains, for vetting them before they enter a ranking."""
+    crawl = Crawl(spark, tables)
+    return farms.newcomer_scores(crawl.links, crawl.table("newcomer_links"))
+
+
 def discounted_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank in which a domain's links count less the higher its link farm score is."""
     discounts = link_farm_detection(spark, tables).selectExpr("domain", "farm_score AS discount")

@@ -3,15 +3,18 @@
 Every read states its schema: inference costs a pass and would turn a domain such as ``007`` into a number.
 """
 
+_RAW_LINKS = (
+    "link_id bigint, source_domain string, target_domain string, source_url string, target_url string, "
+    "crawl_date date, created_at timestamp"
+)
+
 TABLES = {
     "crawl_manifest": "entry_no bigint, archive_kind string, path string",
     "wat_lines": "file_name string, line_no bigint, line string, landed_at timestamp",
     "warc_files": "file_name string, landed_at timestamp, content binary",
     "pages": "page_id bigint, url string, html string",
-    "crawl_links": (
-        "link_id bigint, source_domain string, target_domain string, source_url string, target_url string, "
-        "crawl_date date, created_at timestamp"
-    ),
+    "crawl_links": _RAW_LINKS,
+    "newcomer_links": _RAW_LINKS,
     "stored_links": (
         "link_id bigint, file_name string, source_url string, source_domain string, target_url string, "
         "target_domain string, is_homepage boolean, subsection string, country string, category string, "

@@ -230,3 +230,14 @@ def test_planted_link_farms_outscore_ordinary_domains_and_lose_rank(spark, frame
     graph, ranks = Graph(link[:2] for link in links), dict(rows_of(queries.discounted_pagerank(spark, str(tmp_path))))
     assert ranks == pytest.approx(graph.pagerank({row.domain: row.farm_score for row in scores}), rel=0.001)
     assert ranks["ring1"] < graph.pagerank()["ring1"] / 2
+
+
+def test_newcomers_are_judged_on_the_joint_graph_and_a_burst_may_span_a_weekend(spark, frame, tmp_path):
+    known, friday = [f"site{number}" for number in range(12)], date(2024, 5, 3)
+    new_links = [(name, "sudden", friday + timedelta(number % 6)) for number, name in enumerate(known)]
+    new_links += [(name, "steady", friday - timedelta(7 * number)) for number, name in enumerate(known)]
+    tables = {"crawl_links": [(name, "portal", date(2024, 1, 1)) for name in known], "newcomer_links": new_links}
+    for name, links in tables.items():
+        frame(raw_links(*links), name).write.parquet(f"{tmp_path}/{name}.parquet")
+    scores = queries.newcomer_farm_scores(spark, str(tmp_path)).select("domain", "burst", "main_sign")
+    assert_same_rows(scores, [("sudden", 11 / 15, "burst"), ("steady", 0.0, None)])
