@@ -1,6 +1,8 @@
 """Running Python on the executors over Arrow batches, a bounded amount of text at a time."""
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -28,12 +30,21 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
         if "built" not in slot:
             # What earlier jobs built may be large, and lingers in a reused worker until a full collection.
             gc.collect()
+            release_freed_memory()
             slot["built"] = build(*slot["arguments"])
+            release_freed_memory()
         return slot["built"]
 
     return get
 
 
+def release_freed_memory() -> None:
+    """Hand back what the allocators keep for reuse. Otherwise a worker holds the sum of their peaks over all jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+
+
 def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes, the last one's aside, add up to less than ``limit``."""
     run_numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
@@ -61,6 +72,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], columns: st
             values = compute(*(array[part] for array in arrays))
             typed = [pa.array(column, field.type) for column, field in zip(values, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+        release_freed_memory()
         return pa.concat_arrays(parts)
 
     # Behind a generator, a later filter on the new columns cannot make Spark call the function twice.
@@ -101,3 +113,4 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
         for start in range(0, len(batch), step):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
+        release_freed_memory()

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrefinery.llm.batches import per_worker, text_slices, with_computed
+from hrefinery.llm.batches import per_worker, release_freed_memory, text_slices, with_computed
 from hrefinery.llm.corpus import whole_text
 from hrefinery.llm.folding import SPACE, WordFolder
 
@@ -149,6 +149,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
     for batch in batches:
         for lang in batch["lang"].unique():
             yield lang.as_py(), batch.filter(pc.equal(batch["lang"], lang))
+        release_freed_memory()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
