@@ -1,17 +1,20 @@
 """Merging the trees of several pages into one template by simple tree matching (Yang, 1991)."""
 
 import re
-from collections import Counter, defaultdict, deque
+from collections import Counter
 from collections.abc import Container, Iterator
-from itertools import groupby
+from itertools import groupby, islice, pairwise
+from math import isqrt
 from typing import NamedTuple
 
+import numpy as np
+from xxhash import xxh3_128_digest
+
 from hrefinery.llm.html_tree import HEADINGS, TEXT, Node
 
 RUNNING_TEXT = "#running-text"
 
 _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "ol", "p", "pre", "ul"}
-_MOST_NODE_PAIRS = 100_000
 _FIRST_NAME = re.compile(r"\s*([^\s0-9]*)")
 
 
@@ -19,14 +22,19 @@ class Slot:
     """A place in the template, with the ``nodes`` that fill it and the numbers of their pages.
 
     A run of plain paragraphs, lists and headings is one slot, and so is a run of siblings with the same name,
-    since their number differs from page to page.
+    since their number differs from page to page. Slots have the same ``shape`` if their trees of labels are equal.
     """
 
     def __init__(self, label: str, nodes: list[tuple[int, Node]], children: list["Slot"]):
         self.label = label
         self.nodes = nodes
         self.children = children
-        self.size = 1 + sum(child.size for child in children)
+        self.measure()
+
+    def measure(self) -> None:
+        self.size = 1 + sum(child.size for child in self.children)
+        label = xxh3_128_digest(self.label.encode())
+        self.shape = xxh3_128_digest(b"".join([label, *(child.shape for child in self.children)]))
 
     def walk(self) -> Iterator["Slot"]:
         yield self
@@ -61,40 +69,72 @@ def merge_pages(pages: list[Node], floating: Container[Node] = ()) -> Slot:
 def match(left: Slot, right: Slot) -> Matching:
     """The largest matching of equal labels that keeps ancestry and the order of siblings.
 
-    That takes time in proportion to the product of the sizes. So between very large subtrees, children are simply
-    paired in the order in which their labels occur, until the subtrees are small enough.
+    It is exact at every size. Each pair of shapes is worked out once, and equal shapes need no table.
     """
-    if left.label != right.label:
-        return _NO_MATCH
-    pair_up = _in_order_of_labels if left.size * right.size > _MOST_NODE_PAIRS else _by_dynamic_programming
-    children = pair_up(left.children, right.children)
-    return Matching(1 + sum(matching.size for _, _, matching in children), children)
-
-
-def _by_dynamic_programming(lefts: list[Slot], rights: list[Slot]) -> list[tuple[int, int, Matching]]:
-    matchings = [[match(left, right) for right in rights] for left in lefts]
-    best = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
-    for i in reversed(range(len(lefts))):
-        for j in reversed(range(len(rights))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + matchings[i][j].size)
-    pairs, i, j = [], 0, 0
-    while best[i][j]:
-        if matchings[i][j].size and best[i][j] == best[i + 1][j + 1] + matchings[i][j].size:
-            pairs.append((i, j, matchings[i][j]))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return pairs
-
-
-def _in_order_of_labels(lefts: list[Slot], rights: list[Slot]) -> list[tuple[int, int, Matching]]:
-    waiting: dict[str, deque[int]] = defaultdict(deque)
-    for i, left in enumerate(lefts):
-        waiting[left.label].append(i)
-    pairs = [(waiting[right.label].popleft(), j) for j, right in enumerate(rights) if waiting[right.label]]
-    return [(i, j, match(lefts[i], rights[j])) for i, j in pairs]
+    return _Matcher().match(left, right)
+
+
+class _Matcher:
+    """The dynamic programme. Entry ``j`` of row ``i`` is the best matching of the children from ``i`` and ``j`` on."""
+
+    def __init__(self):
+        self._sizes: dict[tuple[bytes, bytes], int] = {}
+
+    def match(self, left: Slot, right: Slot) -> Matching:
+        if left.label != right.label:
+            return _NO_MATCH
+        lefts, rights = left.children, right.children
+        children = [(i, j, self.match(lefts[i], rights[j])) for i, j in self._pairs(lefts, rights)]
+        return Matching(1 + sum(matching.size for _, _, matching in children), children)
+
+    def _size(self, left: Slot, right: Slot) -> int:
+        if left.label != right.label:
+            return 0
+        if left.shape == right.shape or not (left.children and right.children):
+            return min(left.size, right.size)
+        if (shapes := (left.shape, right.shape)) not in self._sizes:
+            self._sizes[shapes] = 1 + max(row.item(0) for row in self._rows(left.children, right.children))
+        return self._sizes[shapes]
+
+    def _pairs(self, lefts: list[Slot], rights: list[Slot]) -> Iterator[tuple[int, int]]:
+        """The places of matched children. Leading ones of equal shape can have no better partner than each other."""
+        shorter = min(len(lefts), len(rights))
+        start = next((at for at in range(shorter) if lefts[at].shape != rights[at].shape), shorter)
+        yield from ((at, at) for at in range(start))
+        if start == shorter:
+            return
+        lefts, rights, j = lefts[start:], rights[start:], 0
+        for i, (row, below) in enumerate(pairwise(self._rows_from_top(lefts, rights))):
+            while row[j]:
+                if (size := self._size(lefts[i], rights[j])) and row[j] == below[j + 1] + size:
+                    yield start + i, start + j
+                    j += 1
+                    break
+                if row[j] == below[j]:
+                    break
+                j += 1
+
+    def _rows(self, lefts: list[Slot], rights: list[Slot], last: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The rows of the table from the ``last`` one upwards."""
+        examples = {right.shape: right for right in rights}
+        numbers = {shape: number for number, shape in enumerate(examples)}
+        columns = np.array([numbers[right.shape] for right in rights])
+        row = np.zeros(len(rights) + 1, np.int32) if last is None else last
+        yield row
+        for left in reversed(lefts):
+            sizes = np.array([self._size(left, right) for right in examples.values()], np.int32)
+            best = row.copy()
+            np.maximum(row[:-1], row[1:] + sizes[columns], out=best[:-1])
+            row = np.maximum.accumulate(best[::-1])[::-1]
+            yield row
+
+    def _rows_from_top(self, lefts: list[Slot], rights: list[Slot]) -> Iterator[np.ndarray]:
+        """Only one row per band is kept, and each band is computed again, so a wide table is never held whole."""
+        band = isqrt(len(lefts))
+        ends = zip(range(len(lefts), 0, -band), islice(self._rows(lefts, rights), 0, None, band))
+        for end, last in reversed(list(ends)):
+            yield from list(self._rows(lefts[max(0, end - band) : end], rights, last))[:0:-1]
+        yield last
 
 
 def _absorb(template: Slot, other: Slot, matching: Matching) -> None:
@@ -110,7 +150,7 @@ def _absorb(template: Slot, other: Slot, matching: Matching) -> None:
         else:
             places[place].append(child)
     template.children = [child for children in places for child in children]
-    template.size = 1 + sum(child.size for child in template.children)
+    template.measure()
 
 
 def _slots(node: Node, page: int, shared_names: set[str], floating: Container[Node]) -> Slot:
