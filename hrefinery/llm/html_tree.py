@@ -30,6 +30,8 @@ _ENDS_OPEN = {
 
 _DEEPEST = 100
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
+_BARE_TAG = re.compile("</?([a-z1-6]+)>")
+_PLAIN = _BLOCKS | _VOID | frozenset("a b em i span strong".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -124,6 +126,23 @@ class _TreeBuilder(HTMLParser):
             self._text.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
 
+    def parse_starttag(self, i: int) -> int:
+        """Most tags have no attributes, and need none of the parser's tolerance."""
+        if (bare := _BARE_TAG.match(self.rawdata, i)) and bare[1] in _PLAIN:
+            self.handle_starttag(bare[1], [])
+            return bare.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        if not self.cdata_elem and (bare := _BARE_TAG.match(self.rawdata, i)):
+            self.handle_endtag(bare[1])
+            return bare.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Nothing asks for line numbers, so they are not counted."""
+        return j
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment, where some Python versions raise an error."""
         return self.parse_bogus_comment(i, report)

@@ -7,28 +7,29 @@ neighbours.
 """
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby, takewhile
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, repeat, takewhile
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrefinery.functions import urls
-from hrefinery.llm.batches import chunks_of_size, map_rows
+from hrefinery.llm.batches import map_rows
 from hrefinery.llm.corpus import whole_text
+from hrefinery.llm.host_templates import (
+    CONSTANT_SHARE,
+    COPY_SHARE,
+    EVERYWHERE_SHARE,
+    FEWEST_PAGES_FOR_EVERYWHERE,
+    article_slots,
+    place_pages,
+)
 from hrefinery.llm.html_tree import HEADINGS, TEXT, Node, parse
 from hrefinery.llm.page_furniture import named_furniture, remove_furniture
 from hrefinery.llm.tree_matching import RUNNING_TEXT, Slot, merge_pages
 from hrefinery.operators.joins import join_lookup
 
-_CHARS_ALIGNED_AT_ONCE = 16 << 20
-# A page is a copy of another if they share this much text, and a slot is constant if this much of its text recurs.
-_COPY_SHARE = 0.8
-_CONSTANT_SHARE = 0.8
-# Even amid varying text, a text is template if it is on this share of at least so many pages.
-_EVERYWHERE_SHARE = 0.9
-_FEWEST_PAGES_FOR_EVERYWHERE = 6
 # A region may be the article if it has this share of the content, or so many characters.
 _LEAST_ARTICLE_SHARE = 0.2
 _ARTICLE_CHARS = 800
@@ -39,8 +40,8 @@ _LEAST_PROSE_SHARE = 0.3
 def extract_main_text(pages: DataFrame, group_pages: int = 32) -> DataFrame:
     """``(page_id, url, text, aligned_pages, template_chars)`` for every row of ``(page_id, url, html)``.
 
-    A host's pages are dealt by a hash into groups of about ``group_pages``, and each group induces its own wrapper.
-    So every page takes part, a huge host spreads over the cluster, and the pages are shuffled once.
+    Constant text is counted over all pages of a host. Like pages are then aligned in groups of about ``group_pages``
+    to find where their articles stand, so a huge host spreads over the cluster and a rare layout still meets its kind.
     ``aligned_pages`` is the size of the group, and ``template_chars`` the page's constant text and furniture.
 
     A page without a host or without neighbours is cut by its markup alone. Null or empty html gives an empty text.
@@ -49,36 +50,40 @@ def extract_main_text(pages: DataFrame, group_pages: int = 32) -> DataFrame:
     """
     host = F.lower(F.coalesce(urls.host(F.col("url")), F.lit("")))
     hosted = pages.select("page_id", F.make_valid_utf8("url").alias("url"), whole_text("html").alias("html"))
-    hosted = hosted.withColumn("host", host)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")).where("groups > 1")
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))).alias("group")
-    dealt = join_lookup(hosted, large_hosts, ["host"]).select("host", group, "page_id", "url", "html")
-    ordered = dealt.repartition("host", "group").sortWithinPartitions(*dealt.columns)
-    least_page_chars = _CHARS_ALIGNED_AT_ONCE // (4 * group_pages)
+    hosted = hosted.withColumns({"host": host, "page": F.xxhash64("page_id", "url", "html")})
+    placed = join_lookup(hosted, place_pages(hosted.where("host != ''"), group_pages), ["host", "page"])
+    dealt = placed.select("host", F.coalesce("group", "page").alias("group"), "page_id", "url", "html", "template")
+    ordered = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "page_id", "url", "html")
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (host_name, _), members in groupby(rows, itemgetter(0, 1)):
-            limit = _CHARS_ALIGNED_AT_ONCE if host_name else 0
-            for aligned in chunks_of_size(members, lambda row: max(len(row[-1]), least_page_chars), limit):
-                wrapper = Wrapper([row[-1] for row in aligned])
-                for (_, _, page_id, url, _), page in zip(aligned, wrapper.pages, strict=True):
-                    yield page_id, url, wrapper.main_text(page), len(aligned), wrapper.template_chars(page)
+        for _, members in groupby(rows, itemgetter(0, 1)):
+            distinct = [(*row[2:], sum(1 for _ in repeats)) for row, repeats in groupby(members)]
+            _, _, sources, templates, counts = zip(*distinct, strict=True)
+            wrapper = Wrapper(sources, templates)
+            for (page_id, url, *_, count), page in zip(distinct, wrapper.pages, strict=True):
+                extracted = page_id, url, wrapper.main_text(page), sum(counts), wrapper.template_chars(page)
+                yield from repeat(extracted, count)
 
     columns = "page_id bigint, url string, text string, aligned_pages int, template_chars bigint"
     return map_rows(ordered, extract, columns)
 
 
 class Wrapper:
-    """What the alignment of some pages of one host says about each of their nodes."""
+    """What the alignment of some pages of one host says about each of their nodes.
 
-    def __init__(self, sources: list[str]):
+    ``templates`` has, for each page, the numbers of the runs of text that are known to be constant on the whole host.
+    """
+
+    def __init__(self, sources: Iterable[str], templates: Iterable[Sequence[int] | None] = ()):
         self.pages = [parse(html) for html in sources]
+        runs = (page.find(TEXT) for page in self.pages)
+        known = {blocks[number] for numbers, blocks in zip(templates, runs) for number in numbers or ()}
         self._all_chars = {page: sum(len(block.text) for block in page.walk()) for page in self.pages}
         named = named_furniture(self.pages)
         slots = list(merge_pages(self.pages, floating=named).walk())
         self._slot_of = {node: slot for slot in slots for _, node in slot.nodes}
         remove_furniture(self.pages, named, self._slot_of)
-        self._template = _constant_blocks(slots, self.pages)
+        self._template = known | _constant_blocks(slots, self.pages)
         self._content: Counter[Node] = Counter()
         for page in self.pages:
             self._measure(page)
@@ -161,7 +166,7 @@ def _distinct_pages(pages: list[Node]) -> set[int]:
     distinct: dict[int, set[str]] = {}
     for number, page in enumerate(pages):
         texts = {block.text for block in page.find(TEXT)}
-        least_shared = _COPY_SHARE * sum(map(len, texts))
+        least_shared = COPY_SHARE * sum(map(len, texts))
         if all(sum(map(len, texts & earlier)) < least_shared for earlier in distinct.values()):
             distinct[number] = texts
     return set(distinct)
@@ -174,14 +179,14 @@ def _constant_blocks(slots: list[Slot], pages: list[Node]) -> set[Node]:
     slots a text must be on nearly all of many pages, and the running text of a marked article is always kept.
     """
     voters, remaining = _distinct_pages(pages), {node for page in pages for node in page.walk()}
-    marked = {child for slot in slots if slot.label.partition(".")[0] == "article" for child in slot.children}
+    marked = article_slots(slots)
     blocks_of = {
         slot: [(page, block) for page, node in slot.nodes for block in node.find(TEXT)]
         for slot in slots
         if slot.label == RUNNING_TEXT and slot not in marked
     }
     # Among a few pages, the largest slot is more likely a reprinted article than template.
-    is_doubtful = len(voters) < _FEWEST_PAGES_FOR_EVERYWHERE and not any(node.tag == "article" for node in remaining)
+    is_doubtful = len(voters) < FEWEST_PAGES_FOR_EVERYWHERE and not any(node.tag == "article" for node in remaining)
     prose = {slot: sum(block.prose for _, block in blocks if block in remaining) for slot, blocks in blocks_of.items()}
     largest = max(prose, key=prose.get, default=None)
     constant = set()
@@ -189,8 +194,8 @@ def _constant_blocks(slots: list[Slot], pages: list[Node]) -> set[Node]:
         votes = {(page, block.text) for page, block in blocks if page in voters}
         pages_with = Counter(text for _, text in votes)
         recurring = sum(len(text) for _, text in votes if pages_with[text] > 1)
-        varies = recurring < _CONSTANT_SHARE * sum(len(text) for _, text in votes) or (is_doubtful and slot is largest)
-        least_pages = max(_FEWEST_PAGES_FOR_EVERYWHERE, _EVERYWHERE_SHARE * len(voters)) if varies else 2
+        varies = recurring < CONSTANT_SHARE * sum(len(text) for _, text in votes) or (is_doubtful and slot is largest)
+        least_pages = max(FEWEST_PAGES_FOR_EVERYWHERE, EVERYWHERE_SHARE * len(voters)) if varies else 2
         constant.update(block for _, block in blocks if pages_with[block.text] >= least_pages)
     return constant
 

@@ -170,3 +170,22 @@ def test_a_hot_host_is_split_and_odd_rows_are_kept(frame, without_broadcasts):
     assert in_order(row[:3] for row in rows) == in_order((page_id, url, text) for page_id, url, _, text in site + odd)
     assert max(row.aligned_pages for row in rows) < 64 and max(row.template_chars for row in rows) > 0
     assert extract_main_text(frame([], "pages")).isEmpty()
+
+
+def assert_articles_of_one_host(frame, site: list[tuple[str, str]], **options) -> None:
+    pages = frame([(at, f"https://big.example/{at}", page) for at, (page, _) in enumerate(site)], "pages")
+    extracted = extract_main_text(pages, **options).select("page_id", "text")
+    assert_same_rows(extracted, [(at, article) for at, (_, article) in enumerate(site)])
+
+
+def test_rare_layouts_on_a_large_host_lose_their_template(frame):
+    site = [site_page(NAMELESS_LAYOUTS[1], seed) for seed in range(100, 3100)]
+    site += [site_page(NAMELESS_LAYOUTS[0], seed) for seed in range(1, 9)]
+    site += [site_page(NAMELESS_LAYOUTS[3] + "<div></div>" * seed, seed) for seed in range(11, 19)]
+    assert_articles_of_one_host(frame, site)
+
+
+def test_constant_text_is_counted_across_groups_and_copies_count_once(frame):
+    layout = "<div><h1>{title}</h1>{body}<p>{notice}</p></div>"
+    site = [site_page(f"{layout}<div>{seed}.{copy}</div>", seed) for seed in range(1, 13) for copy in range(7)]
+    assert_articles_of_one_host(frame, site, group_pages=1)
