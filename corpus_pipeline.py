@@ -17,7 +17,8 @@ from hrefinery.workspace import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that are null, lack letters or resemble none."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
+    profiles = language_id.learn_profiles(docs)
+    return language_id.keep_known_languages(docs, profiles, usual_scores=language_id.learn_usual_scores(docs, profiles))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

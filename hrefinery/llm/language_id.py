@@ -5,6 +5,7 @@ place, by multiplying them. A text or a language bundles its n-grams by adding t
 root of their counts so that a few frequent ones do not drown the rest. The nearest prototype by cosine wins.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,11 @@ _GRAM_LETTERS = 3
 _SUMMANDS_PER_BYTE = 255
 _MOST_LANGUAGES = 2048
 _PARTIAL_SUMS_PER_MERGE = 256
+# A text's size is the bit length of its number of distinct trigrams, which repeated words do not inflate.
+_SIZES = _GRAM_LETTERS * _LETTER_BITS + 1
+# Other languages of the same script reach about 0.3 of the score that is usual in a language.
+_LEAST_SHARE_OF_USUAL = 0.45
+_VERDICT = "lang_pred string", "score double", "size int"
 
 
 @dataclass(frozen=True)
@@ -82,35 +88,64 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned. A tie
     goes to the first language by name. Every row is kept, and existing columns of the two names are replaced.
     """
+    return _judged(docs, profiles, "lang_pred string", "score double")
+
+
+def _judged(docs: DataFrame, profiles: LanguageProfiles, *columns: str) -> DataFrame:
+    """Add a text's language, score and size, or as many of them as there are ``columns``."""
     spark, languages = docs.sparkSession, profiles.languages
     space = per_worker(spark, _Space, profiles.prototypes.shape[1], profiles.seed)
     prototypes = spark.sparkContext.broadcast(profiles.prototypes)
 
-    def nearest(grams: np.ndarray) -> tuple[str, float]:
+    def nearest(grams: np.ndarray) -> tuple[str, float, int]:
         if not len(grams) or not languages:
-            return UNDETERMINED, 0.0
-        cosines = prototypes.value @ _unit(space().bundle(*np.unique(grams, return_counts=True)))
-        return languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
+            return UNDETERMINED, 0.0, 0
+        distinct, counts = np.unique(grams, return_counts=True)
+        cosines = prototypes.value @ _unit(space().bundle(distinct, counts))
+        return languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0), len(distinct).bit_length()
 
     def predict(texts: pa.Array) -> list[tuple]:
-        return list(zip(*map(nearest, space().grams(texts)), strict=True))
+        return list(zip(*map(nearest, space().grams(texts)), strict=True))[: len(columns)]
 
-    return with_computed(docs, predict, "lang_pred string, score double", whole_text())
+    return with_computed(docs, predict, ", ".join(columns), whole_text())
+
+
+def learn_usual_scores(labelled: DataFrame, profiles: LanguageProfiles) -> dict[str, list[float]]:
+    """Per language and size of text, the mean score of all rows whose ``text`` is recognised as their ``lang``.
+
+    Scores grow with the size, so a size without an example takes the next smaller one's, or 0.
+    """
+    judged = _judged(labelled.where("lang IS NOT NULL").select("lang", "text"), profiles, *_VERDICT)
+    means = judged.where("lang = lang_pred").groupBy("lang", "size").agg(F.avg(F.col("score").cast("decimal(7, 6)")))
+    usual = {lang: [0.0] * _SIZES for lang in profiles.languages}
+    for lang, size, mean in sorted(means.collect()):
+        usual[lang][size:] = [float(mean)] * (_SIZES - size)
+    return usual
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, least_score: float = 0.05, judged_from_chars: int = 20
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    least_score: float = 0.05,
+    judged_from_chars: int = 20,
+    usual_scores: dict[str, list[float]] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text resembles a learned language.
 
     Texts without letters go, and so do those that score below ``least_score``, by default about twice what
     unrelated vectors of 2,048 dimensions reach by chance. A word or two can score as low in any language, so texts
     shorter than ``judged_from_chars`` need only a letter, as do all texts if no language was learned.
+
+    That alone tells little more than scripts apart. With ``usual_scores`` from :func:`learn_usual_scores`, a text must
+    also come within ``least_score`` of 45% of what is usual for its size in the nearest language.
     """
     if not profiles.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    judged = with_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    passes = (judged.score >= least_score) | (F.length("text") < judged_from_chars)
+    judged = _judged(docs.select(F.struct("*").alias("row"), "text"), profiles, *_VERDICT)
+    by_language = F.from_json(F.lit(json.dumps(usual_scores or {})), "map<string, array<double>>")
+    usual = F.get(F.try_element_at(by_language, judged.lang_pred), judged.size)
+    needed = F.greatest(F.lit(least_score), _LEAST_SHARE_OF_USUAL * usual - least_score)
+    passes = (judged.score >= needed) | (F.length("text") < judged_from_chars)
     return judged.where((judged.lang_pred != UNDETERMINED) & passes).select("row.*")
 
 

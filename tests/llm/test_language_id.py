@@ -1,8 +1,12 @@
+import base64
+import random
+import string
 import zlib
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hrefinery.llm import language_id
 from hrefinery.llm.corpus import DOCUMENTS, read_documents
 from hrefinery.llm.queries import document_languages
@@ -58,6 +62,20 @@ def test_only_texts_that_resemble_a_language_are_kept(docs_of, profiles):
     assert kept.schema == docs.schema and rows_of(kept.select("doc_id")) == [(0,), (1,), (2,)]
 
 
+def test_unknown_languages_and_noise_go_and_short_known_texts_stay(spark, frame, tables):
+    docs, generator = read_documents(spark, tables).collect(), random.Random(1)
+    # The noise is made up for the test.
+    noise = ["".join(generator.choices(string.ascii_lowercase + " ", k=5000))]
+    noise += [base64.b64encode(generator.randbytes(3000)).decode()]
+    foreign = [row.text for row in docs if row.lang == "de" and len(set(row.text.split())) > 100]
+    # A text that quotes a passage in a learned language does resemble it.
+    foreign = [text for text in foreign if {"the", "le"}.isdisjoint(text.split())]
+    known = [document(row.doc_id, row.text, row.lang if row.doc_id % 2 else None) for row in docs if row.lang != "de"]
+    mixed = frame(known + [document(-1, text, None) for text in noise + foreign], DOCUMENTS)
+    kept = corpus_pipeline.identify_languages(spark, mixed, tables)
+    assert foreign and rows_of(kept.select("doc_id")) == sorted(row[:1] for row in known)
+
+
 def test_a_tie_goes_to_the_first_language(frame):
     docs = frame([document(1, "same words", "zz"), document(2, "same words", "aa")], DOCUMENTS).coalesce(1)
     judged = language_id.with_language(docs, language_id.learn_profiles(docs))
