@@ -25,15 +25,20 @@ LANES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_294_
 _BLOCK = 2048
 _PRIMES = np.array([[prime] for prime, _ in LANES], np.uint64)
 _POWERS = np.array([[pow(base, place, prime) for place in range(_BLOCK + 1)] for prime, base in LANES], np.uint64)
+_INVERSES = np.array([[pow(base, -place, prime) for place in range(_BLOCK + 1)] for prime, base in LANES], np.uint64)
+# After a mismatch, two texts are in step again where so many code points agree. Fewer often do by chance.
+ANCHOR_LENGTH = 16
 
 
 def with_fingerprints(rows: DataFrame, text: Column | str = "text", /, **others: Column | str) -> DataFrame:
     """Add the ``fingerprint`` of a whole text, and compare it with any other texts of the same row.
 
     Each ``name=column`` adds ``<name>_fingerprint``, the code points ``<name>_prefix`` and ``<name>_suffix`` that
-    the two texts share at either end without overlap, and ``near_<name>``, their share of the longer text.
+    the two texts share at either end without overlap, and ``near_<name>``, the share of the longer text that these
+    and the common passages between them make up (see :meth:`PrefixHashes.common_between`).
     Null counts as empty, and two empty texts are equal, with likeness 1. Every row is kept, nothing is shuffled,
-    and existing columns of the new names are replaced. A text takes 12 bytes of memory per code point.
+    and existing columns of the new names are replaced. A text takes 12 bytes of memory per code point, and
+    several times that while it is compared.
     """
 
     def describe(own: str, *compared: str) -> list:
@@ -42,7 +47,8 @@ def with_fingerprints(rows: DataFrame, text: Column | str = "text", /, **others:
         for other in map(PrefixHashes, compared):
             prefix, longer = hashes.common_extension(0, other, 0), max(hashes.length, other.length)
             suffix = hashes.common_suffix(other, at_most=min(hashes.length, other.length) - prefix)
-            values += [other.fingerprint(), prefix, suffix, (prefix + suffix) / longer if longer else 1.0]
+            common = prefix + hashes.common_between(other, prefix, suffix) + suffix
+            values += [other.fingerprint(), prefix, suffix, common / longer if longer else 1.0]
         return values
 
     def compute(*texts: pa.Array) -> list[tuple]:
@@ -108,6 +114,52 @@ class PrefixHashes:
         agrees = self._matcher(other, other.length - self.length)
         return _longest(at_most, lambda n: agrees(self.length - n, self.length))
 
+    def common_between(self, other: "PrefixHashes", prefix: int, suffix: int) -> int:
+        """The code points of the passages that both texts have, in the same order, between their common ends.
+
+        After each mismatch, comparing resumes at the pair of equal anchors that skips the least of both texts.
+        """
+        if min(self.length, other.length) - prefix - suffix < ANCHOR_LENGTH:
+            return 0
+        own, theirs = (text._anchors(prefix, text.length - suffix) for text in (self, other))
+        wanted, offered = np.sort(own), np.sort(theirs)
+        shared = wanted[_is_among(wanted, offered)]
+        if not len(shared):
+            return 0
+        starts, places = (np.flatnonzero(_is_among(anchors, shared)) for anchors in (own, theirs))
+        places = places[np.argsort(theirs[places], kind="stable")]
+        firsts, lasts = (np.searchsorted(theirs[places], own[starts], side) for side in ("left", "right"))
+
+        def nearest(start: int, other_start: int) -> tuple[int, int] | None:
+            best = None
+            for at in range(bisect_left(starts, start), len(starts)):
+                if best and starts[at] + other_start >= sum(best):
+                    break
+                partner = bisect_left(places, other_start, firsts[at], lasts[at])
+                if partner < lasts[at] and (not best or starts[at] + places[partner] < sum(best)):
+                    best = starts.item(at), places.item(partner)
+            return best
+
+        common = a = b = 0
+        while pair := nearest(a, b):
+            a, b = pair
+            room = min(len(own) - a, len(theirs) - b) + ANCHOR_LENGTH - 1
+            length = min(room, self.common_extension(prefix + a, other, prefix + b))
+            common, a, b = common + length, a + max(length, 1), b + length
+        return common
+
+    def _anchors(self, start: int, stop: int) -> np.ndarray:
+        """For each anchor within these bounds, two of its hashes in one number that does not depend on its place."""
+        sums, primes, parts = self._sums[:2, start : stop + 1], _PRIMES[:2], []
+        scale = np.array([[pow(base, -start, prime)] for prime, base in LANES[:2]], np.uint64)
+        for at in range(0, stop - start - ANCHOR_LENGTH + 1, _BLOCK):
+            block = sums[:, at : at + _BLOCK + ANCHOR_LENGTH]
+            spans = (block[:, ANCHOR_LENGTH:] + primes - block[:, :-ANCHOR_LENGTH]) % primes
+            high, low = spans * _INVERSES[:2, : spans.shape[1]] % primes * scale % primes
+            parts.append(high << 32 | low)
+            scale = scale * _INVERSES[:2, _BLOCK:] % primes
+        return np.concatenate(parts)
+
     def _matcher(self, other: "PrefixHashes", shift: int) -> Callable[[int, int], bool]:
         """Tells whether a span of this text recurs ``shift`` places later in the other."""
         own, theirs = self._sums.item, other._sums.item
@@ -123,6 +175,10 @@ class PrefixHashes:
         return agrees
 
 
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def _longest(limit: int, agrees_for: Callable[[int], bool]) -> int:
     """The greatest length up to ``limit`` at which two spans agree."""
     return bisect_left(range(1, limit + 1), True, key=lambda length: not agrees_for(length))

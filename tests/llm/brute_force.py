@@ -4,6 +4,7 @@ import re
 import struct
 import zlib
 from functools import cache
+from os.path import commonprefix
 
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -97,3 +98,18 @@ def personal_data(text: str | None) -> list[tuple[int, int, str]]:
         if check(match[0])
     ]
     return sorted(found, key=lambda span: span[0])
+
+
+def likeness(left: str, right: str, anchor: int = 16) -> float:
+    """The common ends of two texts and the common passages between them, as a share of the longer one."""
+    longer, prefix = max(len(left), len(right)), len(commonprefix([left, right]))
+    suffix = len(commonprefix([left[prefix:][::-1], right[prefix:][::-1]]))
+    left, right, common = left[prefix : len(left) - suffix], right[prefix : len(right) - suffix], prefix + suffix
+    while True:
+        first = {right[b : b + anchor]: b for b in reversed(range(len(right) - anchor + 1))}
+        pairs = [(a, first[span]) for a in range(len(left)) if (span := left[a : a + anchor]) in first]
+        if not pairs:
+            return common / longer if longer else 1.0
+        a, b = min(pairs, key=sum)
+        length = len(commonprefix([left[a:], right[b:]]))
+        left, right, common = left[a + length :], right[b + length :], common + length

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hrefinery.llm.prefix_hashes import LANES, PrefixHashes, with_common_extensions, with_fingerprints
 from tests.helpers import assert_same_rows, plan_of
+from tests.llm.brute_force import likeness
 from tests.llm.samples import ODD_DOCUMENTS, prose
 
 TEXTS = st.text("ab\0\N{GRINNING FACE}", max_size=12)
@@ -58,6 +59,15 @@ def test_likeness_counts_both_ends_once(frame):
     assert_same_rows(compared.select("a", "b", "b_prefix", "b_suffix", "near_b"), cases)
 
 
+def test_likeness_covers_the_text_between_scattered_edits(frame):
+    text = prose(1, 900)
+    edited = f"#{text[1:500]}###{text[500:2500]}{text[2540:-1]}#"
+    others = [prose(2, 900), text[3000:] + text[:3000], f"#{text[:90] * 9}", f"#{text}{text}#"]
+    cases = [(text, edited, (len(text) - 42) / len(text)), *((text, other, likeness(text, other)) for other in others)]
+    compared = with_fingerprints(frame([case[:2] for case in cases], "a string, b string"), "a", b="b")
+    assert_same_rows(compared.select("a", "b", "near_b"), cases)
+
+
 def test_extensions_at_given_places(frame):
     places = [(0, 2), (1, 1), (6, 0), (7, 0), (-1, 0), (None, 0), None]
     rows = [("banana", "a banner", places), (None, "x", None)]
