@@ -17,8 +17,10 @@ SIGN_WEIGHTS = {"ring": 0.7, "copied_list": 0.6, "exchange": 0.5, "burst": 0.5}
 _NEAR_COPY_STRENGTH = 0.8
 # Shares are taken as if a domain had this many more ordinary links, so that two links prove little.
 _BENEFIT_OF_DOUBT = 3
-# The most referrers that a domain may have in each search for rings. The last search takes in every domain.
-_REFERRER_LIMITS = (3, 8, 2**31 - 1)
+# The most referrers that a domain may have in the first searches for rings. From there the limit doubles, and the
+# last search takes in every domain.
+_FIRST_REFERRER_LIMITS = (3, 8)
+_NO_LIMIT = 2**31 - 1
 # Within the core, a larger cycle is a remnant of it. Any sign fades beyond the size of a typical ring.
 _MOST_RING_SHARE_OF_CORE = 0.25
 _FULL_RING_SIZE = 100
@@ -63,14 +65,19 @@ def _rings(pairs: DataFrame) -> DataFrame:
 
     A ring with links from and to the core is part of it. So cycles are also sought among only the domains with few
     referrers, where the core falls apart and such a ring does not. Each limit is a layer of one graph.
+    A member may have more referrers than the core's own domains, so layer 1 has all links from and to the domains with
+    a single referrer, however popular the other end is.
     """
-    referrers = prepare_lookup(pairs.groupBy("target_domain").count().toDF("domain", "referrers"))
+    counts = pairs.groupBy("target_domain").count().toDF("domain", "referrers")
+    referrers = prepare_lookup(counts, bits=F.collect_set(F.length(F.bin(F.col("referrers") - 1))))
+    doubled = sorted(2**bits for bits in referrers.figures["bits"] or () if 2**bits > _FIRST_REFERRER_LIMITS[-1])
+    limits = [1, *_FIRST_REFERRER_LIMITS, *doubled[:-1], _NO_LIMIT]
     edges = pairs
     for end in ("source", "target"):
         edges = join_lookup(edges, referrers.renamed(domain=f"{end}_domain", referrers=end), [f"{end}_domain"], "inner")
     layered = (
-        edges.withColumn("layer", F.explode(F.lit(list(_REFERRER_LIMITS))))
-        .where("greatest(source, target) <= layer")
+        edges.withColumn("layer", F.explode(F.lit(limits)))
+        .where("if(layer = 1, least(source, target), greatest(source, target)) <= layer")
         .selectExpr(*(f"layer || ' ' || {end} AS {end}" for end in ("source_domain", "target_domain")))
     )
     cycles = strong_components(DomainGraph.from_links(layered)).where("component_size > 1")
@@ -83,7 +90,7 @@ def _rings(pairs: DataFrame) -> DataFrame:
     sizes = F.count("*").alias("size"), F.sum("referrers").alias("incoming")
     groups = join_lookup(named, referrers, ["domain"], "inner").groupBy("component").agg(*sizes)
     largest = members.rows.groupBy("component").count().agg(F.max("count")).scalar()
-    is_cut_off = F.col("component").startswith(f"{_REFERRER_LIMITS[-1]} ") & (F.col("size") < largest)
+    is_cut_off = F.col("component").startswith(f"{_NO_LIMIT} ") & (F.col("size") < largest)
     rings = (
         groups.where(is_cut_off | (F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest))
         .join(inside.groupBy("component").count(), "component")

@@ -232,6 +232,16 @@ def test_planted_link_farms_outscore_ordinary_domains_and_lose_rank(spark, frame
     assert ranks["ring1"] < graph.pagerank()["ring1"] / 2
 
 
+def test_rings_tied_to_the_core_are_found_whatever_their_referrers(spark, frame, tmp_path):
+    core, simple, dense = ([f"{name}{at}" for at in range(size)] for name, size in [("c", 40), ("s", 6), ("d", 10)])
+    links = [*permutations(core, 2), *ring(*simple), *permutations(dense, 2)]
+    links += [(name, simple[0]) for name in core] + [(simple[0], core[0]), (core[1], dense[0]), (dense[1], core[2])]
+    frame(raw_links(*links), "crawl_links").write.parquet(f"{tmp_path}/crawl_links.parquet")
+    found = queries.link_farm_detection(spark, str(tmp_path)).where("ring > 0").select("domain", "ring")
+    expected = dict.fromkeys(simple, 5 / 46) | dict.fromkeys(dense, 0.9 * 90 / 91)
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_newcomers_are_judged_on_the_joint_graph_and_a_burst_may_span_a_weekend(spark, frame, tmp_path):
     known, friday = [f"site{number}" for number in range(12)], date(2024, 5, 3)
     new_links = [(name, "sudden", friday + timedelta(number % 6)) for number, name in enumerate(known)]
