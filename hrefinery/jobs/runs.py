@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hrefinery.crawl import Crawl
 from hrefinery.jobs.deliveries import wanted_wat_files
 from hrefinery.jobs.selection import report_missing, rows_of_files, set_aside
+from hrefinery.jobs.validation import set_aside_unread_pages
 from hrefinery.operators import html_links, summary, wat_links
 from hrefinery.operators.enrichment import enrich_links
 from hrefinery.operators.features import union_formats, with_url_features
@@ -88,8 +89,12 @@ def run_warc_segments(
 
 
 def store_all_links(crawl: Crawl, output: str) -> DataFrame:
-    """Overwrite ``<output>/archive_links`` with the links of every WAT and WARC file, and return it."""
-    pages = html_links.reduce_to_hrefs(warc.read_html_pages(crawl.warc_files))
+    """Overwrite ``<output>/archive_links`` with the links of every WAT and WARC file, and return it.
+
+    Damaged WARC files, and records that are too large or cannot be unpacked, are listed in ``<output>/problems``.
+    """
+    scanned = warc.read_html_pages(crawl.warc_files, with_problems=True)
+    pages = set_aside_unread_pages(html_links.reduce_to_hrefs(scanned), output)
     links = union_formats(
         wat_links.external_links(crawl.wat_lines, crawl.suffixes), html_links.external_links(pages, crawl.suffixes)
     )

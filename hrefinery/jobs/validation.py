@@ -42,6 +42,14 @@ def check_warc_files(files: DataFrame, output: str) -> DataFrame:
     return verdicts
 
 
+def set_aside_unread_pages(scanned: DataFrame, output: str) -> DataFrame:
+    """List the scanned records and files that have a ``problem`` in ``<output>/problems``, and return the pages."""
+    rows = materialize(scanned)
+    problems = rows.where("problem IS NOT NULL").select("file_name", "record_pos", "problem")
+    set_aside(problems, f"{output}/problems", "damaged or cut files and failed records")
+    return rows.where("problem IS NULL").drop("problem")
+
+
 def separate_orphan_links(links: DataFrame, known_domains: DataFrame, output: str) -> DataFrame:
     """Write links with a registered source to ``<output>/accepted`` and the others to ``<output>/orphans``.
 

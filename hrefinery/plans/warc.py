@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrefinery.crawl import Crawl
 from hrefinery.jobs.selection import rows_of_files
-from hrefinery.jobs.validation import check_warc_files
+from hrefinery.jobs.validation import check_warc_files, set_aside_unread_pages
 from hrefinery.operators import html_links
 from hrefinery.sources import warc
 from hrefinery.sources.manifest import first_segments, segment_files
@@ -22,8 +22,9 @@ def warc_file_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warc_html_responses(spark: SparkSession, tables: str) -> DataFrame:
-    """The decoded HTML pages in the WARC archives."""
-    return warc.read_html_pages(Crawl(spark, tables).warc_files)
+    """The decoded HTML pages in the WARC archives; those that cannot be read are set aside."""
+    scanned = warc.read_html_pages(Crawl(spark, tables).warc_files, with_problems=True)
+    return set_aside_unread_pages(scanned, new_folder(spark, "warc-pages"))
 
 
 def html_anchors(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,9 +33,10 @@ def html_anchors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warc_external_links(spark: SparkSession, tables: str) -> DataFrame:
-    """The links on archived HTML pages that leave their domain."""
+    """The links on archived HTML pages that leave their domain; pages that cannot be read are set aside."""
     crawl = Crawl(spark, tables)
-    return _external_links(crawl, warc.read_html_pages(crawl.warc_files))
+    scanned = html_links.reduce_to_hrefs(warc.read_html_pages(crawl.warc_files, with_problems=True))
+    return html_links.external_links(set_aside_unread_pages(scanned, new_folder(spark, "warc-links")), crawl.suffixes)
 
 
 def warc_prefix_sample(spark: SparkSession, tables: str, max_bytes: int = 8192) -> DataFrame:

@@ -17,7 +17,7 @@ from hrefinery.sources import warc
 from hrefinery.sources.tables import list_files
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_sql
-from tests.samples import html_record, http_response, warc_record, zipped
+from tests.samples import SUFFIX_RULES, html_record, http_response, warc_record, zipped
 
 FILES = "file_name string, content binary"
 
@@ -145,6 +145,18 @@ def test_records_too_large_to_hold_are_reported_and_passed_over(frame):
     assert warc.read_records(files).first().block_md5 == hashlib.md5(http_response(huge)).hexdigest()
 
 
+@pytest.mark.parametrize("read", [queries.warc_html_responses, queries.warc_external_links, runs.union_archive_links])
+def test_queries_list_the_pages_that_are_too_large(spark, frame, tmp_path, monkeypatch, read):
+    # The page of nothing but zeros is made up for the test.
+    bomb = warc_record(http_response(gzip.compress(bytes(warc.DEFAULT_RECORD_BYTES + 1), 1), "Content-Encoding: gzip"))
+    archive = "f", None, zipped(bomb, html_record("http://elsewhere.com"))
+    for name, rows in {"warc_files": [archive], "wat_lines": [], "suffix_rules": SUFFIX_RULES}.items():
+        frame(rows, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(f"{read.__module__}.new_folder", lambda *_: f"{tmp_path}/out")
+    assert rows_of(read(spark, str(tmp_path)).select("file_name", "record_pos")) == [("f", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/problems")) == [("f", 1, "too_large")]
+
+
 def test_indexed_records_are_fetched_by_their_byte_ranges(spark, suffixes, tmp_path):
     records = [warc_record(b"x", "warcinfo"), html_record("http://b.com", "/in", "http://c.com"), warc_record(b"?")]
     (tmp_path / "in" / "more").mkdir(parents=True)
