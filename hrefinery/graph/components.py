@@ -9,6 +9,8 @@ from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.operators.joins import counted_lookup, join_lookup, prepare_lookup
 from hrefinery.workspace import materialize, measured
 
+_FEWEST_CHANGES_PER_NODE = 0.02
+
 
 def connected_components(graph: DomainGraph) -> DataFrame:
     """``(domain, component, component_size)``, ignoring direction. A component is named by its first domain."""
@@ -40,6 +42,31 @@ def strong_components(graph: DomainGraph) -> DataFrame:
     return _named(graph, reduce(DataFrame.union, settled))
 
 
+def around_pivots(edges: DataFrame, edge_count: int, pivots: DataFrame) -> DataFrame:
+    """``(node, layers)``: the layers in which a node is proved to be in the strong component of the layer's pivot.
+
+    ``layers`` has a bit for each of several graphs on the same nodes. ``edges`` is ``(sender, receiver, layers)`` and
+    ``pivots`` is ``(node, layers)``, with one node per layer. All layers are searched at once on one copy of the edges.
+
+    This is a head start for :func:`strong_components`, which can take these nodes as one. The search ends when it
+    stops paying, and leaves the far members of a component to that function, which is faster on long paths.
+    """
+    doubled = edges.selectExpr("stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)", "layers")
+    offers = pivots.selectExpr("explode(array(node, node + 1)) AS node", "layers AS reached", "0L AS former")
+    merged = F.bit_or("reached").alias("reached"), F.bit_or("former").alias("former")
+    counts = {"changes": F.expr("count_if(reached != former)"), "nodes": F.count("*")}
+    with routes(doubled, 2 * edge_count) as send:
+        for _ in range(1 + edge_count.bit_length()):
+            state, figures = measured(materialize, offers.groupBy("node").agg(*merged), **counts)
+            if figures["changes"] <= _FEWEST_CHANGES_PER_NODE * figures["nodes"]:
+                break
+            changed = state.where("reached != former").selectExpr("node", "reached ^ former AS fresh")
+            news = send(changed).selectExpr("node", "fresh & layers AS reached", "0L AS former").where("reached != 0")
+            offers = state.selectExpr("node", "reached", "reached AS former").unionByName(news)
+    both_ways = F.expr("if(count(*) = 2, bit_and(reached), 0) AS layers")
+    return state.groupBy(F.expr("node & -2 AS node")).agg(both_ways).where("layers != 0")
+
+
 def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges between nodes that have both an incoming and an outgoing edge, and their number."""
     passable = prepare_lookup(

@@ -1,14 +1,14 @@
 """Signs of unnatural linking, combined into a score by which rankings can discount a domain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrefinery.graph.components import strong_components
+from hrefinery.graph.components import around_pivots, strong_components
 from hrefinery.graph.domain_graph import DomainGraph
 from hrefinery.graph.similarity import LinkLists
 from hrefinery.operators.domains import between_domains
-from hrefinery.operators.joins import join_lookup, prepare_lookup
-from hrefinery.workspace import materialize
+from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
+from hrefinery.workspace import materialize, measured
 
 # How far each sign, at full strength and alone, raises the score.
 SIGN_WEIGHTS = {"ring": 0.7, "copied_list": 0.6, "exchange": 0.5, "burst": 0.5}
@@ -25,6 +25,7 @@ _NO_LIMIT = 2**31 - 1
 _MOST_RING_SHARE_OF_CORE = 0.25
 _FULL_RING_SIZE = 100
 _BURST_DAYS = 7
+_FOLDED = "folded"
 
 
 def link_farm_scores(links: DataFrame) -> DataFrame:
@@ -67,40 +68,95 @@ def _rings(pairs: DataFrame) -> DataFrame:
     referrers, where the core falls apart and such a ring does not. Each limit is a layer of one graph.
     A member may have more referrers than the core's own domains, so layer 1 has all links from and to the domains with
     a single referrer, however popular the other end is.
+
+    Most layers hold most of the core. It is folded into one node per layer first, so that only the links outside it
+    are copied for each layer.
     """
-    counts = pairs.groupBy("target_domain").count().toDF("domain", "referrers")
-    referrers = prepare_lookup(counts, bits=F.collect_set(F.length(F.bin(F.col("referrers") - 1))))
-    doubled = sorted(2**bits for bits in referrers.figures["bits"] or () if 2**bits > _FIRST_REFERRER_LIMITS[-1])
-    limits = [1, *_FIRST_REFERRER_LIMITS, *doubled[:-1], _NO_LIMIT]
-    edges = pairs
-    for end in ("source", "target"):
-        edges = join_lookup(edges, referrers.renamed(domain=f"{end}_domain", referrers=end), [f"{end}_domain"], "inner")
-    layered = (
-        edges.withColumn("layer", F.explode(F.lit(limits)))
-        .where("if(layer = 1, least(source, target), greatest(source, target)) <= layer")
-        .selectExpr(*(f"layer || ' ' || {end} AS {end}" for end in ("source_domain", "target_domain")))
+    graph = DomainGraph.from_links(pairs)
+    limits = _referrer_limits(graph)
+    passable = graph.nodes.where("in_degree > 0 AND out_degree > 0")
+    edges, figures = measured(materialize, _with_layers(graph.edges, passable, limits), count=F.count("*"))
+    folded = prepare_lookup(around_pivots(edges, figures["count"], _pivots(passable, limits)))
+    each_layer = F.explode(F.lit(list(range(len(limits)))))
+    for end in ("sender", "receiver"):
+        edges = _with_folds(edges, folded, end)
+    layered = materialize(
+        edges.withColumn("layer", each_layer)
+        .where("getbit(layers, layer) = 1")
+        .groupBy("layer", _unless_folded("sender").alias("sender"), _unless_folded("receiver").alias("receiver"))
+        .count()
+        .select(_name(F.col("sender")).alias("source_domain"), _name(F.col("receiver")).alias("target_domain"), "count")
     )
     cycles = strong_components(DomainGraph.from_links(layered)).where("component_size > 1")
-    members = prepare_lookup(cycles.select("domain", "component"))
-    from_members = join_lookup(layered, members.renamed(domain="source_domain"), ["source_domain"], "inner")
-    same_cycle = ["target_domain", "component"]
-    inside = join_lookup(from_members, members.renamed(domain="target_domain"), same_cycle, "left_semi")
-
-    named = members.rows.withColumn("domain", F.regexp_replace("domain", "^[0-9]+ ", ""))
-    sizes = F.count("*").alias("size"), F.sum("referrers").alias("incoming")
-    groups = join_lookup(named, referrers, ["domain"], "inner").groupBy("component").agg(*sizes)
-    largest = members.rows.groupBy("component").count().agg(F.max("count")).scalar()
-    is_cut_off = F.col("component").startswith(f"{_NO_LIMIT} ") & (F.col("size") < largest)
+    members = prepare_lookup(cycles.selectExpr("domain AS name", "component"))
+    from_members = _in_cycles(layered, members, F.col("source_domain")).withColumnRenamed("component", "origin")
+    inside = _in_cycles(from_members, members, F.col("target_domain")).where("component = origin")
+
+    in_layers = _with_folds(passable, folded, "node").withColumn("layer", each_layer)
+    named = _in_cycles(in_layers, members, _name(_unless_folded("node")))
+    sizes = F.count("*").alias("size"), F.sum("in_degree").alias("incoming")
+    groups = prepare_lookup(named.groupBy("component").agg(*sizes).where("size > 1"), largest=F.max("size"))
+    largest = groups.figures["largest"] or 0
+    is_cut_off = F.col("component").startswith(f"{len(limits) - 1} ") & (F.col("size") < largest)
     rings = (
-        groups.where(is_cut_off | (F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest))
-        .join(inside.groupBy("component").count(), "component")
+        groups.rows.where(is_cut_off | (F.col("size") <= _MOST_RING_SHARE_OF_CORE * largest))
+        .join(inside.groupBy("component").agg(F.sum("count").alias("count")), "component")
         .selectExpr("component", f"(1 - 1 / size) * count / incoming * least(1, {_FULL_RING_SIZE} / size) AS ring")
     )
-    everyone = pairs.selectExpr("explode(array(source_domain, target_domain)) AS domain", "0D AS ring")
-    in_rings = join_lookup(named, rings, ["component"], "inner").drop("component")
+    everyone = graph.nodes.selectExpr("domain", "0D AS ring")
+    in_rings = join_lookup(named, rings, ["component"], "inner").select("domain", "ring")
     return everyone.unionByName(in_rings).groupBy("domain").agg(F.max("ring").alias("ring"))
 
 
+def _referrer_limits(graph: DomainGraph) -> list[int]:
+    magnitudes = graph.nodes.where("in_degree > 0").selectExpr("collect_set(length(bin(in_degree - 1)))").first()[0]
+    doubled = sorted(2**bits for bits in magnitudes if 2**bits > _FIRST_REFERRER_LIMITS[-1])
+    return [1, *_FIRST_REFERRER_LIMITS, *doubled[:-1], _NO_LIMIT]
+
+
+def _with_layers(edges: DataFrame, nodes: DataFrame, limits: list[int]) -> DataFrame:
+    """The edges between these nodes, with a bit in ``layers`` for each limit that admits the edge."""
+    referrers = prepare_lookup(nodes.select("node", "in_degree"))
+    for end in ("sender", "receiver"):
+        edges = join_lookup(edges, referrers.renamed(node=end, in_degree=f"to_{end}"), [end], "inner")
+    bits = (
+        f"if({'least' if limit == 1 else 'greatest'}(to_sender, to_receiver) <= {limit}, {1 << layer}L, 0L)"
+        for layer, limit in enumerate(limits)
+    )
+    return edges.selectExpr("sender", "receiver", f"{' | '.join(bits)} AS layers")
+
+
+def _pivots(nodes: DataFrame, limits: list[int]) -> DataFrame:
+    """The best connected node of each layer, as the likeliest to be in its core. The choice changes no result."""
+    return (
+        nodes.select("*", F.posexplode(F.lit(limits)).alias("layer", "most"))
+        .where("in_degree <= most")
+        .groupBy("layer")
+        .agg(F.expr("max_by(node, double(in_degree) * out_degree) AS node"))
+        .selectExpr("node", "shiftleft(1L, layer) AS layers")
+    )
+
+
+def _with_folds(rows: DataFrame, folded: Lookup, node: str) -> DataFrame:
+    return join_lookup(rows, folded.renamed(node=node, layers=f"{node}_folds"), [node])
+
+
+def _unless_folded(node: str) -> Column:
+    return F.expr(f"if(getbit({node}_folds, layer) = 1, NULL, {node})")
+
+
+def _name(node: Column) -> Column:
+    """A node's name within its layer. The folded nodes, given as null, share one."""
+    return F.concat_ws(" ", F.col("layer").cast("string"), F.coalesce(node.cast("string"), F.lit(_FOLDED)))
+
+
+def _in_cycles(rows: DataFrame, members: Lookup, name: Column) -> DataFrame:
+    """The rows whose ``name`` is in a cycle, with its ``component``. Folded nodes are one without any others."""
+    joined = join_lookup(rows.withColumn("name", name), members, ["name"])
+    alone = F.when(F.col("name").endswith(_FOLDED), F.col("name"))
+    return joined.withColumn("component", F.coalesce("component", alone)).dropna(subset="component").drop("name")
+
+
 def _copied_lists(pairs: DataFrame) -> DataFrame:
     lists = LinkLists.from_links(pairs)
     near_copies = lists.lists_with_a_twin().withColumn("strength", F.lit(_NEAR_COPY_STRENGTH))
