@@ -1,17 +1,21 @@
-"""Measures of how many links apart domains are. Each step sends from, and writes, only the nodes that just changed."""
+"""Measures of how many links apart domains are. Each step sends only from the nodes that just changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
-from hrefinery.workspace import Stage, measured, write_stage
+from hrefinery.workspace import Stage, materialize, measured, tasks_for, write_stage
 
 _GROWTH_BEFORE_MERGE = 4
+_SKETCHES_PER_TASK = 50_000
+_RECEIVERS_PER_ROW = 1_000
+_GROUPS_IN_MEMORY_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def hops_to(graph: DomainGraph, goals: DataFrame) -> DataFrame:
@@ -36,32 +40,104 @@ def harmonic_centrality(graph: DomainGraph, precision: int = 10) -> DataFrame:
     registers, of the domains within the current distance. What the sketch gains in a step lies at
     exactly that distance. The steps go on until no sketch changes. The default has a standard error of
     about 3% at 1 KB per domain.
+
+    A sketch is sent once to each task that needs it, not once per edge. Sketches are stored and sent in order of size,
+    so the nearly equal ones of domains behind the same hub lie side by side, where compression removes most of them.
     """
+    spark = graph.nodes.sparkSession
+    node_count = graph.nodes.count()
+    tasks = tasks_for(spark, node_count, _SKETCHES_PER_TASK)
     balls = _NodeLog(latest=_of_last_step)
-    changed = (
-        graph.nodes.groupBy("node")
+    frontier = balls.append(
+        graph.nodes.groupBy("node", "out_degree")
         .agg(F.hll_sketch_agg("node", precision).alias("ball"))
-        .selectExpr("node", "0 AS step", "ball", "1L AS size", "0D AS centrality")
+        .selectExpr("node", "out_degree", "0 AS step", "ball", "1L AS size", "0D AS centrality")
     )
-    with routes(graph.edges, graph.edge_count) as send:
+    with routes(_receiver_lists(graph, tasks), graph.edge_count) as send, _merging_in_memory(spark):
         for distance in count(1):
-            if (frontier := balls.append(changed)) is None:
-                return graph.with_domains(balls.rows().select("node", "centrality"))
-            arrivals = send(frontier.select("node", "ball"))
-            news = prepare_lookup(arrivals.groupBy("node").agg(F.hll_union_agg("ball").alias("news")))
-            changed = (
-                join_lookup(balls.rows(among=news), news, ["node"], "inner")
-                .withColumn("grown", F.hll_union("ball", "news"))
-                .where(_content(F.col("grown")) != _content(F.col("ball")))
-                .selectExpr("*", "greatest(hll_sketch_estimate(grown) - size, 0) AS gain")
-                .selectExpr(
-                    "node",
-                    f"{distance} AS step",
-                    "grown AS ball",
-                    "size + gain AS size",
-                    f"centrality + gain / {distance} AS centrality",
-                )
-            )
+            if frontier is None or not (sent := frontier.agg(F.sum("out_degree")).first()[0]):
+                return graph.with_domains(_of_last_step(balls.history().drop("ball")).select("node", "centrality"))
+            senders = frontier.where("out_degree > 0")
+            news = _news(send(senders.select("node", "size", "ball")), tasks)
+            # Once the sketches sent outnumber the nodes, rewriting all nodes costs less than keeping older runs.
+            if sent > node_count:
+                everyone = balls.replace(_grown(balls.history(), news, distance, tasks))
+                frontier = everyone.where(F.col("step") == distance)
+            else:
+                reached = send(senders.select("node")).selectExpr("explode(flatten(lists.receivers)) AS node")
+                grown = _grown(balls.history(among=prepare_lookup(reached.distinct())), news, distance, tasks)
+                frontier = balls.append(grown.where(F.col("step") == distance))
+
+
+def _receiver_lists(graph: DomainGraph, tasks: int) -> DataFrame:
+    """Edges from each sender to ``lists`` of ``(task, receivers)``, in several rows if it has many receivers.
+
+    A receiver belongs to one task, unless it has more edges than half a task should hold. Then all tasks share them.
+    """
+    crowded = F.col("in_degree") > max(_SKETCHES_PER_TASK, graph.edge_count // (2 * tasks))
+    hubs = [row.node for row in graph.nodes.where(crowded).select("node").collect()]
+    task = F.pmod(F.hash("receiver", F.when(F.col("receiver").isin(hubs), F.col("sender"))), F.lit(tasks))
+    long_lists = graph.nodes.where(F.col("out_degree") > _RECEIVERS_PER_ROW).selectExpr(
+        "node AS sender", f"ceil(out_degree / {_RECEIVERS_PER_ROW}) AS parts"
+    )
+    return materialize(
+        join_lookup(graph.edges, long_lists, ["sender"])
+        .select("sender", "receiver", task.alias("task"), F.expr("pmod(xxhash64(receiver), nvl(parts, 1)) AS part"))
+        .repartition(tasks, "sender", "part")
+        .groupBy("sender", "part", "task")
+        .agg(F.collect_list("receiver").alias("receivers"))
+        .groupBy("sender", "part")
+        .agg(F.collect_list(F.struct("task", "receivers")).alias("lists"))
+        .withColumnRenamed("part", "receiver")
+    )
+
+
+def _news(sent: DataFrame, tasks: int) -> DataFrame:
+    """``(node, news)``: the union of the sketches sent to a node. Each task that shares a hub gives a row for it."""
+    return (
+        sent.sortWithinPartitions("size")
+        .select(F.inline("lists"), "ball")
+        .repartitionById(tasks, "task")
+        .select("task", F.explode("receivers").alias("node"), "ball")
+        .groupBy("task", "node")
+        .agg(F.hll_union_agg("ball").alias("news"))
+        .drop("task")
+        .sortWithinPartitions(F.hll_sketch_estimate("news"))
+    )
+
+
+def _grown(history: DataFrame, news: DataFrame, distance: int, tasks: int) -> DataFrame:
+    """Each node's last row with its news taken in. ``step`` becomes this distance where the sketch has changed."""
+    last = F.max_by(F.struct(*history.columns), "step").alias("last")
+    return (
+        history.unionByName(news, allowMissingColumns=True)
+        .repartition(tasks, "node")
+        .groupBy("node")
+        .agg(last, F.expr("if(count(news) > 0, hll_union_agg(news), NULL) AS news"))
+        .selectExpr("last.*", "explode(array(hll_union(last.ball, news))) AS grown")
+        .withColumn("changed", _content(F.col("grown")) != _content(F.col("ball")))
+        .selectExpr("*", "if(changed, greatest(hll_sketch_estimate(grown) - size, 0), 0) AS gain")
+        .selectExpr(
+            "node",
+            "out_degree",
+            f"if(changed, {distance}, step) AS step",
+            "if(changed, grown, ball) AS ball",
+            "size + gain AS size",
+            f"centrality + gain / {distance} AS centrality",
+        )
+        .sortWithinPartitions("size")
+    )
+
+
+@contextmanager
+def _merging_in_memory(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a sketch for each of its nodes. Spark would otherwise sort, and spill, one for each edge."""
+    earlier = spark.conf.get(_GROUPS_IN_MEMORY_SETTING)
+    spark.conf.set(_GROUPS_IN_MEMORY_SETTING, str(_SKETCHES_PER_TASK * 5 // 4))
+    try:
+        yield
+    finally:
+        spark.conf.set(_GROUPS_IN_MEMORY_SETTING, earlier)
 
 
 class _NodeLog:
@@ -87,10 +163,21 @@ class _NodeLog:
         stage, size = newest
         return stage.rows if size else None
 
-    def rows(self, among: Lookup | None = None) -> DataFrame:
-        """The current rows, optionally only of some nodes. A few nodes are picked out without a shuffle."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the current rows of all nodes in place of every run, and return them."""
+        outdated, self._runs = self._runs, [_stored(rows)]
+        for stage, _ in outdated:
+            stage.release()
+        return _union(self._runs)
+
+    def history(self, among: Lookup | None = None) -> DataFrame:
+        """All stored rows, optionally only of some nodes. A few nodes are picked out without a shuffle."""
         rows = _union(self._runs)
-        return self._latest(rows if among is None else join_lookup(rows, among, ["node"], "left_semi"))
+        return rows if among is None else join_lookup(rows, among, ["node"], "left_semi")
+
+    def rows(self, among: Lookup | None = None) -> DataFrame:
+        """The current rows of :meth:`history`."""
+        return self._latest(self.history(among))
 
 
 def _stored(rows: DataFrame) -> tuple[Stage, int]:

@@ -3,6 +3,7 @@
 They are kept in the shared folder that the session names in ``spark.checkpoint.dir``.
 """
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Iterator
@@ -26,6 +27,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give none more than its share, however the session sizes shuffles."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder below the shared one. Only local mode may do without the setting."""
     context = spark.sparkContext

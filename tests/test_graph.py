@@ -121,6 +121,26 @@ def test_a_chain_on_a_large_core_writes_only_its_frontier(frame, graph_of, monke
     assert len(written) > len(chain) and sum(written) < 2 * 2000 + 200
 
 
+def test_a_dense_graph_keeps_one_sketch_per_domain_and_shares_its_hub(spark, graph_of, monkeypatch):
+    names, read, union = [f"n{number}" for number in range(40)], [], distances._union
+    pairs = [(name, names[(at + step) % 40]) for at, name in enumerate(names) for step in range(1, 14)]
+    pairs += [(name, "hub") for name in names]
+
+    def count_rows(runs):
+        read.append(sum(size for _, size in runs))
+        return union(runs)
+
+    monkeypatch.setattr(distances, "_union", count_rows)
+    monkeypatch.setattr(distances, "_SKETCHES_PER_TASK", 5, raising=False)
+    monkeypatch.setattr(distances, "_RECEIVERS_PER_ROW", 4, raising=False)
+    setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    earlier = spark.conf.get(setting)
+    found = dict(rows_of(distances.harmonic_centrality(graph_of(pairs))))
+    assert found == pytest.approx(Graph(pairs).harmonic_centrality())
+    assert max(read) == len(found)
+    assert spark.conf.get(setting) == earlier
+
+
 def test_long_chains_and_rings_take_few_steps(spark, graph_of):
     pairs = [*pairwise(f"c{number}" for number in range(300)), *ring(*(f"r{number}" for number in range(500)))]
     graph = graph_of(pairs)
