@@ -6,10 +6,13 @@ vocabulary may be of any size. Sums are taken over whole numbers, so reruns agre
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hrefinery.operators.joins import join_lookup, prepare_lookup
+from hrefinery.workspace import materialize, measured, tasks_for
 
 _FIXED_POINT = 1_000_000
+_ROWS_PER_TASK = 500_000
 
 
 def classify(features: DataFrame, labels: DataFrame, smoothing: float = 30.0) -> DataFrame:
@@ -18,23 +21,42 @@ def classify(features: DataFrame, labels: DataFrame, smoothing: float = 30.0) ->
     ``labels`` is ``(site, label)`` for the sites to learn from. A feature's labels are smoothed as if it
     had also been seen on ``smoothing`` sites with the usual mix of labels, so that rare features say little.
     Features are far from independent; probabilities are softened by their number to make up for that.
+
+    A site's features meet before they are turned into votes, so a task holds the sums of its own sites only, and
+    the number of tasks grows with the input. A site with more features than a task should hold is shared by all.
     """
-    training = prepare_lookup(labels, total=F.count("*"))
+    spark = features.sparkSession
+    training = prepare_lookup(labels, total=F.count("*"), labels=F.collect_set("label"))
+    names = list(training.figures["labels"] or ())
+    crowded = F.collect_list(F.when(F.col("count") > _ROWS_PER_TASK, F.col("site")))
+    sizes, figures = measured(materialize, features.groupBy("site").count(), rows=F.sum("count"), crowded=crowded)
+    tasks = tasks_for(spark, max(figures["rows"] or 0, sizes.count() * len(names)), _ROWS_PER_TASK)
     priors = training.rows.groupBy("label").agg((F.count("*") / F.lit(training.figures["total"])).alias("prior"))
     counts = join_lookup(features, training, ["site"], "inner").groupBy("feature", "label").count()
     # The part of a feature's likelihood that is the same for all labels cancels, which keeps the model sparse.
     support = f"bigint({_FIXED_POINT} * log1p(count / ({smoothing} * prior))) AS score"
     model = join_lookup(counts, priors, ["label"], "inner").selectExpr("feature", "label", support)
-    votes = join_lookup(features, model, ["feature"], "inner").drop("feature")
+    # A vote travels as one number, whose last digit in this base is the place of its label.
+    base, in_order = max(len(names), 1), F.lit(names).cast(ArrayType(labels.schema["label"].dataType))
+    vote = F.col("score") * base + F.array_position(in_order, F.col("label")) - 1
+    by_feature = model.repartition(tasks, "feature").groupBy("feature").agg(F.collect_list(vote).alias("votes"))
+    votes = (
+        join_lookup(features, by_feature, ["feature"], "inner", tasks=tasks)
+        .withColumn("slice", F.when(F.col("site").isin(figures["crowded"]), F.hash("feature") % tasks))
+        .repartition(tasks, *(keys := ["site", "slice"] if figures["crowded"] else ["site"]))
+        .select(*keys, F.explode("votes").alias("vote"))
+        .groupBy(*keys, F.expr(f"int(vote % {base}) AS place"))
+        .agg(F.expr(f"sum(vote div {base}) AS score"))
+        .select("site", in_order[F.col("place")].alias("label"), "score")
+    )
     starts = (
-        features.groupBy("site")
-        .count()
-        .withColumn("labels", priors.agg(F.collect_list(F.struct("label", "prior"))).scalar())
+        sizes.withColumn("labels", priors.agg(F.collect_list(F.struct("label", "prior"))).scalar())
         .select("site", "count", F.inline("labels"))
         .selectExpr("site", "label", f"bigint({_FIXED_POINT} * ln(prior)) AS score", "count")
     )
     return (
         starts.unionByName(votes, allowMissingColumns=True)
+        .repartition(tasks, "site")
         .groupBy("site", "label")
         .agg(F.expr(f"-sum(score) / {_FIXED_POINT} / sqrt(max(count)) AS cost"))
         .groupBy("site")

@@ -12,9 +12,10 @@ from hrefinery.learning.naive_bayes import classify
 from hrefinery.operators.categories import directory_categories
 from hrefinery.operators.enrichment import with_ad_flag
 from hrefinery.operators.suffixes import SuffixList
-from hrefinery.workspace import materialize
+from hrefinery.workspace import materialize, tasks_for
 
 _NAME_PIECE = 4
+_LINKS_PER_TASK = 250_000
 # What one link says about which of its two sites.
 _LINK_FEATURES = """stack(5,
     target, 'section', target_section,
@@ -43,8 +44,11 @@ def site_features(links: DataFrame, suffixes: SuffixList) -> tuple[DataFrame, Da
         urls.subsection(urls.path("target_url"), "loose").alias("target_section"),
         F.regexp_extract("target_url", r"\?([^=&#]*+)", 1).alias("parameter"),
     )
+    # A task remembers every feature that it has seen, so it gets a fixed share of the links.
+    tasks = tasks_for(links.sparkSession, links.count(), _LINKS_PER_TASK)
     from_links = materialize(
-        sightings.selectExpr(f"{_LINK_FEATURES} AS (site, kind, value)")
+        sightings.repartition(tasks, "source", "target")
+        .selectExpr(f"{_LINK_FEATURES} AS (site, kind, value)")
         .dropna()
         .selectExpr("site", "kind", "xxhash64(kind, value) AS feature")
         .distinct()

@@ -61,12 +61,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     counts: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts a small lookup and salts the hot keys otherwise.
 
     Salting scatters the facts of each hot key and repeats only those keys' lookup rows. The salt is a
     hash of the row, so a retried task sends every row to the same place as before. A caller that already
     has the number of ``links`` per key passes it as ``counts``, which saves a pass to find the hot keys.
+    ``tasks`` sets the number of tasks of a salted join, which is otherwise left to the session.
     """
     if isinstance(lookup, DataFrame):
         lookup = prepare_lookup(lookup)
@@ -77,6 +79,8 @@ def join_lookup(
     scattered = facts.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(facts), F.lit(_SALTS))).otherwise(0))
     last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
     repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    if tasks is not None:
+        scattered, repeated = (side.repartition(tasks, *keys, "_salt") for side in (scattered, repeated))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,12 +1,14 @@
 import hashlib
+import re
 from collections import Counter
 from statistics import mean
 
 import pytest
 
+from hrefinery.learning import naive_bayes
 from hrefinery.learning.sites import predict_categories, score_ad_sites
 from hrefinery.plans.sites import learn_ad_sites, learn_site_category
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 TOPICS = {"Food": "recipes", "Sport": "scores", "Travel": "hotels"}
 SITES = {f"site{number}.com": sorted(TOPICS)[number % 3] for number in range(90)}
@@ -50,6 +52,18 @@ def test_ad_scores_ignore_the_held_out_labels(frame, links, suffixes):
     assert set(scores([]).values()) == {0.0} and set(scores(found).values()) == {1.0}
 
 
+def test_more_features_get_more_tasks_and_the_same_guesses(spark, monkeypatch, without_broadcasts):
+    """Site 0 has more features than a small task holds."""
+    features = spark.range(600).selectExpr("string(if(id < 100, 0, id div 5)) AS site", "id % 100 AS feature")
+    labels = spark.range(20, 80).selectExpr("string(id) AS site", "string(id % 4) AS label")
+    expected = dict(naive_bayes.classify(features, labels).collect())
+    monkeypatch.setattr(naive_bayes, "_ROWS_PER_TASK", 20, raising=False)
+    guesses = naive_bayes.classify(features, labels)
+    assert int(re.findall(r"hashpartitioning\(site#\d+, (\d+)\)", plan_of(guesses))[-1]) >= 600 / 20
+    assert dict(guesses.collect()) == expected
+    assert all(expected[str(site)][0].label == str(site % 4) for site in range(20, 120))
+
+
 def test_held_out_accuracy_on_the_link_table(spark, tables):
     known = learn_site_category(spark, tables).where("known_category IS NOT NULL").collect()
     ((commonest, _),) = Counter(row.known_category for row in known if not row.held_out).most_common(1)
