@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from hrefinery.graph.domain_graph import DomainGraph, routes
 from hrefinery.operators.joins import counted_lookup, join_lookup, prepare_lookup
-from hrefinery.workspace import materialize, measured
+from hrefinery.workspace import counted, materialize, measured
 
 _FEWEST_CHANGES_PER_NODE = 0.02
+_FEWEST_DEAD_ENDS_PER_EDGE = 0.1
+# Starting a step costs about as much as handling this many rows, so a smaller saving is not worth one.
+_ROWS_WORTH_A_STEP = 5_000
 
 
 def connected_components(graph: DomainGraph) -> DataFrame:
@@ -18,9 +21,18 @@ def connected_components(graph: DomainGraph) -> DataFrame:
 
 
 def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
-    """``(node, label)`` for both ends of the edges ``(sender, receiver)``: the lowest id that each is connected to."""
+    """``(node, label)`` for both ends of the edges ``(sender, receiver)``: the lowest id that each is connected to.
+
+    A node tells its neighbours and its former label about a better one.
+    """
     both_ways = edges.selectExpr("stack(2, sender, receiver, receiver, sender) AS (sender, receiver)")
-    return _lowest_ancestors(both_ways, 2 * edge_count, symmetric=True)
+    state, figures = _lowest_offers(_first_offers(both_ways))
+    with routes(both_ways, 2 * edge_count) as send:
+        while figures["changes"]:
+            changed = state.where("label < former")
+            news = send(changed.drop("former")).unionByName(changed.selectExpr("former AS node", "label"))
+            state, figures = _step(state, figures["nodes"], news)
+    return state.drop("former")
 
 
 def strong_components(graph: DomainGraph) -> DataFrame:
@@ -31,14 +43,14 @@ def strong_components(graph: DomainGraph) -> DataFrame:
     differ in either cannot lie within a component and is dropped, so the rest falls apart quickly.
     """
     settled = [graph.nodes.selectExpr("node", "node AS label").limit(0)]
-    edges, edge_count = _without_dead_ends(graph.edges)
+    edges, edge_count = _without_dead_ends(graph.edges, graph.edge_count)
     while edge_count:
         lowest = prepare_lookup(_lowest_relatives(edges, edge_count))
         settled.append(lowest.rows.where("ancestor = descendant").select("node", "ancestor"))
         from_unsettled = join_lookup(edges, lowest.renamed(node="sender"), ["sender"]).where("ancestor != descendant")
         alike = ["receiver", "ancestor", "descendant"]
         inside = join_lookup(from_unsettled, lowest.renamed(node="receiver"), alike, "left_semi")
-        edges, edge_count = _without_dead_ends(materialize(inside.select("sender", "receiver")))
+        edges, edge_count = _without_dead_ends(*counted(inside.select("sender", "receiver")))
     return _named(graph, reduce(DataFrame.union, settled))
 
 
@@ -46,16 +58,16 @@ def around_pivots(edges: DataFrame, edge_count: int, pivots: DataFrame) -> DataF
     """``(node, layers)``: the layers in which a node is proved to be in the strong component of the layer's pivot.
 
     ``layers`` has a bit for each of several graphs on the same nodes. ``edges`` is ``(sender, receiver, layers)`` and
-    ``pivots`` is ``(node, layers)``, with one node per layer. All layers are searched at once on one copy of the edges.
+    ``pivots`` is ``(node, layers)``, with one node per layer or several that are known to reach each other in it.
+    All layers are searched at once on one copy of the edges.
 
     This is a head start for :func:`strong_components`, which can take these nodes as one. The search ends when it
     stops paying, and leaves the far members of a component to that function, which is faster on long paths.
     """
-    doubled = edges.selectExpr("stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)", "layers")
     offers = pivots.selectExpr("explode(array(node, node + 1)) AS node", "layers AS reached", "0L AS former")
     merged = F.bit_or("reached").alias("reached"), F.bit_or("former").alias("former")
     counts = {"changes": F.expr("count_if(reached != former)"), "nodes": F.count("*")}
-    with routes(doubled, 2 * edge_count) as send:
+    with routes(both_directions(edges), 2 * edge_count) as send:
         for _ in range(1 + edge_count.bit_length()):
             state, figures = measured(materialize, offers.groupBy("node").agg(*merged), **counts)
             if figures["changes"] <= _FEWEST_CHANGES_PER_NODE * figures["nodes"]:
@@ -67,26 +79,38 @@ def around_pivots(edges: DataFrame, edge_count: int, pivots: DataFrame) -> DataF
     return state.groupBy(F.expr("node & -2 AS node")).agg(both_ways).where("layers != 0")
 
 
-def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges between nodes that have both an incoming and an outgoing edge, and their number."""
-    passable = prepare_lookup(
-        edges.selectExpr("stack(2, sender, true, receiver, false) AS (node, sends)")
-        .groupBy("node")
-        .agg(F.expr("any(sends) AND any(NOT sends) AS passable"))
-        .where("passable")
-        .select("node")
-    )
-    for end in ("sender", "receiver"):
-        edges = join_lookup(edges, passable.renamed(node=end), [end], "left_semi")
-    remaining, figures = measured(materialize, edges, count=F.count("*"))
-    return remaining, figures["count"]
+def both_directions(edges: DataFrame) -> DataFrame:
+    """The edges and a reversed copy of them on the odd ids, so that one search runs forwards and backwards."""
+    doubled = "stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)"
+    return edges.selectExpr(doubled, *edges.drop("sender", "receiver").columns)
+
+
+def _without_dead_ends(edges: DataFrame, edge_count: int) -> tuple[DataFrame, int]:
+    """The edges between nodes that have both an incoming and an outgoing edge, and their number.
+
+    Dropping the others leaves new dead ends, so this is repeated for as long as it pays.
+    """
+    while edge_count:
+        passable = prepare_lookup(
+            edges.selectExpr("stack(2, sender, true, receiver, false) AS (node, sends)")
+            .groupBy("node")
+            .agg(F.expr("any(sends) AND any(NOT sends) AS passable"))
+            .where("passable")
+            .select("node")
+        )
+        for end in ("sender", "receiver"):
+            edges = join_lookup(edges, passable.renamed(node=end), [end], "left_semi")
+        before = edge_count
+        edges, edge_count = counted(edges)
+        if before - edge_count < max(_FEWEST_DEAD_ENDS_PER_EDGE * before, _ROWS_WORTH_A_STEP):
+            break
+    return edges, edge_count
 
 
 def _lowest_relatives(edges: DataFrame, edge_count: int) -> DataFrame:
-    """``(node, ancestor, descendant)``. Odd ids carry a reversed copy of the graph, so one search finds both."""
-    doubled = edges.selectExpr("stack(2, sender, receiver, receiver + 1, sender + 1) AS (sender, receiver)")
+    """``(node, ancestor, descendant)``."""
     return (
-        _lowest_ancestors(doubled, 2 * edge_count, symmetric=False)
+        _ancestors(both_directions(edges), 2 * edge_count)
         .groupBy(F.expr("node & -2 AS node"))
         .agg(
             F.expr("min(label) FILTER (WHERE node & 1 = 0) AS ancestor"),
@@ -95,26 +119,57 @@ def _lowest_relatives(edges: DataFrame, edge_count: int) -> DataFrame:
     )
 
 
-def _lowest_ancestors(edges: DataFrame, edge_count: int, symmetric: bool) -> DataFrame:
-    """``(node, label)``, where the label is the lowest id that can reach the node, its own included.
+def _ancestors(edges: DataFrame, edge_count: int) -> DataFrame:
+    """A few rows ``(node, label)`` per node. Their least label is the lowest id that can reach it, its own included.
 
-    Besides passing labels along edges, a node takes over its label's label, so long chains need few
-    steps. On ``symmetric`` edges it also tells its former label about a better one.
+    Most labels are final after a few steps, while the rest may travel for many more. So once rewriting unchanged
+    labels has cost as much as a new layout of the edges, they are set aside. Each edge remembers the label of its
+    receiver as ``former`` and lets only better ones pass, and the steps go on with just the nodes that change.
     """
-    lowest = F.min("label").alias("label"), F.min("former").alias("former")
-    counts = {"changes": F.expr("count_if(label < former)"), "nodes": F.count("*")}
-    first_offers = "stack(2, receiver, least(sender, receiver), sender, sender) AS (node, label)"
-    offers = edges.selectExpr(first_offers).selectExpr("*", "node AS former")
-    with routes(edges, edge_count) as send:
-        while True:
-            state, figures = measured(materialize, offers.groupBy("node").agg(*lowest), **counts)
-            if not figures["changes"]:
-                return state.drop("former")
-            changed = state.where("label < former")
-            news = send(changed.drop("former")).unionByName(_labels_of_labels(state, figures["nodes"]))
-            if symmetric:
-                news = news.unionByName(changed.selectExpr("former AS node", "label"))
-            offers = state.selectExpr("node", "label", "label AS former").unionByName(news, allowMissingColumns=True)
+    state, figures = _lowest_offers(_first_offers(edges))
+    edges, set_aside = edges.withColumn("former", F.col("receiver")), []
+    while True:
+        unchanged = 0
+        with routes(edges, edge_count) as send:
+            while figures["changes"] and unchanged <= edge_count + _ROWS_WORTH_A_STEP:
+                news = send(state.where("label < former").drop("former")).where("label < former")
+                state, figures = _step(state, figures["nodes"], news)
+                if figures["nodes"] > 8 * figures["changes"]:
+                    unchanged += figures["nodes"] - figures["changes"]
+        set_aside.append(state.drop("former"))
+        if not figures["changes"]:
+            return reduce(DataFrame.union, set_aside)
+        edges, edge_count = counted(_remembering(edges, set_aside[-1], figures["nodes"]))
+        state, figures = state.where("label < former"), figures | {"nodes": figures["changes"]}
+
+
+def _remembering(edges: DataFrame, labels: DataFrame, node_count: int) -> DataFrame:
+    """The edges with these labels as ``former``, and a shortcut from each label to the nodes that hold it."""
+    held = labels.where("label < node").withColumnRenamed("node", "receiver")
+    return (
+        join_lookup(edges, counted_lookup(held, node_count), ["receiver"])
+        .selectExpr("sender", "receiver", "least(former, label) AS former")
+        .union(held.select("label", "receiver", "label"))
+    )
+
+
+def _first_offers(edges: DataFrame) -> DataFrame:
+    offers = edges.selectExpr("stack(2, receiver, least(sender, receiver), sender, sender) AS (node, label)")
+    return offers.selectExpr("*", "node AS former")
+
+
+def _lowest_offers(offers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored state ``(node, label, former)``, and its numbers of ``nodes`` and ``changes``."""
+    lowest = offers.groupBy("node").agg(F.min("label").alias("label"), F.min("former").alias("former"))
+    return measured(materialize, lowest, changes=F.expr("count_if(label < former)"), nodes=F.count("*"))
+
+
+def _step(state: DataFrame, node_count: int, news: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Besides the labels in ``news``, a node takes over its label's label, so long chains need few steps."""
+    offers = state.selectExpr("node", "label", "label AS former")
+    for others in (news, _labels_of_labels(state, node_count)):
+        offers = offers.unionByName(others, allowMissingColumns=True)
+    return _lowest_offers(offers)
 
 
 def _labels_of_labels(state: DataFrame, node_count: int) -> DataFrame:

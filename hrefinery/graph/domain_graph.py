@@ -33,7 +33,11 @@ class DomainGraph:
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "DomainGraph":
-        pairs = materialize(between_domains(links).select("source_domain", "target_domain").distinct())
+        return cls.from_pairs(materialize(between_domains(links).select("source_domain", "target_domain").distinct()))
+
+    @classmethod
+    def from_pairs(cls, pairs: DataFrame) -> "DomainGraph":
+        """From stored links that are already one per pair of different domains."""
         ends = pairs.selectExpr("stack(2, source_domain, true, target_domain, false) AS (domain, is_source)")
         degrees = ends.groupBy("domain").agg(
             F.expr("count_if(NOT is_source) AS in_degree"), F.expr("count_if(is_source) AS out_degree")

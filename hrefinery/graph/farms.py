@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrefinery.graph.components import around_pivots, strong_components
+from hrefinery.graph.components import around_pivots, both_directions, strong_components
 from hrefinery.graph.domain_graph import DomainGraph
 from hrefinery.graph.similarity import LinkLists
 from hrefinery.operators.domains import between_domains
-from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
-from hrefinery.workspace import materialize, measured
+from hrefinery.operators.joins import Lookup, counted_lookup, join_lookup, prepare_lookup
+from hrefinery.workspace import counted, materialize
 
 # How far each sign, at full strength and alone, raises the score.
 SIGN_WEIGHTS = {"ring": 0.7, "copied_list": 0.6, "exchange": 0.5, "burst": 0.5}
@@ -26,6 +26,11 @@ _MOST_RING_SHARE_OF_CORE = 0.25
 _FULL_RING_SIZE = 100
 _BURST_DAYS = 7
 _FOLDED = "folded"
+# The layers whose core is sought first, and the share of the nodes from which that core is a start for the others.
+_SPARSE_LAYERS = 4
+_LEAST_CORE_SHARE = 0.1
+_TRIED_PIVOTS = 64
+_TRIAL_STEPS = 3
 
 
 def link_farm_scores(links: DataFrame) -> DataFrame:
@@ -70,29 +75,30 @@ def _rings(pairs: DataFrame) -> DataFrame:
     a single referrer, however popular the other end is.
 
     Most layers hold most of the core. It is folded into one node per layer first, so that only the links outside it
-    are copied for each layer.
+    are copied for each layer. Nor is a link copied into a layer in which it starts or stops at a dead end.
     """
-    graph = DomainGraph.from_links(pairs)
+    graph = DomainGraph.from_pairs(pairs)
     limits = _referrer_limits(graph)
     passable = graph.nodes.where("in_degree > 0 AND out_degree > 0")
-    edges, figures = measured(materialize, _with_layers(graph.edges, passable, limits), count=F.count("*"))
-    folded = prepare_lookup(around_pivots(edges, figures["count"], _pivots(passable, limits)))
-    each_layer = F.explode(F.lit(list(range(len(limits)))))
+    edges = materialize(_with_layers(graph.edges, passable, limits))
+    nodes, node_count = counted(passable.join(_open_layers(edges), "node"))
+    nodes = materialize(nodes.join(_folds(edges, nodes, node_count, len(limits)), "node", "left"))
+    ends = counted_lookup(nodes.select("node", "node_folds", "open"), node_count)
     for end in ("sender", "receiver"):
-        edges = _with_folds(edges, folded, end)
+        edges = join_lookup(edges, ends.renamed(node=end, node_folds=f"{end}_folds"), [end], "inner")
+        edges = edges.withColumn("layers", F.expr("layers & open")).drop("open")
     layered = materialize(
-        edges.withColumn("layer", each_layer)
-        .where("getbit(layers, layer) = 1")
+        _per_layer(edges, "layers", range(len(limits)))
         .groupBy("layer", _unless_folded("sender").alias("sender"), _unless_folded("receiver").alias("receiver"))
         .count()
         .select(_name(F.col("sender")).alias("source_domain"), _name(F.col("receiver")).alias("target_domain"), "count")
     )
-    cycles = strong_components(DomainGraph.from_links(layered)).where("component_size > 1")
+    cycles = strong_components(DomainGraph.from_pairs(between_domains(layered))).where("component_size > 1")
     members = prepare_lookup(cycles.selectExpr("domain AS name", "component"))
     from_members = _in_cycles(layered, members, F.col("source_domain")).withColumnRenamed("component", "origin")
     inside = _in_cycles(from_members, members, F.col("target_domain")).where("component = origin")
 
-    in_layers = _with_folds(passable, folded, "node").withColumn("layer", each_layer)
+    in_layers = _per_layer(nodes, "open", range(len(limits)))
     named = _in_cycles(in_layers, members, _name(_unless_folded("node")))
     sizes = F.count("*").alias("size"), F.sum("in_degree").alias("incoming")
     groups = prepare_lookup(named.groupBy("component").agg(*sizes).where("size > 1"), largest=F.max("size"))
@@ -126,19 +132,62 @@ def _with_layers(edges: DataFrame, nodes: DataFrame, limits: list[int]) -> DataF
     return edges.selectExpr("sender", "receiver", f"{' | '.join(bits)} AS layers")
 
 
-def _pivots(nodes: DataFrame, limits: list[int]) -> DataFrame:
-    """The best connected node of each layer, as the likeliest to be in its core. The choice changes no result."""
+def _open_layers(edges: DataFrame) -> DataFrame:
+    """``(node, open)``, with a bit for each layer in which the node has both an incoming and an outgoing edge."""
     return (
-        nodes.select("*", F.posexplode(F.lit(limits)).alias("layer", "most"))
-        .where("in_degree <= most")
-        .groupBy("layer")
-        .agg(F.expr("max_by(node, double(in_degree) * out_degree) AS node"))
-        .selectExpr("node", "shiftleft(1L, layer) AS layers")
+        edges.selectExpr("stack(2, sender, layers, 0L, receiver, 0L, layers) AS (node, outgoing, incoming)")
+        .groupBy("node")
+        .agg(F.expr("bit_or(outgoing) & bit_or(incoming) AS open"))
     )
 
 
-def _with_folds(rows: DataFrame, folded: Lookup, node: str) -> DataFrame:
-    return join_lookup(rows, folded.renamed(node=node, layers=f"{node}_folds"), [node])
+def _per_layer(rows: DataFrame, bits: str, layers: range) -> DataFrame:
+    """A copy of each row for every ``layer`` whose bit it has."""
+    return rows.withColumn("layer", F.explode(F.lit(list(layers)))).where(f"getbit({bits}, layer) = 1")
+
+
+def _folds(edges: DataFrame, nodes: DataFrame, node_count: int, layer_count: int) -> DataFrame:
+    """``(node, node_folds)``, with a bit for each layer in which the node is found to be in the core.
+
+    A higher limit only adds edges, so the core of the last sparse layer hangs together in all denser ones. Setting
+    out from all of it, the search crosses most of their edges once instead of at another step for each layer.
+    Where a search starts changes no result, only how much is left to the search for cycles.
+    """
+    sparse, sparse_count = counted(edges.where(f"layers & {2**_SPARSE_LAYERS - 1} != 0"))
+    folded = materialize(around_pivots(sparse, sparse_count, _farthest_reaching(sparse, nodes, range(_SPARSE_LAYERS))))
+    if dense := 2**layer_count - 2**_SPARSE_LAYERS:
+        starts = folded.where(f"getbit(layers, {_SPARSE_LAYERS - 1}) = 1").selectExpr("node", f"{dense}L AS layers")
+        if starts.count() <= _LEAST_CORE_SHARE * node_count:
+            starts = _best_connected(nodes, range(_SPARSE_LAYERS, layer_count))
+        folded = folded.union(around_pivots(edges, edges.count(), starts))
+    return folded.groupBy("node").agg(F.bit_or("layers").alias("node_folds"))
+
+
+def _farthest_reaching(edges: DataFrame, nodes: DataFrame, layers: range) -> DataFrame:
+    """A pivot for each sparse layer: of some nodes, the one that spreads most in a few steps each way.
+
+    Degrees mislead here, since most neighbours of a node lie outside the layer. Ids are in random order.
+    """
+    reached = (
+        _per_layer(nodes, "open", layers)
+        .withColumn("place", F.row_number().over(Window.partitionBy("layer").orderBy("node")))
+        .where(F.col("place") <= _TRIED_PIVOTS)
+        .selectExpr("layer", "node", "explode(array(node, node + 1)) AS sender")
+    )
+    for _ in range(_TRIAL_STEPS):
+        onward = join_lookup(both_directions(edges), reached, ["sender"], "inner").where("getbit(layers, layer) = 1")
+        reached = onward.selectExpr("layer", "node", "receiver AS sender").distinct()
+    spread = F.expr("least(count_if(sender & 1 = 0), count_if(sender & 1 = 1)) AS merit")
+    return _pivots(reached.groupBy("layer", "node").agg(spread))
+
+
+def _best_connected(nodes: DataFrame, layers: range) -> DataFrame:
+    return _pivots(_per_layer(nodes, "open", layers).withColumn("merit", F.expr("double(in_degree) * out_degree")))
+
+
+def _pivots(candidates: DataFrame) -> DataFrame:
+    best = candidates.groupBy("layer").agg(F.expr("max_by(node, merit) AS node"))
+    return best.selectExpr("node", "shiftleft(1L, layer) AS layers")
 
 
 def _unless_folded(node: str) -> Column:

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hrefinery import filesystem
 
@@ -98,3 +99,9 @@ def measured(action: Callable[[DataFrame], T], rows: DataFrame, /, **figures: Co
     observation = Observation()
     result = action(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
     return result, observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` the rows and count them in the same pass."""
+    stored, figures = measured(materialize, rows, count=F.count("*"))
+    return stored, figures["count"]
