@@ -43,11 +43,10 @@ def link_farm_scores(links: DataFrame) -> DataFrame:
 
     The signs count as independent evidence: the score is 1 minus the product of ``1 - weight * sign``.
     """
-    pairs = materialize(
-        between_domains(links).groupBy("source_domain", "target_domain").agg(F.min("crawl_date").alias("first_seen"))
-    )
+    pairs = materialize(_pairs(links))
+    domains = materialize(_neighbourhoods(pairs))
     signs = _rings(pairs)
-    for sign in (_copied_lists(pairs), _exchanges(pairs), _bursts(pairs)):
+    for sign in (_copied_lists(pairs), _exchanges(domains), _bursts(pairs, domains)):
         signs = signs.join(sign, "domain", "left")
     evidence = {name: f"{weight}D * {name}" for name, weight in SIGN_WEIGHTS.items()}
     innocence = " * ".join(f"(1 - {strength})" for strength in evidence.values())
@@ -66,6 +65,40 @@ def newcomer_scores(known_links: DataFrame, new_links: DataFrame) -> DataFrame:
     return scores.join(known, "domain", "left_anti")
 
 
+def _pairs(links: DataFrame) -> DataFrame:
+    """``(source_domain, target_domain, first_seen, mutual)``. One shuffle drops repeats and joins directions."""
+    ends = "source_domain", "target_domain"
+    each_way = "stack(2, a, b, up, seen_up, b, a, down, seen_down) AS (source_domain, target_domain, found, first_seen)"
+    return (
+        between_domains(links)
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(
+            F.expr("any(source_domain < target_domain) AS up"),
+            F.expr("any(source_domain > target_domain) AS down"),
+            F.expr("min(if(source_domain < target_domain, crawl_date, NULL)) AS seen_up"),
+            F.expr("min(if(source_domain > target_domain, crawl_date, NULL)) AS seen_down"),
+        )
+        .selectExpr(each_way, "up AND down AS mutual")
+        .where("found")
+        .drop("found")
+    )
+
+
+def _neighbourhoods(pairs: DataFrame) -> DataFrame:
+    """Each domain's numbers of ``neighbours``, ``referrers`` and mutual ``partners``, and its ``first_visit``."""
+    ends = "stack(2, source_domain, false, first_seen, target_domain, true, NULL) AS (domain, is_target, visit)"
+    return (
+        pairs.selectExpr(ends, "mutual")
+        .groupBy("domain")
+        .agg(
+            F.expr("count_if(is_target OR NOT mutual) AS neighbours"),
+            F.expr("count_if(is_target) AS referrers"),
+            F.expr("count_if(is_target AND mutual) AS partners"),
+            F.min("visit").alias("first_visit"),
+        )
+    )
+
+
 def _rings(pairs: DataFrame) -> DataFrame:
     """The share of a cycle's incoming links that its own members supply, less for a very short cycle.
 
@@ -207,35 +240,31 @@ def _in_cycles(rows: DataFrame, members: Lookup, name: Column) -> DataFrame:
 
 
 def _copied_lists(pairs: DataFrame) -> DataFrame:
-    lists = LinkLists.from_links(pairs)
+    lists = LinkLists.from_pairs(pairs)
     near_copies = lists.lists_with_a_twin().withColumn("strength", F.lit(_NEAR_COPY_STRENGTH))
     members = lists.members.join(near_copies, "list", "left")
     return members.selectExpr("domain", "if(copies > 1, 1, strength) AS copied_list")
 
 
-def _exchanges(pairs: DataFrame) -> DataFrame:
-    ends = "source_domain", "target_domain"
-    return (
-        pairs.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .count()
-        .selectExpr("explode(array(a, b)) AS domain", "count = 2 AS mutual")
-        .groupBy("domain")
-        .agg(F.expr(f"count_if(mutual) / (count(*) + {_BENEFIT_OF_DOUBT}) AS exchange"))
-    )
+def _exchanges(domains: DataFrame) -> DataFrame:
+    return domains.selectExpr("domain", f"partners / (neighbours + {_BENEFIT_OF_DOUBT}) AS exchange")
 
 
-def _bursts(pairs: DataFrame) -> DataFrame:
+def _bursts(pairs: DataFrame, domains: DataFrame) -> DataFrame:
     """A link counts as added only if its source had been crawled before; the week's first one is free.
 
     The window sees one row per day, however many referrers a domain has.
     """
     week = Window.partitionBy("domain").orderBy("day").rangeBetween(1 - _BURST_DAYS, 0)
-    first_visits = pairs.groupBy("source_domain").agg(F.min("first_seen").alias("first_visit"))
+    first_visits = domains.selectExpr("domain AS source_domain", "first_visit").dropna()
     return (
         join_lookup(pairs, first_visits, ["source_domain"], "inner")
+        .where("first_seen > first_visit")
         .groupBy(F.col("target_domain").alias("domain"), F.unix_date("first_seen").alias("day"))
-        .agg(F.count("*").alias("referrers"), F.expr("count_if(first_seen > first_visit) AS added"))
-        .withColumn("added", F.sum("added").over(week))
+        .count()
+        .withColumn("added", F.sum("count").over(week))
         .groupBy("domain")
-        .agg(F.expr(f"greatest(max(added) - 1, 0) / (sum(referrers) + {_BENEFIT_OF_DOUBT}) AS burst"))
+        .agg(F.max("added").alias("added"))
+        .join(domains, "domain")
+        .selectExpr("domain", f"(added - 1) / (referrers + {_BENEFIT_OF_DOUBT}) AS burst")
     )

@@ -3,20 +3,26 @@
 Domains with equal sets are first folded into one *list*, named by its first domain, so that a million
 mirrors cost no more than one. Lists are then compared by prefix filtering (Xiao et al., 2008): ordered
 from the rarest target to the commonest, two similar lists must share one of their first few targets.
-The targets that everybody links to come last and bring up no candidates. No set is ever collected.
+The targets that everybody links to come last and bring up no candidates. Most candidates share one target
+by chance, and a short bitmap per list proves that they differ (Sandes et al., 2020). Only the rest are
+compared target by target. No set is ever collected.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrefinery.operators.joins import join_lookup, prepare_lookup
+from hrefinery.operators.joins import Lookup, join_lookup, prepare_lookup
 from hrefinery.operators.ranking import number_rows
 from hrefinery.workspace import materialize
 
 _ROWS_PER_SLICE = 500
 _MOST_SLICES = 1024
+_LONGEST_LIST_IN_ONE_TASK = 10_000
+_TARGETS_PER_BITMAP_WORD = 32
+_MOST_BITMAP_WORDS = 4096
+_SMALLER_FIRST = "size_a < size_b OR size_a = size_b AND list_a < list_b"
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,12 @@ class LinkLists:
 
     @classmethod
     def from_links(cls, links: DataFrame, fewest_targets: int = 5) -> "LinkLists":
-        pairs = materialize(links.selectExpr("source_domain AS domain", "target_domain AS target").distinct())
+        return cls.from_pairs(materialize(links.select("source_domain", "target_domain").distinct()), fewest_targets)
+
+    @classmethod
+    def from_pairs(cls, pairs: DataFrame, fewest_targets: int = 5) -> "LinkLists":
+        """From stored links that are already one per pair of domains."""
+        pairs = pairs.selectExpr("source_domain AS domain", "target_domain AS target")
         fingerprint = ["size", "high_bits", "low_bits"]
         sets = (
             pairs.groupBy("domain")
@@ -51,9 +62,10 @@ class LinkLists:
 
     def similar_lists(self, percent: int = 70) -> DataFrame:
         """``(list_a, list_b, shared_targets, jaccard)`` for different lists that share ``percent`` of their union."""
-        prefixes = self._prefixes(percent)
+        index = _Index.from_targets(self.targets)
+        prefixes = index.prefixes(percent)
         candidates = _candidates(_as_smaller(prefixes, percent), prefixes, percent)
-        return self._verified(candidates.where("size_a < size_b OR size_a = size_b AND list_a < list_b"), percent)
+        return index.verified(candidates.where(_SMALLER_FIRST), percent)
 
     def lists_with_a_twin(self, percent: int = 70) -> DataFrame:
         """Each ``list`` that occurs in :meth:`similar_lists`, found without pairing up a group of near copies.
@@ -61,17 +73,18 @@ class LinkLists:
         Every list is first compared with just one other per target of its prefix. That settles the members
         of such a group in linear time. Only the lists still without a twin get the full search.
         """
-        prefixes = self._prefixes(percent)
+        index = _Index.from_targets(self.targets)
+        prefixes = index.prefixes(percent)
         both_ends = F.expr("explode(array(list_a, list_b)) AS list")
         shortest = F.expr("min(struct(size, list)) AS shortest")
         leaders = prefixes.groupBy("target").agg(shortest).select("target", "shortest.*")
         stars = join_lookup(_side(prefixes, "a"), _side(leaders, "b"), ["target"]).where("list_a != list_b")
-        settled = materialize(self._verified(stars, percent).select(both_ends).distinct())
+        settled = materialize(index.verified(stars, percent).select(both_ends).distinct())
         unsettled = prefixes.join(settled, "list", "left_anti")
         with_larger = _candidates(_as_smaller(unsettled, percent), prefixes, percent)
-        with_smaller = _candidates(unsettled, _as_smaller(prefixes, percent), percent)
-        others = self._verified(with_larger.union(with_smaller).where("list_a != list_b"), percent)
-        return settled.union(others.select("list_a").distinct())
+        with_smaller = _candidates(_as_smaller(prefixes.join(settled, "list"), percent), unsettled, percent)
+        others = index.verified(with_larger.unionByName(with_smaller).where(_SMALLER_FIRST), percent)
+        return settled.union(others.select(both_ends)).distinct()
 
     def similar_domains(self, percent: int = 70) -> DataFrame:
         """Every such pair of domains, equal sets included, with ``domain_a`` before ``domain_b``.
@@ -90,28 +103,53 @@ class LinkLists:
         ends = "least(a, b) AS domain_a", "greatest(a, b) AS domain_b"
         return pairs.where("list_a != list_b OR a < b").selectExpr(*ends, "shared_targets", "jaccard")
 
-    def _prefixes(self, percent: int) -> DataFrame:
-        """The first targets of each list that another list has too. ``rest`` counts from there to the list's end."""
-        popularity = self.targets.groupBy("target").agg(F.count("*").alias("popularity"))
-        ordered = number_rows(
-            join_lookup(self.targets, popularity, ["target"], "inner"),
-            by=["list"],
-            block=F.expr("floor(2 * log2(popularity)) * 64 + (hash(target) & 63)"),
-            order=["target"],
-            name="position",
+
+@dataclass(frozen=True)
+class _Index:
+    """``ranked`` is ``(target, popularity, list, size, rest)``; ``bitmaps`` is ``(list, bitmap)``.
+
+    The targets of a list are ordered from rare to common, and ``rest`` counts from a target to the list's end.
+    """
+
+    ranked: DataFrame
+    bitmaps: Lookup
+
+    @classmethod
+    def from_targets(cls, targets: DataFrame) -> "_Index":
+        targets = materialize(targets)
+        popularity = targets.groupBy("target").agg(F.count("*").alias("popularity"))
+        rows = join_lookup(targets, popularity, ["target"], "inner")
+        block = F.expr("floor(2 * log2(popularity)) * 64 + (hash(target) & 63)")
+        is_long = F.col("size") > _LONGEST_LIST_IN_ONE_TASK
+        position = F.row_number().over(Window.partitionBy("list").orderBy(block, "target"))
+        ranked = materialize(
+            number_rows(rows.where(is_long), by=["list"], block=block, order=["target"], name="position")
+            .unionByName(rows.where(~is_long).withColumn("position", position))
+            .selectExpr("target", "popularity", "list", "size", "size - position + 1 AS rest")
         )
-        ranked = ordered.selectExpr("target", "popularity", "list", "size", "size - position + 1 AS rest")
-        return materialize(ranked.where(f"popularity > 1 AND 100 * rest >= {percent} * size"))
+        return cls(ranked, prepare_lookup(_bitmaps(ranked)))
+
+    def prefixes(self, percent: int) -> DataFrame:
+        """The first targets of each list that another list has too."""
+        return materialize(self.ranked.where(f"popularity > 1 AND 100 * rest >= {percent} * size"))
 
-    def _verified(self, candidates: DataFrame, percent: int) -> DataFrame:
-        pairs = (
+    def verified(self, candidates: DataFrame, percent: int) -> DataFrame:
+        """The candidates that are similar. Only the lists that the bitmaps cannot tell apart move their targets."""
+        pairs = materialize(
             candidates.select("list_a", "size_a", "list_b", "size_b")
             .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
             .distinct()
         )
+        for side in "ab":
+            key = f"list_{side}"
+            pairs = join_lookup(pairs, self.bitmaps.renamed(list=key, bitmap=side), [key], "inner")
+        may_be_similar = f"{100 + percent}L * {_fewest_differences('a', 'b')} <= {100 - percent} * (size_a + size_b)"
+        pairs = materialize(pairs.where(may_be_similar).drop("a", "b"))
+        lists = pairs.selectExpr("explode(array(list_a, list_b)) AS list").distinct()
+        targets = materialize(join_lookup(self.ranked.select("list", "size", "target"), lists, ["list"], "left_semi"))
         return (
-            _sliced_join(pairs, _side(self.targets, "a"), key="list_a", size="size_a")
-            .join(self.targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
+            _sliced_join(pairs, _side(targets, "a"), key="list_a", size="size_a")
+            .join(targets.selectExpr("list AS list_b", "target"), ["list_b", "target"])
             .groupBy("list_a", "size_a", "list_b", "size_b")
             .agg(F.expr("count(*) AS shared_targets"), F.expr("size_a + size_b - count(*) AS all_targets"))
             .where(f"100 * shared_targets >= {percent} * all_targets")
@@ -119,6 +157,30 @@ class LinkLists:
         )
 
 
+def _bitmaps(targets: DataFrame) -> DataFrame:
+    """``(list, bitmap)``. Each target flips one bit. The number of words is a power of two that grows with the list."""
+    fitting = f"pow(2, ceil(log2(size / {_TARGETS_PER_BITMAP_WORD})))"
+    return (
+        targets.withColumn("words", F.expr(f"int(least(greatest({fitting}, 1), {_MOST_BITMAP_WORDS}))"))
+        .groupBy("list", "words", F.expr("int(pmod(shiftright(xxhash64(target), 6), words)) AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(xxhash64(target) & 63))) AS bits"))
+        .groupBy("list", "words")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS bits"))
+        .selectExpr("list", "transform(sequence(0, words - 1), word -> nvl(try_element_at(bits, word), 0L)) AS bitmap")
+    )
+
+
+def _fewest_differences(a: str, b: str) -> str:
+    """A lower bound on the targets that only one of two lists has: each bit in which their bitmaps differ takes one.
+
+    The longer bitmap is folded onto the length of the shorter.
+    """
+    words = f"least(size({a}), size({b}))"
+    places = f"sequence(word, greatest(size({a}), size({b})) - 1, {words})"
+    bits = f"aggregate({places}, 0L, (bits, place) -> bits ^ nvl(get({a}, place), 0L) ^ nvl(get({b}, place), 0L))"
+    return f"aggregate(sequence(0, {words} - 1), 0, (total, word) -> total + bit_count({bits}))"
+
+
 def _side(lists: DataFrame, letter: str) -> DataFrame:
     return lists.withColumnsRenamed({name: f"{name}_{letter}" for name in ("list", "size", "rest")})
 
